@@ -1,0 +1,14 @@
+-- The daily error of per-series averages on the distinct readings after the cutoff.
+WITH logs AS (
+    SELECT *, CASE WHEN meter_reading > -1 THEN ln(1 + meter_reading) END AS y,
+           ts > TIMESTAMP '2016-10-31 00:00:00' AS is_new
+    FROM (SELECT DISTINCT * FROM readings)
+), predictions AS (
+    SELECT building_id, meter, avg(y) AS predicted
+    FROM logs WHERE NOT is_new AND meter_reading >= 0 GROUP BY ALL
+)
+SELECT meter, ts::DATE AS reading_date, count(predicted - y) AS used_pairs,
+       count(*) - count(predicted - y) AS skipped_pairs, sqrt(avg(pow(predicted - y, 2))) AS rmsle
+FROM logs LEFT JOIN predictions USING (building_id, meter)
+WHERE is_new
+GROUP BY meter, reading_date
