@@ -3,17 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.sql import quoted
+
 MISSING_LEVEL = "nan"
 
 
 def level_of(column: str) -> Column:
     """The value as text, with missing as a level of its own."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(MISSING_LEVEL))
+    return F.expr(f"coalesce(string({quoted(column)}), '{MISSING_LEVEL}')")
 
 
 def one_hot(level: Column, levels: Column) -> Column:
     """One 0/1 entry for each of `levels`; all zeros if `level` is not among them."""
     position = F.array_position(levels, level).cast("int")
-    zeros = F.array_repeat(F.lit(0), F.size(levels))
-    others = F.array_repeat(F.lit(0), F.size(levels) - 1)
-    return F.when(position > 0, F.array_insert(others, position, F.lit(1))).otherwise(zeros)
+    zero, width = F.lit(0), F.size(levels)
+    with_one = F.array_insert(F.array_repeat(zero, width - 1), position, F.lit(1))
+    return F.when(position > 0, with_one).otherwise(F.array_repeat(zero, width))

@@ -9,28 +9,29 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.sql import quoted
 
-def moment(value: datetime | str) -> Column:
+
+def moment(value: datetime) -> Column:
     """A zone-less timestamp literal."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz '{value.isoformat()}'")
 
 
 def date_of(ts: str) -> Column:
     """The calendar date of a timestamp column."""
-    return F.col(ts).cast("date")
+    return F.expr(f"date({quoted(ts)})")
 
 
 def hour_number(ts: str) -> Column:
     """The number of the clock hour that holds the timestamp, counted from 1970."""
-    return F.unix_date(date_of(ts)).cast("bigint") * 24 + F.hour(ts)
+    return F.expr(f"unix_date(date({quoted(ts)})) * 24L + hour({quoted(ts)})")
 
 
 def on_full_hour(ts: str) -> Column:
     """Whether minutes, seconds and fractions of a second are all zero."""
-    return (F.minute(ts) == 0) & (F.date_part(F.lit("second"), ts) == 0)
+    return F.expr(f"minute({quoted(ts)}) = 0 and extract(second from {quoted(ts)}) = 0")
 
 
 def hours_between(start: str, end: str) -> Column:
     """The signed time from `start` to `end` in fractional hours."""
-    seconds = (F.col(end) - F.col(start)).cast("decimal(18,6)")
-    return seconds.cast("double") / 3600
+    return F.expr(f"double(cast({quoted(end)} - {quoted(start)} as decimal(18, 6))) / 3600")

@@ -8,53 +8,65 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, TimestampNTZType
 
+from wattloom.functions.sql import quoted, text_literal
+
 # The ways in which deliveries spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
-_WHOLE_NUMBER = r"\A[0-9]++(?:\.0)?\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+_RECORD = rf"(?>{_FIELD})(?:,(?>{_FIELD}))*+"
+_WHOLE_NUMBER = r"[0-9]++(?:\.0)?"
+_TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(column: str) -> Column:
     """The fields of a line, unquoted and untrimmed; null if it has a stray or unclosed quote."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(raw, _unquote)
+    line = quoted(column)
+    raw = f"regexp_extract_all({line} || ',', {text_literal(f'({_FIELD}),')}, 1)"
+    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    return F.expr(
+        f"""case when not contains({line}, '"') then split({line}, ',')
+                 when {_matches(line, _RECORD)} then transform({raw}, f -> {unquoted}) end"""
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
-
-
-def is_missing(text: Column) -> Column:
+def is_missing(column: str) -> Column:
     """Whether a field is absent or spells a missing value."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return F.expr(_missing(quoted(column)))
 
 
-def is_decimal_number(text: Column) -> Column:
-    """Whether a field looks like 7, +7., -0.5, .5 or 1e3."""
-    return text.rlike(_DECIMAL_NUMBER)
+def matches(column: str, pattern: str) -> Column:
+    """Whether a regular expression matches the whole field."""
+    return F.expr(_matches(quoted(column), pattern))
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
+def parse_field(column: str, data_type: DataType) -> Column:
     """A field as a value of `data_type`; null if it is missing or unreadable.
 
-    Whole numbers are unsigned digits, perhaps followed by ".0". Doubles must be finite.
-    Timestamps are "yyyy-MM-dd HH:mm:ss", perhaps with "T" for the space and up to six decimals.
+    Whole numbers are unsigned digits, perhaps followed by ".0". Doubles look like 7, +7., -0.5, .5
+    or 1e3 and are finite. Timestamps are "yyyy-MM-dd HH:mm:ss", perhaps with "T" for the space and
+    up to six decimals.
     """
+    text = quoted(column)
+    value = f"try_cast({text} as {data_type.simpleString()})"
     if isinstance(data_type, IntegralType):
-        digits = F.substring_index(text, ".", 1)
-        return F.when(text.rlike(_WHOLE_NUMBER), digits.try_cast(data_type))
-    if isinstance(data_type, DoubleType):
-        number = text.try_cast(data_type)
-        return F.when(is_decimal_number(text) & (F.abs(number) < float("inf")), number)
-    if isinstance(data_type, TimestampNTZType):
-        return F.when(text.rlike(_TIMESTAMP), text.try_cast(data_type))
-    return F.when(~is_missing(text), text.try_cast(data_type))
+        readable = _matches(text, _WHOLE_NUMBER)
+        value = f"try_cast(substring_index({text}, '.', 1) as {data_type.simpleString()})"
+    elif isinstance(data_type, DoubleType):
+        readable = f"{_matches(text, DECIMAL_NUMBER)} and abs({value}) < double('inf')"
+    elif isinstance(data_type, TimestampNTZType):
+        readable = _matches(text, _TIMESTAMP)
+    else:
+        readable = f"not {_missing(text)}"
+    return F.expr(f"if({readable}, {value}, null)")
+
+
+def _missing(text: str) -> str:
+    return f"coalesce({text}, '') in ({', '.join(map(text_literal, MISSING_TOKENS))})"
+
+
+def _matches(text: str, pattern: str) -> str:
+    anchored = rf"\A(?:{pattern})\z"
+    return f"{text} rlike {text_literal(anchored)}"

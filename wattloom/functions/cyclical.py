@@ -1,25 +1,22 @@
 """Positions on a cycle as points on a circle, so that a cycle's end lies next to its start."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMALS = 6
+from wattloom.functions.sql import quoted
 
 
-def sine(value: Column, period: float) -> Column:
+def sine(column: str, period: float) -> Column:
     """sin(2π · value / period) to six decimals."""
-    return _to_decimals(F.sin(math.tau * value / period))
+    return _wave("sin", column, period)
 
 
-def cosine(value: Column, period: float) -> Column:
+def cosine(column: str, period: float) -> Column:
     """cos(2π · value / period) to six decimals."""
-    return _to_decimals(F.cos(math.tau * value / period))
+    return _wave("cos", column, period)
 
 
-def _to_decimals(wave: Column) -> Column:
-    # rint stays in floating point, where F.round allocates a decimal for every value.
-    # Adding zero turns -0.0 into 0.0.
-    scale = 10.0**DECIMALS
-    return F.rint(wave * scale) / scale + 0.0
+def _wave(function: str, column: str, period: float) -> Column:
+    # rint stays in floating point, so no decimal is allocated per value. Adding 0 clears -0.0.
+    angle = f"2 * pi() * {quoted(column)} / {float(period)}D"
+    return F.expr(f"rint({function}({angle}) * 1e6) / 1e6 + 0D")

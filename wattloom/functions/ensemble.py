@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.sql import quoted
+
 # The quantiles reported for an ensemble. With five members they are its extremes and its median.
 SUMMARY_QUANTILES = {"preds_min": 0.05, "preds_median": 0.5, "preds_max": 0.95}
 SUMMARY_COLUMNS = (*SUMMARY_QUANTILES, "preds_mean")
@@ -11,22 +13,23 @@ SUMMARY_COLUMNS = (*SUMMARY_QUANTILES, "preds_mean")
 PLOTTING_OFFSET = 0.4
 
 
-def member_quantile(ascending: Column, probability: float) -> Column:
-    """A quantile of a sorted array without nulls; null if the array is empty."""
-    size = F.size(ascending)
-    rank = (size + 1 - 2 * PLOTTING_OFFSET) * probability + PLOTTING_OFFSET
-    index = F.greatest(F.least(rank, size), F.lit(1)) - 1
-    below = F.get(ascending, F.floor(index).cast("int"))
-    above = F.get(ascending, F.ceil(index).cast("int"))
-    return below + (index - F.floor(index)) * (above - below)
+def member_quantile(ascending: str, probability: float) -> Column:
+    """A quantile of a column of sorted arrays without nulls; null for an empty array."""
+    members = quoted(ascending)
+    shift = PLOTTING_OFFSET + (1 - 2 * PLOTTING_OFFSET) * probability
+    rank = f"size({members}) * {float(probability)}D + {shift}D"
+    index = f"(greatest(least({rank}, size({members})), 1) - 1)"
+    below, above = (f"get({members}, int({edge}({index})))" for edge in ("floor", "ceil"))
+    return F.expr(f"{below} + ({index} - floor({index})) * ({above} - {below})")
 
 
-def member_mean(members: Column) -> Column:
-    """The mean of an array without nulls; null if the array is empty."""
-    return F.try_divide(F.aggregate(members, F.lit(0.0), lambda a, b: a + b), F.size(members))
+def member_mean(column: str) -> Column:
+    """The mean of a column of arrays without nulls; null for an empty array."""
+    members = quoted(column)
+    return F.expr(f"try_divide(aggregate({members}, 0D, (a, b) -> a + b), size({members}))")
 
 
-def ensemble_summary(ascending: Column) -> dict[str, Column]:
+def ensemble_summary(ascending: str) -> dict[str, Column]:
     """The four summary columns of a sorted ensemble, ready for `withColumns`."""
     quantiles = {name: member_quantile(ascending, p) for name, p in SUMMARY_QUANTILES.items()}
     return {**quantiles, "preds_mean": member_mean(ascending)}

@@ -1,23 +1,27 @@
-"""Aggregates over pairs of columns that are null, not an error, where they are undefined."""
+"""Aggregates over two columns that are null in the same rows.
+
+Each is null, not an error, unless both columns vary. Spark's `corr` divides by zero on a constant
+column, which fails the whole query under ANSI mode.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.sql import quoted
 
-def varies(value: Column | str) -> Column:
-    """Aggregate: whether there are two or more distinct non-null values."""
-    return F.coalesce(F.min(value) < F.max(value), F.lit(False))
 
+def correlation(x: str, y: str) -> Column:
+    """The Pearson correlation."""
+    x, y = quoted(x), quoted(y)
+    return _scaled_covariance(x, y, f"sqrt(var_pop({x}) * var_pop({y}))")
 
-def correlation(x: Column | str, y: Column | str) -> Column:
-    """Aggregate: the Pearson correlation of two columns that are null in the same rows.
 
-    `F.corr` divides by zero on a constant column, which fails the whole query under ANSI mode.
-    """
-    spread = F.stddev_pop(x) * F.stddev_pop(y)
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
+def slope(x: str, y: str) -> Column:
+    """The least-squares slope of `y` on `x`."""
+    x, y = quoted(x), quoted(y)
+    return _scaled_covariance(x, y, f"var_pop({x})")
 
 
-def slope(x: Column | str, y: Column | str) -> Column:
-    """Aggregate: the least-squares slope of `y` on `x`; null unless both vary."""
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+def _scaled_covariance(x: str, y: str, scale: str) -> Column:
+    both_vary = f"min({x}) < max({x}) and min({y}) < max({y})"
+    return F.expr(f"if({both_vary}, try_divide(covar_pop({x}, {y}), {scale}), null)")

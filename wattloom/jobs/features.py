@@ -4,6 +4,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.concurrency import run_concurrently
 from wattloom.plans import features, repair_audits
 from wattloom.plans.repair import Timeline
 from wattloom.plans.sizes import SizeLimits
@@ -12,7 +13,7 @@ from wattloom.sources import filesystem
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.meter_folders import MeterFolders
 from wattloom.sources.stored import KeyedTable
-from wattloom.sources.workspace import write_table
+from wattloom.sources.workspace import materialize, write_table
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,18 @@ def build_training_features(inputs: Inputs, output: str) -> TrainingFeatures:
     """Turn readings, weather and the register into the stored, gap-repaired training table."""
     stored = TrainingFeatures(inputs.spark, output)
     timeline = Timeline.of(*inputs.training).materialized()
-    limits = features.training_size_limits(timeline)
-    stored.table.replace(features.training_features(timeline, limits))
-    report = repair_audits.training_null_report(timeline, stored.table.read())
+
+    def write_features() -> SizeLimits:
+        limits = features.training_size_limits(timeline)
+        stored.table.replace(features.training_features(timeline, limits))
+        return limits
+
+    limits, unfilled = run_concurrently(
+        inputs.spark,
+        write_features,
+        lambda: materialize(repair_audits.unfilled_training_nulls(timeline), "null-counts"),
+    )
+    report = repair_audits.training_null_report(unfilled, stored.table.read())
     stored.save_description(limits, report)
     return stored
 
@@ -72,8 +82,18 @@ def build_scoring_features(
     Without them, the limits are computed from the requests.
     """
     stored = ScoringFeatures(inputs.spark, output)
-    limits = limits or features.scoring_size_limits(*inputs.scoring)
-    stored.table.write(features.scoring_features(*inputs.scoring, limits))
-    report = repair_audits.scoring_null_report(*inputs.scoring, stored.table.read())
-    stored.save_description(limits, report)
+    tables = inputs.scoring
+
+    def write_features() -> SizeLimits:
+        applied = limits or features.scoring_size_limits(*tables)
+        stored.table.write(features.scoring_features(*tables, applied))
+        return applied
+
+    applied, unfilled = run_concurrently(
+        inputs.spark,
+        write_features,
+        lambda: materialize(repair_audits.unfilled_scoring_nulls(*tables), "null-counts"),
+    )
+    report = repair_audits.scoring_null_report(unfilled, stored.table.read())
+    stored.save_description(applied, report)
     return stored

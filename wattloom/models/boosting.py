@@ -4,27 +4,24 @@ Squared loss on that scale minimizes the logarithmic error by which the models a
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import map_concurrently
 from wattloom.models.inputs import InputSpec
 from wattloom.models.settings import BoostingSettings
 from wattloom.models.training_set import TrainingSet
+from wattloom.operators.frames import cached
 from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.plans.sizes import with_size_class
 from wattloom.sources.workspace import ensure_checkpoint_folder
 
-# MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
-MISSING_INPUT = -1e9
-
 ROWS_PER_PARTITION = 150_000
 
 
@@ -50,12 +47,12 @@ class MeterModel:
         """
         if "square_feet" in features.columns:
             features = with_size_class(features, self.inputs.size_limits)
-        rows = features.withColumn("features", _vector(self.inputs))
+        rows = features.withColumn("features", self.inputs.vector)
         outputs = [f"_member_{index}" for index in range(len(self.members))]
         for member, output in zip(self.members, outputs):
             rows = member.transform(rows).withColumnRenamed("prediction", output)
         preds = ", ".join(f"greatest(expm1({output}), 0D)" for output in outputs)
-        return rows.select(*features.columns, F.expr(f"array({preds}) as preds"))
+        return rows.withColumn("preds", F.expr(f"array({preds})")).drop("features", *outputs)
 
     def select(self, members: slice) -> "MeterModel":
         """The model with only some of its members."""
@@ -70,7 +67,11 @@ def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> dict[int, MeterMod
     ensure_checkpoint_folder(training.spark)
     blocks = [fit.last_block for fit in fits]
     meters = [meter for meter in training.specs if training.rows_through(meter, min(blocks))]
-    with _cached_vectors(training, meters, max(blocks)) as vectors:
+    with ExitStack() as cache:
+        vectors = {
+            meter: cache.enter_context(cached(_training_vectors(training, meter, max(blocks))))
+            for meter in meters
+        }
 
         def run(task: tuple[int, Fit]) -> GBTRegressionModel:
             meter, (last_block, settings) = task
@@ -98,37 +99,22 @@ def fold_fits(training: TrainingSet, settings: BoostingSettings) -> list[Fit]:
 
 def as_vectors(examples: DataFrame, inputs: InputSpec) -> DataFrame:
     """Examples in the form that MLlib fits and evaluates."""
-    return examples.select("block", "weight", "label", _vector(inputs).alias("features"))
-
-
-def _vector(inputs: InputSpec) -> Column:
-    return array_to_vector(inputs.values(MISSING_INPUT))
-
-
-@contextmanager
-def _cached_vectors(
-    training: TrainingSet, meters: Sequence[int], last_block: int
-) -> Iterator[Mapping[int, DataFrame]]:
-    def cached(meter: int) -> DataFrame:
-        inputs = training.specs[meter]
-        partitions = math.ceil(training.rows_through(meter, last_block) / ROWS_PER_PARTITION)
-        # Boosting pairs rows with their residuals by position, so a partition that is recomputed
-        # after a lost executor must come back in the same order.
-        identity = F.xxhash64("block", *inputs.numeric, *CATEGORY_COLUMNS)
-        examples = (
-            training.examples.where(f"meter = {meter} and block <= {last_block}")
-            .withColumn("identity", identity)
-            .repartition(partitions, "identity")
-            .sortWithinPartitions("identity", *inputs.numeric, *CATEGORY_COLUMNS)
-        )
-        return as_vectors(examples, inputs).persist()
-
-    vectors = {meter: cached(meter) for meter in meters}
-    try:
-        yield vectors
-    finally:
-        for frame in vectors.values():
-            frame.unpersist()
+    return examples.select("block", "weight", "label", inputs.vector.alias("features"))
+
+
+def _training_vectors(training: TrainingSet, meter: int, last_block: int) -> DataFrame:
+    inputs = training.specs[meter]
+    partitions = math.ceil(training.rows_through(meter, last_block) / ROWS_PER_PARTITION)
+    identity = ["block", *inputs.numeric, *CATEGORY_COLUMNS]
+    # Boosting pairs rows with their residuals by position, so a partition that is recomputed
+    # after a lost executor must come back in the same order.
+    examples = (
+        training.examples.where(f"meter = {meter} and block <= {last_block}")
+        .withColumn("digest", F.expr(f"xxhash64({', '.join(identity)})"))
+        .repartition(partitions, "digest")
+        .sortWithinPartitions("digest", F.expr(f"struct({', '.join(identity)})"))
+    )
+    return as_vectors(examples, inputs)
 
 
 def _regressor(settings: BoostingSettings, rows: int) -> GBTRegressor:

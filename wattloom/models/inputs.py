@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from wattloom.plans.encoding import CATEGORY_COLUMNS, Levels
 from wattloom.plans.model_inputs import NUMERIC_INPUTS
 from wattloom.plans.sizes import SizeLimits
 
+# MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
+MISSING_INPUT = -1e12
+
 
 @dataclass(frozen=True)
 class InputSpec:
@@ -27,12 +32,12 @@ class InputSpec:
         indicators = (f"{c}_{level}" for c in CATEGORY_COLUMNS for level in self.levels[c])
         return [*self.numeric, *indicators]
 
-    def indicators(self) -> Column:
-        """The row's 0/1 entries. A level that training did not see sets none."""
-        fitted = {c: nested_literal(self.levels[c], "array<string>") for c in CATEGORY_COLUMNS}
-        return F.concat(*(one_hot(level_of(column), levels) for column, levels in fitted.items()))
-
-    def values(self, missing: float) -> Column:
-        """All inputs as an array in the order of `names`, with `missing` for a null."""
-        numeric = ", ".join(f"coalesce(double({name}), double({missing}))" for name in self.numeric)
-        return F.concat(F.expr(f"array({numeric})"), self.indicators())
+    @cached_property
+    def vector(self) -> Column:
+        """All inputs in the order of `names`. A level that training did not see sets no indicator."""
+        numeric = ", ".join(f"coalesce({name}, {MISSING_INPUT}D)" for name in self.numeric)
+        indicators = (
+            one_hot(level_of(column), nested_literal(self.levels[column], "array<string>"))
+            for column in CATEGORY_COLUMNS
+        )
+        return array_to_vector(F.concat(F.expr(f"array({numeric})"), *indicators))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wattloom.operators.frames import quoted
+from wattloom.functions.sql import quoted
 from wattloom.operators.joins import lookup
 from wattloom.operators.ordering import SLICE, GroupOrder, entire, running
 

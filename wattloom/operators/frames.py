@@ -1,7 +1,9 @@
 """Building and reshaping frames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattloom.functions.sql import quoted, text_literal
+
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, such as a model's description, as a frame.
@@ -41,23 +45,25 @@ def summarize(frame: DataFrame, keys: Sequence[Column | str], **figures: Column
 
 
 def summarize_each(
-    frame: DataFrame,
-    keys: Sequence[str],
-    label: str,
-    figures: Mapping[str, Mapping[str, Column | str]],
+    frame: DataFrame, keys: Sequence[str], label: str, figures: Mapping[str, Mapping[str, str]]
 ) -> DataFrame:
-    """Several sets of like aggregates in one pass: a row per group and set, named in `label`."""
-    records = (
-        F.struct(F.lit(name).alias(label), *_named(aggregates))
-        for name, aggregates in figures.items()
-    )
-    wide = summarize(frame, keys, _records=F.array(*records))
-    return wide.select(*keys, F.inline("_records"))
-
-
-def quoted(column: str) -> str:
-    """A column name as it must be written inside a SQL expression."""
-    return "`" + column.replace("`", "``") + "`"
+    """Several sets of like SQL aggregates in one pass: a row per group and set, named in `label`."""
+
+    def record(name: str, aggregates: Mapping[str, str]) -> str:
+        fields = {label: text_literal(name), **aggregates}
+        return f"struct({', '.join(f'{value} as {quoted(n)}' for n, value in fields.items())})"
+
+    records = f"array({', '.join(starmap(record, figures.items()))})"
+    return summarize(frame, keys, _records=records).select(*keys, F.inline("_records"))
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame in the executors' cache for the length of a block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:

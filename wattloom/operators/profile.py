@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.frames import quoted, summarize_each
+from wattloom.functions.sql import quoted, text_literal
+from wattloom.operators.frames import summarize_each
 from wattloom.operators.quantiles import exact_quantiles
 from wattloom.sources.workspace import materialize
 
@@ -21,9 +22,9 @@ def column_profile(frame: DataFrame) -> DataFrame:
     """Position, type, nulls and exact distinct values of every column, with the table's shape."""
     figures = {
         name: {
-            "position": F.lit(position),
-            "data_type": F.lit(data_type),
-            "column_count": F.lit(len(frame.columns)),
+            "position": str(position),
+            "data_type": text_literal(data_type),
+            "column_count": str(len(frame.columns)),
             **_nulls(name),
             "distinct_count": f"count(distinct {quoted(name)})",
         }

@@ -1,38 +1,48 @@
-"""Exact, linearly interpolated quantiles of groups of any size."""
+"""Exact, linearly interpolated quantiles of groups of any size.
+
+Quantile p lies at the zero-based position p · (n - 1) of a group's n sorted values. The input is a
+histogram: a non-null `value` and its `frequency`.
+
+Spark's `percentile` keeps a group's distinct values in the memory of one task, so it is used only
+on a histogram that is known to be short. A longer one is ranked in slices.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.operators.frames import summarize
 from wattloom.operators.ordering import GroupOrder, min_slice_rows
 from wattloom.operators.ranking import with_positions
+from wattloom.sources.workspace import materialize
 
 
 def exact_quantiles(
     histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group, with a column for each named probability.
-
-    `histogram` has the keys, a non-null `value` and its `frequency`, and is read more than once.
-    Quantile p lies at the zero-based position p · (n - 1) of a group's n sorted values.
-
-    Spark's `percentile` keeps a group's distinct values in the memory of one task, so it is used
-    only on a histogram that is known to be short. A longer one is ranked in slices.
-    """
-    if histogram.count() <= min_slice_rows(histogram.sparkSession):
-        return histogram.groupBy(*keys).agg(
-            *(F.percentile("value", p, F.col("frequency")).alias(n) for n, p in quantiles.items())
-        )
+    """One row per group, with a column per named probability. The histogram is read repeatedly."""
     ranked = with_positions(histogram, GroupOrder.balanced(histogram, keys, ["value"]), "frequency")
-    return ranked.groupBy(*keys).agg(*(_interpolated(p).alias(n) for n, p in quantiles.items()))
+    return summarize(ranked, keys, **{name: _interpolated(p) for name, p in quantiles.items()})
 
 
-def _interpolated(probability: float) -> Column:
-    def value_at(index: Column) -> Column:
-        covers = index.between(F.col("position"), F.col("position") + F.col("frequency") - 1)
-        return F.max(F.when(covers, F.col("value").cast("double")))
+def overall_quantiles(
+    histogram: DataFrame, quantiles: Mapping[str, float]
+) -> dict[str, float | None]:
+    """The named quantiles of a histogram without groups; None if it is empty."""
+    bound = min_slice_rows(histogram.sparkSession)
+    in_memory = {name: f"percentile(value, {p}, frequency)" for name, p in quantiles.items()}
+    # One job both checks the length and answers. Its answer is discarded if the limit cut anything.
+    [result] = summarize(histogram.limit(bound + 1), (), _length="count(*)", **in_memory).collect()
+    if result["_length"] > bound:
+        [result] = exact_quantiles(materialize(histogram, "histogram"), (), quantiles).collect()
+    return {name: result[name] for name in quantiles}
 
-    target = (F.col("group_size") - 1) * float(probability)
-    below, above = value_at(F.floor(target)), value_at(F.ceil(target))
-    return below + F.max(target - F.floor(target)) * (above - below)
+
+def _interpolated(probability: float) -> Column:
+    target = f"((group_size - 1) * {float(probability)}D)"
+    below, above = (
+        f"max(if({edge}({target}) - position between 0 and frequency - 1, double(value), null))"
+        for edge in ("floor", "ceil")
+    )
+    return F.expr(f"{below} + max({target} - floor({target})) * ({above} - {below})")

@@ -45,7 +45,7 @@ def error_by_meter(
 def with_ensemble_summary(rows: DataFrame, members: str = "preds") -> DataFrame:
     """Add the low, middle and high quantile and the mean of each row's array of predictions."""
     ordered = rows.withColumn("_ascending", F.sort_array(members))
-    return ordered.withColumns(ensemble_summary(F.col("_ascending"))).drop("_ascending")
+    return ordered.withColumns(ensemble_summary("_ascending")).drop("_ascending")
 
 
 def error_by_segment(scored: DataFrame, dimensions: Sequence[str] = SEGMENT_COLUMNS) -> DataFrame:

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattloom.functions.cyclical import cosine, sine
-from wattloom.plans.merge import merge_datasets, with_context
+from wattloom.operators.frames import union_all
+from wattloom.plans.merge import with_context
 from wattloom.plans.repair import Timeline, repair_requests
+from wattloom.plans.silence import silent_hours
 from wattloom.plans.sizes import SizeLimits, with_size_class
 from wattloom.schema import CALENDAR, CYCLICAL, DERIVED
 
@@ -33,8 +34,8 @@ def with_calendar(rows: DataFrame, cycles: Mapping[str, tuple[str, float]] = CYC
     )
     waves = {}
     for cycle, (source, period) in cycles.items():
-        waves[f"{cycle}_sin"] = sine(F.col(source), period)
-        waves[f"{cycle}_cos"] = cosine(F.col(source), period)
+        waves[f"{cycle}_sin"] = sine(source, period)
+        waves[f"{cycle}_cos"] = cosine(source, period)
     return dated.withColumns(waves)
 
 
@@ -57,7 +58,8 @@ def scoring_size_limits(
     requests: DataFrame, weather: DataFrame, buildings: DataFrame
 ) -> SizeLimits:
     """The size limits over the merged requests, hours without a request included."""
-    return SizeLimits.fit(merge_datasets(requests, weather, buildings))
+    rows = union_all([requests, silent_hours(requests, weather, buildings)])
+    return SizeLimits.fit(with_context(rows, weather, buildings).where("has_weather"))
 
 
 def scoring_features(

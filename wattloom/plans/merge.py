@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.frames import union_all
+from wattloom.operators.frames import summarize, union_all
 from wattloom.plans.silence import silent_hours
 from wattloom.schema import ATTRIBUTES, CONTEXT, WEATHER_MEASURES
 
@@ -13,8 +13,8 @@ def station_reports(weather: DataFrame) -> DataFrame:
 
     Repeated reports are copies. Should they ever differ, each measure takes its largest value.
     """
-    measures = (F.max(name).alias(name) for name in WEATHER_MEASURES)
-    return weather.groupBy("site_id", "ts").agg(*measures, F.lit(True).alias("has_weather"))
+    measures = {name: f"max({name})" for name in WEATHER_MEASURES}
+    return summarize(weather, ["site_id", "ts"], **measures, has_weather="true")
 
 
 def with_context(rows: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -29,12 +29,7 @@ def with_context(rows: DataFrame, weather: DataFrame, buildings: DataFrame) -> D
 
 def known_through_weather(rows: DataFrame, *columns: str) -> DataFrame:
     """Blank `columns` where no weather matched: the register reaches a row through the weather."""
-    return rows.withColumns({name: F.when(F.col("has_weather"), F.col(name)) for name in columns})
-
-
-def with_silent_hours(rows: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
-    """The distinct rows, plus one with only a `building_id` and `ts` for each silent hour."""
-    return union_all([rows.distinct(), silent_hours(rows, weather, buildings)])
+    return rows.withColumns({name: F.expr(f"if(has_weather, {name}, null)") for name in columns})
 
 
 def merge_timeline(timeline: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -52,4 +47,5 @@ def merge_datasets(rows: DataFrame, weather: DataFrame, buildings: DataFrame) ->
     A row without a weather hour has neither weather nor attributes. The three kinds of rows are
     built apart, so that only the narrow input rows are shuffled.
     """
-    return merge_timeline(with_silent_hours(rows, weather, buildings), weather, buildings)
+    timeline = union_all([rows.distinct(), silent_hours(rows, weather, buildings)])
+    return merge_timeline(timeline, weather, buildings)

@@ -23,6 +23,9 @@ from wattloom.schema import (
     WEATHER_MEASURES,
 )
 
+TRAINING_COLUMNS = (*READING, *CONTEXT)
+SCORING_COLUMNS = (*REQUEST, *CONTEXT)
+
 # The fills in the order in which they are reported, with the columns that each one changes.
 SCORING_FILLS = {"attributes_filled": FILLED_ATTRIBUTES, "weather_filled": WEATHER_MEASURES}
 TRAINING_FILLS = {"reading_filled": ("meter_reading",), **SCORING_FILLS}
@@ -57,39 +60,45 @@ def merge_row_counts(readings: DataFrame, weather: DataFrame, buildings: DataFra
     return summarize_each(contributions, (), "step", figures)
 
 
-def training_null_report(timeline: Timeline, repaired: DataFrame) -> DataFrame:
-    """Nulls per column after the merge, after adding placeholders, and after each fill."""
-    columns = (*READING, *CONTEXT)
-    merged = union_labelled({"merged": null_counts(timeline.merged(), columns)}, "stage")
-    stages = {"expanded": (), **TRAINING_FILLS}
-    return merged.unionByName(_nulls_by_fill(timeline.expanded(), repaired, columns, stages))
+def unfilled_training_nulls(timeline: Timeline) -> DataFrame:
+    """Nulls per column after the merge and after adding the placeholders."""
+    stages = {"merged": timeline.merged(), "expanded": timeline.expanded()}
+    counts = {stage: null_counts(rows, TRAINING_COLUMNS) for stage, rows in stages.items()}
+    return union_labelled(counts, "stage")
+
+
+def training_null_report(unfilled: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The `unfilled_training_nulls`, followed by the nulls per column after each fill."""
+    return _with_fills(unfilled, "expanded", null_counts(repaired, TRAINING_COLUMNS), TRAINING_FILLS)
 
 
-def scoring_null_report(
-    requests: DataFrame, weather: DataFrame, buildings: DataFrame, repaired: DataFrame
+def unfilled_scoring_nulls(
+    requests: DataFrame, weather: DataFrame, buildings: DataFrame
 ) -> DataFrame:
-    """Nulls per meter and column of the requests after the merge and after each fill."""
+    """Nulls per meter and column of the requests after the merge."""
     merged = known_through_weather(with_context(requests, weather, buildings), *ATTRIBUTES)
-    stages = {"merged": (), **SCORING_FILLS}
-    return _nulls_by_fill(merged, repaired, (*REQUEST, *CONTEXT), stages, keys=["meter"])
+    return union_labelled({"merged": null_counts(merged, SCORING_COLUMNS, ["meter"])}, "stage")
+
+
+def scoring_null_report(unfilled: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The `unfilled_scoring_nulls`, followed by the nulls per meter and column after each fill."""
+    final = null_counts(repaired, SCORING_COLUMNS, ["meter"])
+    return _with_fills(unfilled, "merged", final, SCORING_FILLS)
 
 
-def _nulls_by_fill(
-    unfilled: DataFrame,
-    repaired: DataFrame,
-    columns: Sequence[str],
-    stages: Mapping[str, Sequence[str]],
-    keys: Sequence[str] = (),
+def _with_fills(
+    unfilled: DataFrame, last_stage: str, final: DataFrame, fills: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """No column is filled twice, so at every stage it is as at the start or as at the end."""
-    changed_at = {name: index for index, names in enumerate(stages.values()) for name in names}
-    final_from = nested_literal(dict.fromkeys(columns, 0) | changed_at, "map<string,int>")
-    start, end = (null_counts(rows, columns, keys) for rows in (unfilled, repaired))
-    return (
-        union_labelled({"start": start, "end": end}, "side")
-        .select("*", F.posexplode(F.lit(list(stages))).alias("index", "stage"))
-        .where((F.col("side") == "end") == (F.col("index") >= final_from[F.col("column_name")]))
-        .select("stage", *keys, "column_name", "row_count", "null_count")
+    """No column is filled twice: it keeps its count up to its own fill, then has its final one."""
+    stages = list(fills)
+    from_own_fill = {name: stages[i:] for i, stage in enumerate(stages) for name in fills[stage]}
+    every_fill = nested_literal(stages, "array<string>")
+    own = nested_literal(from_own_fill, "map<string,array<string>>")[F.col("column_name")]
+    when_final = F.coalesce(own, every_fill)
+    unchanged = F.concat(F.array("stage"), F.array_except(every_fill, when_final))
+    when_unfilled = F.when(F.col("stage") == last_stage, unchanged).otherwise(F.array("stage"))
+    return unfilled.withColumn("stage", F.explode(when_unfilled)).unionByName(
+        final.withColumn("stage", F.explode(when_final))
     )
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.frames import summarize
-from wattloom.operators.quantiles import exact_quantiles
-from wattloom.sources.workspace import materialize
+from wattloom.operators.quantiles import overall_quantiles
 
 # The four classes, from the lowest quarter of the areas to the highest.
 SIZE_CLASSES = ("small", "medium", "big", "huge")
@@ -35,20 +34,19 @@ class SizeLimits:
         """
         areas = rows.where("square_feet is not null").withColumnRenamed("square_feet", "value")
         histogram = summarize(areas, ["value"], frequency=f"sum({weight or 1})")
-        [limits] = exact_quantiles(materialize(histogram, "areas"), (), _QUANTILES).collect()
-        return cls(**limits.asDict())
+        return cls(**overall_quantiles(histogram, _QUANTILES))
 
-    def classify(self, area: str = "square_feet", include_max: bool = False) -> Column:
-        """The class of an area. Classes exclude their upper limit, so by default the max has none."""
-        profile = F.lit(None).cast("string")
+    def classify(self, include_max: bool = False) -> Column:
+        """The class of `square_feet`. A class excludes its upper limit, so the max has none."""
         if self.max_area is None:
-            return profile
-        value = F.col(area)
+            return F.expr("string(null)")
+        cases = [
+            f"when square_feet >= {low}D and square_feet < {high}D then '{name}'"
+            for name, (low, high) in zip(SIZE_CLASSES, pairwise(astuple(self)))
+        ]
         if include_max:
-            profile = F.when(value == self.max_area, SIZE_CLASSES[-1])
-        for name, (low, high) in zip(SIZE_CLASSES, pairwise(astuple(self))):
-            profile = F.when((value >= low) & (value < high), name).otherwise(profile)
-        return profile
+            cases.append(f"when square_feet = {self.max_area}D then '{SIZE_CLASSES[-1]}'")
+        return F.expr(f"case {' '.join(cases)} end")
 
 
 def with_size_class(rows: DataFrame, limits: SizeLimits) -> DataFrame:

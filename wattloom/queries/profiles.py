@@ -13,8 +13,7 @@ from wattloom.sources.inputs import Inputs
 
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of broken keys, unknown ids and unusable labels in the five inputs."""
-    inputs = Inputs(spark, folder)
-    return input_checks.input_violations(**{name: inputs[name] for name in FORECAST_INPUTS})
+    return input_checks.input_violations(*Inputs(spark, folder).tables(*FORECAST_INPUTS))
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

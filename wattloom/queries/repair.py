@@ -61,6 +61,6 @@ def grouped_apply(spark: SparkSession, folder: str) -> DataFrame:
         rows.withColumn("reading_date", date_of("ts")),
         ["site_id", *SERIES, "reading_date"],
         fill_short_runs,
-        schema_of("site_id", *READING).add("filled", "boolean"),
+        schema_of("site_id", *READING).add("filled", "boolean").add("reading_date", "date"),
         limit=3,
-    )
+    ).drop("reading_date")

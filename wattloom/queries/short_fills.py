@@ -5,8 +5,17 @@ import pandas as pd
 
 
 def fill_short_runs(group: pd.DataFrame, limit: int) -> pd.DataFrame:
-    """Carry each reading into at most `limit` following nulls, and drop the nulls that remain."""
-    ordered = group.sort_values(["ts", "meter_reading"])
-    readings = ordered["meter_reading"]
-    carried = ordered.assign(meter_reading=readings.ffill(limit=limit), filled=readings.isna())
-    return carried.dropna(subset="meter_reading").drop(columns="reading_date")
+    """Carry each reading into at most `limit` following nulls, and drop the nulls that remain.
+
+    It runs once per series and day, so it works on arrays and touches pandas as little as it can.
+    """
+    readings = group["meter_reading"].to_numpy()
+    order = np.lexsort((readings, group["ts"].to_numpy()))
+    readings = readings[order]
+    position = np.arange(len(readings))
+    source = np.maximum.accumulate(np.where(np.isnan(readings), -1, position))
+    kept = (source >= 0) & (position - source <= limit)
+    result = group.take(order[kept])
+    result["meter_reading"] = readings[source[kept]]
+    result["filled"] = (source != position)[kept]
+    return result

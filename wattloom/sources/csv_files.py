@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from wattloom.functions.csv_text import is_missing
+from wattloom.functions.sql import quoted, text_literal
 from wattloom.schema import FILE_HEADINGS
 
 # A file whose text may span lines is read by a single task, so no file may grow too long.
@@ -24,7 +25,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
     The files of a sorted frame continue one another in the order of their names.
     """
-    as_text = frame.select(*(F.col(name).cast("string") for name in frame.columns))
+    as_text = frame.selectExpr(*(f"string({n}) as {n}" for n in map(quoted, frame.columns)))
     writer = as_text.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
 
@@ -45,15 +46,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     absent = [name for name, heading in headings.items() if heading not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    return text.select(*(_typed(text[headings[field.name]], field) for field in schema))
+    return text.select(*(_typed(headings[field.name], field) for field in schema))
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    present = ~is_missing(text)
-    if isinstance(field.dataType, StringType):
-        return F.when(present, text).alias(field.name)
-    value = text
+def _typed(heading: str, field: StructField) -> Column:
+    text = value = quoted(heading)
     if isinstance(field.dataType, IntegralType):
-        value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    failure = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
-    return F.when(present, F.coalesce(value.try_cast(field.dataType), failure)).alias(field.name)
+        value = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+    failure = f"raise_error({text_literal(f'unreadable {field.name}: ')} || {text})"
+    typed = F.expr(f"coalesce(try_cast({value} as {field.dataType.simpleString()}), {failure})")
+    return F.when(~is_missing(heading), typed).alias(field.name)

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.functions.csv_text import is_decimal_number, is_missing, parse_field, split_fields
+from wattloom.functions.csv_text import (
+    DECIMAL_NUMBER,
+    is_missing,
+    matches,
+    parse_field,
+    split_fields,
+)
+from wattloom.functions.sql import text_literal
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
 from wattloom.schema import BUILDINGS, FILE_HEADINGS, READINGS, WEATHER
@@ -56,10 +63,10 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     The reason is 'empty', 'header', 'malformed', or else the heading of the first invalid field.
     """
-    records = _with_headings(lines, layout).withColumn("fields", split_fields(F.col("line")))
+    records = _with_headings(lines, layout).withColumn("fields", split_fields("line"))
     texts = {f"text_{name}": _field(heading) for name, heading in _headings_of(layout).items()}
     values = {
-        field.name: parse_field(F.col(f"text_{field.name}"), field.dataType)
+        field.name: parse_field(f"text_{field.name}", field.dataType)
         for field in layout.schema
     }
     parsed = records.withColumns(texts).withColumns(values)
@@ -89,7 +96,7 @@ def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name"
     Lines that don't fit their header are left out.
     """
     keys = list(file_keys)
-    rows = lines.join(_headers(lines, keys), keys).withColumn("fields", split_fields(F.col("line")))
+    rows = lines.join(_headers(lines, keys), keys).withColumn("fields", split_fields("line"))
     # The header line takes part, uncounted, so that a file without records keeps its columns.
     cells = rows.where("line_no >= 1").selectExpr(
         *keys,
@@ -97,15 +104,14 @@ def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name"
         "headings",
         "posexplode(if(size(fields) = size(headings), fields, null)) as (index, text)",
     )
-    text = F.col("text")
-    present = F.col("counted") & ~is_missing(text)
+    present = F.col("counted") & ~is_missing("text")
     columns = summarize(
         cells.selectExpr("*", "index + 1 as position", "headings[index] as column_name"),
         [*keys, "position", "column_name"],
         value_count=F.count_if(present),
-        missing_count=F.count_if(F.col("counted") & is_missing(text)),
-        whole=F.count_if(present & text.rlike(r"\A[+-]?[0-9]{1,18}\z")),
-        decimal=F.count_if(present & is_decimal_number(text)),
+        missing_count=F.count_if(F.col("counted") & is_missing("text")),
+        whole=F.count_if(present & matches("text", "[+-]?[0-9]{1,18}")),
+        decimal=F.count_if(present & matches("text", DECIMAL_NUMBER)),
     )
     inferred_type = """
         case when value_count > 0 and missing_count = 0 and whole = value_count then 'bigint'
@@ -118,7 +124,7 @@ def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name"
 
 def _headers(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """One row per file. It is stored so that Spark sees how small it is next to the lines."""
-    headings = split_fields(F.col("line")).alias("headings")
+    headings = split_fields("line").alias("headings")
     return materialize(lines.where("line_no = 1").select(*file_keys, headings), "headers")
 
 
@@ -134,7 +140,7 @@ def _headings_of(layout: Layout) -> Mapping[str, str]:
 
 
 def _field(heading: str) -> Column:
-    return F.get("fields", F.array_position("headings", heading).cast("int") - 1)
+    return F.expr(f"get(fields, int(array_position(headings, {text_literal(heading)})) - 1)")
 
 
 def _reason(layout: Layout) -> Column:
@@ -146,6 +152,6 @@ def _reason(layout: Layout) -> Column:
     for name, heading in _headings_of(layout).items():
         invalid = F.isnull(name)
         if name not in layout.required:
-            invalid &= ~is_missing(F.col(f"text_{name}"))
+            invalid &= ~is_missing(f"text_{name}")
         reason = reason.when(invalid, heading)
     return reason

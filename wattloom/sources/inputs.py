@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattloom.concurrency import map_concurrently
 from wattloom.schema import INPUT_TABLES
 from wattloom.sources.csv_files import read_csv
 from wattloom.sources.workspace import materialize
@@ -58,12 +59,16 @@ class Inputs:
             self._opened[name] = self._read(self.spark, self.paths[name], INPUT_TABLES[name])
         return self._opened[name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, opened side by side."""
+        return map_concurrently(self.spark, self.__getitem__, names)
+
     @property
-    def training(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def training(self) -> list[DataFrame]:
         """Readings, their weather and the register."""
-        return self["readings"], self["weather"], self["buildings"]
+        return self.tables("readings", "weather", "buildings")
 
     @property
-    def scoring(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def scoring(self) -> list[DataFrame]:
         """Forecast requests, their weather and the register."""
-        return self["requests"], self["weather_scoring"], self["buildings"]
+        return self.tables("requests", "weather_scoring", "buildings")

@@ -53,17 +53,17 @@ class _VersionedFolder:
         folders = (f"{self.path}/{version.name}" for version in versions)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def exists(self) -> bool:
-        """Whether anything was ever committed."""
-        return bool(self._versions())
+    def has_batch(self, batch: int) -> bool:
+        """Whether a batch is stored already. Batches are numbered in ascending order."""
+        return batch < self._next_number()
 
 
 class AppendTable(_VersionedFolder):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a numbered batch. Batches come in ascending order; a repeated one is ignored."""
-        if batch >= self._next_number():
+        """Add a numbered batch. A repeated number is ignored."""
+        if not self.has_batch(batch):
             self._commit(rows, _Version(batch, _CHANGES))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -100,11 +100,9 @@ class KeyedTable(_VersionedFolder):
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace or add the keys of `rows`. A repeated `batch` number is ignored."""
-        number = self._next_number()
-        if batch is not None:
-            if batch < number:
-                return
-            number = batch
+        number = self._next_number() if batch is None else batch
+        if self.has_batch(number):
+            return
         current = self._current()
         if 0 < len(current) <= self.max_changes:
             self._commit(rows, _Version(number, _CHANGES))

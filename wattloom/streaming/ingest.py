@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from wattloom.operators.frames import summarize, union_all
+from wattloom.concurrency import map_concurrently
+from wattloom.operators.frames import cached, summarize, union_all
 from wattloom.sources.deliveries import READING_FILES, bad_lines, good_rows, judge_lines
 from wattloom.sources.stored import AppendTable
 from wattloom.streaming.feeds import StreamJob
@@ -13,16 +14,18 @@ def ingest_reading_lines(lines: DataFrame, output: str) -> StreamJob:
 
     The result is a tally per file. A file's lines may be spread over any number of batches.
     """
+    spark = lines.sparkSession
     # Headers stay in the stream so that a file without records is tallied too.
     judged = union_all([judge_lines(lines, READING_FILES), lines.where("line_no <= 1")])
     tables = {
-        name: AppendTable(lines.sparkSession, f"{output}/{name}", part.schema)
+        name: AppendTable(spark, f"{output}/{name}", part.schema)
         for name, part in _parts(judged).items()
     }
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        for name, part in _parts(batch).items():
-            tables[name].append(part, number)
+        with cached(batch):
+            parts = _parts(batch)
+            map_concurrently(spark, lambda name: tables[name].append(parts[name], number), parts)
 
     def result() -> DataFrame:
         return summarize(

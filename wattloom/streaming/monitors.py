@@ -118,4 +118,11 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 def _keep_stored(aggregated: DataFrame, keys: Sequence[str], output: str) -> StreamJob:
     table = KeyedTable(aggregated.sparkSession, f"{output}/table", aggregated.schema, keys)
-    return StreamJob(aggregated, table.upsert, table.read, output, output_mode="update")
+
+    def store_batch(changed: DataFrame, number: int) -> None:
+        if table.has_batch(number):
+            # Spark saves a batch's state only when the batch is computed.
+            changed.count()
+        table.upsert(changed, number)
+
+    return StreamJob(aggregated, store_batch, table.read, output, output_mode="update")
