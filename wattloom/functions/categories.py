@@ -13,9 +13,12 @@ def level_of(column: str) -> Column:
     return F.expr(f"coalesce(string({quoted(column)}), '{MISSING_LEVEL}')")
 
 
-def one_hot(level: Column, levels: Column) -> Column:
-    """One 0/1 entry for each of `levels`; all zeros if `level` is not among them."""
-    position = F.array_position(levels, level).cast("int")
-    zero, width = F.lit(0), F.size(levels)
-    with_one = F.array_insert(F.array_repeat(zero, width - 1), position, F.lit(1))
-    return F.when(position > 0, with_one).otherwise(F.array_repeat(zero, width))
+def one_hot(level: Column, levels: Column, max_levels: int) -> Column:
+    """One 0/1 entry for each of at most `max_levels` levels; all zeros if `level` is none of them.
+
+    The entries are a window on one constant array with a single 1 in its middle, which is several
+    times faster than building them one by one.
+    """
+    zeros = f"array_repeat(0, {max_levels})"
+    start = max_levels + 2 - F.array_position(levels, level).cast("int")
+    return F.slice(F.expr(f"concat({zeros}, array(1), {zeros})"), start, F.size(levels))

@@ -1,6 +1,5 @@
 """The training job: validate, score the holdout, refit on everything, and store it all."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,8 +10,9 @@ from wattloom.concurrency import run_concurrently
 from wattloom.functions.ensemble import SUMMARY_COLUMNS
 from wattloom.functions.errors import rmsle
 from wattloom.jobs.features import TrainingFeatures
-from wattloom.models.boosting import Fit, MeterModel, fit_models, fold_fits
 from wattloom.models.evaluation import block_report, fold_report, model_shapes
+from wattloom.models.fitting import fit_models, fold_fits
+from wattloom.models.model import Fit, Models
 from wattloom.models.scoring import score_holdout
 from wattloom.models.settings import BoostingSettings
 from wattloom.models.store import ModelStore
@@ -90,9 +90,7 @@ def train_models(
     return trained
 
 
-def _summary(
-    training: TrainingSet, final: Mapping[int, MeterModel], trained: TrainedModels
-) -> DataFrame:
+def _summary(training: TrainingSet, final: Models, trained: TrainedModels) -> DataFrame:
     is_holdout = f"block = {training.holdout_block}"
     sides = summarize(
         block_report(training),

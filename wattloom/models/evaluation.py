@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import map_concurrently
-from wattloom.models.boosting import Fit, as_vectors, fit_models
-from wattloom.models.scoring import Models, with_preds
+from wattloom.models.fitting import fit_models
+from wattloom.models.model import Fit, Models
+from wattloom.models.scoring import with_preds
 from wattloom.models.settings import BoostingSettings
 from wattloom.models.training_set import TrainingSet, example_rmsle
-from wattloom.operators.frames import small_frame, summarize, summarize_each, union_all
+from wattloom.operators.frames import small_frame, summarize, summarize_each
 from wattloom.operators.ordering import preceding
 from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.plans.model_inputs import NUMERIC_INPUTS
@@ -44,7 +45,7 @@ def block_report(training: TrainingSet) -> DataFrame:
 
 def model_shapes(spark: SparkSession, models: Models) -> DataFrame:
     """Each meter's number of inputs and of boosting rounds."""
-    shapes = [(m.meter, len(m.inputs.names), m.members[0].getNumTrees) for m in models.values()]
+    shapes = [(meter, len(m.inputs.names), m.tree_count) for meter, m in models.items()]
     return small_frame(spark, shapes, "meter int, input_count int, rounds int")
 
 
@@ -121,8 +122,7 @@ def error_curve(training: TrainingSet, settings: BoostingSettings) -> DataFrame:
     def losses(side: tuple[int, int]) -> list[tuple[int, int, int, float]]:
         meter, block = side
         examples = training.examples.where(f"meter = {meter} and block = {block}")
-        [trees] = models[meter].members
-        curve = trees.evaluateEachIteration(as_vectors(examples, models[meter].inputs), "squared")
+        curve = models[meter].losses(examples)
         return [(meter, block, rounds, loss) for rounds, loss in enumerate(curve, start=1)]
 
     sides = [side for side in training.block_rows if side[0] in models]
@@ -146,7 +146,7 @@ def feature_importance(training: TrainingSet, final_models: Models) -> DataFrame
     for meter, model in final_models.items():
         levels = model.inputs.levels
         sole = {f"{c}_{levels[c][0]}" for c in CATEGORY_COLUMNS if len(levels[c]) == 1}
-        shares = model.members[0].featureImportances.toArray().tolist()
+        shares = model.importances()
         rows += [(meter, n, n in sole, share) for n, share in zip(model.inputs.names, shares)]
     schema = "meter int, input_name string, is_sole_level boolean, importance double"
     constancy = {

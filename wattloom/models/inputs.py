@@ -36,8 +36,8 @@ class InputSpec:
     def vector(self) -> Column:
         """All inputs in the order of `names`. A level that training did not see sets no indicator."""
         numeric = ", ".join(f"coalesce({name}, {MISSING_INPUT}D)" for name in self.numeric)
-        indicators = (
-            one_hot(level_of(column), nested_literal(self.levels[column], "array<string>"))
-            for column in CATEGORY_COLUMNS
-        )
+        indicators = []
+        for column in CATEGORY_COLUMNS:
+            levels = nested_literal(self.levels[column], "array<string>")
+            indicators.append(one_hot(level_of(column), levels, len(self.levels[column])))
         return array_to_vector(F.concat(F.expr(f"array({numeric})"), *indicators))

@@ -1,0 +1,157 @@
+"""Choosing the splits of a Poisson tree from histograms, always at the leaf that gains most.
+
+A histogram has, for each bin of each input column, three sums over a leaf's rows: their number,
+their observed readings and their expected readings. The gain and leaf value are the regularized
+second-order ones of Chen and Guestrin (2016).
+"""
+
+import heapq
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+
+from wattloom.models.settings import PoissonSettings
+
+# Overstating the curvature damps the steps of leaves that expect far less than they observe.
+CURVATURE_MARGIN = math.exp(0.7)
+
+
+class Split(NamedTuple):
+    """Bins `low` to `high` of a column go left. So does bin 0, the missing values, if asked."""
+
+    column: int
+    low: int
+    high: int
+    missing_left: bool
+    gain: float
+
+
+class Candidates(NamedTuple):
+    """The splits that a tree may use, as one array for each field of `Split`."""
+
+    column: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    missing_left: np.ndarray
+
+
+# A leaf's value, or a split with its left and right subtree.
+Tree = float | tuple[Split, "Tree", "Tree"]
+
+
+def goes_left(split: Split, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which of `rows` a split sends left. `bins` has one line per column."""
+    column, low, high, missing_left, _ = split
+    found = bins[column][rows]
+    return ((found >= low) & (found <= high)) | (missing_left & (found == 0))
+
+
+def rows_by_leaf(tree: Tree, bins: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    """Every leaf of a tree with the rows that reach it."""
+    pending = [(tree, np.arange(bins.shape[1]))]
+    while pending:
+        node, rows = pending.pop()
+        if isinstance(node, tuple | list):
+            split, left, right = node
+            is_left = goes_left(split, bins, rows)
+            pending += [(left, rows[is_left]), (right, rows[~is_left])]
+        else:
+            yield node, rows
+
+
+@dataclass(eq=False)
+class _Node:
+    depth: int
+    sums: np.ndarray | None = None
+    examined: bool = False
+    split: Split | None = None
+    children: Sequence["_Node"] = ()
+
+
+class GrowingTree:
+    """One tree, grown in as many passes over the data as it is deep rather than one per leaf.
+
+    Each pass measures every leaf that the best-first order might reach next. Growth is then replayed
+    from the root; once that meets no unmeasured leaf, the tree is exactly the best-first one.
+    """
+
+    def __init__(self, candidates: Candidates, settings: PoissonSettings):
+        self._candidates = candidates
+        self._settings = settings
+        self._root = _Node(depth=0)
+        self._chosen: set[_Node] = set()
+        self.unmeasured = [self._root]
+
+    def probe(self) -> Tree:
+        """The tree so far. A leaf holds its index in `unmeasured`, or -1."""
+        slots = {node: slot for slot, node in enumerate(self.unmeasured)}
+        return self._as_tree(self._root, lambda node: slots.get(node, -1))
+
+    def finished(self) -> Tree:
+        """The tree with each leaf's step on the log scale."""
+        return self._as_tree(self._root, lambda node: float(self._step(node.sums)))
+
+    def measure(self, histograms: np.ndarray) -> None:
+        """Take the histograms of the `unmeasured` leaves, and work out which are needed next."""
+        for node, histogram in zip(self.unmeasured, histograms):
+            self._find_split(node, histogram)
+        self._chosen, self.unmeasured = set(), []
+        best_first, arrival, reached = [], count(), [self._root]
+        while len(self._chosen) + 1 < self._settings.max_leaves:
+            for node in reached:
+                if node.split:
+                    heapq.heappush(best_first, (-node.split.gain, next(arrival), node))
+                elif not node.examined and self._may_split(node):
+                    self.unmeasured.append(node)
+            if not best_first:
+                break
+            *_, best = heapq.heappop(best_first)
+            self._chosen.add(best)
+            reached = best.children
+
+    def _may_split(self, node: _Node) -> bool:
+        enough_rows = node.sums[0] >= 2 * self._settings.min_leaf_rows
+        return enough_rows and node.depth < self._settings.max_depth
+
+    def _find_split(self, node: _Node, histogram: np.ndarray) -> None:
+        column, low, high, missing_left = self._candidates
+        running = histogram.cumsum(axis=2)
+        node.examined, node.sums = True, running[:, 0, -1]
+        left = running[:, column, high] - running[:, column, low - 1]
+        left += missing_left * histogram[:, column, 0]
+        right = node.sums[:, None] - left
+        gains = self._score(left) + self._score(right) - self._score(node.sums)
+        gains[~(self._is_leaf_size(left) & self._is_leaf_size(right))] = 0
+        best = gains.argmax()
+        if gains[best] > 0:
+            node.split = Split(*(values[best].item() for values in (*self._candidates, gains)))
+            node.children = [_Node(node.depth + 1, side[:, best].copy()) for side in (left, right)]
+
+    def _is_leaf_size(self, sums: np.ndarray) -> np.ndarray:
+        rows, _, expected = sums
+        enough_curvature = CURVATURE_MARGIN * expected >= self._settings.min_leaf_hessian
+        return (rows >= self._settings.min_leaf_rows) & enough_curvature
+
+    def _newton(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shortfall of the expectation less the L1 penalty, and the curvature plus the L2 one."""
+        _, observed, expected = sums
+        shortfall = observed - expected
+        shrunk = np.sign(shortfall) * np.maximum(np.abs(shortfall) - self._settings.l1, 0)
+        return shrunk, np.maximum(CURVATURE_MARGIN * expected + self._settings.l2, 1e-15)
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        shortfall, curvature = self._newton(sums)
+        return shortfall**2 / curvature
+
+    def _step(self, sums: np.ndarray) -> np.ndarray:
+        shortfall, curvature = self._newton(sums)
+        return self._settings.learning_rate * shortfall / curvature
+
+    def _as_tree(self, node: _Node, leaf: Callable[[_Node], float]) -> Tree:
+        if node not in self._chosen:
+            return leaf(node)
+        return node.split, *(self._as_tree(child, leaf) for child in node.children)

@@ -1,0 +1,95 @@
+"""Gradient-boosted trees on ln(1 + reading), fitted across the cluster by MLlib.
+
+Squared loss on that scale minimizes the logarithmic error by which the models are judged.
+"""
+
+import math
+from collections.abc import Sequence
+from contextlib import ExitStack
+from itertools import product
+
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.concurrency import map_concurrently
+from wattloom.models.inputs import InputSpec
+from wattloom.models.model import Fit, MeterModel
+from wattloom.models.settings import BoostingSettings
+from wattloom.models.training_set import TrainingSet
+from wattloom.operators.frames import cached
+from wattloom.sources.workspace import ensure_checkpoint_folder
+
+
+class LogTrees(MeterModel):
+    """A model whose members are MLlib tree ensembles."""
+
+    @property
+    def tree_count(self) -> int:
+        return self.members[0].getNumTrees
+
+    def importances(self) -> list[float]:
+        return self.members[0].featureImportances.toArray().tolist()
+
+    def losses(self, examples: DataFrame) -> list[float]:
+        return self.members[0].evaluateEachIteration(_as_vectors(examples, self.inputs), "squared")
+
+    def save_member(self, spark: SparkSession, index: int, path: str) -> None:
+        self.members[index].write().session(spark).overwrite().save(path)
+
+    @staticmethod
+    def load_member(spark: SparkSession, path: str) -> GBTRegressionModel:
+        return GBTRegressionModel.read().session(spark).load(path)
+
+    def _with_preds(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("features", self.inputs.vector)
+        outputs = [f"_member_{index}" for index in range(len(self.members))]
+        for member, output in zip(self.members, outputs):
+            rows = member.transform(rows).withColumnRenamed("prediction", output)
+        preds = ", ".join(f"greatest(expm1({output}), 0D)" for output in outputs)
+        return rows.withColumn("preds", F.expr(f"array({preds})")).drop("features", *outputs)
+
+
+def fit_log_trees(
+    training: TrainingSet, meters: Sequence[int], fits: Sequence[Fit]
+) -> dict[int, LogTrees]:
+    """Each fit is a series of distributed jobs. They run side by side on one cached copy of a meter."""
+    ensure_checkpoint_folder(training.spark)
+    last_block = max(fit.last_block for fit in fits)
+    with ExitStack() as cache:
+        vectors = {}
+        for meter in meters:
+            examples = _as_vectors(training.dealt(meter, last_block), training.specs[meter])
+            vectors[meter] = cache.enter_context(cached(examples))
+
+        def rows(task: tuple[int, Fit]) -> int:
+            meter, fit = task
+            return training.rows_through(meter, fit.last_block)
+
+        def run(task: tuple[int, Fit]) -> GBTRegressionModel:
+            meter, fit = task
+            learner = _regressor(fit.settings, rows(task))
+            return learner.fit(vectors[meter].where(f"block <= {fit.last_block}"))
+
+        longest_first = sorted(product(meters, fits), key=rows, reverse=True)
+        fitted = dict(zip(longest_first, map_concurrently(training.spark, run, longest_first)))
+    return {m: LogTrees(training.specs[m], [fitted[m, fit] for fit in fits]) for m in meters}
+
+
+def _as_vectors(examples: DataFrame, inputs: InputSpec) -> DataFrame:
+    return examples.select("block", "weight", "label", inputs.vector.alias("features"))
+
+
+def _regressor(settings: BoostingSettings, rows: int) -> GBTRegressor:
+    # MLlib grows trees level by level, so the limit on leaves becomes a limit on depth.
+    depth = min(settings.max_depth, math.floor(math.log2(settings.max_leaves)))
+    can_split = rows >= 2 * settings.min_leaf_rows
+    return GBTRegressor(
+        weightCol="weight",
+        maxIter=settings.rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=depth if can_split else 0,
+        minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / rows if can_split else 0.0,
+        featureSubsetStrategy=str(float(settings.input_share)),
+        seed=settings.seed,
+    )

@@ -1,0 +1,301 @@
+"""Leaf-wise boosted trees with Poisson loss, which MLlib does not offer.
+
+The examples stay on the executors as cached blocks of binned inputs. One Spark job sums the
+histograms of the open leaves of all meters and folds at once, and only those sums come back.
+"""
+
+import math
+import pickle
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate, count, islice
+from uuid import uuid4
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.functions.categories import level_of
+from wattloom.functions.literals import nested_literal
+from wattloom.models.inputs import InputSpec
+from wattloom.models.leafwise import Candidates, GrowingTree, Tree, rows_by_leaf
+from wattloom.models.model import Fit, MeterModel
+from wattloom.models.training_set import TrainingSet
+from wattloom.operators.frames import summarize, union_all
+from wattloom.plans.encoding import CATEGORY_COLUMNS
+from wattloom.sources import filesystem
+from wattloom.sources.workspace import ensure_checkpoint_folder
+
+MAX_BINS = 255
+BATCHES_PER_BLOCK = 16
+
+# Finished trees are replayed on every pass until this many are folded into the cached scores.
+TREES_PER_REFRESH = 4
+REFRESHES_PER_CHECKPOINT = 25
+
+# No more tasks than this send their sums back directly.
+FAN_IN = 32
+
+_PACKED = "booster int, arrays binary"
+
+
+@dataclass
+class Booster:
+    """A fitted sum of trees on the log scale, with the bin `edges` of each numeric input."""
+
+    edges: list[list[float]]
+    trees: list[Tree]
+    uid: str = field(default_factory=lambda: uuid4().hex)
+
+
+class PoissonTrees(MeterModel):
+    """A model whose members are boosters. The first tree of each is the constant it starts from."""
+
+    @property
+    def tree_count(self) -> int:
+        return len(self.members[0].trees) - 1
+
+    def importances(self) -> list[float]:
+        gains = np.zeros(len(self.inputs.names))
+        first_input = np.cumsum([0, *_input_counts(self.inputs)])
+        pending = list(self.members[0].trees)
+        while pending:
+            if isinstance(node := pending.pop(), tuple | list):
+                split, *children = node
+                column, low, *_, gain = split
+                gains[first_input[column] + low - 1] += gain
+                pending += children
+        return (gains / (gains.sum() or 1)).tolist()
+
+    def losses(self, examples: DataFrame) -> list[float]:
+        edges, (start, *trees) = self.members[0].edges, self.members[0].trees
+
+        def squared_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                bins = _to_bins(np.stack(rows["inputs"]).T, edges)
+                weight, label = rows["weight"].to_numpy(), rows["label"].to_numpy()
+                steps = accumulate(_sum_trees([tree], bins) for tree in trees)
+                errors = [weight @ (np.logaddexp(0, start + step) - label) ** 2 for step in steps]
+                yield pd.DataFrame({"tree": range(len(trees)), "error": errors, "rows": weight.sum()})
+
+        labelled = examples.select(_columns(self.inputs).alias("inputs"), "weight", "label")
+        errors = labelled.mapInPandas(squared_errors, "tree int, error double, rows bigint")
+        curve = summarize(errors, ["tree"], loss="sum(error) / sum(rows)")
+        return [loss for _, loss in sorted(curve.collect())]
+
+    def save_member(self, spark: SparkSession, index: int, path: str) -> None:
+        filesystem.write_json(spark, f"{path}/booster.json", vars(self.members[index]))
+
+    @staticmethod
+    def load_member(spark: SparkSession, path: str) -> Booster:
+        return Booster(**filesystem.read_json(spark, f"{path}/booster.json"))
+
+    def _with_preds(self, rows: DataFrame) -> DataFrame:
+        members = [(member.edges, member.trees) for member in self.members]
+
+        @F.pandas_udf("array<double>")
+        def predict(columns: pd.Series) -> pd.Series:
+            values = np.stack(columns).T
+            scores = [_sum_trees(trees, _to_bins(values, edges)) for edges, trees in members]
+            return pd.Series(list(np.exp(scores).T))
+
+        return rows.withColumn("preds", predict(_columns(self.inputs)))
+
+
+def fit_poisson_trees(
+    training: TrainingSet, meters: Sequence[int], fits: Sequence[Fit]
+) -> dict[int, PoissonTrees]:
+    """All boosters share each pass over the data, and each moves on as soon as its tree is done."""
+    ensure_checkpoint_folder(training.spark)
+    growths = [growth for fit in fits for growth in _start_growths(training, meters, fit)]
+    blocks = union_all(_blocks(training, n, growth) for n, growth in enumerate(growths)).persist()
+    partitions = sum(training.partition_count(g.meter, g.fit.last_block) for g in growths)
+    try:
+        refreshes = count(1)
+        while unfinished := {n: growth for n, growth in enumerate(growths) if growth.tree}:
+            for number, histograms in _measure(blocks, partitions, unfinished).items():
+                unfinished[number].advance(histograms)
+            if max(len(growth.unapplied) for growth in growths) >= TREES_PER_REFRESH:
+                cut_lineage = next(refreshes) % REFRESHES_PER_CHECKPOINT == 0
+                blocks = _apply_finished_trees(blocks, growths, cut_lineage)
+    finally:
+        blocks.unpersist()
+    return {
+        meter: PoissonTrees(training.specs[meter], [g.booster for g in growths if g.meter == meter])
+        for meter in meters
+    }
+
+
+class _Growth:
+    """A booster being fitted: its open tree, and the trees that the cached scores still lack."""
+
+    def __init__(self, meter: int, fit: Fit, inputs: InputSpec, booster: Booster):
+        self.meter, self.fit, self.booster = meter, fit, booster
+        self.unapplied = list(booster.trees)
+        self._choices = _splits_by_input(inputs, booster.edges)
+        self.bin_count = 1 + max(choice[:, 2].max() for choice in self._choices)
+        self._random = np.random.default_rng(fit.settings.seed)
+        self.tree = self._next_tree()
+
+    def advance(self, histograms: np.ndarray) -> None:
+        self.tree.measure(histograms)
+        if not self.tree.unmeasured:
+            self.booster.trees.append(self.tree.finished())
+            self.unapplied.append(self.booster.trees[-1])
+            self.tree = self._next_tree()
+
+    def _next_tree(self) -> GrowingTree | None:
+        settings = self.fit.settings
+        if len(self.booster.trees) > settings.rounds:
+            return None
+        offered = math.ceil(settings.input_share * len(self._choices))
+        inputs = sorted(self._random.choice(len(self._choices), offered, replace=False))
+        column, low, high, missing_left = np.concatenate([self._choices[i] for i in inputs]).T
+        return GrowingTree(Candidates(column, low, high, missing_left == 1), settings)
+
+
+def _splits_by_input(inputs: InputSpec, edges: Sequence[Sequence[float]]) -> list[np.ndarray]:
+    """A number splits after any bin, with its missing values on either side; a level splits off."""
+    numbers = [
+        np.array([(column, 1, high, left) for high in range(1, len(cuts) + 2) for left in (0, 1)])
+        for column, cuts in enumerate(edges)
+    ]
+    levels = [
+        np.array([(column, level, level, 0)])
+        for column, name in enumerate(CATEGORY_COLUMNS, start=len(edges))
+        for level in range(1, len(inputs.levels[name]) + 1)
+    ]
+    return numbers + levels
+
+
+def _input_counts(inputs: InputSpec) -> list[int]:
+    return [1] * len(inputs.numeric) + [len(inputs.levels[name]) for name in CATEGORY_COLUMNS]
+
+
+def _start_growths(training: TrainingSet, meters: Sequence[int], fit: Fit) -> list[_Growth]:
+    """Bin each input at its quantiles and start from the mean reading, both over the fit's rows."""
+    numeric = training.specs[meters[0]].numeric
+    shares = ", ".join(str(edge / MAX_BINS) for edge in range(1, MAX_BINS))
+    quantiles = (f"percentile_approx(double({n}), array({shares}), 2000)" for n in numeric)
+    starts = summarize(
+        training.examples.where(F.col("meter").isin(*meters) & (F.col("block") <= fit.last_block)),
+        ["meter"],
+        mean="sum(total) / sum(weight)",
+        edges=f"array({', '.join(quantiles)})",
+    )
+    growths = []
+    for meter, mean, edges in sorted(starts.collect()):
+        booster = Booster([sorted(set(cuts or ())) for cuts in edges], [math.log(mean or 1e-15)])
+        growths.append(_Growth(meter, fit, training.specs[meter], booster))
+    return growths
+
+
+def _columns(inputs: InputSpec) -> Column:
+    """The numeric inputs with NaN for null, then each category's level from 1, or 0 if unseen."""
+    levels = (
+        F.array_position(nested_literal(inputs.levels[name], "array<string>"), level_of(name))
+        for name in CATEGORY_COLUMNS
+    )
+    return F.array(*(F.expr(f"nvl({name}, double('nan'))") for name in inputs.numeric), *levels)
+
+
+def _to_bins(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
+    numbers = [
+        np.where(np.isnan(column), 0, 1 + np.searchsorted(cuts, column))
+        for column, cuts in zip(values, edges)
+    ]
+    bins = np.vstack([*numbers, values[len(edges) :]])
+    return bins.astype(np.min_scalar_type(int(bins.max())), order="C")
+
+
+def _sum_trees(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
+    scores = np.zeros(bins.shape[1])
+    for tree in trees:
+        for value, rows in rows_by_leaf(tree, bins):
+            scores[rows] += value
+    return scores
+
+
+def _blocks(training: TrainingSet, number: int, growth: _Growth) -> DataFrame:
+    """A booster's examples as blocks of bins, weights, observed totals and scores."""
+    edges = growth.booster.edges
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while some := list(islice(batches, BATCHES_PER_BLOCK)):
+            rows = pd.concat(some)
+            bins = _to_bins(np.stack(rows["inputs"]).T, edges)
+            sums = (rows[name].to_numpy(float) for name in ("weight", "total"))
+            yield _packed(number, (bins, *sums, np.zeros(len(rows))))
+
+    examples = training.dealt(growth.meter, growth.fit.last_block)
+    columns = _columns(training.specs[growth.meter]).alias("inputs")
+    return examples.select(columns, "weight", "total").mapInPandas(pack, _PACKED)
+
+
+def _measure(
+    blocks: DataFrame, partitions: int, growths: Mapping[int, _Growth]
+) -> dict[int, np.ndarray]:
+    """One pass: per booster, the histograms of the leaves that its open tree has not measured."""
+    orders = {
+        number: (g.unapplied, g.tree.probe(), len(g.tree.unmeasured), g.bin_count)
+        for number, g in growths.items()
+    }
+
+    def histograms(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
+        for number, (bins, weight, observed, score) in _unpacked(batches):
+            if number not in orders:
+                continue
+            unapplied, probe, leaves, bin_count = orders[number]
+            sums = np.stack([weight, observed, weight * np.exp(score + _sum_trees(unapplied, bins))])
+            result = np.zeros((leaves, len(sums), len(bins), bin_count))
+            for leaf, rows in rows_by_leaf(probe, bins):
+                if leaf >= 0:
+                    result[leaf] = _histogram(bins[:, rows], sums[:, rows], bin_count)
+            yield number, result
+
+    partial = blocks.mapInPandas(lambda batches: _added(histograms(batches)), _PACKED)
+    if partitions > FAN_IN:
+        partial = partial.repartition(FAN_IN).mapInPandas(lambda b: _added(_unpacked(b)), _PACKED)
+    return dict(_unpacked(_added(_unpacked([partial.toArrow().to_pandas()]))))
+
+
+def _histogram(bins: np.ndarray, sums: np.ndarray, bin_count: int) -> np.ndarray:
+    columns = bins.astype(np.intp, order="C")
+    weights = np.ascontiguousarray(sums)
+    return np.array([[np.bincount(column, w, bin_count) for column in columns] for w in weights])
+
+
+def _apply_finished_trees(
+    blocks: DataFrame, growths: Sequence[_Growth], cut_lineage: bool
+) -> DataFrame:
+    unapplied = [growth.unapplied for growth in growths]
+    for growth in growths:
+        growth.unapplied = []
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, (bins, weight, observed, score) in _unpacked(batches):
+            score = score + _sum_trees(unapplied[number], bins)
+            yield _packed(number, (bins, weight, observed, score))
+
+    updated = blocks.mapInPandas(apply, _PACKED)
+    updated = (updated.checkpoint() if cut_lineage else updated).persist()
+    updated.count()
+    blocks.unpersist()
+    return updated
+
+
+def _packed(number: int, arrays: object) -> pd.DataFrame:
+    return pd.DataFrame({"booster": [number], "arrays": [pickle.dumps(arrays)]})
+
+
+def _unpacked(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, object]]:
+    for batch in batches:
+        yield from zip(batch["booster"], map(pickle.loads, batch["arrays"]))
+
+
+def _added(histograms: Iterable[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    totals = {}
+    for number, histogram in histograms:
+        totals[number] = totals.get(number, 0) + histogram
+    return (_packed(number, total) for number, total in totals.items())

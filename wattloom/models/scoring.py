@@ -1,20 +1,17 @@
 """Sending every row to the model of its own meter."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.models.boosting import MeterModel
+from wattloom.models.model import Models
 from wattloom.models.training_set import MAX_METER_TYPES
 from wattloom.operators.frames import collect_bounded, union_all
 from wattloom.plans.accuracy import with_ensemble_summary
 from wattloom.plans.encoding import Encoding
 from wattloom.plans.model_inputs import DEFAULT_CUTOFF, holdout_rows
 
-Models = Mapping[int, MeterModel]
-
 
 def meters_of(rows: DataFrame) -> list[int]:
     """The meter types that occur in a frame."""

@@ -1,11 +1,11 @@
-"""Settings of the boosted-tree models."""
+"""Settings of the boosted-tree models. The defaults are the production values."""
 
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How one model is fitted. The defaults are the production values."""
+    """Settings for level-wise trees with squared loss on ln(1 + reading)."""
 
     rounds: int = 2000
     learning_rate: float = 0.2
@@ -16,7 +16,21 @@ class BoostingSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.max_leaves, self.min_leaf_rows) < 1 or self.max_depth < 0:
+        if min(self.rounds, self.max_leaves, self.min_leaf_rows, self.max_depth) < 1:
             raise ValueError(f"counts must be positive: {self}")
         if not (0 < self.learning_rate <= 1 and 0 < self.input_share <= 1):
             raise ValueError(f"learning_rate and input_share must lie in (0, 1]: {self}")
+
+
+@dataclass(frozen=True)
+class PoissonSettings(BoostingSettings):
+    """Settings for leaf-wise trees with Poisson loss, whose leaves are also regularized."""
+
+    l1: float = 0.5
+    l2: float = 10.5
+    min_leaf_hessian: float = 0.129
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if min(self.l1, self.l2, self.min_leaf_hessian) < 0:
+            raise ValueError(f"penalties must not be negative: {self}")

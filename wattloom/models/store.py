@@ -1,18 +1,21 @@
 """Models on storage, with everything that a later job needs in order to score."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from wattloom.concurrency import map_concurrently
-from wattloom.models.boosting import MeterModel
 from wattloom.models.inputs import InputSpec
+from wattloom.models.log_trees import LogTrees
+from wattloom.models.model import MeterModel, Models
+from wattloom.models.poisson_trees import PoissonTrees
 from wattloom.plans.sizes import SizeLimits
 from wattloom.sources import filesystem
 from wattloom.sources.meter_folders import meter_folder, meters_in_folder
 
+_KINDS = {kind.__name__: kind for kind in (LogTrees, PoissonTrees)}
+
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -21,23 +24,24 @@ class ModelStore:
     spark: SparkSession
     path: str
 
-    def save(self, models: Mapping[int, MeterModel]) -> None:
+    def save(self, models: Models) -> None:
         """Replace the stored models of these meters."""
-        map_concurrently(self.spark, self._save, models.values())
+        map_concurrently(self.spark, lambda meter: self._save(meter, models[meter]), models)
 
-    def load(self, meters: Iterable[int] | None = None) -> dict[int, MeterModel]:
+    def load(self, meters: Iterable[int] | None = None) -> Models:
         """The models of the given meters, failing if one has none; by default, all there are."""
         meters = meters_in_folder(self.spark, self.path) if meters is None else list(meters)
         return dict(zip(meters, map_concurrently(self.spark, self._load, meters)))
 
-    def _save(self, model: MeterModel) -> None:
-        folder = meter_folder(self.path, model.meter)
-
-        def save_member(index: int) -> None:
-            model.members[index].write().overwrite().save(f"{folder}/member-{index}")
-
-        map_concurrently(self.spark, save_member, range(len(model.members)))
+    def _save(self, meter: int, model: MeterModel) -> None:
+        folder = meter_folder(self.path, meter)
+        map_concurrently(
+            self.spark,
+            lambda index: model.save_member(self.spark, index, f"{folder}/member-{index}"),
+            range(len(model.members)),
+        )
         manifest = {
+            "kind": type(model).__name__,
             "members": [member.uid for member in model.members],
             "input_names": model.inputs.names,
             **asdict(model.inputs),
@@ -49,10 +53,13 @@ class ModelStore:
         if not filesystem.exists(self.spark, f"{folder}/manifest.json"):
             raise LookupError(f"no model for meter {meter} in {self.path}")
         manifest = filesystem.read_json(self.spark, f"{folder}/manifest.json")
-        paths = (f"{folder}/member-{index}" for index in range(len(manifest["members"])))
-        members = map_concurrently(self.spark, GBTRegressionModel.load, paths)
+        kind = _KINDS[manifest["kind"]]
+        members = map_concurrently(
+            self.spark,
+            lambda index: kind.load_member(self.spark, f"{folder}/member-{index}"),
+            range(len(manifest["members"])),
+        )
         if [member.uid for member in members] != manifest["members"]:
             raise ValueError(f"the last save to {folder} did not finish")
         limits = SizeLimits(**manifest["size_limits"])
-        inputs = InputSpec(manifest["levels"], limits, tuple(manifest["numeric"]))
-        return MeterModel(meter, inputs, members)
+        return kind(InputSpec(manifest["levels"], limits, tuple(manifest["numeric"])), members)

@@ -1,5 +1,6 @@
 """The usable feature rows, condensed into weighted examples and divided into blocks of time."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -25,14 +26,16 @@ from wattloom.sources.workspace import materialize
 # Every meter type gets Spark jobs of its own. Beyond this, the column holds ids, not types.
 MAX_METER_TYPES = 1000
 
+ROWS_PER_PARTITION = 150_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
     """The examples of all meters.
 
     Rows with equal inputs, such as a busy meter's readings within one hour or like buildings of one
-    site, form one example. It has their number as `weight`, and the mean `label` and `variance` of
-    their ln(1 + reading). Fits and errors come out as they would on the single rows.
+    site, form one example. It has their number as `weight`, their `total` reading, and the mean
+    `label` and `variance` of ln(1 + reading). These give the same losses as the single rows do.
 
     `block` 0 is the earliest stretch of time. Fold i trains on blocks 0 to i and validates on block
     i + 1, and the last block is the holdout after the cutoff.
@@ -56,12 +59,13 @@ class TrainingSet:
             _with_blocks(features, cutoff, folds).withColumn("y", F.log1p("meter_reading")),
             ["meter", "block", *NUMERIC_INPUTS, *CATEGORY_COLUMNS],
             weight="count(*)",
+            total="sum(meter_reading)",
             label="avg(y)",
             variance="var_pop(y)",
             first_ts="min(ts)",
             last_ts="max(ts)",
         )
-        examples = materialize(examples, "examples")
+        examples = materialize(examples, "examples", partition_by=["meter"])
         blocks = summarize(examples, ["meter", "block"], rows="sum(weight)")
         encoding, sizes = run_concurrently(
             features.sparkSession,
@@ -85,6 +89,24 @@ class TrainingSet:
         """The number of a meter's rows in blocks 0 to `last_block`."""
         return sum(self.block_rows.get((meter, block), 0) for block in range(last_block + 1))
 
+    def partition_count(self, meter: int, last_block: int) -> int:
+        """The number of partitions of `dealt`."""
+        return math.ceil(self.rows_through(meter, last_block) / ROWS_PER_PARTITION)
+
+    def dealt(self, meter: int, last_block: int) -> DataFrame:
+        """A meter's examples in even partitions, placed and ordered by their content alone.
+
+        So the same data gives the same model, and a partition that is recomputed after a lost
+        executor comes back in the order on which boosting relies.
+        """
+        identity = ", ".join(["block", *NUMERIC_INPUTS, *CATEGORY_COLUMNS])
+        return (
+            self.examples.where(f"meter = {meter} and block <= {last_block}")
+            .withColumn("digest", F.expr(f"xxhash64({identity})"))
+            .repartition(self.partition_count(meter, last_block), "digest")
+            .sortWithinPartitions("digest", F.expr(f"struct({identity})"))
+        )
+
 
 def example_rmsle(log_prediction: Column) -> Column:
     """Aggregate over examples: the error of ln(1 + prediction) on the rows they stand for."""

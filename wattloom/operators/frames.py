@@ -57,6 +57,12 @@ def summarize_each(
     return summarize(frame, keys, _records=records).select(*keys, F.inline("_records"))
 
 
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out to all cores if it has fewer tasks than that, before costly row work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the executors' cache for the length of a block."""

@@ -58,7 +58,8 @@ class Encoding:
 
     def indicators(self) -> Column:
         """A row's 0/1 entries for its meter's levels. A level that was not fitted sets none."""
-        return F.concat(*(one_hot(level_of(c), self._fitted(c)) for c in CATEGORY_COLUMNS))
+        widest = max((len(v) for meter in self.levels.values() for v in meter.values()), default=0)
+        return F.concat(*(one_hot(level_of(c), self._fitted(c), widest) for c in CATEGORY_COLUMNS))
 
     def unseen_columns(self) -> Column:
         """The names of the columns in which a row has a level that was not fitted."""

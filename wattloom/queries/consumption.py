@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.jobs.forecast import export_forecast
-from wattloom.models import poisson
+from wattloom.models import poisson_factors
 from wattloom.plans import baselines, consumption
 from wattloom.plans.features import with_calendar
 from wattloom.plans.repair import Timeline
@@ -51,4 +51,4 @@ def input_label_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def poisson_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter's multiplicative model of site, use and hour, next to the observed means."""
     inputs = Inputs(spark, folder)
-    return poisson.poisson_regression(inputs["readings"], inputs["buildings"])
+    return poisson_factors.poisson_regression(inputs["readings"], inputs["buildings"])

@@ -1,7 +1,7 @@
 """Fitting, judging and applying the boosted models.
 
 These queries are for looking at the workflow, so by default they fit few trees.
-Pass `BoostingSettings()` for the production models.
+Pass `BoostingSettings()` or `PoissonSettings()` for the production models.
 """
 
 from dataclasses import replace
@@ -16,9 +16,10 @@ from wattloom.jobs.forecast import StoredForecast, forecast_all, forecast_meter
 from wattloom.jobs.full_run import FullRun
 from wattloom.jobs.training import TrainedModels, train_models
 from wattloom.models import evaluation
-from wattloom.models.boosting import fit_final_models, fit_models, fold_fits
-from wattloom.models.scoring import Models, compare_models, score, score_holdout
-from wattloom.models.settings import BoostingSettings
+from wattloom.models.fitting import fit_final_models, fit_models, fold_fits
+from wattloom.models.model import Models
+from wattloom.models.scoring import compare_models, score, score_holdout
+from wattloom.models.settings import BoostingSettings, PoissonSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
 from wattloom.plans.accuracy import error_by_segment
@@ -52,6 +53,13 @@ def final_models(
     return evaluation.fit_report(training, models)
 
 
+def leafwise_poisson_boosting(
+    spark: SparkSession, folder: str, settings: PoissonSettings = PoissonSettings(rounds=30)
+) -> DataFrame:
+    """The final models as regularized, leaf-wise Poisson trees, with their error on their rows."""
+    return final_models(spark, folder, settings)
+
+
 def cross_validate(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
@@ -148,7 +156,7 @@ def ensemble_forecast(
     features, limits = _training_table(inputs)
     requests, models = run_concurrently(
         spark,
-        lambda: materialize(scoring_features(*inputs.scoring, limits), "scoring-features"),
+        lambda: materialize(scoring_features(*inputs.scoring, limits), "requests", ["meter"]),
         lambda: _fold_models(features, limits, settings),
     )
     return score(requests, models).select("row_id", "meter", "preds", *SUMMARY_COLUMNS)

@@ -7,7 +7,7 @@ from wattloom.functions.literals import evaluated
 from wattloom.jobs.corrections import CurrentReadings, refresh_training_features
 from wattloom.jobs.features import build_training_features
 from wattloom.jobs.ingest import Ingested, ingest_deliveries
-from wattloom.operators.frames import summarize, union_labelled
+from wattloom.operators.frames import spread_scan, summarize, union_labelled
 from wattloom.schema import READING, READINGS
 from wattloom.sources import deliveries
 from wattloom.sources.csv_files import read_csv, write_csv
@@ -46,7 +46,7 @@ def infer_file_schemas(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with their building's attributes, as the next job reads them from a CSV export."""
     inputs = Inputs(spark, folder)
-    rows = inputs["readings"].join(inputs["buildings"], "building_id", "left")
+    rows = spread_scan(inputs["readings"]).join(inputs["buildings"], "building_id", "left")
     path = scratch_path(spark, "export")
     write_csv(rows, path)
     return read_csv(spark, path, rows.schema)

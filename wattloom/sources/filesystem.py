@@ -45,7 +45,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Create or replace a small JSON file."""
-    write_text(spark, location, json.dumps(value, indent=1, ensure_ascii=False))
+    write_text(spark, location, json.dumps(value, ensure_ascii=False))
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Sequence
 from functools import cache
 from uuid import uuid4
 
@@ -16,18 +17,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, for a plan that reads it several times.
 
     A written table cuts the lineage as `checkpoint()` does. It also keeps column pruning, and gives
     Spark true sizes when it decides what to broadcast.
     """
-    return write_table(frame, scratch_path(frame.sparkSession, purpose))
+    return write_table(frame, scratch_path(frame.sparkSession, purpose), partition_by)
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` and return it as stored."""
-    frame.write.mode("overwrite").parquet(path)
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at `path` and return it as stored, partition columns last."""
+    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
