@@ -8,7 +8,7 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, count, islice
+from itertools import accumulate, cycle, islice
 from uuid import uuid4
 
 import numpy as np
@@ -25,14 +25,13 @@ from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import summarize, union_all
 from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.sources import filesystem
-from wattloom.sources.workspace import ensure_checkpoint_folder
+from wattloom.sources.workspace import scratch_path, write_table
 
 MAX_BINS = 255
 BATCHES_PER_BLOCK = 16
 
 # Finished trees are replayed on every pass until this many are folded into the cached scores.
 TREES_PER_REFRESH = 4
-REFRESHES_PER_CHECKPOINT = 25
 
 # No more tasks than this send their sums back directly.
 FAN_IN = 32
@@ -107,18 +106,19 @@ def fit_poisson_trees(
     training: TrainingSet, meters: Sequence[int], fits: Sequence[Fit]
 ) -> dict[int, PoissonTrees]:
     """All boosters share each pass over the data, and each moves on as soon as its tree is done."""
-    ensure_checkpoint_folder(training.spark)
     growths = [growth for fit in fits for growth in _start_growths(training, meters, fit)]
+    # Each refresh reads one of two tables and replaces the other, so lineage and storage stay flat.
+    tables = cycle([scratch_path(training.spark, "boosting-blocks") for _ in range(2)])
     blocks = union_all(_blocks(training, n, growth) for n, growth in enumerate(growths)).persist()
     partitions = sum(training.partition_count(g.meter, g.fit.last_block) for g in growths)
     try:
-        refreshes = count(1)
         while unfinished := {n: growth for n, growth in enumerate(growths) if growth.tree}:
+            if max(len(growth.unapplied) for growth in unfinished.values()) >= TREES_PER_REFRESH:
+                stale = blocks
+                blocks = write_table(_with_finished_trees(stale, unfinished), next(tables)).persist()
+                stale.unpersist()
             for number, histograms in _measure(blocks, partitions, unfinished).items():
                 unfinished[number].advance(histograms)
-            if max(len(growth.unapplied) for growth in growths) >= TREES_PER_REFRESH:
-                cut_lineage = next(refreshes) % REFRESHES_PER_CHECKPOINT == 0
-                blocks = _apply_finished_trees(blocks, growths, cut_lineage)
     finally:
         blocks.unpersist()
     return {
@@ -266,23 +266,19 @@ def _histogram(bins: np.ndarray, sums: np.ndarray, bin_count: int) -> np.ndarray
     return np.array([[np.bincount(column, w, bin_count) for column in columns] for w in weights])
 
 
-def _apply_finished_trees(
-    blocks: DataFrame, growths: Sequence[_Growth], cut_lineage: bool
-) -> DataFrame:
-    unapplied = [growth.unapplied for growth in growths]
-    for growth in growths:
+def _with_finished_trees(blocks: DataFrame, growths: Mapping[int, _Growth]) -> DataFrame:
+    """The blocks of these boosters, with their unapplied trees moved into the scores."""
+    unapplied = {number: growth.unapplied for number, growth in growths.items()}
+    for growth in growths.values():
         growth.unapplied = []
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, (bins, weight, observed, score) in _unpacked(batches):
-            score = score + _sum_trees(unapplied[number], bins)
-            yield _packed(number, (bins, weight, observed, score))
-
-    updated = blocks.mapInPandas(apply, _PACKED)
-    updated = (updated.checkpoint() if cut_lineage else updated).persist()
-    updated.count()
-    blocks.unpersist()
-    return updated
+            if number in unapplied:
+                score = score + _sum_trees(unapplied[number], bins)
+                yield _packed(number, (bins, weight, observed, score))
+
+    return blocks.mapInPandas(apply, _PACKED)
 
 
 def _packed(number: int, arrays: object) -> pd.DataFrame:

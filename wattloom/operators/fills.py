@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.sql import quoted
 from wattloom.operators.joins import lookup
-from wattloom.operators.ordering import SLICE, GroupOrder, entire, running
+from wattloom.operators.ordering import SLICE, GroupOrder, entire, preceding, running
 
 
 def fill_along(
@@ -20,6 +20,7 @@ def fill_along(
 
     In the `both_ways` columns, a null with no earlier value takes the next later one. That is
     always the group's first value, so one sort serves both directions and all columns.
+    To fill from later values only, pass `order.reversed()`.
     """
     columns = [*forward, *both_ways]
     so_far, whole = running(order.within_slice), entire(order.within_slice)

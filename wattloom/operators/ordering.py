@@ -9,7 +9,7 @@ table and then used on any frame derived from it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ class GroupOrder:
     order: Sequence[str]
     crowded: Column | None = None
     slice_number: Column | None = None
+    descending: bool = False
 
     @classmethod
     def balanced(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "GroupOrder":
@@ -67,6 +68,10 @@ class GroupOrder:
         slice_number = _slice_number(frame.where(crowded), order, cut_count)
         return cls(keys, order, crowded, F.when(crowded, slice_number).otherwise(0))
 
+    def reversed(self) -> "GroupOrder":
+        """The same groups and slices, walked from the last row to the first."""
+        return replace(self, descending=not self.descending)
+
     @property
     def is_sliced(self) -> bool:
         """Whether any group is cut."""
@@ -80,12 +85,12 @@ class GroupOrder:
     @property
     def within_slice(self) -> WindowSpec:
         """The rows of one slice, in order."""
-        return Window.partitionBy(*self.slice_keys).orderBy(*map(F.asc_nulls_last, self.order))
+        return Window.partitionBy(*self.slice_keys).orderBy(*map(self._sorted, self.order))
 
     @property
     def across_slices(self) -> WindowSpec:
         """The summary rows of one group's slices, in order."""
-        return Window.partitionBy(*self.keys).orderBy(SLICE)
+        return Window.partitionBy(*self.keys).orderBy(self._sorted(SLICE))
 
     def tag(self, frame: DataFrame) -> DataFrame:
         """Add the slice of every row, if there are slices and the frame lacks them."""
@@ -102,6 +107,9 @@ class GroupOrder:
             frame = frame.where(~self.crowded).union(frame.where(self.crowded).distinct())
         return self.tag(frame).repartition(*self.slice_keys).distinct()
 
+    def _sorted(self, column: str) -> Column:
+        return F.desc_nulls_first(column) if self.descending else F.asc_nulls_last(column)
+
 
 def preceding(window: WindowSpec) -> WindowSpec:
     """The rows before the current one."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.frames import summarize, union_all
+from wattloom.operators.joins import fan_out
 from wattloom.plans.silence import silent_hours
 from wattloom.schema import ATTRIBUTES, CONTEXT, WEATHER_MEASURES
 
@@ -17,6 +18,13 @@ def station_reports(weather: DataFrame) -> DataFrame:
     return summarize(weather, ["site_id", "ts"], **measures, has_weather="true")
 
 
+def building_weather(weather: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Every station report once for each building of its site, or once if the site has none."""
+    paired = fan_out(buildings, station_reports(weather), "site_id", "building_id")
+    rows = union_all([paired, _at_vacant_sites(weather, buildings)])
+    return rows.select("building_id", "ts", *CONTEXT)
+
+
 def with_context(rows: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
     """Add to each row its building's attributes and its site's weather at exactly its `ts`.
 
@@ -35,9 +43,7 @@ def known_through_weather(rows: DataFrame, *columns: str) -> DataFrame:
 def merge_timeline(timeline: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
     """The merged table, from rows that already include the silent hours."""
     rows = known_through_weather(with_context(timeline, weather, buildings), *ATTRIBUTES)
-    built_sites = buildings.select("site_id").distinct()
-    vacant = station_reports(weather).join(built_sites, "site_id", "left_anti")
-    return union_all([rows, vacant]).drop("has_weather")
+    return union_all([rows, _at_vacant_sites(weather, buildings)]).drop("has_weather")
 
 
 def merge_datasets(rows: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -49,3 +55,8 @@ def merge_datasets(rows: DataFrame, weather: DataFrame, buildings: DataFrame) ->
     """
     timeline = union_all([rows.distinct(), silent_hours(rows, weather, buildings)])
     return merge_timeline(timeline, weather, buildings)
+
+
+def _at_vacant_sites(weather: DataFrame, buildings: DataFrame) -> DataFrame:
+    built_sites = buildings.select("site_id").distinct()
+    return station_reports(weather).join(built_sites, "site_id", "left_anti")

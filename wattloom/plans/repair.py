@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from wattloom.operators.fills import fill_along
 from wattloom.operators.frames import union_all
 from wattloom.operators.ordering import GroupOrder
-from wattloom.plans.merge import known_through_weather, merge_timeline, with_context
+from wattloom.plans.merge import (
+    known_through_weather,
+    merge_timeline,
+    station_reports,
+    with_context,
+)
 from wattloom.plans.silence import silent_hours
 from wattloom.schema import (
     CONTEXT,
@@ -139,6 +144,12 @@ def forward_fill_readings(readings: DataFrame) -> DataFrame:
     return filled.select(*READING_KEY, "raw_reading", "meter_reading", "source_ts")
 
 
+def backward_fill_weather(weather: DataFrame) -> DataFrame:
+    """The station reports with each null measure taken from the site's next report that has it."""
+    order = GroupOrder.balanced(weather, ["site_id"], ["ts"]).reversed()
+    return fill_along(station_reports(weather), order, WEATHER_MEASURES).drop("has_weather")
+
+
 def fill_series_weather(readings: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
     """Weather for every reading time, filled along its series; `filled_count` tells how much."""
     order = time_order(readings)

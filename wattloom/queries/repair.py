@@ -14,6 +14,11 @@ from wattloom.sources.inputs import Inputs
 from wattloom.sources.workspace import materialize
 
 
+def left_join_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather of every building: the hours in which each one is expected to report."""
+    return merge.building_weather(*Inputs(spark, folder).tables("weather", "buildings"))
+
+
 def merge_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Readings, weather and register in one table that keeps whatever found no match."""
     return merge.merge_datasets(*Inputs(spark, folder).training)
@@ -34,6 +39,11 @@ def forward_fill_readings(spark: SparkSession, folder: str) -> DataFrame:
     return repair.forward_fill_readings(Inputs(spark, folder)["readings"])
 
 
+def backward_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Station reports with the site's next known value carried back into nulls."""
+    return repair.backward_fill_weather(Inputs(spark, folder)["weather"])
+
+
 def fill_series_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Weather for every reading time, filled forward and then backward along its series."""
     return repair.fill_series_weather(*Inputs(spark, folder).training)

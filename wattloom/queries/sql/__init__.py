@@ -14,3 +14,9 @@ def statement(name: str) -> str:
     """The SQL in NAME.sql, with every {{other}} replaced by that statement as a subquery."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda match: f"(\n{statement(match[1])})", text)
+
+
+def statement_names() -> set[str]:
+    """The names of all statements: those of queries, and those of the parts they share."""
+    names = (entry.name for entry in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in names if name.endswith(".sql")}

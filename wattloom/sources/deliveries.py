@@ -7,7 +7,7 @@ are parsed wherever they lie, so one large file is spread over as many tasks as
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from wattloom.functions.csv_text import (
 from wattloom.functions.sql import text_literal
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
+from wattloom.operators.ordering import preceding
 from wattloom.schema import BUILDINGS, FILE_HEADINGS, READINGS, WEATHER
 from wattloom.sources.workspace import materialize
 
@@ -58,6 +59,28 @@ LAYOUTS = {
 }
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files at `path` as a table of numbered lines. A large file is still read in splits.
+
+    Within a split the row ids are consecutive, and the splits of a file are put end to end. The ids
+    are stored first, so a retried task cannot change them between those two steps.
+    """
+    splits = ["file_name", "split_start"]
+    scanned = spark.read.text(path).selectExpr(
+        "_metadata.file_name as file_name",
+        "_metadata.file_block_start as split_start",
+        "monotonically_increasing_id() as id",
+        "value as line",
+    )
+    scanned = materialize(scanned, "text-lines")
+    earlier = preceding(Window.partitionBy("file_name").orderBy("split_start"))
+    extents = summarize(scanned, splits, first_id="min(id)", lines="count(*)")
+    offsets = extents.withColumn("lines_before", F.sum("lines").over(earlier))
+    return lookup(scanned, offsets, splits).selectExpr(
+        "file_name", "nvl(lines_before, 0) + id - first_id + 1 as line_no", "line"
+    )
+
+
 def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every line after a header, with its typed values and the `reason` why it is bad, if it is.
 
