@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch answer whatever the arrival order, and across a crash."""
 
+import math
 from dataclasses import replace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of
-from wattloom.plans.baselines import series_averages
+from wattloom.operators.frames import small_frame
 from wattloom.queries.sql import statement
 from wattloom.schema import INPUT_TABLES
 from wattloom.sources.inputs import Inputs
@@ -19,11 +20,6 @@ from wattloom.streaming.forward_fill import forward_fill
 from wattloom.streaming.ingest import ingest_reading_lines
 from wattloom.streaming.weather_match import weather_match
 
-
-def monitor_series_averages(readings, history, output):
-    return monitors.error_monitor(readings, series_averages(history), output)
-
-
 # Each job with the statement of its result, the tables it streams and those it reads whole.
 JOBS = [
     (ingest_reading_lines, "stream_ingest_files", ["reading_lines"], []),
@@ -34,7 +30,6 @@ JOBS = [
     (monitors.series_state, "stream_series_state", ["readings"], []),
     (monitors.silent_days, "stream_silent_hours", ["readings"], ["weather", "buildings"]),
     (monitors.daily_quality, "stream_daily_quality", ["readings"], ["buildings"]),
-    (monitor_series_averages, "stream_error_monitor", ["readings"], ["readings"]),
 ]
 
 
@@ -83,6 +78,23 @@ def test_a_late_reading_revises_a_stored_fill(spark, tmp_path):
         assert_same_rows(rows_of(job.catch_up(), "ts", "filled_reading", "source_ts"), fills)
 
 
+def test_daily_errors_count_each_distinct_reading_once_across_a_crash(spark, tmp_path):
+    predictions = small_frame(spark, [(1, 0, 3)], "building_id bigint, meter int, prediction double")
+    readings = feed(spark, tmp_path, "readings")
+    job = monitors.error_monitor(readings, predictions, f"{tmp_path}/output", after=at(0))
+    arrivals = [
+        [(1, 0, at(0), 9), (1, 0, at(1), 1), (1, 0, at(30), None)],
+        [(1, 0, at(1), 1), (1, 0, at(2), 3), (2, 0, at(2), 3)],
+        [(1, 0, at(30), None), (1, 0, at(3), -1)],
+    ]
+    for number, rows in enumerate(arrivals):
+        odd_tables.write_file(tmp_path / "readings" / f"{number}.parquet", "readings", rows)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        crashing(job, batch_number=1).catch_up()
+    expected = [(0, at(0).date(), 2, 2, math.log(2) / math.sqrt(2)), (0, at(30).date(), 0, 1, None)]
+    assert_same_rows(rows_of(job.catch_up()), expected)
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
     batches = []
 

@@ -13,7 +13,7 @@ from wattloom.functions.errors import mean_square_around
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
 from wattloom.operators.ordering import preceding
-from wattloom.plans.model_inputs import DEFAULT_CUTOFF, train_rows, usable, with_dataset
+from wattloom.plans.model_inputs import DEFAULT_CUTOFF, usable, with_dataset
 from wattloom.schema import SERIES
 from wattloom.sources.workspace import materialize
 
@@ -36,11 +36,6 @@ def baseline_forecast(readings: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.select("row_id", forecast.alias("meter_reading"), chosen.alias("basis"))
 
 
-def series_averages(readings: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """One constant `prediction` per series, from its readings up to the cutoff."""
-    return summarize(_history(train_rows(readings, cutoff)), SERIES, prediction="expm1(avg(y))")
-
-
 def baseline_backtest(folded: DataFrame) -> DataFrame:
     """Per meter and fold, the error of each building's average over the fold's training rows.
 
