@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, settings
 from wattloom.operators.duplicates import flag_duplicates, latest_per_key, new_rows
 from wattloom.operators.fills import fill_along, fill_unique
+from wattloom.operators.folds import with_folds, with_ranked_folds
 from wattloom.operators.frames import collect_bounded, small_frame
 from wattloom.operators.grouped import apply_to_groups
 from wattloom.operators.ordering import GroupOrder
 from wattloom.operators.profile import describe
 from wattloom.operators.quantiles import overall_quantiles
-from wattloom.operators.ranking import with_expanding_folds
 from wattloom.operators.runs import value_runs
 
 few_examples = hypothesis_settings(
@@ -99,15 +99,22 @@ def test_describe_is_exact_for_large_values_with_a_small_spread(session):
 
 def test_folds_validate_on_equal_blocks_at_the_end(session):
     frame = session.range(14).selectExpr("0 as k", "id * 7 % 14 as t")
-    folded = with_expanding_folds(frame, GroupOrder.balanced(frame, ["k"], ["t"]), 5)
+    folded = with_ranked_folds(frame, GroupOrder.balanced(frame, ["k"], ["t"]), 5)
     folds = [None] * 4 + [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
     assert rows_of(folded.orderBy("t"), "position", "valid_fold") == list(enumerate(folds))
 
 
+@pytest.mark.parametrize("times", [1, 4, 100])
+def test_folds_without_a_sort_equal_ranked_ones_also_inside_one_time(session, times):
+    frame = session.range(83).selectExpr("id % 3 div 2 as k", f"id % {times} as t", "id % 5 as v")
+    ranked = with_ranked_folds(frame, GroupOrder(["k"], ["t", "v"]), 5).drop("position")
+    assert_same_rows(rows_of(with_folds(frame, ["k"], ["t", "v"], 5)), rows_of(ranked))
+
+
 def test_a_group_too_small_for_its_folds_fails_even_if_only_counted(spark):
     frame = spark.range(11).selectExpr("id % 2 as k", "id as t")
     with pytest.raises(Exception, match="too few rows for 5 folds"):
-        with_expanding_folds(frame, GroupOrder(["k"], ["t"]), 5).count()
+        with_ranked_folds(frame, GroupOrder(["k"], ["t"]), 5).count()
 
 
 def test_only_an_undisputed_value_fills_its_group(spark):

@@ -2,21 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.functions.categories import level_of, one_hot
-from wattloom.functions.literals import nested_literal
+from wattloom.functions.categories import level_of
+from wattloom.functions.sql import text_literal
 from wattloom.plans.encoding import CATEGORY_COLUMNS, Levels
 from wattloom.plans.model_inputs import NUMERIC_INPUTS
 from wattloom.plans.sizes import SizeLimits
 
-# MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
-MISSING_INPUT = -1e12
-
 
 @dataclass(frozen=True)
 class InputSpec:
@@ -32,12 +27,15 @@ class InputSpec:
         indicators = (f"{c}_{level}" for c in CATEGORY_COLUMNS for level in self.levels[c])
         return [*self.numeric, *indicators]
 
-    @cached_property
-    def vector(self) -> Column:
-        """All inputs in the order of `names`. A level that training did not see sets no indicator."""
-        numeric = ", ".join(f"coalesce({name}, {MISSING_INPUT}D)" for name in self.numeric)
-        indicators = []
-        for column in CATEGORY_COLUMNS:
-            levels = nested_literal(self.levels[column], "array<string>")
-            indicators.append(one_hot(level_of(column), levels, len(self.levels[column])))
-        return array_to_vector(F.concat(F.expr(f"array({numeric})"), *indicators))
+    def values(self, missing: float) -> list[Column]:
+        """The numeric inputs, with `missing` in place of null."""
+        return [F.expr(f"nvl({name}, double('{missing}'))") for name in self.numeric]
+
+    def level_numbers(self) -> list[Column]:
+        """For each category column, the row's level counted from 1, or 0 if it was not trained."""
+
+        def number(column: str) -> Column:
+            levels = F.expr(f"array({', '.join(map(text_literal, self.levels[column]))})")
+            return F.array_position(levels, level_of(column))
+
+        return [number(column) for column in CATEGORY_COLUMNS]

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from itertools import product
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,12 @@ from wattloom.models.model import Fit, MeterModel
 from wattloom.models.settings import BoostingSettings
 from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import cached
+from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.sources.workspace import ensure_checkpoint_folder
 
+# MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
+MISSING_INPUT = -1e12
+
 
 class LogTrees(MeterModel):
     """A model whose members are MLlib tree ensembles."""
@@ -42,7 +48,7 @@ class LogTrees(MeterModel):
         return GBTRegressionModel.read().session(spark).load(path)
 
     def _with_preds(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("features", self.inputs.vector)
+        rows = _with_vector(rows, self.inputs)
         outputs = [f"_member_{index}" for index in range(len(self.members))]
         for member, output in zip(self.members, outputs):
             rows = member.transform(rows).withColumnRenamed("prediction", output)
@@ -77,7 +83,27 @@ def fit_log_trees(
 
 
 def _as_vectors(examples: DataFrame, inputs: InputSpec) -> DataFrame:
-    return examples.select("block", "weight", "label", inputs.vector.alias("features"))
+    return _with_vector(examples, inputs).select("block", "weight", "label", "features")
+
+
+def _with_vector(rows: DataFrame, inputs: InputSpec) -> DataFrame:
+    """Add `features`, a sparse vector of the inputs in their saved order."""
+    numeric = {f"_input_{n}": value for n, value in enumerate(inputs.values(MISSING_INPUT))}
+    levels = {}
+    for column, number in zip(CATEGORY_COLUMNS, inputs.level_numbers()):
+        # An untrained level becomes one extra, last category, which the encoder leaves out.
+        size = len(inputs.levels[column]) + 1
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+        levels[f"_{column}"] = F.pmod(number - 1, size).alias(f"_{column}", metadata=nominal)
+    indicators = [f"{name}_indicators" for name in levels]
+    stages = [
+        OneHotEncoder(inputCols=list(levels), outputCols=indicators),
+        VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features"),
+    ]
+    prepared = rows.withColumns(numeric).select("*", *levels.values())
+    encoded = Pipeline(stages=stages).fit(prepared).transform(prepared)
+    # Marked as categorical, the indicators would make MLlib refuse a fold of a single example.
+    return encoded.select(*rows.columns, "features").withMetadata("features", {})
 
 
 def _regressor(settings: BoostingSettings, rows: int) -> GBTRegressor:

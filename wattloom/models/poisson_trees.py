@@ -16,8 +16,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.categories import level_of
-from wattloom.functions.literals import nested_literal
 from wattloom.models.inputs import InputSpec
 from wattloom.models.leafwise import Candidates, GrowingTree, Tree, rows_by_leaf
 from wattloom.models.model import Fit, MeterModel
@@ -192,12 +190,7 @@ def _start_growths(training: TrainingSet, meters: Sequence[int], fit: Fit) -> li
 
 
 def _columns(inputs: InputSpec) -> Column:
-    """The numeric inputs with NaN for null, then each category's level from 1, or 0 if unseen."""
-    levels = (
-        F.array_position(nested_literal(inputs.levels[name], "array<string>"), level_of(name))
-        for name in CATEGORY_COLUMNS
-    )
-    return F.array(*(F.expr(f"nvl({name}, double('nan'))") for name in inputs.numeric), *levels)
+    return F.array(*inputs.values(missing=math.nan), *inputs.level_numbers())
 
 
 def _to_bins(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:

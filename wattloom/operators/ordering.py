@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.literals import evaluated
+from wattloom.functions.sql import quoted
 
 SLICE = "_slice"
 
@@ -44,7 +45,7 @@ class GroupOrder:
     keys: Sequence[str]
     order: Sequence[str]
     crowded: Column | None = None
-    slice_number: Column | None = None
+    search_steps: Sequence[Column] = ()
     descending: bool = False
 
     @classmethod
@@ -65,8 +66,7 @@ class GroupOrder:
         crowded = bucket.isin(*too_large)
         # Cuts fall at random, so slices vary in size; twice as many keep the large ones in bounds.
         cut_count = 2 * sum(too_large.values()) // slice_rows
-        slice_number = _slice_number(frame.where(crowded), order, cut_count)
-        return cls(keys, order, crowded, F.when(crowded, slice_number).otherwise(0))
+        return cls(keys, order, crowded, _search_steps(frame.where(crowded), order, cut_count))
 
     def reversed(self) -> "GroupOrder":
         """The same groups and slices, walked from the last row to the first."""
@@ -96,7 +96,14 @@ class GroupOrder:
         """Add the slice of every row, if there are slices and the frame lacks them."""
         if not self.is_sliced or SLICE in frame.columns:
             return frame
-        return frame.withColumn(SLICE, self.slice_number)
+        position = F.when(self.crowded, _position(self.order))
+        rows = frame.withColumns({"_position": position, "_cuts_passed": F.lit(0)})
+        for step in self.search_steps:
+            rows = rows.withColumn("_cuts_passed", step)
+        # A filter on the slice, as a join may infer, stops at a generator. Pushed any further, it
+        # would double in size at every step of the search.
+        rows = rows.withColumn(SLICE, F.expr("explode(array(_cuts_passed))"))
+        return rows.drop("_position", "_cuts_passed")
 
     def distinct(self, frame: DataFrame) -> DataFrame:
         """The distinct rows, tagged and partitioned so that a window needs no second shuffle.
@@ -128,22 +135,21 @@ def entire(window: WindowSpec) -> WindowSpec:
 
 def _position(order: Sequence[str]) -> Column:
     """One comparable value that sorts as the rows of a group do."""
-    parts = [part for name in order for part in (F.isnull(name), F.col(name))]
-    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
+    parts = [part for name in map(quoted, order) for part in (f"{name} is null", name)]
+    return F.expr(f"struct({', '.join(f'{part} as part_{n}' for n, part in enumerate(parts))})")
 
 
-def _slice_number(rows: DataFrame, order: Sequence[str], cut_count: int) -> Column:
-    """Cut at the positions of randomly chosen rows, which follows any burst in the data.
+def _search_steps(rows: DataFrame, order: Sequence[str], cut_count: int) -> list[Column]:
+    """The steps of a binary search that counts the cuts at or before a row's position.
 
-    The cuts become a constant, so a recomputed task slices exactly as the lost one did. A row finds
-    its slice among them by binary search.
+    The cuts are the positions of randomly chosen rows, so they follow any burst in the data. They
+    become a constant, so a recomputed task slices exactly as the lost one did.
     """
-    position = _position(order)
-    chosen = rows.select(position.alias("cut")).orderBy(F.rand(seed=0)).limit(cut_count)
+    chosen = rows.select(_position(order).alias("cut")).orderBy(F.rand(seed=0)).limit(cut_count)
     cuts = evaluated(chosen, F.sort_array(F.collect_set("cut")))
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= position, found + step).otherwise(found)
+    def advance(stride: int) -> Column:
+        is_passed = F.get(cuts, F.expr(f"_cuts_passed + {stride - 1}")) <= F.expr("_position")
+        return F.expr("_cuts_passed") + F.when(is_passed, stride).otherwise(0)
 
-    steps = [2**power for power in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return [advance(2**power) for power in reversed(range(cut_count.bit_length()))]

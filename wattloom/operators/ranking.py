@@ -33,23 +33,3 @@ def with_positions(frame: DataFrame, order: GroupOrder, weight: str | None = Non
         (F.col("position") + F.coalesce("_offset", F.lit(0))).alias("position"),
         F.coalesce("_total", "group_size").alias("group_size"),
     )
-
-
-def with_expanding_folds(frame: DataFrame, order: GroupOrder, folds: int) -> DataFrame:
-    """Add `position` and `valid_fold`, the fold from 0 that validates on the row.
-
-    The end of each group is divided into `folds` blocks of equal size. A fold validates on its
-    block and trains on all earlier rows. The leading rows, which only train, have no `valid_fold`.
-    A group too small to give every fold a row fails the job.
-    """
-    size = F.col("group_size")
-    block = F.floor(size / (folds + 1))
-    blocks_after = F.floor((size - 1 - F.col("position")) / block)
-    group = F.to_json(F.struct(*order.keys, size.alias("rows")))
-    failure = F.raise_error(F.concat(F.lit(f"too few rows for {folds} folds: "), group))
-    return (
-        with_positions(frame, order)
-        .where(F.when(size > folds, True).otherwise(failure))
-        .withColumn("valid_fold", F.when(blocks_after < folds, folds - 1 - blocks_after).cast("int"))
-        .drop("group_size")
-    )

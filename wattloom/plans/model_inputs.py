@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import moment
+from wattloom.operators.folds import with_folds, with_ranked_folds
 from wattloom.operators.frames import summarize, summarize_each
 from wattloom.operators.ordering import GroupOrder
-from wattloom.operators.ranking import with_expanding_folds
 from wattloom.plans.encoding import Encoding, level_counts
 from wattloom.plans.sizes import SizeLimits, with_size_class
 from wattloom.schema import CYCLICAL, READING, READING_KEY, WEATHER_MEASURES
@@ -50,8 +50,13 @@ def holdout_rows(rows: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFram
 
 
 def with_time_folds(train: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
-    """Number each meter's rows in time order and add `valid_fold`. `train` is read repeatedly."""
-    return with_expanding_folds(train, GroupOrder.balanced(train, ["meter"], TIME_ORDER), folds)
+    """Add `valid_fold`, from each meter's rows in time order. `train` is read repeatedly."""
+    return with_folds(train, ["meter"], TIME_ORDER, folds)
+
+
+def with_numbered_time_folds(train: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Like `with_time_folds`, but sorts the rows in order to add each one's `position` too."""
+    return with_ranked_folds(train, GroupOrder.balanced(train, ["meter"], TIME_ORDER), folds)
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,7 @@ def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter's train rows in time order, with the fold that validates on each."""
     repaired = Timeline.of(*Inputs(spark, folder).training).repaired()
     train = materialize(learning.train_rows(repaired).select(*READING), "train-rows")
-    return learning.with_time_folds(train).select(
+    return learning.with_numbered_time_folds(train).select(
         "meter", "position", "building_id", "ts", "meter_reading", "valid_fold"
     )
 
