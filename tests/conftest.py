@@ -5,16 +5,18 @@ import pytest
 from tests import odd_tables
 from wattloom.session import build_session
 
+# Tests run many plans once each, so the JVM's optimizing compiler would only slow them down.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many plans once each, so the optimizing compiler would only slow them down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             # A zone with daylight saving exposes any step that treats zone-less times as zoned.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",

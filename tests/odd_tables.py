@@ -54,9 +54,9 @@ DELIVERIES = {
         "whole.csv": ["a,b,c,d", "1,+2,-3,", "999999999999999999,9999999999999999999,4,5"],
         "mixed.csv": [
             _READING_HEADER,
-            *(f"1,0,{_TIME},{value}" for value in ("7", "+7.", "-0.5", ".5", "1e3", "", '"NA"')),
-            *(f"1,0,{_TIME},{value}" for value in ("inf", "1e999", " 1", "1d", "0x1p3", ".", "1\n")),
-            *(f"1,0,{_TIME},{value}" for value in ('"1,5"', '"1', '1"', '"1"x', "1,", "#" * 50_000)),
+            *(f"1,0,{_TIME},{text}" for text in ("7", "+7.", "-0.5", ".5", "1e3", "", '"NA"')),
+            *(f"1,0,{_TIME},{text}" for text in ("inf", "1e999", " 1", "1d", "0x1p3", ".", "1\n")),
+            *(f"1,0,{_TIME},{text}" for text in ('"1,5"', '"1', '1"', '"1"x', "1,", "#" * 50_000)),
             f'1,0,{_TIME},"' + '""' * 20_000 + '"',
             "," * 20_000,
             *(f"{key},0,{_TIME},1" for key in ("3.0", "003", "3.00", "-3", "٣", "NA", str(2**63))),

@@ -22,7 +22,7 @@ WEATHER = [
     report(9, 0, 5, 180),
 ]
 TABLES = {
-    "buildings": [(1, 0, "School", 1000, 2000, 4), (2, 0, "Office", 3000), (3, 0, "Inn", 5000, 1990)],
+    "buildings": [(1, 0, "School", 1000, 2000, 4), (2, 0, "Office", 3000), (3, 0, "Inn", 5000)],
     "weather": WEATHER,
     "weather_scoring": WEATHER,
     "readings": [
@@ -88,7 +88,8 @@ def test_scoring_features_use_given_limits_and_fill_within_a_meter(inputs, tmp_p
     )
     stages = "merged", "attributes_filled", "weather_filled"
     for column, nulls in {"site_id": (1, 0, 0), "air_temperature": (1, 1, 0)}.items():
-        assert nulls_of(stored, f"meter = 0 and column_name = '{column}'") == dict(zip(stages, nulls))
+        reported = nulls_of(stored, f"meter = 0 and column_name = '{column}'")
+        assert reported == dict(zip(stages, nulls))
 
 
 def test_a_refresh_redoes_only_recently_updated_buildings_and_is_repeatable(inputs, tmp_path):

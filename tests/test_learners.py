@@ -28,7 +28,7 @@ SMALL = {"max_leaves": 8, "min_leaf_rows": 20, "learning_rate": 0.6}
 
 @pytest.fixture(scope="module")
 def features(spark):
-    """Consumption rises with the temperature, and is higher at one site and where age is unknown."""
+    """Consumption rises with temperature, and is higher at one site and where age is unknown."""
     varied = {
         "air_temperature": "double(id * 7 % 11)",
         "age": "if(id % 5 = 0, null, int(id % 4))",
@@ -86,7 +86,8 @@ def test_a_stored_model_scores_odd_rows_as_before(spark, features, learner, tmp_
     store = ModelStore(spark, str(tmp_path))
     store.save(final_models(features, replace(learner, rounds=1)))
     store.save(models)
-    odd = features.withColumns({"site_id": F.expr("id % 7"), "air_temperature": F.expr("nullif(id, 9)")})
+    unseen = {"site_id": F.expr("id % 7"), "air_temperature": F.expr("nullif(id, 9)")}
+    odd = features.withColumns(unseen)
     shuffled_columns = odd.select(*sorted(odd.columns))
     assert predictions(shuffled_columns, store.load()) == predictions(odd, models)
     ranked = sorted(zip(models[0].importances(), models[0].inputs.names), reverse=True)
@@ -98,11 +99,13 @@ def test_a_stored_model_scores_odd_rows_as_before(spark, features, learner, tmp_
         score(features.withColumn("meter", F.lit(2)), models)
 
 
-def test_too_few_rows_for_a_split_give_a_constant(features, learner):
-    training = TrainingSet.of(features.limit(30).withColumn("meter_reading", F.lit(0.0)), SizeLimits())
+@pytest.mark.parametrize("rows", [1, 30])
+def test_too_few_rows_for_a_split_give_a_constant(features, learner, rows):
+    zeros = features.limit(rows).withColumn("meter_reading", F.lit(0.0))
+    training = TrainingSet.of(zeros, SizeLimits())
     models = fit_final_models(training, replace(learner, rounds=2))
     assert sum(models[0].importances()) == 0
-    assert_same_rows(rows_of(fit_report(training, models), "row_count", "rmsle"), [(30, 0.0)])
+    assert_same_rows(rows_of(fit_report(training, models), "row_count", "rmsle"), [(rows, 0.0)])
 
 
 def test_leaves_respect_their_limits(features, learner):
@@ -122,7 +125,8 @@ def test_poisson_trees_equal_an_exhaustive_best_first_search(features, monkeypat
     observed = rows.meter_reading.to_numpy()
     tests = [rows.site_id == site for site in range(3)] + [rows.primary_use.isna()]
     for values in (rows.air_temperature, rows.age):
-        tests += [(values <= v) | (values.isna() & left) for v in values.unique() for left in (0, 1)]
+        for value in values.unique():
+            tests += [values <= value, (values <= value) | values.isna()]
 
     def newton(leaf):
         shortfall = (observed - expected)[leaf].sum()
@@ -162,7 +166,8 @@ def test_factor_model_recovers_products_despite_confounding_and_zeros(spark):
     # These margins can be met only in the limit, as the first cell's mean goes to zero.
     boundary = [(1, 1, 1, 4, 0), (1, 1, 2, 4, 5), (1, 2, 1, 4, 9)]
     schema = "meter int, a int, b int, row_count bigint, observed_mean double"
-    cells = fit_cells(small_frame(spark, product + confounded + boundary, schema), ["a", "b"]).toPandas()
+    observed = small_frame(spark, product + confounded + boundary, schema)
+    cells = fit_cells(observed, ["a", "b"]).toPandas()
     assert list(cells.fitted_mean) == pytest.approx(list(cells.observed_mean), abs=1e-7)
 
 
@@ -170,7 +175,7 @@ def test_factor_model_recovers_products_despite_confounding_and_zeros(spark):
 def test_factor_model_is_multiplicative_and_meets_every_margin(spark, request, folder):
     fitted = poisson_regression(spark, request.getfixturevalue(folder)).toPandas()
     for _, cells in fitted.groupby("meter"):
-        design = np.array([cells[f] == level for f in FACTORS for level in cells[f].unique()], float)
+        design = np.array([cells[f] == v for f in FACTORS for v in cells[f].unique()], float)
         observed = design @ (cells.row_count * cells.observed_mean)
         assert design @ (cells.row_count * cells.fitted_mean) == pytest.approx(observed, rel=1e-7)
         positive = (cells.fitted_mean > 0).to_numpy()

@@ -53,7 +53,8 @@ def session(request, spark):
 @few_examples
 @given(groups=groups_of(st.none() | st.none() | st.integers(0, 9)))
 def test_fills_match_a_walk_along_each_group(session, groups):
-    frame = small_frame(session, numbered(groups), "k int, t int, v int").selectExpr("*", "v as `a b`")
+    frame = small_frame(session, numbered(groups), "k int, t int, v int")
+    frame = frame.selectExpr("*", "v as `a b`")
     order = GroupOrder.balanced(frame, ["k"], ["t"])
     filled = fill_along(frame, order, forward=["v"], both_ways=["a b"]).orderBy("k", "t")
     forward = [carried(values) for values in groups]

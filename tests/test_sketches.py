@@ -21,8 +21,8 @@ def assert_rank(estimate, values, probability, error):
 
 
 def test_size_limits(spark, folder):
-    areas_sql = f"SELECT list(square_feet) FROM ({statement('repaired_rows')}) WHERE square_feet >= 0"
-    _, [(areas,)] = run_sql(folder, areas_sql)
+    known = f"({statement('repaired_rows')}) WHERE square_feet IS NOT NULL"
+    _, [(areas,)] = run_sql(folder, f"SELECT list(square_feet) FROM {known}")
     rows = profiles.approx_size_limits(spark, folder).collect()
     limits = {row.limit_name: row.square_feet for row in rows}
     assert {row.value_count for row in rows} == {len(areas)}
@@ -34,7 +34,8 @@ def test_size_limits(spark, folder):
 def test_reading_quantiles(spark, folder):
     _, groups = run_sql(
         folder,
-        """SELECT site_id, meter, list(meter_reading) FROM readings JOIN buildings USING (building_id)
+        """SELECT site_id, meter, list(meter_reading)
+           FROM readings JOIN buildings USING (building_id)
            WHERE meter_reading IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
     rows = sorted(profiles.approx_reading_quantiles(spark, folder).collect())

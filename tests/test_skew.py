@@ -1,6 +1,7 @@
 """No task gets a large share of the rows when one key has a third of them."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import settings
@@ -9,6 +10,7 @@ from wattloom.operators.ordering import MIN_SLICE_ROWS_SETTING, GroupOrder
 from wattloom.queries.catalog import QUERIES
 
 ROWS = 30_000
+HOT_KEY = "if(id % 3 = 0, 0, id) as k"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -25,7 +27,7 @@ def largest(frame, *keys):
     "time", ["id", "if(id < 100, id * 1e9, id)", "0"], ids=["steady", "burst", "one instant"]
 )
 def test_a_crowded_group_is_cut_into_small_slices(spark, time):
-    frame = spark.range(ROWS).selectExpr(f"greatest(id, {ROWS // 3}) as k", f"{time} as t", "id as v")
+    frame = spark.range(ROWS).selectExpr(HOT_KEY, f"{time} as t", "id as v")
     with settings(spark, {MIN_SLICE_ROWS_SETTING: 100}):
         order = GroupOrder.balanced(frame, ["k"], ["t", "v"])
     assert largest(order.tag(frame), *order.slice_keys) < ROWS / 12
@@ -38,15 +40,17 @@ def test_small_groups_are_left_whole(spark):
 
 
 def test_a_lookup_that_cannot_be_broadcast_splits_its_hot_key(spark, capsys):
-    facts = spark.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as k", "md5(string(id))")
+    facts = spark.range(ROWS, numPartitions=8).selectExpr(HOT_KEY, "id", "md5(string(id)) as v")
     totals = spark.range(ROWS).groupBy(F.expr("id div 2 as k")).count()
     small_thresholds = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, NO_BROADCAST | small_thresholds):
-        joined = lookup(facts, totals, ["k"])
+        finer = Window.partitionBy("k", "id")
+        joined = lookup(facts, totals, ["k"]).withColumn("n", F.max("count").over(finer))
         assert len(joined.collect()) == ROWS
         assert "skew=true" in plan_of(joined, capsys)
 
@@ -55,7 +59,7 @@ def test_a_lookup_that_cannot_be_broadcast_splits_its_hot_key(spark, capsys):
 def test_the_members_of_one_key_fan_out_in_many_tasks(spark, overrides):
     members = spark.range(600).selectExpr("id", "id div 1000 as k")
     shared = spark.range(50).selectExpr("id as day", "id div 1000 as k")
-    with settings(spark, overrides | {"spark.sql.shuffle.partitions": "32"}):
+    with settings(spark, overrides):
         pairs = fan_out(members, shared, "k", "id").withColumn("task", F.spark_partition_id())
         assert pairs.count() == ROWS
         assert largest(pairs, "task") < ROWS / 4

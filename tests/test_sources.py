@@ -21,7 +21,7 @@ PAIRS = "k int, v string"
 
 def test_csv_keeps_every_character_of_text(spark, tmp_path):
     texts = [" padded ", 'a,"b"', '"', '""', "a\nb", "a\r\nb", "\rc", "\n", "back\\", '\\"', "#tag"]
-    texts += ["\t", " ", "é é 😀", "﻿mark", "nul\0l", "None", "\0", "a b"]
+    texts += ["\t", " ", "e\u0301 é 😀", "\ufeffmark", "nul\0l", "None", "\0", "a\u2028b"]
     frame = small_frame(spark, [(text, text) for text in texts], "first string, last string")
     write_csv(frame.coalesce(2), str(tmp_path))
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path), frame.schema)), rows_of(frame))
@@ -41,7 +41,8 @@ def test_csv_keeps_numbers_and_times_and_replaces_an_earlier_export(spark, tmp_p
 
 def test_csv_columns_are_found_by_name_and_missing_values_by_spelling(spark, tmp_path):
     path = tmp_path / "readings.csv"
-    path.write_bytes(b"meter_reading,timestamp,x,meter,building_id\r\nNaN,2016-01-01 02:00:00,,3.0,7\r\n")
+    header = b"meter_reading,timestamp,x,meter,building_id"
+    path.write_bytes(header + b"\r\nNaN,2016-01-01 02:00:00,,3.0,7\r\n")
     assert rows_of(read_csv(spark, str(path), READINGS)) == [(7, 3, at(2), None)]
 
 
@@ -51,7 +52,7 @@ def test_csv_columns_are_found_by_name_and_missing_values_by_spelling(spark, tmp
     [
         ("building_id,meter,ts\n1,0,2016-01-01 00:00:00\n", "lacks the columns"),
         ("building_id,meter,ts,meter_reading\n1,0,2016-02-30 00:00:00,1\n", "unreadable ts"),
-        ("building_id,meter,ts,meter_reading\n1.5,0,2016-01-01 00:00:00,1\n", "unreadable building"),
+        ("building_id,meter,ts,meter_reading\n1,0.5,2016-01-01 00:00:00,1\n", "unreadable meter"),
     ],
 )
 def test_a_faulty_csv_input_fails(spark, tmp_path, content, message):
@@ -60,6 +61,14 @@ def test_a_faulty_csv_input_fails(spark, tmp_path, content, message):
         read_csv(spark, str(tmp_path), READINGS).collect()
 
 
+def test_an_export_never_replaces_files_that_are_not_an_export(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_parquet_input_must_have_the_declared_columns(spark, tmp_path):
     spark.sql("select 1 as building_id, 2L as site_id").write.parquet(f"{tmp_path}/b")
     with pytest.raises(ValueError, match="building_id should be bigint but is int.*but is absent"):
@@ -115,10 +124,10 @@ def test_a_write_counts_only_once_it_is_committed(spark, tmp_path):
 def test_updates_can_be_merged_out_of_order_and_twice(spark, tmp_path):
     current = CurrentReadings(spark, str(tmp_path))
     current.start_from(table(spark, "readings", [(1, 0, at(0), 5), (1, 0, at(1), 6)]))
-    newer = table(spark, "reading_updates", [(1, 1, 0, at(1), None, at(9)), (2, 1, 0, at(2), 8, at(9))])
-    older = table(spark, "reading_updates", [(3, 1, 0, at(1), 1, at(8)), (4, 1, 0, at(2), 1, at(8))])
+    newer = [(1, 1, 0, at(1), None, at(9)), (2, 1, 0, at(2), 8, at(9))]
+    older = [(3, 1, 0, at(1), 1, at(8)), (4, 1, 0, at(2), 1, at(8))]
     for batch in (newer, older, newer):
-        current.merge(batch)
+        current.merge(table(spark, "reading_updates", batch))
     assert_same_rows(
         rows_of(current.table.read(), "ts", "meter_reading", "update_id", "status"),
         [(at(0), 5, None, "kept"), (at(1), None, 1, "updated"), (at(2), 8, 2, "inserted")],

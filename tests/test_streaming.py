@@ -59,7 +59,8 @@ def test_shuffled_rows_and_a_crash(spark, odd_folder, tmp_path, define, name, st
     tables = odd_tables.build()
     for table in streamed:
         for part in range(3):
-            odd_tables.write_file(tmp_path / table / f"{part}.parquet", table, tables[table][part::3])
+            rows = tables[table][part::3]
+            odd_tables.write_file(tmp_path / table / f"{part}.parquet", table, rows)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         first_start.catch_up()
     assert_matches_sql(job().catch_up(), odd_folder, statement(name))
@@ -79,7 +80,7 @@ def test_a_late_reading_revises_a_stored_fill(spark, tmp_path):
 
 
 def test_daily_errors_count_each_distinct_reading_once_across_a_crash(spark, tmp_path):
-    predictions = small_frame(spark, [(1, 0, 3)], "building_id bigint, meter int, prediction double")
+    predictions = small_frame(spark, [(1, 0, 3)], "building_id long, meter int, prediction double")
     readings = feed(spark, tmp_path, "readings")
     job = monitors.error_monitor(readings, predictions, f"{tmp_path}/output", after=at(0))
     arrivals = [

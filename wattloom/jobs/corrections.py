@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import moment
 from wattloom.jobs.features import TrainingFeatures
+from wattloom.operators.joins import lookup
 from wattloom.plans.corrections import RECENCY, corrected_readings, superseding_updates
 from wattloom.plans.features import training_features
 from wattloom.plans.meter_faults import largest_per_key
@@ -60,7 +61,7 @@ def refresh_training_features(
     touched = materialize(recent.select("building_id").distinct(), "touched-buildings")
 
     def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "building_id", "left_semi")
+        return lookup(rows, touched, ["building_id"], "left_semi")
 
     corrected = corrected_readings(of_touched(readings), of_touched(updates))
     timeline = Timeline.of(materialize(corrected, "corrected"), weather, of_touched(buildings))

@@ -99,9 +99,8 @@ def _summary(training: TrainingSet, final: Models, trained: TrainedModels) -> Da
         holdout_rows=f"sum(if({is_holdout}, rows, 0))",
         constant_rmsle=f"max(constant_rmsle) filter (where {is_holdout})",
     )
-    folds = summarize(
-        trained.report("folds"), ["meter"], fold_rmsle="sort_array(collect_list((fold, rmsle))).rmsle"
-    )
+    in_fold_order = "sort_array(collect_list((fold, rmsle))).rmsle"
+    folds = summarize(trained.report("folds"), ["meter"], fold_rmsle=in_fold_order)
     holdout = summarize(
         trained.holdout.read(), ["meter"], holdout_rmsle=rmsle("preds_median", "meter_reading")
     )

@@ -148,7 +148,7 @@ def feature_importance(training: TrainingSet, final_models: Models) -> DataFrame
         sole = {f"{c}_{levels[c][0]}" for c in CATEGORY_COLUMNS if len(levels[c]) == 1}
         shares = model.importances()
         rows += [(meter, n, n in sole, share) for n, share in zip(model.inputs.names, shares)]
-    schema = "meter int, input_name string, is_sole_level boolean, importance double"
+    schema = "meter int, input_name string, is_sole boolean, importance double"
     constancy = {
         name: {"is_flat": f"count({name}) in (0, count(*)) and min({name}) <=> max({name})"}
         for name in NUMERIC_INPUTS
@@ -157,7 +157,7 @@ def feature_importance(training: TrainingSet, final_models: Models) -> DataFrame
     return (
         small_frame(training.spark, rows, schema)
         .join(numeric, ["meter", "input_name"], "left")
-        .selectExpr("meter", "input_name", "nvl(is_flat, is_sole_level) as is_constant", "importance")
+        .selectExpr("meter", "input_name", "nvl(is_flat, is_sole) as is_constant", "importance")
         .withColumn("importance_rank", _rank_in_meter(F.desc("importance"), "input_name"))
     )
 

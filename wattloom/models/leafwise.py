@@ -75,8 +75,8 @@ class _Node:
 class GrowingTree:
     """One tree, grown in as many passes over the data as it is deep rather than one per leaf.
 
-    Each pass measures every leaf that the best-first order might reach next. Growth is then replayed
-    from the root; once that meets no unmeasured leaf, the tree is exactly the best-first one.
+    Each pass measures every leaf that the best-first order might reach next. Growth is then
+    replayed from the root; once that meets no unmeasured leaf, the tree is the best-first one.
     """
 
     def __init__(self, candidates: Candidates, settings: PoissonSettings):
@@ -137,7 +137,7 @@ class GrowingTree:
         return (rows >= self._settings.min_leaf_rows) & enough_curvature
 
     def _newton(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shortfall of the expectation less the L1 penalty, and the curvature plus the L2 one."""
+        """The shortfall less the L1 penalty, and the curvature plus the L2 penalty."""
         _, observed, expected = sums
         shortfall = observed - expected
         shrunk = np.sign(shortfall) * np.maximum(np.abs(shortfall) - self._settings.l1, 0)

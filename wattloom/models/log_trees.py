@@ -59,7 +59,7 @@ class LogTrees(MeterModel):
 def fit_log_trees(
     training: TrainingSet, meters: Sequence[int], fits: Sequence[Fit]
 ) -> dict[int, LogTrees]:
-    """Each fit is a series of distributed jobs. They run side by side on one cached copy of a meter."""
+    """Each fit is a series of distributed jobs. All run side by side, on cached examples."""
     ensure_checkpoint_folder(training.spark)
     last_block = max(fit.last_block for fit in fits)
     with ExitStack() as cache:

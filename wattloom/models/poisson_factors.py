@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.categories import level_of
 from wattloom.functions.literals import nested_literal
 from wattloom.operators.frames import collect_bounded, small_frame, summarize
+from wattloom.operators.joins import lookup
 from wattloom.plans.model_inputs import usable
 from wattloom.sources.workspace import materialize
 
@@ -31,9 +32,10 @@ TOLERANCE = 1e-9
 
 def poisson_regression(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """The observed and the fitted mean reading of each meter, site, use and hour of the day."""
+    rows = usable(readings).distinct().join(buildings, "building_id")
     cells = summarize(
-        usable(readings).distinct().join(buildings, "building_id"),
-        ["meter", "site_id", level_of("primary_use").alias("primary_use"), F.hour("ts").alias("hour")],
+        rows.withColumns({"primary_use": level_of("primary_use"), "hour": F.hour("ts")}),
+        ["meter", *FACTORS],
         row_count="count(*)",
         observed_mean="avg(meter_reading)",
     )
@@ -56,7 +58,7 @@ def fit_cells(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     for factor, slot in zip(factors, slots):
         numbered = [(r.meter, r.level, n) for n, r in enumerate(levels) if r.factor == factor]
         table = small_frame(cells.sparkSession, numbered, f"meter int, level string, {slot} int")
-        design = design.withColumn("level", level_of(factor)).join(table, ["meter", "level"], "left")
+        design = lookup(design.withColumn("level", level_of(factor)), table, ["meter", "level"])
     design = materialize(design, "design")
 
     observed = np.array([level.total for level in levels])
@@ -69,7 +71,7 @@ def fit_cells(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
 def _maximize_likelihood(
     design: DataFrame, slots: Sequence[str], observed: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Step until every level's fitted total is its observed one, halving any step that overshoots."""
+    """Step until each level's fitted total is its observed one. A step too far is halved."""
     coefficients, step, best = start, np.zeros_like(start), -np.inf
     for _ in range(MAX_STEPS):
         trial = coefficients + step

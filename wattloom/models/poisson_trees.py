@@ -67,6 +67,7 @@ class PoissonTrees(MeterModel):
 
     def losses(self, examples: DataFrame) -> list[float]:
         edges, (start, *trees) = self.members[0].edges, self.members[0].trees
+        numbers = range(len(trees))
 
         def squared_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in batches:
@@ -74,7 +75,7 @@ class PoissonTrees(MeterModel):
                 weight, label = rows["weight"].to_numpy(), rows["label"].to_numpy()
                 steps = accumulate(_sum_trees([tree], bins) for tree in trees)
                 errors = [weight @ (np.logaddexp(0, start + step) - label) ** 2 for step in steps]
-                yield pd.DataFrame({"tree": range(len(trees)), "error": errors, "rows": weight.sum()})
+                yield pd.DataFrame({"tree": numbers, "error": errors, "rows": weight.sum()})
 
         labelled = examples.select(_columns(self.inputs).alias("inputs"), "weight", "label")
         errors = labelled.mapInPandas(squared_errors, "tree int, error double, rows bigint")
@@ -112,9 +113,9 @@ def fit_poisson_trees(
     try:
         while unfinished := {n: growth for n, growth in enumerate(growths) if growth.tree}:
             if max(len(growth.unapplied) for growth in unfinished.values()) >= TREES_PER_REFRESH:
-                stale = blocks
-                blocks = write_table(_with_finished_trees(stale, unfinished), next(tables)).persist()
-                stale.unpersist()
+                refreshed = write_table(_with_finished_trees(blocks, unfinished), next(tables))
+                blocks.unpersist()
+                blocks = refreshed.persist()
             for number, histograms in _measure(blocks, partitions, unfinished).items():
                 unfinished[number].advance(histograms)
     finally:
@@ -240,7 +241,8 @@ def _measure(
             if number not in orders:
                 continue
             unapplied, probe, leaves, bin_count = orders[number]
-            sums = np.stack([weight, observed, weight * np.exp(score + _sum_trees(unapplied, bins))])
+            expected = weight * np.exp(score + _sum_trees(unapplied, bins))
+            sums = np.stack([weight, observed, expected])
             result = np.zeros((leaves, len(sums), len(bins), bin_count))
             for leaf, rows in rows_by_leaf(probe, bins):
                 if leaf >= 0:

@@ -35,7 +35,7 @@ def with_preds(features: DataFrame, models: Models) -> DataFrame:
 
 
 def compare_models(features: DataFrame, models: Models, others: Models) -> DataFrame:
-    """Add the `prediction` of each meter's final model and the `other_prediction` of a second one."""
+    """Add the `prediction` of one final model per meter, and the `other_prediction` of another."""
     pair = ["preds[0] as prediction", "other_preds[0] as other_prediction"]
     parts = [features.limit(0).selectExpr("*", "0D as prediction", "0D as other_prediction")]
     for meter, model in _needed(features, models).items():

@@ -1,7 +1,7 @@
 """Expanding folds over ordered groups.
 
-The end of each group is divided into `folds` blocks of equal size. A fold validates on its block and
-trains on all earlier rows. The leading rows, which only train, have a null `valid_fold`.
+The end of each group is divided into `folds` blocks of equal size. A fold validates on its block
+and trains on all earlier rows. The leading rows, which only train, have a null `valid_fold`.
 A group too small to give every fold a row fails the job.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.sql import quoted
 from wattloom.operators.frames import summarize
+from wattloom.operators.joins import lookup
 from wattloom.operators.ordering import GroupOrder
 from wattloom.operators.ranking import with_positions
 from wattloom.sources.workspace import materialize
@@ -29,12 +30,12 @@ def with_folds(
 ) -> DataFrame:
     """Add the same `valid_fold` without sorting or shuffling the frame, which is read repeatedly.
 
-    Counts per value of the first `order` column, usually a time, show where each block starts.
+    Counts per value of the first `order` column, a non-null time, show where each block starts.
     Only the rows at exactly those times have to be ranked.
     """
     time, *ties = order
     starts = materialize(_block_starts(frame, keys, time, folds), "fold-starts")
-    rows = frame.join(starts, list(keys))
+    rows = lookup(frame, starts, keys, "inner")
     at_a_start = F.col(time).isin(*(F.col(f"_time_{fold}") for fold in range(folds)))
     disputed = materialize(rows.where(at_a_start), "fold-edges")
     ranked = with_positions(disputed, GroupOrder.balanced(disputed, [*keys, time], ties))

@@ -47,7 +47,7 @@ def summarize(frame: DataFrame, keys: Sequence[Column | str], **figures: Column
 def summarize_each(
     frame: DataFrame, keys: Sequence[str], label: str, figures: Mapping[str, Mapping[str, str]]
 ) -> DataFrame:
-    """Several sets of like SQL aggregates in one pass: a row per group and set, named in `label`."""
+    """Several sets of like SQL aggregates in one pass: a row per group and `label` of a set."""
 
     def record(name: str, aggregates: Mapping[str, str]) -> str:
         fields = {label: text_literal(name), **aggregates}
@@ -74,7 +74,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a frame that has to be small; fails rather than exhaust memory if it isn't."""
-    rows = frame.coalesce(1).take(max_rows + 1)
+    rows = frame.take(max_rows + 1)
     if len(rows) > max_rows:
         raise ValueError(f"more than {max_rows} {what}")
     return rows

@@ -9,30 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.ordering import task_count
+from wattloom.functions.sql import quoted
 
+SALTS_PER_TASK = 4
 MAX_SALTS = 1024
 
 
-def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    nulls_match: bool = False,
-) -> DataFrame:
-    """Join facts to an aggregated table that has one row per key.
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join facts to a table that has one row per key. Null keys match each other.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its keys and would be joined in place, so its rows are
-    dealt out anew first.
+    Adaptive execution splits a hot key only if the join shares its partitioning with no other step.
+    A plain join would share it with an aggregate that made `table`, or with a later window on more
+    keys, and the hot key would stay in one task throughout. A null-safe join partitions by derived
+    values, which no other step can use.
     """
-    table = table.hint("rebalance")
-    if not nulls_match:
-        return facts.join(table, list(keys), how)
     other_names = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in other_names.items()]
-    joined = facts.join(table.withColumnsRenamed(other_names), same_key, how)
+    same_key = " and ".join(f"{quoted(a)} <=> {quoted(b)}" for a, b in other_names.items())
+    joined = facts.join(table.withColumnsRenamed(other_names), F.expr(same_key), how)
     return joined.drop(*other_names.values())
 
 
@@ -42,8 +35,8 @@ def fan_out(members: DataFrame, shared: DataFrame, key: str, member_id: str) ->
     The result is far larger than either side, which Spark cannot foresee. Salting the key spreads
     the members of one key over many tasks, whichever side Spark chooses to stream.
     """
-    tasks = task_count(members.sparkSession)
-    salts = min(tasks, MAX_SALTS)
+    tasks = members.sparkSession.sparkContext.defaultParallelism
+    salts = min(SALTS_PER_TASK * tasks, MAX_SALTS)
     salted = members.withColumn("_salt", F.pmod(F.hash(member_id), F.lit(salts)))
     copies = shared.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     on = [key, "_salt"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.sql import quoted, text_literal
 from wattloom.operators.frames import summarize_each
+from wattloom.operators.joins import lookup
 from wattloom.operators.quantiles import exact_quantiles
 from wattloom.sources.workspace import materialize
 
@@ -70,7 +71,7 @@ def describe(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     shift = F.try_divide(F.sum(F.col("frequency") * offset), count)
     squares = F.sum(F.col("frequency") * offset * offset) - count * shift * shift
     return (
-        histogram.join(materialize(quartiles, "quartiles"), groups, "left")
+        lookup(histogram, materialize(quartiles, "quartiles"), groups)
         .groupBy(*groups, *FIVE_NUMBERS)
         .agg(
             count.alias("value_count"),

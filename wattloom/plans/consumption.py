@@ -14,7 +14,7 @@ from wattloom.schema import SERIES
 
 
 def hourly_load_profile(readings: DataFrame, buildings: DataFrame) -> DataFrame:
-    """The mean daily cycle per use and meter. Every building weighs alike, however often it reports."""
+    """The mean daily cycle per use and meter. Frequent reporters weigh no more than others."""
     averages = summarize(
         usable(readings).distinct(),
         [*SERIES, F.hour("ts").alias("hour")],

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.frames import summarize, summarize_each
+from wattloom.operators.joins import lookup
 from wattloom.plans.merge import with_context
 from wattloom.plans.model_inputs import MEASURED_INPUTS, usable
 from wattloom.plans.sizes import SizeLimits
@@ -58,7 +59,7 @@ def size_profile_shift(
 
 
 def feature_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Per meter and measured input, both means, and the scoring values outside the trained range."""
+    """Per meter and input, both means, and the scoring values outside the trained range."""
     keys = ["meter", "input_name"]
     figures = {
         name: {
@@ -73,7 +74,7 @@ def feature_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
     trained = materialize(trained, "trained-ranges")
     values = scoring.unpivot("meter", list(MEASURED_INPUTS), "input_name", "value")
     requested = summarize(
-        values.join(trained, keys, "left"),
+        lookup(values, trained, keys),
         keys,
         scoring_values="count(value)",
         scoring_mean="avg(value)",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.frames import summarize, union_all
-from wattloom.operators.joins import fan_out
+from wattloom.operators.joins import fan_out, lookup
 from wattloom.plans.silence import silent_hours
 from wattloom.schema import ATTRIBUTES, CONTEXT, WEATHER_MEASURES
 
@@ -30,7 +30,7 @@ def with_context(rows: DataFrame, weather: DataFrame, buildings: DataFrame) -> D
 
     Both are null for an unregistered building. `has_weather` is true where a report matched.
     """
-    registered = rows.join(buildings, "building_id", "left")
+    registered = lookup(rows, buildings, ["building_id"])
     matched = registered.join(station_reports(weather), ["site_id", "ts"], "left")
     return matched.select(*rows.columns, *CONTEXT, "has_weather")
 

@@ -37,7 +37,7 @@ def series_gaps(timeline: Timeline) -> DataFrame:
     )
     by_hour = Window.partitionBy(*SERIES).orderBy("hour")
     # A gap that ends on a full hour does not contain that hour.
-    ends_on_the_hour = on_full_hour("first_known").cast("int")
+    ends_on_hour = on_full_hour("first_known").cast("int")
 
     def since_previous(name: str) -> Column:
         return F.col(name) - F.lag(name).over(by_hour)
@@ -57,8 +57,8 @@ def series_gaps(timeline: Timeline) -> DataFrame:
             *SERIES,
             "gap_start",
             F.col("first_known").alias("gap_end"),
-            (F.col("hours_passed") - ends_on_the_hour).alias("missing_hours"),
-            (F.col("repairs_passed") - ends_on_the_hour * F.col("repaired")).alias("repaired_hours"),
+            (F.col("hours_passed") - ends_on_hour).alias("missing_hours"),
+            (F.col("repairs_passed") - ends_on_hour * F.col("repaired")).alias("repaired_hours"),
         )
     )
 

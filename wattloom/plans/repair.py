@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.fills import fill_along
 from wattloom.operators.frames import union_all
+from wattloom.operators.joins import lookup
 from wattloom.operators.ordering import GroupOrder
 from wattloom.plans.merge import (
     known_through_weather,
@@ -92,7 +93,7 @@ class Timeline:
         the buildings whose site has any weather, and no window over a building's rows is needed.
         """
         observed_sites = self.weather.select("site_id").distinct()
-        observed = self.buildings.join(observed_sites, "site_id", "left_semi")
+        observed = lookup(self.buildings, observed_sites, ["site_id"], "left_semi")
         rows = with_context(self.series_rows(), self.weather, observed)
         return known_through_weather(rows, "floor_count")
 

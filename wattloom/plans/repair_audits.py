@@ -69,7 +69,8 @@ def unfilled_training_nulls(timeline: Timeline) -> DataFrame:
 
 def training_null_report(unfilled: DataFrame, repaired: DataFrame) -> DataFrame:
     """The `unfilled_training_nulls`, followed by the nulls per column after each fill."""
-    return _with_fills(unfilled, "expanded", null_counts(repaired, TRAINING_COLUMNS), TRAINING_FILLS)
+    final = null_counts(repaired, TRAINING_COLUMNS)
+    return _with_fills(unfilled, "expanded", final, TRAINING_FILLS)
 
 
 def unfilled_scoring_nulls(

@@ -4,7 +4,7 @@ Listing every building at every weather time would make a table as large as the
 subtracting the readings from it would shuffle both. Instead a weather time is split into its hour
 of the day, which becomes one bit of a mask, and the rest, its `day_start`. A building's day
 collapses into one mask before any shuffle, however often it reports, and only unset bits become
-rows again. Minutes stay in `day_start`, so the result is exact for stations that report at any time.
+rows again. Minutes stay in `day_start`, so the result is exact whenever the stations report.
 """
 
 from pyspark.sql import DataFrame

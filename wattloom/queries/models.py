@@ -168,7 +168,7 @@ def files_to_forecast_run(
     """What each stage stores in a run from CSV files that stops halfway and is started again."""
     tables = Inputs(spark, folder)
     files = Inputs(spark, scratch_path(spark, "csv-inputs"), "csv")
-    map_concurrently(spark, lambda name: write_csv(tables[name], files.paths[name]), FORECAST_INPUTS)
+    map_concurrently(spark, lambda n: write_csv(tables[n], files.paths[n]), FORECAST_INPUTS)
     run = FullRun(files, scratch_path(spark, "run"), settings)
     run.run(until="scoring_features")
     run.run()

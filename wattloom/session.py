@@ -6,8 +6,11 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next step its ready-made partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs repeat the same steps per meter and fold, far more than the default 100 in all.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # A long boosting run checkpoints often, and only the latest checkpoint is needed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Readings compress to a few bytes a row, so even a small file deserves several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.python.sql.dataFrameDebugging.enabled": "false",

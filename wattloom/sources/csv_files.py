@@ -7,6 +7,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from wattloom.functions.csv_text import is_missing
 from wattloom.functions.sql import quoted, text_literal
 from wattloom.schema import FILE_HEADINGS
+from wattloom.sources import filesystem
 
 # A file whose text may span lines is read by a single task, so no file may grow too long.
 ROWS_PER_FILE = 2_000_000
@@ -25,6 +26,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
     The files of a sorted frame continue one another in the order of their names.
     """
+    filesystem.require_replaceable(frame.sparkSession, path)
     as_text = frame.selectExpr(*(f"string({n}) as {n}" for n in map(quoted, frame.columns)))
     writer = as_text.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)

@@ -115,11 +115,11 @@ def rejection_report(judged: DataFrame) -> DataFrame:
 def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name",)) -> DataFrame:
     """The narrowest type that holds all values of each column of each file.
 
-    A whole-number column with gaps counts as double, as it does for tools without nullable integers.
+    A whole-number column with gaps counts as double, as in tools without nullable integers.
     Lines that don't fit their header are left out.
     """
     keys = list(file_keys)
-    rows = lines.join(_headers(lines, keys), keys).withColumn("fields", split_fields("line"))
+    rows = lookup(lines, _headers(lines, keys), keys).withColumn("fields", split_fields("line"))
     # The header line takes part, uncounted, so that a file without records keeps its columns.
     cells = rows.where("line_no >= 1").selectExpr(
         *keys,
@@ -155,7 +155,7 @@ def _with_headings(lines: DataFrame, layout: Layout) -> DataFrame:
     records = lines.where("line_no > 1")
     if layout.headings:
         return records.withColumn("headings", F.lit(list(layout.headings)))
-    return records.join(_headers(lines, ["file_name"]), "file_name", "left")
+    return lookup(records, _headers(lines, ["file_name"]), ["file_name"])
 
 
 def _headings_of(layout: Layout) -> Mapping[str, str]:

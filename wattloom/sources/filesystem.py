@@ -1,11 +1,14 @@
 """Small files and listings on any file system that Spark can reach, such as HDFS or S3."""
 
 import json
+import re
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = re.compile(r"part-\d|meter=|_SUCCESS|_temporary|\.spark-staging|\..*\.crc")
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
@@ -21,6 +24,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Guard an overwrite: fail unless the folder is absent or holds only Spark's own output."""
+    foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not an earlier result: it holds {foreign[0]}")
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Create or replace a small text file."""
     filesystem, path = _resolve(spark, location)

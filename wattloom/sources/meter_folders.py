@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.operators.frames import empty_frame
 from wattloom.sources import filesystem
+from wattloom.sources.workspace import write_table
 
 _PREFIX = "meter="
 
@@ -33,13 +34,14 @@ class MeterFolders:
 
     def write(self, frame: DataFrame) -> None:
         """Replace the whole table, also the folders of meters that `frame` lacks."""
+        filesystem.require_replaceable(self.spark, self.path)
         writer = frame.select(*self.schema.names).write.option("partitionOverwriteMode", "static")
         writer.mode("overwrite").partitionBy("meter").parquet(self.path)
 
     def write_meter(self, frame: DataFrame, meter: int) -> None:
         """Replace one meter's folder by that meter's rows of `frame`."""
         rows = frame.where(F.col("meter") == meter).select(*self.schema.names).drop("meter")
-        rows.write.mode("overwrite").parquet(meter_folder(self.path, meter))
+        write_table(rows, meter_folder(self.path, meter))
 
     def read(self) -> DataFrame:
         """All rows."""

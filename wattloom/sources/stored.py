@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattloom.operators.frames import empty_frame
+from wattloom.operators.frames import empty_frame, summarize, union_all
 from wattloom.operators.joins import lookup
 from wattloom.sources import filesystem
 
@@ -111,14 +111,9 @@ class KeyedTable(_VersionedFolder):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch `before`."""
-        layers = [self._scan([version]) for version in self._current(before)]
-        if not layers:
-            return self._scan([])
-        # The small layers are combined first, so the snapshot takes part in one join only.
-        rows = layers.pop()
-        while layers:
-            rows = self._overlay(layers.pop(), rows)
-        return rows
+        current = self._current(before)
+        snapshot, changes = self._scan(current[:1]), current[1:]
+        return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows and may be archived or removed."""
@@ -130,7 +125,14 @@ class KeyedTable(_VersionedFolder):
         snapshots = [index for index, version in enumerate(versions) if version.kind == _SNAPSHOT]
         return versions[snapshots[-1] :] if snapshots else []
 
+    def _latest(self, changes: Sequence[_Version]) -> DataFrame:
+        if len(changes) == 1:
+            return self._scan(changes)
+        rows = union_all(self._scan([v]).selectExpr("*", f"{v.number} as _number") for v in changes)
+        latest = summarize(rows, self.keys, _number="max(_number)")
+        return lookup(rows, latest, [*self.keys, "_number"], "left_semi")
+
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         replaced = newer.select(*self.keys).distinct()
-        kept = lookup(older, replaced, self.keys, "left_anti", nulls_match=True)
+        kept = lookup(older, replaced, self.keys, "left_anti")
         return kept.unionByName(newer.select(*self.schema.names))

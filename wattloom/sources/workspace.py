@@ -28,6 +28,7 @@ def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored, partition columns last."""
+    filesystem.require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
