@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, at, rows_of
 from wattloom.jobs.corrections import refresh_training_features
 from wattloom.jobs.features import build_scoring_features, build_training_features
 from wattloom.plans.sizes import SizeLimits
+from wattloom.queries.features import one_hot
 from wattloom.sources.inputs import Inputs
 
 
@@ -101,3 +102,9 @@ def test_a_refresh_redoes_only_recently_updated_buildings_and_is_repeatable(inpu
         assert_same_rows(rows_of(refreshed.where("building_id = 1")), untouched)
         corrected = rows_of(refreshed.where("building_id = 2"), "hour", "meter_reading")
         assert_same_rows(corrected, [(0, 6), (1, 6), (3, 6)])
+
+
+def test_requests_get_a_column_for_each_site_and_meter_with_readings(spark, inputs, tmp_path):
+    encoded = one_hot(spark, str(tmp_path))
+    assert encoded.columns == ["row_id", "site_id", "meter", "site_id_0", "meter_0", "meter_1"]
+    assert_same_rows(rows_of(encoded), [(0, 0, 0, 1, 1, 0), (1, 0, 0, 1, 1, 0), (2, 0, 1, 1, 0, 1)])

@@ -117,7 +117,7 @@ def test_leaves_respect_their_limits(features, learner):
 
 def test_poisson_trees_equal_an_exhaustive_best_first_search(features, monkeypatch):
     # Small limits make the fit use many partitions, a second summing stage and stored scores.
-    monkeypatch.setattr(training_set, "ROWS_PER_PARTITION", 400)
+    monkeypatch.setattr(training_set, "EXAMPLES_PER_PARTITION", 150)
     monkeypatch.setattr(poisson_trees, "FAN_IN", 2)
     monkeypatch.setattr(poisson_trees, "TREES_PER_REFRESH", 1)
     settings = PoissonSettings(rounds=3, max_leaves=9, max_depth=4, min_leaf_rows=30, input_share=1)

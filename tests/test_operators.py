@@ -16,6 +16,7 @@ from wattloom.operators.fills import fill_along, fill_unique
 from wattloom.operators.folds import with_folds, with_ranked_folds
 from wattloom.operators.frames import collect_bounded, small_frame
 from wattloom.operators.grouped import apply_to_groups
+from wattloom.operators.indicators import fit_levels, with_indicator_columns
 from wattloom.operators.ordering import GroupOrder
 from wattloom.operators.profile import describe
 from wattloom.operators.quantiles import overall_quantiles
@@ -133,6 +134,14 @@ def test_a_flood_of_copies_is_numbered_without_holes(session):
     assert flagged["conflicting"].all()
 
 
+def test_indicator_columns_are_those_of_the_fitted_levels(spark):
+    levels = fit_levels(small_frame(spark, [("b.",), ("a",), (None,)], "v string"), ["v"])
+    later = small_frame(spark, [("a",), ("c",), (None,)], "v string")
+    encoded = with_indicator_columns(later, levels)
+    assert encoded.columns == ["v", "v_a", "v_b.", "v_nan"]
+    assert rows_of(encoded) == [("a", 1, 0, 0), ("c", 0, 0, 0), (None, 0, 0, 1)]
+
+
 def test_latest_per_key_keeps_a_winning_null(spark):
     frame = small_frame(spark, [(1, 5.0, 1), (1, None, 2), (2, 3.0, 1)], "k int, v double, n int")
     assert_same_rows(rows_of(latest_per_key(frame, ["k"], ["n"])), [(1, None, 2), (2, 3.0, 1)])

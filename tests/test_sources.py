@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, at, rows_of, settings, table
 from wattloom.jobs.corrections import CurrentReadings
 from wattloom.operators.frames import small_frame
 from wattloom.schema import BUILDINGS, READINGS
-from wattloom.sources.csv_files import read_csv, write_csv
+from wattloom.sources.csv_files import infer_csv_schema, read_csv, write_csv
 from wattloom.sources.deliveries import read_lines
 from wattloom.sources.inputs import read_parquet
 from wattloom.sources.meter_folders import MeterFolders
@@ -46,6 +46,22 @@ def test_csv_columns_are_found_by_name_and_missing_values_by_spelling(spark, tmp
     assert rows_of(read_csv(spark, str(path), READINGS)) == [(7, 3, at(2), None)]
 
 
+def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,with gap,note,unknown\n1,2,3,\n-2,NA,4,nan\n")
+    (tmp_path / "b.csv").write_text("id,with gap,note,unknown\n3,5,five,\n")
+    frame = read_csv(spark, str(tmp_path), infer_csv_schema(spark, str(tmp_path)))
+    assert [data_type for _, data_type in frame.dtypes] == ["bigint", "double", "string", "double"]
+    expected = [(1, 2, "3", None), (-2, None, "4", None), (3, 5, "five", None)]
+    assert_same_rows(rows_of(frame), expected)
+
+
+def test_an_export_by_meter_reads_back_whole(spark, tmp_path):
+    rows = [(1, meter, at(0), 1.5) for meter in (0, 3)]
+    write_csv(table(spark, "readings", rows), str(tmp_path), partition_by=["meter"])
+    assert (tmp_path / "meter=3").is_dir()
+    assert_same_rows(rows_of(read_csv(spark, str(tmp_path), READINGS)), rows)
+
+
 # The files are corrupted on purpose.
 @pytest.mark.parametrize(
     ("content", "message"),

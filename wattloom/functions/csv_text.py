@@ -18,7 +18,8 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"(?>{_FIELD})(?:,(?>{_FIELD}))*+"
 _WHOLE_NUMBER = r"[0-9]++(?:\.0)?"
 _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_SIGNED_DIGITS = r"[+-]?[0-9]{1,18}"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def split_fields(column: str) -> Column:
@@ -37,9 +38,16 @@ def is_missing(column: str) -> Column:
     return F.expr(_missing(quoted(column)))
 
 
-def matches(column: str, pattern: str) -> Column:
-    """Whether a regular expression matches the whole field."""
-    return F.expr(_matches(quoted(column), pattern))
+def narrowest_type(column: str, counted: str = "true") -> Column:
+    """Aggregate: 'bigint', 'double' or 'string', whichever first holds all `counted` fields.
+
+    A whole-number column with gaps counts as double, as in tools without nullable integers.
+    """
+    text = quoted(column)
+    rank = f"""case when {_matches(text, _SIGNED_DIGITS)} then 0
+                    when {_missing(text)} or {_matches(text, _DECIMAL_NUMBER)} then 1 else 2 end"""
+    widest = f"coalesce(max({rank}) filter (where {counted}), 1)"
+    return F.expr(f"array('bigint', 'double', 'string')[{widest}]")
 
 
 def parse_field(column: str, data_type: DataType) -> Column:
@@ -55,7 +63,7 @@ def parse_field(column: str, data_type: DataType) -> Column:
         readable = _matches(text, _WHOLE_NUMBER)
         value = f"try_cast(substring_index({text}, '.', 1) as {data_type.simpleString()})"
     elif isinstance(data_type, DoubleType):
-        readable = f"{_matches(text, DECIMAL_NUMBER)} and abs({value}) < double('inf')"
+        readable = f"{_matches(text, _DECIMAL_NUMBER)} and abs({value}) < double('inf')"
     elif isinstance(data_type, TimestampNTZType):
         readable = _matches(text, _TIMESTAMP)
     else:

@@ -125,7 +125,7 @@ def error_curve(training: TrainingSet, settings: BoostingSettings) -> DataFrame:
         curve = models[meter].losses(examples)
         return [(meter, block, rounds, loss) for rounds, loss in enumerate(curve, start=1)]
 
-    sides = [side for side in training.block_rows if side[0] in models]
+    sides = [(block.meter, block.number) for block in training.blocks if block.meter in models]
     points = [point for curve in map_concurrently(training.spark, losses, sides) for point in curve]
     curves = small_frame(training.spark, points, "meter int, block int, rounds int, loss double")
     report = summarize(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.categories import level_of
 from wattloom.functions.sql import text_literal
-from wattloom.plans.encoding import CATEGORY_COLUMNS, Levels
+from wattloom.operators.indicators import Levels
+from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.plans.model_inputs import NUMERIC_INPUTS
 from wattloom.plans.sizes import SizeLimits
 

@@ -59,7 +59,7 @@ class LogTrees(MeterModel):
 def fit_log_trees(
     training: TrainingSet, meters: Sequence[int], fits: Sequence[Fit]
 ) -> dict[int, LogTrees]:
-    """Each fit is a series of distributed jobs. All run side by side, on cached examples."""
+    """Each fit is a series of distributed jobs over its meter's cached examples."""
     ensure_checkpoint_folder(training.spark)
     last_block = max(fit.last_block for fit in fits)
     with ExitStack() as cache:
@@ -77,8 +77,13 @@ def fit_log_trees(
             learner = _regressor(fit.settings, rows(task))
             return learner.fit(vectors[meter].where(f"block <= {fit.last_block}"))
 
-        longest_first = sorted(product(meters, fits), key=rows, reverse=True)
-        fitted = dict(zip(longest_first, map_concurrently(training.spark, run, longest_first)))
+        # Small fits mostly wait, so many run at once. Large ones fill the cluster and its cache.
+        cores = training.spark.sparkContext.defaultParallelism
+        tasks = sorted(product(meters, fits), key=rows, reverse=True)
+        large = [(m, f) for m, f in tasks if training.partition_count(m, f.last_block) > cores]
+        small = [task for task in tasks if task not in large]
+        fitted = dict(zip(large, map_concurrently(training.spark, run, large, at_once=2)))
+        fitted |= zip(small, map_concurrently(training.spark, run, small))
     return {m: LogTrees(training.specs[m], [fitted[m, fit] for fit in fits]) for m in meters}
 
 

@@ -1,9 +1,10 @@
 """The usable feature rows, condensed into weighted examples and divided into blocks of time."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,16 @@ from wattloom.sources.workspace import materialize
 # Every meter type gets Spark jobs of its own. Beyond this, the column holds ids, not types.
 MAX_METER_TYPES = 1000
 
-ROWS_PER_PARTITION = 150_000
+EXAMPLES_PER_PARTITION = 100_000
+
+
+class Block(NamedTuple):
+    """The size of one meter's block."""
+
+    meter: int
+    number: int
+    rows: int
+    examples: int
 
 
 @dataclass(frozen=True)
@@ -43,7 +53,7 @@ class TrainingSet:
 
     examples: DataFrame
     specs: Mapping[int, InputSpec]
-    block_rows: Mapping[tuple[int, int], int]
+    blocks: Sequence[Block]
     folds: int
 
     @classmethod
@@ -66,14 +76,14 @@ class TrainingSet:
             last_ts="max(ts)",
         )
         examples = materialize(examples, "examples", partition_by=["meter"])
-        blocks = summarize(examples, ["meter", "block"], rows="sum(weight)")
+        blocks = summarize(examples, ["meter", "block"], rows="sum(weight)", size="count(*)")
         encoding, sizes = run_concurrently(
             features.sparkSession,
             lambda: Encoding.from_counts(level_counts(examples, "weight")),
             lambda: collect_bounded(blocks, MAX_METER_TYPES * (folds + 2), "blocks of meter types"),
         )
         specs = {meter: InputSpec(levels, limits) for meter, levels in encoding.levels.items()}
-        return cls(examples, specs, {(meter, block): rows for meter, block, rows in sizes}, folds)
+        return cls(examples, specs, [Block(*row) for row in sizes], folds)
 
     @property
     def spark(self) -> SparkSession:
@@ -87,11 +97,12 @@ class TrainingSet:
 
     def rows_through(self, meter: int, last_block: int) -> int:
         """The number of a meter's rows in blocks 0 to `last_block`."""
-        return sum(self.block_rows.get((meter, block), 0) for block in range(last_block + 1))
+        return sum(block.rows for block in self._blocks_through(meter, last_block))
 
     def partition_count(self, meter: int, last_block: int) -> int:
         """The number of partitions of `dealt`."""
-        return math.ceil(self.rows_through(meter, last_block) / ROWS_PER_PARTITION)
+        examples = sum(block.examples for block in self._blocks_through(meter, last_block))
+        return math.ceil(examples / EXAMPLES_PER_PARTITION)
 
     def dealt(self, meter: int, last_block: int) -> DataFrame:
         """A meter's examples in even partitions, placed and ordered by their content alone.
@@ -107,6 +118,9 @@ class TrainingSet:
             .sortWithinPartitions("digest", F.expr(f"struct({identity})"))
         )
 
+    def _blocks_through(self, meter: int, last_block: int) -> list[Block]:
+        return [b for b in self.blocks if b.meter == meter and b.number <= last_block]
+
 
 def example_rmsle(log_prediction: Column) -> Column:
     """Aggregate over examples: the error of ln(1 + prediction) on the rows they stand for."""

@@ -1,6 +1,6 @@
 """One-hot encoding with each meter's own category levels, fitted once and reused for scoring."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from wattloom.functions.categories import level_of, one_hot
 from wattloom.functions.literals import nested_literal
 from wattloom.operators.frames import collect_bounded, summarize
+from wattloom.operators.indicators import MAX_INDICATORS, Levels
 
 CATEGORY_COLUMNS = ("site_id", "primary_use", "square_feet_profile")
 
-# Every encoded row has an entry per level. Beyond this, a column holds ids, not categories.
-MAX_INDICATORS = 100_000
-
-Levels = Mapping[str, Sequence[str]]
-
 
 def level_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """The `row_count` of every `meter`, `source_column` and `level`, with its `indicator` name.

@@ -123,7 +123,8 @@ def placeholder_rows(readings: DataFrame, weather: DataFrame, buildings: DataFra
 def repair_requests(requests: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
     """Requests with filled weather, and with attributes if any of the series matched weather."""
     rows = known_through_weather(with_context(requests, weather, buildings), "floor_count")
-    filled = fill_along(rows, time_order(requests), both_ways=[*WEATHER_MEASURES, "has_weather"])
+    order = GroupOrder.balanced(requests, SERIES, ["ts", "row_id"])
+    filled = fill_along(rows, order, both_ways=[*WEATHER_MEASURES, "has_weather"])
     return known_through_weather(filled, *FILLED_ATTRIBUTES).select(*REQUEST, *CONTEXT)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.frames import summarize
-from wattloom.operators.joins import fan_out
+from wattloom.operators.joins import fan_out, lookup
 
 
 def silent_hours(readings: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def reported_hours(readings: DataFrame, weather: DataFrame) -> DataFrame:
     `readings` may be a stream.
     """
     times = _with_hour_bit(weather.select("ts").distinct())
-    timed = readings.join(times, "ts", "left")
+    timed = lookup(readings, times, ["ts"])
     return summarize(timed, ["building_id", "day_start"], reported="bit_or(hour_bit)")
 
 

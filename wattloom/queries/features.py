@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.jobs.features import build_scoring_features, build_training_features
+from wattloom.operators.indicators import fit_levels, with_indicator_columns
 from wattloom.plans import features, sizes
 from wattloom.plans import model_inputs as learning
 from wattloom.plans.encoding import numbered_levels
@@ -37,6 +38,16 @@ def building_size_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.building_size_profiles(inputs["buildings"], limits)
 
 
+def one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request with a named 0/1 column for each site and each meter that has readings."""
+    inputs = Inputs(spark, folder)
+    readings, requests, buildings = inputs.tables("readings", "requests", "buildings")
+    sites = buildings.select("building_id", "site_id")
+    levels = fit_levels(readings.join(sites, "building_id", "left"), ["site_id", "meter"])
+    located = requests.join(sites, "building_id", "left").select("row_id", "site_id", "meter")
+    return with_indicator_columns(located, levels)
+
+
 def category_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter's ordered indicators, saved in the form that `Encoding.from_counts` reads."""
     fitted = FittedCategories.fit(Timeline.of(*Inputs(spark, folder).training).repaired())

@@ -54,7 +54,7 @@ def final_models(
 
 
 def leafwise_poisson_boosting(
-    spark: SparkSession, folder: str, settings: PoissonSettings = PoissonSettings(rounds=20)
+    spark: SparkSession, folder: str, settings: PoissonSettings = PoissonSettings(rounds=12)
 ) -> DataFrame:
     """The final models as regularized, leaf-wise Poisson trees, with their error on their rows."""
     return final_models(spark, folder, settings)

@@ -1,10 +1,12 @@
 """Whole tables as CSV files with headers, written and read without loss."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from wattloom.functions.csv_text import is_missing
+from wattloom.functions.csv_text import is_missing, narrowest_type
 from wattloom.functions.sql import quoted, text_literal
 from wattloom.schema import FILE_HEADINGS
 from wattloom.sources import filesystem
@@ -21,7 +23,7 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the export at `path`. Nulls become empty fields.
 
     The files of a sorted frame continue one another in the order of their names.
@@ -29,7 +31,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     filesystem.require_replaceable(frame.sparkSession, path)
     as_text = frame.selectExpr(*(f"string({n}) as {n}" for n in map(quoted, frame.columns)))
     writer = as_text.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    writer.mode("overwrite").partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,9 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     differs from the others, fails the job that reads it.
     """
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    text = spark.read.options(
-        **_DIALECT, multiLine=has_text, enforceSchema=False, mode="FAILFAST"
-    ).csv(path)
+    text = _read_as_text(spark, path, multi_line=has_text)
     headings = {
         name: name if name in text.columns else FILE_HEADINGS.get(name) for name in schema.names
     }
@@ -51,6 +51,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return text.select(*(_typed(headings[field.name], field) for field in schema))
 
 
+def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema with which to read files that have no declared one, judged by all their values."""
+    text = _read_as_text(spark, path, multi_line=True)
+    [types] = text.agg(*map(narrowest_type, text.columns)).collect()
+    return StructType.fromDDL(", ".join(f"{quoted(n)} {t}" for n, t in zip(text.columns, types)))
+
+
+def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_DIALECT, **strict, multiLine=multi_line).csv(path)
+
+
 def _typed(heading: str, field: StructField) -> Column:
     text = value = quoted(heading)
     if isinstance(field.dataType, IntegralType):

@@ -11,13 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.functions.csv_text import (
-    DECIMAL_NUMBER,
-    is_missing,
-    matches,
-    parse_field,
-    split_fields,
-)
+from wattloom.functions.csv_text import is_missing, narrowest_type, parse_field, split_fields
 from wattloom.functions.sql import text_literal
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
@@ -115,7 +109,6 @@ def rejection_report(judged: DataFrame) -> DataFrame:
 def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name",)) -> DataFrame:
     """The narrowest type that holds all values of each column of each file.
 
-    A whole-number column with gaps counts as double, as in tools without nullable integers.
     Lines that don't fit their header are left out.
     """
     keys = list(file_keys)
@@ -127,21 +120,12 @@ def infer_file_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name"
         "headings",
         "posexplode(if(size(fields) = size(headings), fields, null)) as (index, text)",
     )
-    present = F.col("counted") & ~is_missing("text")
-    columns = summarize(
+    return summarize(
         cells.selectExpr("*", "index + 1 as position", "headings[index] as column_name"),
         [*keys, "position", "column_name"],
-        value_count=F.count_if(present),
+        inferred_type=narrowest_type("text", "counted"),
+        value_count=F.count_if(F.col("counted") & ~is_missing("text")),
         missing_count=F.count_if(F.col("counted") & is_missing("text")),
-        whole=F.count_if(present & matches("text", "[+-]?[0-9]{1,18}")),
-        decimal=F.count_if(present & matches("text", DECIMAL_NUMBER)),
-    )
-    inferred_type = """
-        case when value_count > 0 and missing_count = 0 and whole = value_count then 'bigint'
-             when decimal = value_count then 'double'
-             else 'string' end as inferred_type"""
-    return columns.selectExpr(
-        *keys, "position", "column_name", inferred_type, "value_count", "missing_count"
     )
 
 

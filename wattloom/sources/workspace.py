@@ -2,7 +2,6 @@
 
 import tempfile
 from collections.abc import Sequence
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,15 @@ from wattloom.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused location that every executor can reach, valid until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    key = spark.sparkContext.applicationId, shared_folder(spark)
+    if key not in _run_folders:
+        _run_folders[key] = filesystem.make_run_folder(spark, shared_folder(spark))
+    return f"{_run_folders[key]}/{purpose}-{uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,8 +52,3 @@ def shared_folder(spark: SparkSession) -> str:
     if context.master.split("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-
-
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    return filesystem.make_run_folder(spark, parent)
