@@ -67,9 +67,9 @@ def fold_report(training: TrainingSet, fold_models: Models) -> DataFrame:
     """Each fold model's error on the block that follows its training rows."""
     validated = training.examples.where(f"block between 1 and {training.folds}")
     errors = summarize(
-        with_preds(validated, fold_models),
+        with_preds(validated.selectExpr("*", "block - 1 as fold"), fold_models, member="fold"),
         ["meter", "block"],
-        rmsle=example_rmsle(F.expr("log1p(preds[block - 1])")),
+        rmsle=example_rmsle(F.expr("log1p(preds[fold])")),
     )
     return errors.join(block_report(training), ["meter", "block"]).selectExpr(
         "meter",

@@ -95,7 +95,7 @@ class GrowingTree:
         """The tree with each leaf's step on the log scale."""
         return self._as_tree(self._root, lambda node: float(self._step(node.sums)))
 
-    def measure(self, histograms: np.ndarray) -> None:
+    def measure(self, histograms: Sequence[np.ndarray]) -> None:
         """Take the histograms of the `unmeasured` leaves, and work out which are needed next."""
         for node, histogram in zip(self.unmeasured, histograms):
             self._find_split(node, histogram)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import map_concurrently
+from wattloom.functions.sql import quoted
 from wattloom.models.inputs import InputSpec
 from wattloom.models.model import Fit, MeterModel
 from wattloom.models.settings import BoostingSettings
@@ -47,13 +48,13 @@ class LogTrees(MeterModel):
     def load_member(spark: SparkSession, path: str) -> GBTRegressionModel:
         return GBTRegressionModel.read().session(spark).load(path)
 
-    def _with_preds(self, rows: DataFrame) -> DataFrame:
-        rows = _with_vector(rows, self.inputs)
-        outputs = [f"_member_{index}" for index in range(len(self.members))]
-        for member, output in zip(self.members, outputs):
-            rows = member.transform(rows).withColumnRenamed("prediction", output)
-        preds = ", ".join(f"greatest(expm1({output}), 0D)" for output in outputs)
-        return rows.withColumn("preds", F.expr(f"array({preds})")).drop("features", *outputs)
+    def _with_preds(self, rows: DataFrame, member: str | None) -> DataFrame:
+        scored, preds = _with_vector(rows, self.inputs), []
+        for index, trees in enumerate(self.members):
+            scored = trees.transform(scored).withColumnRenamed("prediction", f"_log_{index}")
+            needed = f"{quoted(member)} = {index}" if member else "true"
+            preds.append(f"if({needed}, greatest(expm1(_log_{index}), 0D), null)")
+        return scored.selectExpr(*map(quoted, rows.columns), f"array({', '.join(preds)}) as preds")
 
 
 def fit_log_trees(
@@ -108,7 +109,7 @@ def _with_vector(rows: DataFrame, inputs: InputSpec) -> DataFrame:
     prepared = rows.withColumns(numeric).select("*", *levels.values())
     encoded = Pipeline(stages=stages).fit(prepared).transform(prepared)
     # Marked as categorical, the indicators would make MLlib refuse a fold of a single example.
-    return encoded.select(*rows.columns, "features").withMetadata("features", {})
+    return encoded.drop(*numeric, *levels, *indicators).withMetadata("features", {})
 
 
 def _regressor(settings: BoostingSettings, rows: int) -> GBTRegressor:

@@ -26,14 +26,15 @@ class MeterModel(ABC):
     inputs: InputSpec
     members: Sequence[Any]
 
-    def predict(self, features: DataFrame) -> DataFrame:
+    def predict(self, features: DataFrame, member: str | None = None) -> DataFrame:
         """Add `preds`, each member's prediction: finite and never negative.
 
         Floor areas are classed by the model's own limits, whichever the features were built with.
+        If the column `member` tells which one member a row needs, the others may be left null.
         """
         if "square_feet" in features.columns:
             features = with_size_class(features, self.inputs.size_limits)
-        return self._with_preds(features)
+        return self._with_preds(features, member)
 
     def select(self, members: slice) -> Self:
         """The model with only some of its members."""
@@ -62,7 +63,7 @@ class MeterModel(ABC):
         """Read a member back."""
 
     @abstractmethod
-    def _with_preds(self, rows: DataFrame) -> DataFrame: ...
+    def _with_preds(self, rows: DataFrame, member: str | None) -> DataFrame: ...
 
 
 Models = Mapping[int, MeterModel]

@@ -8,7 +8,7 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, cycle, islice
+from itertools import accumulate, count, cycle, islice
 from uuid import uuid4
 
 import numpy as np
@@ -31,10 +31,10 @@ BATCHES_PER_BLOCK = 16
 # Finished trees are replayed on every pass until this many are folded into the cached scores.
 TREES_PER_REFRESH = 4
 
-# No more tasks than this send their sums back directly.
+# The sums of more tasks than this are added up by a shuffle before they come back.
 FAN_IN = 32
 
-_PACKED = "booster int, arrays binary"
+_PACKED = "number int, arrays binary"
 
 
 @dataclass
@@ -89,7 +89,7 @@ class PoissonTrees(MeterModel):
     def load_member(spark: SparkSession, path: str) -> Booster:
         return Booster(**filesystem.read_json(spark, f"{path}/booster.json"))
 
-    def _with_preds(self, rows: DataFrame) -> DataFrame:
+    def _with_preds(self, rows: DataFrame, member: str | None) -> DataFrame:
         members = [(member.edges, member.trees) for member in self.members]
 
         @F.pandas_udf("array<double>")
@@ -137,7 +137,7 @@ class _Growth:
         self._random = np.random.default_rng(fit.settings.seed)
         self.tree = self._next_tree()
 
-    def advance(self, histograms: np.ndarray) -> None:
+    def advance(self, histograms: Sequence[np.ndarray]) -> None:
         self.tree.measure(histograms)
         if not self.tree.unmeasured:
             self.booster.trees.append(self.tree.finished())
@@ -220,7 +220,7 @@ def _blocks(training: TrainingSet, number: int, growth: _Growth) -> DataFrame:
             rows = pd.concat(some)
             bins = _to_bins(np.stack(rows["inputs"]).T, edges)
             sums = (rows[name].to_numpy(float) for name in ("weight", "total"))
-            yield _packed(number, (bins, *sums, np.zeros(len(rows))))
+            yield _packed({number: (bins, *sums, np.zeros(len(rows)))})
 
     examples = training.dealt(growth.meter, growth.fit.last_block)
     columns = _columns(training.specs[growth.meter]).alias("inputs")
@@ -229,35 +229,32 @@ def _blocks(training: TrainingSet, number: int, growth: _Growth) -> DataFrame:
 
 def _measure(
     blocks: DataFrame, partitions: int, growths: Mapping[int, _Growth]
-) -> dict[int, np.ndarray]:
+) -> dict[int, list[np.ndarray]]:
     """One pass: per booster, the histograms of the leaves that its open tree has not measured."""
-    orders = {
-        number: (g.unapplied, g.tree.probe(), len(g.tree.unmeasured), g.bin_count)
-        for number, g in growths.items()
-    }
+    numbering = count()
+    slots = {n: [next(numbering) for _ in g.tree.unmeasured] for n, g in growths.items()}
+    orders = {n: (g.unapplied, g.tree.probe(), g.bin_count) for n, g in growths.items()}
 
     def histograms(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
         for number, (bins, weight, observed, score) in _unpacked(batches):
             if number not in orders:
                 continue
-            unapplied, probe, leaves, bin_count = orders[number]
+            unapplied, probe, bin_count = orders[number]
             expected = weight * np.exp(score + _sum_trees(unapplied, bins))
             sums = np.stack([weight, observed, expected])
-            result = np.zeros((leaves, len(sums), len(bins), bin_count))
             for leaf, rows in rows_by_leaf(probe, bins):
                 if leaf >= 0:
-                    result[leaf] = _histogram(bins[:, rows], sums[:, rows], bin_count)
-            yield number, result
+                    yield slots[number][leaf], _histogram(bins, sums, rows, bin_count)
 
     partial = blocks.mapInPandas(lambda batches: _added(histograms(batches)), _PACKED)
     if partitions > FAN_IN:
-        partial = partial.repartition(FAN_IN).mapInPandas(lambda b: _added(_unpacked(b)), _PACKED)
-    return dict(_unpacked(_added(_unpacked([partial.toArrow().to_pandas()]))))
+        partial = partial.repartition("number").mapInPandas(lambda b: _added(_unpacked(b)), _PACKED)
+    totals = _totals(_unpacked([partial.toArrow().to_pandas()]))
+    return {number: [totals[slot] for slot in slots[number]] for number in growths}
 
 
-def _histogram(bins: np.ndarray, sums: np.ndarray, bin_count: int) -> np.ndarray:
-    columns = bins.astype(np.intp, order="C")
-    weights = np.ascontiguousarray(sums)
+def _histogram(bins: np.ndarray, sums: np.ndarray, rows: np.ndarray, bin_count: int) -> np.ndarray:
+    columns, weights = bins.take(rows, axis=1).astype(np.intp), sums.take(rows, axis=1)
     return np.array([[np.bincount(column, w, bin_count) for column in columns] for w in weights])
 
 
@@ -271,22 +268,27 @@ def _with_finished_trees(blocks: DataFrame, growths: Mapping[int, _Growth]) -> D
         for number, (bins, weight, observed, score) in _unpacked(batches):
             if number in unapplied:
                 score = score + _sum_trees(unapplied[number], bins)
-                yield _packed(number, (bins, weight, observed, score))
+                yield _packed({number: (bins, weight, observed, score)})
 
     return blocks.mapInPandas(apply, _PACKED)
 
 
-def _packed(number: int, arrays: object) -> pd.DataFrame:
-    return pd.DataFrame({"booster": [number], "arrays": [pickle.dumps(arrays)]})
+def _packed(arrays: Mapping[int, object]) -> pd.DataFrame:
+    return pd.DataFrame({"number": list(arrays), "arrays": [*map(pickle.dumps, arrays.values())]})
 
 
 def _unpacked(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, object]]:
     for batch in batches:
-        yield from zip(batch["booster"], map(pickle.loads, batch["arrays"]))
+        yield from zip(batch["number"], map(pickle.loads, batch["arrays"]))
 
 
-def _added(histograms: Iterable[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+def _totals(histograms: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals = {}
-    for number, histogram in histograms:
-        totals[number] = totals.get(number, 0) + histogram
-    return (_packed(number, total) for number, total in totals.items())
+    for slot, histogram in histograms:
+        totals[slot] = totals.get(slot, 0) + histogram
+    return totals
+
+
+def _added(histograms: Iterable[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    if totals := _totals(histograms):
+        yield _packed(totals)

@@ -11,6 +11,7 @@ from wattloom.operators.frames import collect_bounded, union_all
 from wattloom.plans.accuracy import with_ensemble_summary
 from wattloom.plans.encoding import Encoding
 from wattloom.plans.model_inputs import DEFAULT_CUTOFF, holdout_rows
+from wattloom.sources.workspace import materialize
 
 
 def meters_of(rows: DataFrame) -> list[int]:
@@ -27,10 +28,10 @@ def score(features: DataFrame, models: Models) -> DataFrame:
     return with_ensemble_summary(with_preds(features, _needed(features, models)))
 
 
-def with_preds(features: DataFrame, models: Models) -> DataFrame:
+def with_preds(features: DataFrame, models: Models, member: str | None = None) -> DataFrame:
     """The rows of the meters that have a model, with the members' `preds`."""
     none = features.limit(0).withColumn("preds", F.lit(None).cast("array<double>"))
-    scored = (model.predict(features.where(f"meter = {meter}")) for meter, model in models.items())
+    scored = (models[m].predict(features.where(f"meter = {m}"), member) for m in models)
     return union_all([none, *scored])
 
 
@@ -55,7 +56,7 @@ def score_holdout(
 ) -> DataFrame:
     """The usable rows after the cutoff, with their indicators and the models' predictions."""
     encoding = Encoding({meter: model.inputs.levels for meter, model in models.items()})
-    scored = score(holdout_rows(features, cutoff), models)
+    scored = score(materialize(holdout_rows(features, cutoff), "holdout", ["meter"]), models)
     return scored.withColumn("indicators", encoding.indicators())
 
 

@@ -29,8 +29,7 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     The files of a sorted frame continue one another in the order of their names.
     """
     filesystem.require_replaceable(frame.sparkSession, path)
-    as_text = frame.selectExpr(*(f"string({n}) as {n}" for n in map(quoted, frame.columns)))
-    writer = as_text.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer = _as_text(frame).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").partitionBy(*partition_by).csv(path)
 
 
@@ -60,7 +59,12 @@ def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
 
 def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     strict = {"enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**_DIALECT, **strict, multiLine=multi_line).csv(path)
+    # Columns that come from folder names arrive typed.
+    return _as_text(spark.read.options(**_DIALECT, **strict, multiLine=multi_line).csv(path))
+
+
+def _as_text(frame: DataFrame) -> DataFrame:
+    return frame.selectExpr(*(f"string({name}) as {name}" for name in map(quoted, frame.columns)))
 
 
 def _typed(heading: str, field: StructField) -> Column:
