@@ -4,7 +4,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import assert_same_rows, at, rows_of
-from wattloom.jobs.corrections import refresh_training_features
+from wattloom.cli import main
 from wattloom.jobs.features import build_scoring_features, build_training_features
 from wattloom.plans.sizes import SizeLimits
 from wattloom.queries.features import one_hot
@@ -51,7 +51,7 @@ def nulls_of(stored, condition):
 
 
 def test_training_features_replace_an_earlier_table(inputs, tmp_path):
-    build_training_features(inputs, f"{tmp_path}/features")
+    main(["training-features", str(tmp_path), f"{tmp_path}/features"], inputs.spark)
     stored = build_training_features(inputs, f"{tmp_path}/features")
     columns = "building_id meter hour meter_reading air_temperature wind_direction age floor_count"
     assert_same_rows(
@@ -97,7 +97,7 @@ def test_a_refresh_redoes_only_recently_updated_buildings_and_is_repeatable(inpu
     stored = build_training_features(inputs, f"{tmp_path}/features")
     untouched = rows_of(stored.table.read().where("building_id = 1"))
     for _ in range(2):
-        refresh_training_features(inputs, stored, since=at(15))
+        main(["refresh", str(tmp_path), stored.path, "--since", str(at(15))], inputs.spark)
         refreshed = stored.table.read()
         assert_same_rows(rows_of(refreshed.where("building_id = 1")), untouched)
         corrected = rows_of(refreshed.where("building_id = 2"), "hour", "meter_reading")

@@ -11,7 +11,7 @@ from wattloom.operators.frames import small_frame
 from wattloom.schema import BUILDINGS, READINGS
 from wattloom.sources.csv_files import infer_csv_schema, read_csv, write_csv
 from wattloom.sources.deliveries import read_lines
-from wattloom.sources.inputs import read_parquet
+from wattloom.sources.inputs import Inputs, read_parquet
 from wattloom.sources.meter_folders import MeterFolders
 from wattloom.sources.stored import AppendTable, KeyedTable
 from wattloom.sources.workspace import scratch_path, shared_folder
@@ -68,13 +68,14 @@ def test_an_export_by_meter_reads_back_whole(spark, tmp_path):
     [
         ("building_id,meter,ts\n1,0,2016-01-01 00:00:00\n", "lacks the columns"),
         ("building_id,meter,ts,meter_reading\n1,0,2016-02-30 00:00:00,1\n", "unreadable ts"),
+        ("building_id,meter,ts,meter_reading\n1,0,,1\n", "unreadable ts: nothing"),
         ("building_id,meter,ts,meter_reading\n1,0.5,2016-01-01 00:00:00,1\n", "unreadable meter"),
     ],
 )
 def test_a_faulty_csv_input_fails(spark, tmp_path, content, message):
     (tmp_path / "readings.csv").write_text(content)
     with pytest.raises(Exception, match=message):
-        read_csv(spark, str(tmp_path), READINGS).collect()
+        Inputs(spark, str(tmp_path), "csv")["readings"]
 
 
 def test_an_export_never_replaces_files_that_are_not_an_export(spark, tmp_path):

@@ -8,29 +8,15 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of
+from wattloom.cli import main
 from wattloom.operators.frames import small_frame
 from wattloom.queries.sql import statement
 from wattloom.schema import INPUT_TABLES
 from wattloom.sources.inputs import Inputs
 from wattloom.streaming import monitors
-from wattloom.streaming.corrections import upsert_updates
-from wattloom.streaming.deduplication import distinct_readings
+from wattloom.streaming.catalog import STREAMS
 from wattloom.streaming.feeds import StreamJob, file_feed, replay
 from wattloom.streaming.forward_fill import forward_fill
-from wattloom.streaming.ingest import ingest_reading_lines
-from wattloom.streaming.weather_match import weather_match
-
-# Each job with the statement of its result, the tables it streams and those it reads whole.
-JOBS = [
-    (ingest_reading_lines, "stream_ingest_files", ["reading_lines"], []),
-    (distinct_readings, "stream_distinct_readings", ["readings"], []),
-    (weather_match, "stream_weather_match", ["readings", "weather"], ["buildings"]),
-    (forward_fill, "stream_forward_fill", ["readings"], []),
-    (upsert_updates, "stream_upsert_updates", ["reading_updates"], []),
-    (monitors.series_state, "stream_series_state", ["readings"], []),
-    (monitors.silent_days, "stream_silent_hours", ["readings"], ["weather", "buildings"]),
-    (monitors.daily_quality, "stream_daily_quality", ["readings"], ["buildings"]),
-]
 
 
 def feed(spark, folder, name):
@@ -49,21 +35,31 @@ def crashing(job, batch_number):
     return replace(job, store_batch=store_then_crash)
 
 
-@pytest.mark.parametrize(("define", "name", "streamed", "static"), JOBS, ids=[j[1] for j in JOBS])
-def test_shuffled_rows_and_a_crash(spark, odd_folder, tmp_path, define, name, streamed, static):
-    def job():
-        feeds = [feed(spark, tmp_path, table) for table in streamed]
-        return define(*feeds, *Inputs(spark, odd_folder).tables(*static), f"{tmp_path}/output")
-
-    first_start = crashing(job(), batch_number=1)
-    tables = odd_tables.build()
-    for table in streamed:
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_rows_and_a_crash(spark, odd_folder, tmp_path, name):
+    kind, tables = STREAMS[name], odd_tables.build()
+    for table in kind.followed:
+        (tmp_path / table).mkdir()
         for part in range(3):
             rows = tables[table][part::3]
             odd_tables.write_file(tmp_path / table / f"{part}.parquet", table, rows)
+
+    def job():
+        feeds = {table: str(tmp_path / table) for table in kind.followed}
+        inputs = Inputs(spark, odd_folder, paths=feeds)
+        return kind.on(inputs, f"{tmp_path}/output", files_per_batch=1)
+
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        first_start.catch_up()
-    assert_matches_sql(job().catch_up(), odd_folder, statement(name))
+        crashing(job(), batch_number=1).catch_up()
+    assert_matches_sql(job().catch_up(), odd_folder, statement(f"stream_{name}"))
+
+
+def test_the_command_line_catches_up_and_shows_the_result(spark, tmp_path, capsys):
+    (tmp_path / "readings.parquet").mkdir()
+    rows = [(1, 0, at(0), 12.5)] * 2
+    odd_tables.write_file(tmp_path / "readings.parquet" / "0.parquet", "readings", rows)
+    main(["stream", str(tmp_path), f"{tmp_path}/output", "--job", "distinct_readings"], spark)
+    assert capsys.readouterr().out.count("12.5") == 1
 
 
 def test_a_late_reading_revises_a_stored_fill(spark, tmp_path):

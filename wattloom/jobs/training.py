@@ -19,7 +19,12 @@ from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import summarize
 from wattloom.plans.encoding import CATEGORY_COLUMNS
-from wattloom.plans.model_inputs import DEFAULT_CUTOFF, DEFAULT_FOLDS, NUMERIC_INPUTS, split_ranges
+from wattloom.plans.model_inputs import (
+    DEFAULT_CUTOFF,
+    DEFAULT_FOLDS,
+    NUMERIC_INPUTS,
+    dataset_extents,
+)
 from wattloom.schema import READING, schema_of
 from wattloom.sources.meter_folders import MeterFolders
 from wattloom.sources.workspace import write_table
@@ -84,7 +89,7 @@ def train_models(
         lambda: trained.ensemble.save(ensemble),
         lambda: trained.holdout.write(score_holdout(features, ensemble, cutoff)),
         lambda: trained.save_report("folds", fold_report(training, ensemble)),
-        lambda: trained.save_report("split_ranges", split_ranges(features, cutoff)),
+        lambda: trained.save_report("split_ranges", dataset_extents(features, cutoff)),
     )
     trained.save_report("summary", _summary(training, final, trained))
     return trained

@@ -85,7 +85,7 @@ class FittedCategories:
         return Encoding.from_counts(self.counts)
 
 
-def model_inputs(
+def encoded_inputs(
     features: DataFrame, encoding: Encoding, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The usable rows with their label, dataset, numeric inputs and indicators."""
@@ -124,7 +124,7 @@ def imputed_inputs(features: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
     )
 
 
-def split_ranges(rows: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def dataset_extents(rows: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The extent of each side of the cutoff per meter, in time, rows and buildings."""
     sides = {
         side: {

@@ -5,9 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.jobs.features import build_scoring_features, build_training_features
 from wattloom.operators.indicators import fit_levels, with_indicator_columns
 from wattloom.plans import features, sizes
-from wattloom.plans import model_inputs as learning
 from wattloom.plans.encoding import numbered_levels
-from wattloom.plans.model_inputs import FittedCategories
+from wattloom.plans.model_inputs import (
+    FittedCategories,
+    aligned_indicators,
+    dataset_extents,
+    encoded_inputs,
+    imputed_inputs,
+    train_rows,
+    with_numbered_time_folds,
+)
 from wattloom.plans.repair import Timeline, repair_requests
 from wattloom.schema import READING
 from wattloom.sources.inputs import Inputs
@@ -57,11 +64,9 @@ def category_levels(spark: SparkSession, folder: str) -> DataFrame:
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The label and the encoded inputs of every usable training row."""
     timeline = Timeline.of(*Inputs(spark, folder).training).materialized()
-    repaired = timeline.repaired()
-    fitted = FittedCategories.fit(repaired)
-    return learning.model_inputs(
-        features.with_derived_features(repaired, fitted.limits), fitted.encoding()
-    )
+    rows = timeline.repaired()
+    fitted = FittedCategories.fit(rows)
+    return encoded_inputs(features.with_derived_features(rows, fitted.limits), fitted.encoding())
 
 
 def align_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,24 +74,24 @@ def align_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     fitted = FittedCategories.fit(Timeline.of(*inputs.training).repaired())
     scoring = sizes.with_size_class(repair_requests(*inputs.scoring), fitted.limits)
-    return learning.aligned_indicators(scoring, fitted.encoding())
+    return aligned_indicators(scoring, fitted.encoding())
 
 
 def impute_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The inputs that repair left null, replaced by training means and flagged."""
     repaired = Timeline.of(*Inputs(spark, folder).training).repaired()
-    return learning.imputed_inputs(features.with_calendar(materialize(repaired, "repaired")))
+    return imputed_inputs(features.with_calendar(materialize(repaired, "repaired")))
 
 
 def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter's train rows in time order, with the fold that validates on each."""
     repaired = Timeline.of(*Inputs(spark, folder).training).repaired()
-    train = materialize(learning.train_rows(repaired).select(*READING), "train-rows")
-    return learning.with_numbered_time_folds(train).select(
+    train = materialize(train_rows(repaired).select(*READING), "train-rows")
+    return with_numbered_time_folds(train).select(
         "meter", "position", "building_id", "ts", "meter_reading", "valid_fold"
     )
 
 
 def split_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The extent of the training table on each side of the cutoff, per meter."""
-    return learning.split_ranges(Timeline.of(*Inputs(spark, folder).training).repaired())
+    return dataset_extents(Timeline.of(*Inputs(spark, folder).training).repaired())

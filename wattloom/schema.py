@@ -36,6 +36,9 @@ CYCLICAL = tuple(
 )
 DERIVED = (*CALENDAR, "square_feet_profile", *CYCLICAL)
 
+# No input table may lack a value in these columns.
+KEY_COLUMNS = ("row_id", "update_id", "site_id", *READING_KEY, "received_at")
+
 # Files exchanged with other systems call the time column "timestamp".
 FILE_HEADINGS = {"ts": "timestamp"}
 

@@ -33,11 +33,13 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.mode("overwrite").partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()
+) -> DataFrame:
     """Read the declared columns by name, with every spelling of a missing value as null.
 
-    An absent column fails at once. A value that does not fit its type, or a file whose header
-    differs from the others, fails the job that reads it.
+    An absent column fails at once. A value that does not fit its type, a missing value in a
+    `required` column, or a file whose header differs from the others fails the job that reads it.
     """
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     text = _read_as_text(spark, path, multi_line=has_text)
@@ -47,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     absent = [name for name, heading in headings.items() if heading not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    return text.select(*(_typed(headings[field.name], field) for field in schema))
+    return text.select(*(_typed(headings[f.name], f, f.name in required) for f in schema))
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
@@ -67,10 +69,11 @@ def _as_text(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(*(f"string({name}) as {name}" for name in map(quoted, frame.columns)))
 
 
-def _typed(heading: str, field: StructField) -> Column:
+def _typed(heading: str, field: StructField, required: bool) -> Column:
     text = value = quoted(heading)
     if isinstance(field.dataType, IntegralType):
         value = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
-    failure = f"raise_error({text_literal(f'unreadable {field.name}: ')} || {text})"
+    message = text_literal(f"unreadable {field.name}: ")
+    failure = f"raise_error({message} || nvl({text}, 'nothing'))"
     typed = F.expr(f"coalesce(try_cast({value} as {field.dataType.simpleString()}), {failure})")
-    return F.when(~is_missing(heading), typed).alias(field.name)
+    return (typed if required else F.when(~is_missing(heading), typed)).alias(field.name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattloom.concurrency import map_concurrently
-from wattloom.schema import INPUT_TABLES
+from wattloom.schema import INPUT_TABLES, KEY_COLUMNS
 from wattloom.sources.csv_files import read_csv
 from wattloom.sources.workspace import materialize
 
@@ -28,7 +28,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parse a CSV table once, so that a bad value fails at the start and later scans are cheap."""
-    return materialize(read_csv(spark, path, schema), "parsed-csv")
+    return materialize(read_csv(spark, path, schema, required=KEY_COLUMNS), "parsed-csv")
 
 
 READERS = {"parquet": read_parquet, "csv": load_csv}
