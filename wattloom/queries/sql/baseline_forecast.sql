@@ -1,6 +1,7 @@
 -- Every request forecast from the most specific historical average.
 WITH history AS (
-    SELECT *, ln(1 + meter_reading) AS y FROM (SELECT DISTINCT * FROM readings) WHERE meter_reading >= 0
+    SELECT *, ln(1 + meter_reading) AS y
+    FROM (SELECT DISTINCT * FROM readings) WHERE meter_reading >= 0
 )
 SELECT row_id, exp(coalesce(by_hour, by_series, by_meter)) - 1 AS meter_reading,
        CASE WHEN by_hour IS NOT NULL THEN 'series_hour' WHEN by_series IS NOT NULL THEN 'series'

@@ -4,7 +4,8 @@ WITH kept AS (
     FROM readings WHERE meter_reading IS NOT NULL GROUP BY ALL
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY building_id, meter ORDER BY ts)
-              - row_number() OVER (PARTITION BY building_id, meter, meter_reading ORDER BY ts) AS island
+              - row_number()
+                  OVER (PARTITION BY building_id, meter, meter_reading ORDER BY ts) AS island
     FROM kept
 )
 SELECT building_id, meter, min(ts) AS run_start, max(ts) AS run_end, meter_reading,

@@ -11,10 +11,12 @@ WITH sides AS (
                    sea_level_pressure, wind_speed, age])::DOUBLE AS value
     FROM sides
 ), ranges AS (
-    SELECT meter, input_name, min(value) AS low, max(value) AS high FROM cells WHERE trains GROUP BY ALL
+    SELECT meter, input_name, min(value) AS low, max(value) AS high
+    FROM cells WHERE trains GROUP BY ALL
 )
 SELECT meter, input_name,
-       count(value) FILTER (trains) AS training_values, count(value) FILTER (NOT trains) AS scoring_values,
+       count(value) FILTER (trains) AS training_values,
+       count(value) FILTER (NOT trains) AS scoring_values,
        avg(value) FILTER (trains) AS training_mean, avg(value) FILTER (NOT trains) AS scoring_mean,
        min(low) AS training_min, max(high) AS training_max,
        count(*) FILTER (value < low OR value > high) AS outside_rows

@@ -5,7 +5,8 @@ WITH cells AS (
            coalesce(unnest([site_id::VARCHAR, primary_use, square_feet_profile]), 'nan') AS level
     FROM {{scoring_features_as_trained}}
 ), scoring AS (
-    SELECT meter, source_column || '_' || level AS indicator, count(*) AS row_count FROM cells GROUP BY ALL
+    SELECT meter, source_column || '_' || level AS indicator, count(*) AS row_count
+    FROM cells GROUP BY ALL
 )
 SELECT meter, indicator, coalesce(t.row_count, 0) AS training_rows,
        coalesce(s.row_count, 0) AS scoring_rows,

@@ -15,10 +15,12 @@ named AS (
     SELECT *,
            CASE WHEN regexp_full_match(site, '[0-9]+(\.0)?')
                 THEN try_cast(split_part(site, '.', 1) AS BIGINT) END AS site_id,
-           CASE WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+           CASE WHEN regexp_full_match(stamp,
+               '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
                  AND stamp NOT LIKE '0000%' THEN try_cast(stamp AS TIMESTAMP) END AS ts,
            [CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                  AND isfinite(try_cast(t AS DOUBLE)) THEN try_cast(t AS DOUBLE) END FOR t IN texts] AS numbers
+                  AND isfinite(try_cast(t AS DOUBLE)) THEN try_cast(t AS DOUBLE) END
+                      FOR t IN texts] AS numbers
     FROM named
 )
 SELECT file_name, line_no, site_id, ts,

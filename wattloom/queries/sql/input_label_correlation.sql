@@ -3,7 +3,8 @@ WITH cells AS (
     SELECT meter, ln(1 + meter_reading) AS y,
            unnest(['air_temperature', 'cloud_coverage', 'dew_temperature', 'precip_depth_1_hr',
                    'sea_level_pressure', 'wind_speed', 'age', 'month_sin', 'month_cos',
-                   'day_sin', 'day_cos', 'hour_sin', 'hour_cos', 'wind_dir_sin', 'wind_dir_cos']) AS input_name,
+                   'day_sin', 'day_cos', 'hour_sin', 'hour_cos', 'wind_dir_sin',
+                   'wind_dir_cos']) AS input_name,
            unnest([air_temperature, cloud_coverage, dew_temperature, precip_depth_1_hr,
                    sea_level_pressure, wind_speed, age, month_sin, month_cos, day_sin, day_cos,
                    hour_sin, hour_cos, wind_dir_sin, wind_dir_cos])::DOUBLE AS x

@@ -7,10 +7,13 @@ WITH lines AS (
                 THEN try_cast(split_part(cells[1], '.', 1) AS BIGINT) END AS building_id,
            CASE WHEN regexp_full_match(cells[2], '[0-9]+(\.0)?')
                 THEN try_cast(split_part(cells[2], '.', 1) AS INT) END AS meter,
-           CASE WHEN regexp_full_match(cells[3], '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+           CASE WHEN regexp_full_match(cells[3],
+               '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
                  AND cells[3] NOT LIKE '0000%' THEN try_cast(cells[3] AS TIMESTAMP) END AS ts,
-           CASE WHEN regexp_full_match(cells[4], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                 AND isfinite(try_cast(cells[4] AS DOUBLE)) THEN try_cast(cells[4] AS DOUBLE) END AS meter_reading
+           CASE WHEN regexp_full_match(cells[4],
+               '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 AND isfinite(try_cast(cells[4] AS DOUBLE))
+                     THEN try_cast(cells[4] AS DOUBLE) END AS meter_reading
     FROM {{split_lines}}
 )
 SELECT *,

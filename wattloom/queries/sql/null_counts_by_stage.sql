@@ -20,7 +20,8 @@ WITH expanded AS (
     UNION ALL SELECT 'attributes_filled', 1, * FROM attributes_filled
     UNION ALL SELECT 'weather_filled', 1, * FROM {{repaired_rows}}
 ), stages AS (
-    SELECT unnest(['merged', 'expanded', 'reading_filled', 'attributes_filled', 'weather_filled']) AS stage
+    SELECT unnest(['merged', 'expanded', 'reading_filled', 'attributes_filled',
+               'weather_filled']) AS stage
 ), counts AS (
     SELECT stage, count(present) AS row_count, count(COLUMNS(* EXCLUDE (stage, present)))
     FROM stages LEFT JOIN staged USING (stage)

@@ -1,10 +1,12 @@
 -- Per requested series, whether it has a register entry, weather and a history.
 WITH requested AS (
-    SELECT building_id, meter, count(*) AS request_count, bool_or(site_id IS NOT NULL) AS registered,
+    SELECT building_id, meter, count(*) AS request_count,
+           bool_or(site_id IS NOT NULL) AS registered,
            count(has_weather) AS requests_with_weather
     FROM requests
     LEFT JOIN buildings USING (building_id)
-    LEFT JOIN (SELECT DISTINCT site_id, ts, true AS has_weather FROM weather_scoring) USING (site_id, ts)
+    LEFT JOIN (SELECT DISTINCT site_id, ts, true AS has_weather FROM weather_scoring)
+        USING (site_id, ts)
     GROUP BY building_id, meter
 ), history AS (
     SELECT building_id, meter, count(DISTINCT ts) AS times, max(ts) AS last_history_ts

@@ -5,7 +5,8 @@ WITH gaps AS (
     FROM (SELECT DISTINCT building_id, meter, ts FROM readings WHERE meter_reading IS NOT NULL)
     QUALIFY gap_end > gap_start + INTERVAL 1 HOUR
 ), hours AS (
-    SELECT *, unnest(range(date_trunc('hour', gap_start) + INTERVAL 1 HOUR, gap_end, INTERVAL 1 HOUR)) AS ts
+    SELECT *, unnest(range(date_trunc('hour', gap_start) + INTERVAL 1 HOUR, gap_end,
+               INTERVAL 1 HOUR)) AS ts
     FROM gaps
 ), present AS (
     SELECT DISTINCT building_id, meter, ts, true AS repaired FROM {{expanded_rows}}

@@ -1,19 +1,24 @@
 -- Shape, types, nulls and distinct values of the five inputs.
 WITH counts AS (
     SELECT 'readings' AS table_name, * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM readings) ON COLUMNS(*))
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+        FROM readings) ON COLUMNS(*))
     UNION ALL
     SELECT 'weather' AS table_name, * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM weather) ON COLUMNS(*))
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+        FROM weather) ON COLUMNS(*))
     UNION ALL
     SELECT 'buildings' AS table_name, * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM buildings) ON COLUMNS(*))
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+        FROM buildings) ON COLUMNS(*))
     UNION ALL
     SELECT 'requests' AS table_name, * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM requests) ON COLUMNS(*))
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+        FROM requests) ON COLUMNS(*))
     UNION ALL
     SELECT 'weather_scoring' AS table_name, * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM weather_scoring) ON COLUMNS(*))
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+        FROM weather_scoring) ON COLUMNS(*))
 )
 SELECT table_name, column_name, ordinal_position::INT AS position,
        CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'

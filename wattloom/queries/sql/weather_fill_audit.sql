@@ -8,8 +8,10 @@ WITH cells AS (
     FROM {{expanded_rows}}
 ), traced AS (
     SELECT *,
-           max(at_us) FILTER (own) OVER (PARTITION BY building_id, meter, measure ORDER BY at_us) AS before_us,
-           min(at_us) FILTER (own) OVER (PARTITION BY building_id, meter, measure ORDER BY at_us DESC) AS after_us
+           max(at_us) FILTER (own)
+               OVER (PARTITION BY building_id, meter, measure ORDER BY at_us) AS before_us,
+           min(at_us) FILTER (own)
+               OVER (PARTITION BY building_id, meter, measure ORDER BY at_us DESC) AS after_us
     FROM cells
 )
 SELECT meter, measure, count(*) FILTER (own) AS own_rows,

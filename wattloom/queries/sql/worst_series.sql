@@ -1,6 +1,7 @@
 -- The 20 series per meter whose holdout departs most from their history.
 WITH usable AS (
-    SELECT *, ln(1 + meter_reading) AS y FROM (SELECT DISTINCT * FROM readings) WHERE meter_reading >= 0
+    SELECT *, ln(1 + meter_reading) AS y
+    FROM (SELECT DISTINCT * FROM readings) WHERE meter_reading >= 0
 ), history AS (
     SELECT * FROM usable WHERE ts <= TIMESTAMP '2016-10-31 00:00:00'
 ), errors AS (
