@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattloom.functions.literals import evaluated
 from wattloom.functions.sql import quoted
+from wattloom.sources.workspace import materialize
 
 SLICE = "_slice"
 
@@ -143,10 +143,11 @@ def _search_steps(rows: DataFrame, order: Sequence[str], cut_count: int) -> list
     """The steps of a binary search that counts the cuts at or before a row's position.
 
     The cuts are the positions of randomly chosen rows, so they follow any burst in the data. They
-    become a constant, so a recomputed task slices exactly as the lost one did.
+    are stored, so every part of a plan and every retried task slices alike. As a literal, thousands
+    of them would be printed into each description of the plan.
     """
     chosen = rows.select(_position(order).alias("cut")).orderBy(F.rand(seed=0)).limit(cut_count)
-    cuts = evaluated(chosen, F.sort_array(F.collect_set("cut")))
+    cuts = materialize(chosen.selectExpr("sort_array(collect_set(cut)) as cuts"), "cuts").scalar()
 
     def advance(stride: int) -> Column:
         is_passed = F.get(cuts, F.expr(f"_cuts_passed + {stride - 1}")) <= F.expr("_position")
