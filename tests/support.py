@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -45,6 +46,17 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def crashing(job, batch_number):
+    """A streaming job that dies after storing a batch and before Spark has recorded that."""
+
+    def store_then_crash(batch, number):
+        job.store_batch(batch, number)
+        if number == batch_number:
+            raise RuntimeError("simulated crash")
+
+    return replace(job, store_batch=store_then_crash)
+
+
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -1,13 +1,12 @@
 """Streaming jobs reach the batch answer whatever the arrival order, and across a crash."""
 
 import math
-from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, at, crashing, rows_of
 from wattloom.cli import main
 from wattloom.operators.frames import small_frame
 from wattloom.queries.sql import statement
@@ -24,17 +23,6 @@ def feed(spark, folder, name):
     return file_feed(spark, str(folder / name), INPUT_TABLES[name], files_per_batch=1)
 
 
-def crashing(job, batch_number):
-    """The job, but it dies after storing a batch and before Spark has recorded that."""
-
-    def store_then_crash(batch, number):
-        job.store_batch(batch, number)
-        if number == batch_number:
-            raise RuntimeError("simulated crash")
-
-    return replace(job, store_batch=store_then_crash)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_rows_and_a_crash(spark, odd_folder, tmp_path, name):
     kind, tables = STREAMS[name], odd_tables.build()
