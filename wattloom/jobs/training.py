@@ -11,8 +11,8 @@ from wattloom.functions.ensemble import SUMMARY_COLUMNS
 from wattloom.functions.errors import rmsle
 from wattloom.jobs.features import TrainingFeatures
 from wattloom.models.evaluation import block_report, fold_report, model_shapes
-from wattloom.models.fitting import fit_models, fold_fits
-from wattloom.models.model import Fit, Models
+from wattloom.models.fitting import Fit, fit_models, fold_fits
+from wattloom.models.model import Models
 from wattloom.models.scoring import score_holdout
 from wattloom.models.settings import BoostingSettings
 from wattloom.models.store import ModelStore

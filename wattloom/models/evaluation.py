@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import map_concurrently
-from wattloom.models.fitting import fit_models
-from wattloom.models.model import Fit, Models
+from wattloom.models.fitting import Fit, fit_models, fit_to_cutoff
+from wattloom.models.model import Models
 from wattloom.models.scoring import with_preds
 from wattloom.models.settings import BoostingSettings
-from wattloom.models.training_set import TrainingSet, example_rmsle
-from wattloom.operators.frames import small_frame, summarize, summarize_each
+from wattloom.models.training_set import Block, TrainingSet, example_rmsle
+from wattloom.operators.frames import empty_frame, small_frame, summarize, summarize_each, union_all
 from wattloom.operators.ordering import preceding
 from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.plans.model_inputs import NUMERIC_INPUTS
@@ -117,17 +117,16 @@ def error_curve(training: TrainingSet, settings: BoostingSettings) -> DataFrame:
     """Fit on the rows up to the cutoff; the error on both sides after each boosting round."""
     if training.folds:
         raise ValueError("the error curve needs a training set without folds")
-    models = fit_models(training, [Fit(0, settings)])
+    models = fit_to_cutoff(training, settings)
 
-    def losses(side: tuple[int, int]) -> list[tuple[int, int, int, float]]:
-        meter, block = side
-        examples = training.examples.where(f"meter = {meter} and block = {block}")
-        curve = models[meter].losses(examples)
-        return [(meter, block, rounds, loss) for rounds, loss in enumerate(curve, start=1)]
+    def losses(side: Block) -> DataFrame:
+        examples = training.examples.where(f"meter = {side.meter} and block = {side.number}")
+        labels = {"meter": F.lit(side.meter), "block": F.lit(side.number)}
+        return models[side.meter].losses(examples).withColumns(labels)
 
-    sides = [(block.meter, block.number) for block in training.blocks if block.meter in models]
-    points = [point for curve in map_concurrently(training.spark, losses, sides) for point in curve]
-    curves = small_frame(training.spark, points, "meter int, block int, rounds int, loss double")
+    sides = [block for block in training.blocks if block.meter in models]
+    none = empty_frame(training.spark, "meter int, block int, rounds int, loss double")
+    curves = union_all([none, *map_concurrently(training.spark, losses, sides)])
     report = summarize(
         curves.join(block_report(training), ["meter", "block"]),
         ["meter", "rounds"],
@@ -141,12 +140,12 @@ def error_curve(training: TrainingSet, settings: BoostingSettings) -> DataFrame:
 
 
 def feature_importance(training: TrainingSet, final_models: Models) -> DataFrame:
-    """Each input's share of the gain of all splits, and whether it varied at all in training."""
+    """Each input's share of the fall in loss from all splits, and whether it varied in training."""
     rows = []
     for meter, model in final_models.items():
         levels = model.inputs.levels
         sole = {f"{c}_{levels[c][0]}" for c in CATEGORY_COLUMNS if len(levels[c]) == 1}
-        shares = model.importances()
+        shares = model.importances(training.spark)
         rows += [(meter, n, n in sole, share) for n, share in zip(model.inputs.names, shares)]
     schema = "meter int, input_name string, is_sole boolean, importance double"
     constancy = {

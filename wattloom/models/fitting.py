@@ -1,24 +1,60 @@
-"""Fitting every meter's models with the learner that the settings call for."""
+"""Fitting every meter's boosted trees across the cluster, with MLlib."""
 
+import math
 from collections.abc import Sequence
+from contextlib import ExitStack
+from itertools import product
+from typing import NamedTuple
 
-from wattloom.models.log_trees import fit_log_trees
-from wattloom.models.model import Fit, Models
-from wattloom.models.poisson_trees import fit_poisson_trees
-from wattloom.models.settings import BoostingSettings, PoissonSettings
+from pyspark.ml.regression import GBTRegressor
+
+from wattloom.concurrency import map_concurrently
+from wattloom.models.model import Member, MeterModel, Models
+from wattloom.models.settings import BoostingSettings
 from wattloom.models.training_set import TrainingSet
+from wattloom.operators.frames import cached
+from wattloom.sources.workspace import ensure_checkpoint_folder
+
+
+class Fit(NamedTuple):
+    """One model to fit for every meter: on blocks 0 to `last_block`, with these settings."""
 
-_LEARNERS = {BoostingSettings: fit_log_trees, PoissonSettings: fit_poisson_trees}
+    last_block: int
+    settings: BoostingSettings
 
 
 def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> Models:
-    """Run all fits for every meter that has rows for them; each becomes a member of its model."""
-    kinds = {type(fit.settings) for fit in fits}
-    if len(kinds) != 1:
-        raise ValueError("the members of a model must have the same kind of settings")
-    fewest_blocks = min(fit.last_block for fit in fits)
-    meters = [meter for meter in training.specs if training.rows_through(meter, fewest_blocks)]
-    return _LEARNERS[kinds.pop()](training, meters, fits) if meters else {}
+    """Run all fits for every meter that has rows for them; each becomes a member of its model.
+
+    A fit is a series of distributed jobs over its meter's cached examples.
+    """
+    ensure_checkpoint_folder(training.spark)
+    blocks = [fit.last_block for fit in fits]
+    meters = [meter for meter in training.specs if training.rows_through(meter, min(blocks))]
+    with ExitStack() as cache:
+        vectors = {}
+        for meter in meters:
+            examples = training.specs[meter].with_vector(training.dealt(meter, max(blocks)))
+            examples = examples.select("block", "weight", "label", "features")
+            vectors[meter] = cache.enter_context(cached(examples))
+
+        def rows(task: tuple[int, Fit]) -> int:
+            meter, fit = task
+            return training.rows_through(meter, fit.last_block)
+
+        def run(task: tuple[int, Fit]) -> Member:
+            meter, fit = task
+            examples = vectors[meter].where(f"block <= {fit.last_block}")
+            return Member(_regressor(fit.settings, rows(task)).fit(examples), rows(task))
+
+        # Small fits mostly wait, so many run at once. Large ones fill the cluster and its cache.
+        cores = training.spark.sparkContext.defaultParallelism
+        tasks = sorted(product(meters, fits), key=rows, reverse=True)
+        large = [(m, f) for m, f in tasks if training.partition_count(m, f.last_block) > cores]
+        small = [task for task in tasks if task not in large]
+        fitted = dict(zip(large, map_concurrently(training.spark, run, large, at_once=2)))
+        fitted |= zip(small, map_concurrently(training.spark, run, small))
+    return {m: MeterModel(training.specs[m], [fitted[m, fit] for fit in fits]) for m in meters}
 
 
 def fit_final_models(training: TrainingSet, settings: BoostingSettings) -> Models:
@@ -26,6 +62,27 @@ def fit_final_models(training: TrainingSet, settings: BoostingSettings) -> Model
     return fit_models(training, [Fit(training.holdout_block, settings)])
 
 
+def fit_to_cutoff(training: TrainingSet, settings: BoostingSettings) -> Models:
+    """One model per meter on its rows up to the cutoff, if it has any."""
+    return fit_models(training, [Fit(training.folds, settings)])
+
+
 def fold_fits(training: TrainingSet, settings: BoostingSettings) -> list[Fit]:
     """The fits of a cross-validation, in fold order."""
     return [Fit(fold, settings) for fold in range(training.folds)]
+
+
+def _regressor(settings: BoostingSettings, rows: int) -> GBTRegressor:
+    # MLlib grows trees level by level, so the limit on leaves becomes a limit on depth.
+    depth = min(settings.max_depth, math.floor(math.log2(settings.max_leaves)))
+    can_split = rows >= 2 * settings.min_leaf_rows
+    return GBTRegressor(
+        weightCol="weight",
+        maxIter=settings.rounds,
+        # MLlib fits each tree after the first to the gradient, which is twice the residual.
+        stepSize=settings.learning_rate / 2,
+        maxDepth=depth if can_split else 0,
+        minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / rows if can_split else 0.0,
+        featureSubsetStrategy=str(float(settings.input_share)),
+        seed=settings.seed,
+    )

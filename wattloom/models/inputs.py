@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.categories import level_of
@@ -13,6 +15,9 @@ from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.plans.model_inputs import NUMERIC_INPUTS
 from wattloom.plans.sizes import SizeLimits
 
+# MLlib's trees take no nulls. A stand-in below every real value lets one split set them apart.
+MISSING_INPUT = -1e12
+
 
 @dataclass(frozen=True)
 class InputSpec:
@@ -28,15 +33,24 @@ class InputSpec:
         indicators = (f"{c}_{level}" for c in CATEGORY_COLUMNS for level in self.levels[c])
         return [*self.numeric, *indicators]
 
-    def values(self, missing: float) -> list[Column]:
-        """The numeric inputs, with `missing` in place of null."""
-        return [F.expr(f"nvl({name}, double('{missing}'))") for name in self.numeric]
-
-    def level_numbers(self) -> list[Column]:
-        """For each category column, the row's level counted from 1, or 0 if it was not trained."""
-
-        def number(column: str) -> Column:
-            levels = F.expr(f"array({', '.join(map(text_literal, self.levels[column]))})")
-            return F.array_position(levels, level_of(column))
-
-        return [number(column) for column in CATEGORY_COLUMNS]
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add `features`, a sparse vector of the inputs in the order of `names`."""
+        numeric = {f"_input_{name}": F.expr(f"nvl({name}, {MISSING_INPUT}D)") for name in self.numeric}
+        levels = [f"_{column}" for column in CATEGORY_COLUMNS]
+        indicators = [f"{name}_indicators" for name in levels]
+        stages = [
+            OneHotEncoder(inputCols=levels, outputCols=indicators),
+            VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features"),
+        ]
+        numbers = map(self._level_number, CATEGORY_COLUMNS, levels)
+        prepared = rows.withColumns(numeric).select("*", *numbers)
+        encoded = Pipeline(stages=stages).fit(prepared).transform(prepared)
+        # Marked as categorical, the indicators would make MLlib refuse a fold of a single example.
+        return encoded.drop(*numeric, *levels, *indicators).withMetadata("features", {})
+
+    def _level_number(self, column: str, name: str) -> Column:
+        """An untrained level becomes one extra, last category, which the encoder leaves out."""
+        size = len(self.levels[column]) + 1
+        levels = F.expr(f"array({', '.join(map(text_literal, self.levels[column]))})")
+        number = F.pmod(F.array_position(levels, level_of(column)) - 1, size)
+        return number.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})

@@ -1,69 +1,116 @@
-"""What every kind of fitted model offers to the jobs."""
+"""A meter's fitted model: gradient-boosted trees on ln(1 + reading).
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+Squared loss on that scale minimizes the logarithmic error by which the models are judged.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any, NamedTuple, Self
+from typing import NamedTuple, Self
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.sql import quoted
 from wattloom.models.inputs import InputSpec
-from wattloom.models.settings import BoostingSettings
+from wattloom.operators.frames import summarize
 from wattloom.plans.sizes import with_size_class
+from wattloom.sources.workspace import scratch_path
 
 
-class Fit(NamedTuple):
-    """One model to fit for every meter: on blocks 0 to `last_block`, with these settings."""
+class Member(NamedTuple):
+    """One sequence of boosted trees, and the number of rows it was fitted on."""
 
-    last_block: int
-    settings: BoostingSettings
+    trees: GBTRegressionModel
+    rows: int
 
 
 @dataclass(frozen=True)
-class MeterModel(ABC):
+class MeterModel:
     """One meter's final model, or an ensemble of its models, with the inputs they share."""
 
     inputs: InputSpec
-    members: Sequence[Any]
+    members: Sequence[Member]
+
+    @property
+    def tree_count(self) -> int:
+        """The number of trees of the first member."""
+        return self.members[0].trees.getNumTrees
+
+    def select(self, members: slice) -> Self:
+        """The model with only some of its members."""
+        return replace(self, members=self.members[members])
 
     def predict(self, features: DataFrame, member: str | None = None) -> DataFrame:
         """Add `preds`, each member's prediction: finite and never negative.
 
         Floor areas are classed by the model's own limits, whichever the features were built with.
-        If the column `member` tells which one member a row needs, the others may be left null.
+        If the column `member` tells which one member a row needs, the others are left null.
         """
         if "square_feet" in features.columns:
             features = with_size_class(features, self.inputs.size_limits)
-        return self._with_preds(features, member)
-
-    def select(self, members: slice) -> Self:
-        """The model with only some of its members."""
-        return replace(self, members=self.members[members])
-
-    @property
-    @abstractmethod
-    def tree_count(self) -> int:
-        """The number of trees of the first member."""
-
-    @abstractmethod
-    def importances(self) -> list[float]:
-        """Each input's share of the gain of the first member's splits."""
-
-    @abstractmethod
-    def losses(self, examples: DataFrame) -> list[float]:
-        """The first member's mean squared error on the examples' labels after each of its trees."""
-
-    @abstractmethod
-    def save_member(self, spark: SparkSession, index: int, path: str) -> None:
-        """Replace what is stored at `path` by one member."""
-
-    @staticmethod
-    @abstractmethod
-    def load_member(spark: SparkSession, path: str) -> Any:
-        """Read a member back."""
-
-    @abstractmethod
-    def _with_preds(self, rows: DataFrame, member: str | None) -> DataFrame: ...
+        scored, preds = self.inputs.with_vector(features), []
+        for index, (trees, _) in enumerate(self.members):
+            scored = trees.transform(scored).withColumnRenamed("prediction", f"_log_{index}")
+            needed = f"{quoted(member)} = {index}" if member else "true"
+            preds.append(f"if({needed}, greatest(expm1(_log_{index}), 0D), null)")
+        kept = map(quoted, features.columns)
+        return scored.selectExpr(*kept, f"array({', '.join(preds)}) as preds")
+
+    def importances(self, spark: SparkSession) -> list[float]:
+        """Each input's share of the fall in squared loss that the first member's splits bring."""
+        splits = self._nodes(spark).query("input >= 0")
+        # The first tree fits the label in full. A later one fits twice the residual and is scaled
+        # by a step s, so that the loss falls by s * (1 - s) of the gain that it records.
+        step = self.members[0].trees.getStepSize()
+        falls = splits["gain"] * np.where(splits["tree"] == 0, 1, step * (1 - step))
+        totals = np.bincount(splits["input"], falls, len(self.inputs.names))
+        return (totals / (totals.sum() or 1.0)).tolist()
+
+    def losses(self, examples: DataFrame) -> DataFrame:
+        """The first member's mean squared `loss` on the examples when cut off after `rounds`.
+
+        The trees are walked once. Like any prediction, those of a cut model are never negative.
+        """
+        leaves = self._nodes(examples.sparkSession).query("input < 0")
+        values = (leaves["value"] * np.take(self.members[0].trees.treeWeights, leaves["tree"])).values
+        first_leaves = np.searchsorted(leaves["tree"], np.arange(self.tree_count))
+
+        def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            squares, weight = np.zeros((2, len(first_leaves)))
+            for batch in batches:
+                reached = batch["leaves"].flatten().to_numpy().reshape(-1, len(first_leaves))
+                labels, weights, total = batch["label"].to_numpy(), batch["weight"].to_numpy(), 0.0
+                for tree, first in enumerate(first_leaves):
+                    total = total + values[first + reached[:, tree]]
+                    squares[tree] += weights @ (np.maximum(total, 0) - labels) ** 2
+                weight += weights.sum()
+            rounds = np.arange(1, len(squares) + 1, dtype=np.int32)
+            yield pa.record_batch({"rounds": rounds, "squares": squares, "weight": weight})
+
+        walker = self.members[0].trees.copy().setPredictionCol("").setLeafCol("leaves")
+        numbers = vector_to_array("leaves", "float32").cast("array<int>").alias("leaves")
+        walked = walker.transform(self.inputs.with_vector(examples))
+        sums = walked.select("label", "weight", numbers).mapInArrow(
+            sum_errors, "rounds int, squares double, weight double"
+        )
+        return summarize(sums, ["rounds"], loss="try_divide(sum(squares), sum(weight))")
+
+    def _nodes(self, spark: SparkSession) -> pd.DataFrame:
+        """The nodes of the first member's trees in pre-order, read from MLlib's stored form."""
+        path = scratch_path(spark, "trees")
+        self.members[0].trees.write().session(spark).save(path)
+        nodes = spark.read.parquet(f"{path}/data").selectExpr(
+            "treeID as tree",
+            "nodeData.id",
+            "nodeData.split.featureIndex as input",
+            "nodeData.gain * nodeData.impurityStats[0] as gain",
+            "nodeData.prediction as value",
+        )
+        return nodes.toArrow().to_pandas().sort_values(["tree", "id"])
 
 
 Models = Mapping[int, MeterModel]

@@ -11,7 +11,6 @@ from wattloom.operators.frames import collect_bounded, union_all
 from wattloom.plans.accuracy import with_ensemble_summary
 from wattloom.plans.encoding import Encoding
 from wattloom.plans.model_inputs import DEFAULT_CUTOFF, holdout_rows
-from wattloom.sources.workspace import materialize
 
 
 def meters_of(rows: DataFrame) -> list[int]:
@@ -25,7 +24,7 @@ def score(features: DataFrame, models: Models) -> DataFrame:
 
     `features` is read once per meter, so it should be stored, ideally in meter folders.
     """
-    return with_ensemble_summary(with_preds(features, _needed(features, models)))
+    return with_ensemble_summary(with_preds(features, models_for(features, models)))
 
 
 def with_preds(features: DataFrame, models: Models, member: str | None = None) -> DataFrame:
@@ -39,7 +38,7 @@ def compare_models(features: DataFrame, models: Models, others: Models) -> DataF
     """Add the `prediction` of one final model per meter, and the `other_prediction` of another."""
     pair = ["preds[0] as prediction", "other_preds[0] as other_prediction"]
     parts = [features.limit(0).selectExpr("*", "0D as prediction", "0D as other_prediction")]
-    for meter, model in _needed(features, models).items():
+    for meter, model in models_for(features, models).items():
         rows = others[meter].predict(features.where(f"meter = {meter}"))
         rows = model.predict(rows.withColumnRenamed("preds", "other_preds"))
         parts.append(rows.selectExpr(*features.columns, *pair))
@@ -47,8 +46,9 @@ def compare_models(features: DataFrame, models: Models, others: Models) -> DataF
 
 
 def forecast_requests(features: DataFrame, models: Models) -> DataFrame:
-    """The predicted `meter_reading` of each request: the median, if a model is an ensemble."""
-    return score(features, models).selectExpr("row_id", "meter", "preds_median as meter_reading")
+    """The predicted `meter_reading` of these models' requests: of an ensemble, the median."""
+    scored = with_ensemble_summary(with_preds(features, models))
+    return scored.selectExpr("row_id", "meter", "preds_median as meter_reading")
 
 
 def score_holdout(
@@ -56,12 +56,13 @@ def score_holdout(
 ) -> DataFrame:
     """The usable rows after the cutoff, with their indicators and the models' predictions."""
     encoding = Encoding({meter: model.inputs.levels for meter, model in models.items()})
-    scored = score(materialize(holdout_rows(features, cutoff), "holdout", ["meter"]), models)
+    scored = score(holdout_rows(features, cutoff), models)
     return scored.withColumn("indicators", encoding.indicators())
 
 
-def _needed(features: DataFrame, models: Models) -> Models:
-    meters = meters_of(features)
+def models_for(rows: DataFrame, models: Models) -> Models:
+    """The models of the meters that occur in `rows`, failing if one has none."""
+    meters = meters_of(rows)
     if unserved := [meter for meter in meters if meter not in models]:
         raise LookupError(f"no model for the meters {unserved}")
     return {meter: models[meter] for meter in meters}

@@ -5,7 +5,10 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Settings for level-wise trees with squared loss on ln(1 + reading)."""
+    """Settings for level-wise trees with squared loss on ln(1 + reading).
+
+    The first tree fits the label itself. Each later one takes `learning_rate` of the residual.
+    """
 
     rounds: int = 2000
     learning_rate: float = 0.2
@@ -20,17 +23,3 @@ class BoostingSettings:
             raise ValueError(f"counts must be positive: {self}")
         if not (0 < self.learning_rate <= 1 and 0 < self.input_share <= 1):
             raise ValueError(f"learning_rate and input_share must lie in (0, 1]: {self}")
-
-
-@dataclass(frozen=True)
-class PoissonSettings(BoostingSettings):
-    """Settings for leaf-wise trees with Poisson loss, whose leaves are also regularized."""
-
-    l1: float = 0.5
-    l2: float = 10.5
-    min_leaf_hessian: float = 0.129
-
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        if min(self.l1, self.l2, self.min_leaf_hessian) < 0:
-            raise ValueError(f"penalties must not be negative: {self}")
