@@ -1,65 +1,105 @@
 """Models on storage, with everything that a later job needs in order to score."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass
+from json import JSONDecodeError
+from uuid import uuid4
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from wattloom.concurrency import map_concurrently
 from wattloom.models.inputs import InputSpec
-from wattloom.models.log_trees import LogTrees
-from wattloom.models.model import MeterModel, Models
-from wattloom.models.poisson_trees import PoissonTrees
+from wattloom.models.model import Member, MeterModel, Models
 from wattloom.plans.sizes import SizeLimits
 from wattloom.sources import filesystem
-from wattloom.sources.meter_folders import meter_folder, meters_in_folder
-
-_KINDS = {kind.__name__: kind for kind in (LogTrees, PoissonTrees)}
+from wattloom.sources.meter_folders import meter_folder
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """One folder per meter, holding its trees and a manifest of its inputs."""
+    """Versions of each meter's model, and numbered records of which versions serve.
+
+    A version is a new folder with the trees and their input list. Only the latest complete record
+    counts, and it is written last. So a stop at any point leaves the earlier models in service.
+    """
 
     spark: SparkSession
     path: str
 
     def save(self, models: Models) -> None:
-        """Replace the stored models of these meters."""
-        map_concurrently(self.spark, lambda meter: self._save(meter, models[meter]), models)
+        """Let these models serve, and no others: a meter that they lack has none afterwards."""
+        self._record(self._add_versions(models))
+
+    def promote(self, models: Models) -> None:
+        """Let these models serve their meters, and leave the other meters as they are."""
+        self._record(self.serving() | self._add_versions(models))
+
+    def serving(self) -> dict[int, str]:
+        """The version that serves each meter."""
+        for name in sorted(self._record_names(), reverse=True):
+            with suppress(JSONDecodeError):
+                return dict(filesystem.read_json(self.spark, f"{self.path}/serving/{name}"))
+        return {}
 
     def load(self, meters: Iterable[int] | None = None) -> Models:
-        """The models of the given meters, failing if one has none; by default, all there are."""
-        meters = meters_in_folder(self.spark, self.path) if meters is None else list(meters)
-        return dict(zip(meters, map_concurrently(self.spark, self._load, meters)))
-
-    def _save(self, meter: int, model: MeterModel) -> None:
-        folder = meter_folder(self.path, meter)
-        map_concurrently(
-            self.spark,
-            lambda index: model.save_member(self.spark, index, f"{folder}/member-{index}"),
-            range(len(model.members)),
-        )
+        """The serving models of the given meters, failing if one has none; by default, all."""
+        folders = self._serving_folders(meters)
+        return dict(zip(folders, map_concurrently(self.spark, self._read, folders.values())))
+
+    def inputs(self, meter: int) -> InputSpec:
+        """The input list of a meter's serving model, without loading its trees."""
+        folder = self._serving_folders([meter])[meter]
+        return _inputs_in(filesystem.read_json(self.spark, f"{folder}/manifest.json"))
+
+    def _serving_folders(self, meters: Iterable[int] | None) -> dict[int, str]:
+        versions = self.serving()
+        meters = list(versions if meters is None else meters)
+        if unserved := [meter for meter in meters if meter not in versions]:
+            raise LookupError(f"no model for meter {unserved[0]} in {self.path}")
+        return {meter: self._folder(meter, versions[meter]) for meter in meters}
+
+    def _record_names(self) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.path}/serving")
+
+    def _record(self, versions: Mapping[int, str]) -> None:
+        latest = max((int(name.partition(".")[0]) for name in self._record_names()), default=0)
+        location = f"{self.path}/serving/{latest + 1:08d}.json"
+        filesystem.write_json(self.spark, location, sorted(versions.items()))
+
+    def _folder(self, meter: int, version: str) -> str:
+        return f"{meter_folder(self.path, meter)}/{version}"
+
+    def _add_versions(self, models: Models) -> dict[int, str]:
+        version = uuid4().hex
+        folders = {meter: self._folder(meter, version) for meter in models}
+        map_concurrently(self.spark, lambda m: self._write(models[m], folders[m]), models)
+        return dict.fromkeys(models, version)
+
+    def _write(self, model: MeterModel, folder: str) -> None:
+        def write_member(index: int) -> None:
+            model.members[index].trees.write().session(self.spark).save(f"{folder}/member-{index}")
+
+        map_concurrently(self.spark, write_member, range(len(model.members)))
         manifest = {
-            "kind": type(model).__name__,
-            "members": [member.uid for member in model.members],
+            "fitted_rows": [member.rows for member in model.members],
             "input_names": model.inputs.names,
             **asdict(model.inputs),
         }
         filesystem.write_json(self.spark, f"{folder}/manifest.json", manifest)
 
-    def _load(self, meter: int) -> MeterModel:
-        folder = meter_folder(self.path, meter)
-        if not filesystem.exists(self.spark, f"{folder}/manifest.json"):
-            raise LookupError(f"no model for meter {meter} in {self.path}")
+    def _read(self, folder: str) -> MeterModel:
         manifest = filesystem.read_json(self.spark, f"{folder}/manifest.json")
-        kind = _KINDS[manifest["kind"]]
-        members = map_concurrently(
-            self.spark,
-            lambda index: kind.load_member(self.spark, f"{folder}/member-{index}"),
-            range(len(manifest["members"])),
-        )
-        if [member.uid for member in members] != manifest["members"]:
-            raise ValueError(f"the last save to {folder} did not finish")
-        limits = SizeLimits(**manifest["size_limits"])
-        return kind(InputSpec(manifest["levels"], limits, tuple(manifest["numeric"])), members)
+
+        def read_member(index: int) -> Member:
+            trees = GBTRegressionModel.read().session(self.spark).load(f"{folder}/member-{index}")
+            return Member(trees, manifest["fitted_rows"][index])
+
+        members = map_concurrently(self.spark, read_member, range(len(manifest["fitted_rows"])))
+        return MeterModel(_inputs_in(manifest), members)
+
+
+def _inputs_in(manifest: Mapping) -> InputSpec:
+    limits = SizeLimits(**manifest["size_limits"])
+    return InputSpec(manifest["levels"], limits, tuple(manifest["numeric"]))
