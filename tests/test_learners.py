@@ -1,6 +1,5 @@
-"""The learners on a planted signal, and against brute force."""
+"""The learners on planted signals, and the store of their models."""
 
-import math
 from dataclasses import replace
 
 import numpy as np
@@ -8,13 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of
-from wattloom.models import poisson_trees, training_set
 from wattloom.models.evaluation import error_curve, fit_report
 from wattloom.models.fitting import fit_final_models, fit_models, fold_fits
-from wattloom.models.leafwise import CURVATURE_MARGIN
 from wattloom.models.poisson_factors import FACTORS, fit_cells
 from wattloom.models.scoring import score
-from wattloom.models.settings import BoostingSettings, PoissonSettings
+from wattloom.models.settings import BoostingSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import small_frame
@@ -24,6 +21,7 @@ from wattloom.queries.consumption import poisson_regression
 
 CUTOFF = at(1200)
 SMALL = {"max_leaves": 8, "min_leaf_rows": 20, "learning_rate": 0.6}
+STUMPS = BoostingSettings(max_leaves=2, min_leaf_rows=1, input_share=1.0)
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +43,9 @@ def features(spark):
     return rows.withColumn("meter_reading", F.expr(f"{signal} + pmod(hash(id), 100) / 50"))
 
 
-@pytest.fixture(
-    params=[BoostingSettings(rounds=3, **SMALL), PoissonSettings(rounds=6, **SMALL)],
-    ids=["log-squared", "poisson"],
-)
-def learner(request):
-    return request.param
+@pytest.fixture
+def learner():
+    return BoostingSettings(rounds=3, **SMALL)
 
 
 def final_models(features, settings):
@@ -90,7 +85,7 @@ def test_a_stored_model_scores_odd_rows_as_before(spark, features, learner, tmp_
     odd = features.withColumns(unseen)
     shuffled_columns = odd.select(*sorted(odd.columns))
     assert predictions(shuffled_columns, store.load()) == predictions(odd, models)
-    ranked = sorted(zip(models[0].importances(), models[0].inputs.names), reverse=True)
+    ranked = sorted(zip(models[0].importances(features.sparkSession), models[0].inputs.names), reverse=True)
     assert {"site_id_1", "age"} <= {name for _, name in ranked[:3]}
 
     with pytest.raises(LookupError, match="no model for meter 2"):
@@ -104,7 +99,7 @@ def test_too_few_rows_for_a_split_give_a_constant(features, learner, rows):
     zeros = features.limit(rows).withColumn("meter_reading", F.lit(0.0))
     training = TrainingSet.of(zeros, SizeLimits())
     models = fit_final_models(training, replace(learner, rounds=2))
-    assert sum(models[0].importances()) == 0
+    assert sum(models[0].importances(features.sparkSession)) == 0
     assert_same_rows(rows_of(fit_report(training, models), "row_count", "rmsle"), [(rows, 0.0)])
 
 
@@ -115,49 +110,57 @@ def test_leaves_respect_their_limits(features, learner):
     assert min(leaf["count"] for leaf in leaves) >= 170
 
 
-def test_poisson_trees_equal_an_exhaustive_best_first_search(features, monkeypatch):
-    # Small limits make the fit use many partitions, a second summing stage and stored scores.
-    monkeypatch.setattr(training_set, "EXAMPLES_PER_PARTITION", 150)
-    monkeypatch.setattr(poisson_trees, "FAN_IN", 2)
-    monkeypatch.setattr(poisson_trees, "TREES_PER_REFRESH", 1)
-    settings = PoissonSettings(rounds=3, max_leaves=9, max_depth=4, min_leaf_rows=30, input_share=1)
-    rows = features.orderBy("id").toPandas()
-    observed = rows.meter_reading.to_numpy()
-    tests = [rows.site_id == site for site in range(3)] + [rows.primary_use.isna()]
-    for values in (rows.air_temperature, rows.age):
-        for value in values.unique():
-            tests += [values <= value, (values <= value) | values.isna()]
-
-    def newton(leaf):
-        shortfall = (observed - expected)[leaf].sum()
-        shrunk = math.copysign(max(abs(shortfall) - settings.l1, 0), shortfall)
-        curvature = CURVATURE_MARGIN * expected[leaf].sum() + settings.l2
-        return shrunk / curvature, shrunk**2 / curvature
-
-    expected = np.full(len(rows), observed.mean())
-    for _ in range(settings.rounds):
-        leaves = [(np.ones(len(rows), bool), 0)]
-        while len(leaves) < settings.max_leaves:
-            options = [
-                (newton(left)[1] + newton(right)[1] - newton(leaf)[1], index, left, right, depth)
-                for index, (leaf, depth) in enumerate(leaves)
-                for left, right in ((leaf & test, leaf & ~test) for test in map(np.asarray, tests))
-                if min(left.sum(), right.sum()) >= settings.min_leaf_rows
-                and depth < settings.max_depth
-            ]
-            _, index, left, right, depth = max(options, key=lambda option: option[0])
-            leaves[index : index + 1] = [(left, depth + 1), (right, depth + 1)]
-        for leaf, _ in leaves:
-            expected[leaf] *= math.exp(settings.learning_rate * newton(leaf)[0])
-
-    fitted = [preds[0] for _, preds in predictions(features, final_models(features, settings))]
-    assert fitted == pytest.approx(expected)
-
-
-@pytest.mark.parametrize("faulty", [{"rounds": 0}, {"learning_rate": 1.5}, {"l2": -1}])
+def two_switches(features, label):
+    """Rows whose ln(1 + reading) is a formula of two balanced 0/1 inputs a and b."""
+    rows = features.where("id < 400").selectExpr("*", "id % 2 as a", "id div 2 % 2 as b")
+    columns = {"air_temperature": "double(a)", "wind_speed": "double(b)", "age": "0", "site_id": "0L"}
+    columns |= {"primary_use": "'Office'", "meter_reading": f"expm1({label})"}
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def measured_fit(rows, rounds, **options):
+    """The model of so many stumps, and its mean squared error as measured on its predictions."""
+    models = final_models(rows, replace(STUMPS, rounds=rounds, **options))
+    error = F.expr("avg(pow(log1p(preds[0]) - log1p(meter_reading), 2))")
+    return models[0], score(rows, models).agg(error).first()[0]
+
+
+def test_a_tree_takes_the_learning_rate_of_the_residual_and_is_credited_with_that(spark, features):
+    rows = two_switches(features, "3 * a + 2 * b")
+    (_, after_one), (model, after_two) = (measured_fit(rows, rounds) for rounds in (1, 2))
+    assert (after_one, after_two) == pytest.approx((1, (1 - 0.2) ** 2))
+    falls = np.array([3.25 - after_one, after_one - after_two])
+    shares = dict(zip(model.inputs.names, model.importances(spark)))
+    assert [shares["air_temperature"], shares["wind_speed"]] == pytest.approx(falls / falls.sum())
+
+
+def test_the_error_curve_is_that_of_predictions_which_are_never_negative(features):
+    # Two full stumps put ln(1 + prediction) at -1 where both inputs are 0.
+    rows = two_switches(features, "4 * a * b")
+    settings = replace(STUMPS, rounds=2, learning_rate=1.0)
+    curve = error_curve(TrainingSet.of(rows, SizeLimits(), CUTOFF), settings).orderBy("rounds")
+    assert [row.train_rmsle**2 for row in curve.collect()] == pytest.approx([2, 0.75])
+    assert measured_fit(rows, 2, learning_rate=1.0)[1] == pytest.approx(0.75)
+
+
+def test_a_store_serves_what_its_latest_complete_record_names(spark, features, learner, tmp_path):
+    first, second = (final_models(features, replace(learner, rounds=n))[0] for n in (1, 2))
+    store = ModelStore(spark, str(tmp_path))
+    store.save({0: first, 1: first})
+    # An empty record is what a stop in the middle of writing one leaves.
+    (tmp_path / "serving" / "00000002.json").touch()
+    store.promote({1: second})
+    assert {meter: model.tree_count for meter, model in store.load().items()} == {0: 1, 1: 2}
+    store.save({0: second})
+    assert list(store.serving()) == [0]
+    with pytest.raises(LookupError, match="no model for meter 1"):
+        store.load([0, 1])
+
+
+@pytest.mark.parametrize("faulty", [{"rounds": 0}, {"learning_rate": 1.5}, {"input_share": 0}])
 def test_settings_are_checked(faulty):
     with pytest.raises(ValueError):
-        PoissonSettings(**faulty)
+        BoostingSettings(**faulty)
 
 
 def test_factor_model_recovers_products_despite_confounding_and_zeros(spark):
@@ -181,3 +184,19 @@ def test_factor_model_is_multiplicative_and_meets_every_margin(spark, request, f
         positive = (cells.fitted_mean > 0).to_numpy()
         logs, rows = np.log(cells.fitted_mean[positive].to_numpy()), design.T[positive]
         assert rows @ np.linalg.lstsq(rows, logs)[0] == pytest.approx(logs, abs=1e-8)
+
+
+def test_factor_model_meets_the_margins_of_thousands_of_levels(spark):
+    cells = spark.range(4 * 2000 * 6).selectExpr(
+        "int(id % 4) as meter",
+        "id div 4 % 2000 as site_id",
+        "pmod(hash(id % 16000), 15) as primary_use",
+        "id div 16000 as hour",
+        "1 + id % 7 as row_count",
+        "exp(pmod(hash(id, 1), 600) / 100) as observed_mean",
+    )
+    fitted = fit_cells(cells, FACTORS).toPandas()
+    totals = fitted[["observed_mean", "fitted_mean"]].mul(fitted.row_count, axis=0)
+    for factor in FACTORS:
+        margins = totals.groupby([fitted.meter, fitted[factor]]).sum()
+        assert list(margins.fitted_mean) == pytest.approx(list(margins.observed_mean), rel=1e-7)

@@ -1,33 +1,34 @@
 """A multiplicative model per meter: Poisson regression with log link on categorical factors.
 
 The likelihood depends on the readings only through each cell's count and total, so they are read
-once. Each Newton step is then one aggregation over the cells, for all meters together.
+once. The cells are then fitted by iterative proportional scaling: a factor's correction is the
+ratio of each of its levels' observed total to its fitted one. Cells and levels stay in tables, so
+there may be any number of them.
 
-MLlib's generalized linear model is not used because it does not converge on confounded factors,
-such as a site whose only building is the only one of its use.
+Plain scaling crawls where factors are nearly confounded, such as a site with a single use. So each
+step takes the likeliest combination of the latest corrections, of which there is a fixed number.
 """
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.categories import level_of
 from wattloom.functions.literals import nested_literal
-from wattloom.operators.frames import collect_bounded, small_frame, summarize
+from wattloom.operators.frames import summarize, summarize_each
 from wattloom.operators.joins import lookup
 from wattloom.plans.model_inputs import usable
 from wattloom.sources.workspace import materialize
 
 FACTORS = ("site_id", "primary_use", "hour")
 
-# A Newton step solves one dense equation per level.
-MAX_LEVELS = 4096
-MAX_STEPS = 200
-MAX_STEP_SIZE = 3.0
-TOLERANCE = 1e-9
+REMEMBERED_CORRECTIONS = 48
+STEP_LENGTHS = [2.0**power for power in range(1, -12, -1)]
+MAX_STEPS = 500
+TOLERANCE = 1e-10
 
 
 def poisson_regression(readings: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -43,69 +44,80 @@ def poisson_regression(readings: DataFrame, buildings: DataFrame) -> DataFrame:
 
 
 def fit_cells(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Add the maximum-likelihood `fitted_mean` to cells with a `row_count` and `observed_mean`."""
-    as_text = [level_of(name).alias(name) for name in factors]
-    totals = summarize(
-        cells.unpivot(["meter", "row_count", "observed_mean"], as_text, "factor", "level"),
-        ["meter", "factor", "level"],
-        rows="sum(row_count)",
-        total="sum(row_count * observed_mean)",
+    """Add the maximum-likelihood `fitted_mean` to cells with a `row_count` and `observed_mean`.
+
+    All cells of a level that never consumed anything are fitted as zero.
+    """
+    totals = cells.selectExpr("*", "row_count * observed_mean as observed", "1D * row_count as fitted")
+    level_means = " * ".join(f"pow(ratio_{factor}, 1 / {len(factors)})" for factor in factors)
+    state = _with_ratios(totals, factors).withColumns(
+        {"fitted": F.expr(f"fitted * {level_means}"), "moves": F.array().cast("array<double>")}
     )
-    # A level that never consumed anything gets no coefficient: all its cells are fitted as zero.
-    levels = sorted(collect_bounded(totals.where("total > 0"), MAX_LEVELS, "factor levels"))
-    slots = [f"slot_{factor}" for factor in factors]
-    design = cells
-    for factor, slot in zip(factors, slots):
-        numbered = [(r.meter, r.level, n) for n, r in enumerate(levels) if r.factor == factor]
-        table = small_frame(cells.sparkSession, numbered, f"meter int, level string, {slot} int")
-        design = lookup(design.withColumn("level", level_of(factor)), table, ["meter", "level"])
-    design = materialize(design, "design")
-
-    observed = np.array([level.total for level in levels])
-    start = np.log(observed / [level.rows for level in levels]) / len(factors)
-    coefficients = _maximize_likelihood(design.dropna(subset=slots), slots, observed, start)
-    fitted_mean = F.coalesce(_expected_reading(coefficients, slots), F.lit(0.0))
-    return design.select(*cells.columns, fitted_mean.alias("fitted_mean"))
-
-
-def _maximize_likelihood(
-    design: DataFrame, slots: Sequence[str], observed: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Step until each level's fitted total is its observed one. A step too far is halved."""
-    coefficients, step, best = start, np.zeros_like(start), -np.inf
+    corrections = ", ".join(f"nvl(ln(ratio_{factor}), 0)" for factor in factors)
+    remembered = f"slice(concat(array({corrections}), moves), 1, {REMEMBERED_CORRECTIONS}) as moves"
     for _ in range(MAX_STEPS):
-        trial = coefficients + step
-        information = _information_matrix(design, slots, trial)
-        fitted = information.diagonal()
-        if np.all(np.abs(fitted - observed) <= TOLERANCE * observed):
-            return trial
-        likelihood = observed @ trial - fitted.sum() / len(slots)
-        if likelihood < best - TOLERANCE * observed.sum():
-            step /= 2
-            continue
-        coefficients, best = trial, likelihood
-        # The factors share a constant and may be confounded, so the matrix is singular.
-        # Least squares picks one of the equivalent steps.
-        scale = np.sqrt(fitted)
-        scaled = information / np.outer(scale, scale)
-        step = np.linalg.lstsq(scaled, (observed - fitted) / scale, rcond=1e-13)[0] / scale
-        step *= min(1.0, MAX_STEP_SIZE / np.abs(step).max())
+        state = _with_ratios(state.select(*totals.columns, "moves"), factors)
+        state = materialize(state.selectExpr(*totals.columns, remembered), "fitted-cells")
+        weights = _newton_weights(state, len(factors))
+        if not weights:
+            return state.selectExpr(*cells.columns, "fitted / row_count as fitted_mean")
+        state = _stepped(state, weights)
     raise RuntimeError(f"the Poisson regression did not converge in {MAX_STEPS} steps")
 
 
-def _information_matrix(
-    design: DataFrame, slots: Sequence[str], coefficients: np.ndarray
-) -> np.ndarray:
-    """For any two levels, the fitted total of the cells that have both."""
-    entries = ", ".join(f"({a} as i, {b} as j)" for a, b in combinations_with_replacement(slots, 2))
-    fitted = design.withColumn("total", F.col("row_count") * _expected_reading(coefficients, slots))
-    spread = fitted.selectExpr("total", f"inline(array({entries}))")
-    matrix = np.zeros((len(coefficients), len(coefficients)))
-    for i, j, total in summarize(spread, ["i", "j"], total="sum(total)").collect():
-        matrix[i, j] = matrix[j, i] = total
-    return matrix
+def _with_ratios(state: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Add, for each factor, the observed total of the cell's level over its fitted total."""
+    result = state
+    for factor in factors:
+        ratio = {f"ratio_{factor}": "try_divide(sum(observed), sum(fitted))"}
+        result = lookup(result, summarize(state, ["meter", factor], **ratio), ["meter", factor])
+    return result
 
 
-def _expected_reading(coefficients: np.ndarray, slots: Sequence[str]) -> Column:
-    table = nested_literal(coefficients.tolist(), "array<double>")
-    return F.exp(sum(F.get(table, slot) for slot in slots))
+def _newton_weights(state: DataFrame, factor_count: int) -> dict[int, list[float]]:
+    """For each meter that misses a margin, the weights of its `moves` in one Newton step."""
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moves = batch["moves"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            meters, observed, fitted = (column.to_numpy() for column in batch.columns[:3])
+            weighted = np.column_stack([moves * fitted[:, None], observed - fitted])
+            for meter in np.unique(meters):
+                own = meters == meter
+                sums = (moves[own].T @ weighted[own]).ravel()
+                gap = np.abs(moves[own, :factor_count]).max()
+                yield pa.record_batch({"meter": [meter], "gap": [gap], "sums": [sums]})
+
+    partial = state.select("meter", "observed", "fitted", "moves").mapInArrow(
+        moments, "meter int, gap double, sums array<double>"
+    )
+    entries = partial.selectExpr("meter", "gap", "posexplode(sums) as (entry, part)")
+    totals = summarize(entries, ["meter", "entry"], gap="max(gap)", total="sum(part)").toArrow()
+    weights = {}
+    for meter, rows in totals.sort_by("entry").to_pandas().groupby("meter"):
+        if rows["gap"].max() > TOLERANCE:
+            system = rows["total"].to_numpy().reshape(int(np.sqrt(len(rows))), -1)
+            # The moves overlap, so the system is singular. Least squares picks one of its answers.
+            scale = np.sqrt(np.where(system.diagonal() > 0, system.diagonal(), 1))
+            curvature, slope = system[:, :-1] / np.outer(scale, scale), system[:, -1] / scale
+            weights[int(meter)] = (np.linalg.lstsq(curvature, slope, 1e-13)[0] / scale).tolist()
+    return weights
+
+
+def _stepped(state: DataFrame, weights: dict[int, list[float]]) -> DataFrame:
+    """Follow the weighted moves as far as raises each meter's likelihood most."""
+    meter = F.col("meter").cast("string")
+    heading = F.expr("nvl(aggregate(zip_with(moves, weights, (m, w) -> m * w), 0D, (a, b) -> a + b), 0)")
+    weighted = state.withColumn("weights", nested_literal(weights, "map<string,array<double>>")[meter])
+    headed = weighted.withColumn("heading", F.explode(F.array(heading)))
+    gains = {
+        repr(length): {"gain": f"sum(observed * {length}D * heading - fitted * expm1({length}D * heading))"}
+        for length in STEP_LENGTHS
+    }
+    trials = summarize_each(headed.where("fitted > 0"), ["meter"], "length", gains)
+    best = summarize(trials, ["meter"], length="max_by(double(length), gain)").collect()
+    length = nested_literal(dict(best), "map<string,double>")[meter]
+    moved = F.when(F.col("fitted") > 0, F.col("fitted") * F.exp(length * F.col("heading")))
+    return headed.withColumns(
+        {"fitted": moved.otherwise(0.0), "moves": F.array_prepend("moves", F.col("heading"))}
+    )
