@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import run_sql
-from wattloom.plans.input_checks import READING_QUANTILES
+from wattloom.plans.input_checks import READING_QUANTILES, approx_daily_distincts
 from wattloom.queries import profiles
 from wattloom.queries.sql import statement
 
@@ -56,3 +56,18 @@ def test_daily_distincts(spark, folder):
     for row, exact in zip(rows, groups, strict=True):
         assert row[:3] == exact[:3]
         assert row[3:] == pytest.approx(exact[3:], rel=0.05, abs=2)
+
+
+def test_repeating_the_readings_changes_no_estimate(spark):
+    readings = spark.range(40_000, numPartitions=5).selectExpr(
+        "id div 3 as building_id",
+        "int(id % 2) as meter",
+        "timestamp_ntz '2016-01-01' + interval 1 second * id as ts",
+        "id / 7 as meter_reading",
+    )
+    once, twice = (
+        sorted(approx_daily_distincts(rows).drop("row_count").collect())
+        for rows in (readings, readings.union(readings).repartition(3))
+    )
+    assert once == twice
+    assert once[0].value_estimate == pytest.approx(20_000, rel=0.05)
