@@ -171,3 +171,17 @@ def test_a_user_function_sees_each_group_whole_and_once(spark, batch_rows):
         totals = apply_to_groups(frame, ["k", "name"], total_if_long, frame.schema, min_rows=3)
         expected = [(2**60 + k, name, k) for k in range(3, 12) for name in "ab"]
         assert_same_rows(rows_of(totals), expected)
+
+
+def test_a_large_integer_survives_next_to_a_group_with_nulls(spark):
+    rows = [(k, None if k % 2 else 2**53 + 1) for k in range(40)]
+    frame = small_frame(spark, rows, "k int, v bigint")
+    assert sorted(rows_of(apply_to_groups(frame, ["k"], lambda group: group, frame.schema))) == rows
+
+
+def test_levels_that_differ_only_in_case_get_columns_that_can_be_stored(spark, tmp_path):
+    frame = small_frame(spark, [("A",), ("a",), ("a_2",)], "v string")
+    with_indicator_columns(frame, fit_levels(frame, ["v"])).write.parquet(f"{tmp_path}/wide")
+    stored = spark.read.parquet(f"{tmp_path}/wide")
+    assert stored.columns == ["v", "v_A", "v_a_3", "v_a_2"]
+    assert sorted(rows_of(stored)) == [("A", 1, 0, 0), ("a", 0, 1, 0), ("a_2", 0, 0, 1)]

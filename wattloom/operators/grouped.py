@@ -1,10 +1,8 @@
 """Running a user's own pandas function on every group."""
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -24,34 +22,11 @@ def apply_to_groups(
 
     This is the extension point for logic that Spark cannot express, and no job here relies on it.
     A group is held in memory whole, so choose keys that bound it, such as a series and a date.
-
-    `applyInPandas` converts every group on its own, which costs more than the work on a small one.
-    Here Spark sorts the rows by key, and many groups share one conversion in each direction.
     """
-    keys = list(keys)
-
-    def on_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in _whole_groups(batches, keys):
-            results = (function(group.reset_index(drop=True), **arguments) for group in groups)
-            if kept := [result for result in results if len(result)]:
-                yield pd.concat(kept, ignore_index=True)
-
-    spread = frame.dropna(subset=keys).repartition(task_count(frame.sparkSession), *keys)
-    return spread.sortWithinPartitions(*keys).mapInPandas(on_partition, schema)
-
-
-def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[list[pd.DataFrame]]:
-    """The groups that each batch completes. Its last group may continue in the next batch."""
-    unfinished: list[pd.DataFrame] = []
-    for batch in filter(len, batches):
-        previous = unfinished[-1].tail(1) if unfinished else batch.head(1)
-        columns = (pd.concat([previous[key], batch[key]]).to_numpy() for key in keys)
-        starts = np.flatnonzero(np.any([values[1:] != values[:-1] for values in columns], axis=0))
-        head, *rest = (batch.iloc[a:b] for a, b in pairwise([0, *starts, len(batch)]))
-        if len(head):
-            unfinished.append(head)
-        if rest:
-            yield [pd.concat(unfinished), *rest[:-1]]
-            unfinished = rest[-1:]
-    if unfinished:
-        yield [pd.concat(unfinished)]
+
+    def on_group(group: pd.DataFrame) -> pd.DataFrame:
+        return function(group, **arguments)
+
+    # The cost lies in the number of groups, so Spark must not merge partitions for their few bytes.
+    spread = frame.dropna(subset=list(keys)).repartition(task_count(frame.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInPandas(on_group, schema)

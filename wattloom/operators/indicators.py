@@ -1,8 +1,10 @@
 """One-hot encoding into named columns, for tables that leave Spark or feed other tools."""
 
 from collections.abc import Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wattloom.functions.categories import level_of
 from wattloom.operators.frames import collect_bounded
@@ -13,6 +15,18 @@ MAX_INDICATORS = 100_000
 Levels = Mapping[str, Sequence[str]]
 
 
+class Indicator(NamedTuple):
+    """The 0/1 column `name`, which tells whether `column` has `level`."""
+
+    column: str
+    level: str
+    name: str
+
+    def flag(self) -> Column:
+        """The values of the column."""
+        return (level_of(self.column) == self.level).cast("int").alias(self.name)
+
+
 def fit_levels(frame: DataFrame, columns: Sequence[str]) -> Levels:
     """The levels of each column in code point order, found in one pass."""
     as_text = [level_of(name).alias(name) for name in columns]
@@ -23,14 +37,25 @@ def fit_levels(frame: DataFrame, columns: Sequence[str]) -> Levels:
     return levels
 
 
-def with_indicator_columns(frame: DataFrame, levels: Levels) -> DataFrame:
-    """Add a 0/1 column COLUMN_LEVEL for each fitted level, whichever levels the frame has.
+def indicators_of(levels: Levels) -> list[Indicator]:
+    """The indicators of the levels in order, each named COLUMN_LEVEL.
 
-    Levels that differ only in case need `spark.sql.caseSensitive` to be told apart by name.
+    Spark and most file formats ignore the case of names. So where names differ in nothing else,
+    the later ones end in _2, _3 and so on.
     """
-    indicators = (
-        (level_of(column) == level).cast("int").alias(f"{column}_{level}")
-        for column in levels
-        for level in levels[column]
-    )
-    return frame.select("*", *indicators)
+    pairs = [(column, level) for column in levels for level in levels[column]]
+    reserved = {f"{column}_{level}".casefold() for column, level in pairs}
+    indicators, taken = [], set()
+    for column, level in pairs:
+        name = plain = f"{column}_{level}"
+        suffixes = count(2)
+        while name.casefold() in taken or (name != plain and name.casefold() in reserved):
+            name = f"{plain}_{next(suffixes)}"
+        taken.add(name.casefold())
+        indicators.append(Indicator(column, level, name))
+    return indicators
+
+
+def with_indicator_columns(frame: DataFrame, levels: Levels) -> DataFrame:
+    """Add a 0/1 column for each fitted level, whichever levels the frame has."""
+    return frame.select("*", *(indicator.flag() for indicator in indicators_of(levels)))

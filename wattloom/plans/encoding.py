@@ -49,7 +49,7 @@ class Encoding:
         listed = counts.select("meter", "source_column", "level")
         levels: dict[int, dict[str, list[str]]] = {}
         for meter, column, level in sorted(collect_bounded(listed, MAX_INDICATORS, "indicators")):
-            levels.setdefault(meter, {}).setdefault(column, []).append(level)
+            levels.setdefault(meter, {name: [] for name in CATEGORY_COLUMNS})[column].append(level)
         return cls(levels)
 
     def indicators(self) -> Column:
