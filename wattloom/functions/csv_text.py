@@ -50,17 +50,17 @@ def narrowest_type(column: str, counted: str = "true") -> Column:
     return F.expr(f"array('bigint', 'double', 'string')[{widest}]")
 
 
-def parse_field(column: str, data_type: DataType) -> Column:
+def parse_field(column: str, data_type: DataType, signed: bool = False) -> Column:
     """A field as a value of `data_type`; null if it is missing or unreadable.
 
-    Whole numbers are unsigned digits, perhaps followed by ".0". Doubles look like 7, +7., -0.5, .5
-    or 1e3 and are finite. Timestamps are "yyyy-MM-dd HH:mm:ss", perhaps with "T" for the space and
-    up to six decimals.
+    Whole numbers are digits, perhaps followed by ".0", and have a sign only if `signed`. Doubles
+    look like 7, +7., -0.5, .5 or 1e3 and are finite. Timestamps are "yyyy-MM-dd HH:mm:ss", perhaps
+    with "T" for the space and up to six decimals.
     """
     text = quoted(column)
     value = f"try_cast({text} as {data_type.simpleString()})"
     if isinstance(data_type, IntegralType):
-        readable = _matches(text, _WHOLE_NUMBER)
+        readable = _matches(text, f"[+-]?{_WHOLE_NUMBER}" if signed else _WHOLE_NUMBER)
         value = f"try_cast(substring_index({text}, '.', 1) as {data_type.simpleString()})"
     elif isinstance(data_type, DoubleType):
         readable = f"{_matches(text, _DECIMAL_NUMBER)} and abs({value}) < double('inf')"

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from wattloom.functions.csv_text import is_missing, narrowest_type
-from wattloom.functions.sql import quoted, text_literal
+from wattloom.functions.csv_text import is_missing, narrowest_type, parse_field
+from wattloom.functions.sql import text_literal
 from wattloom.schema import FILE_HEADINGS
 from wattloom.sources import filesystem
 
-# A file whose text may span lines is read by a single task, so no file may grow too long.
+# A file whose text spans lines is read by a single task, so no file may grow too long.
 ROWS_PER_FILE = 2_000_000
 
 # RFC 4180: quotes inside a field are doubled, and spaces belong to the field.
@@ -38,42 +38,60 @@ def read_csv(
 ) -> DataFrame:
     """Read the declared columns by name, with every spelling of a missing value as null.
 
-    An absent column fails at once. A value that does not fit its type, a missing value in a
+    An absent column fails at once. A value that `parse_field` rejects, a missing value in a
     `required` column, or a file whose header differs from the others fails the job that reads it.
     """
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    text = _read_as_text(spark, path, multi_line=has_text)
-    headings = {
-        name: name if name in text.columns else FILE_HEADINGS.get(name) for name in schema.names
-    }
-    absent = [name for name, heading in headings.items() if heading not in text.columns]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {absent}")
-    return text.select(*(_typed(headings[f.name], f, f.name in required) for f in schema))
-
+    return _typed_columns(_read_as_text(spark, path), schema, required, path)
 
-def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema with which to read files that have no declared one, judged by all their values."""
-    text = _read_as_text(spark, path, multi_line=True)
-    [types] = text.agg(*map(narrowest_type, text.columns)).collect()
-    return StructType.fromDDL(", ".join(f"{quoted(n)} {t}" for n, t in zip(text.columns, types)))
 
+def read_csv_inferred(spark: SparkSession, path: str, times: Sequence[str] = ()) -> DataFrame:
+    """Read files without a declared schema, each column as the narrowest type of all its values.
 
-def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    The columns named in `times` are zone-less timestamps; an unreadable one fails the job.
+    """
+    text = _read_as_text(spark, path)
+    fields = _numbered(text)
+    [narrowest] = fields.agg(*map(narrowest_type, fields.columns)).collect()
+    types = dict(zip(text.columns, narrowest)) | dict.fromkeys(times, "timestamp_ntz")
+    schema = StructType([StructField(name, DataType.fromDDL(types[name])) for name in types])
+    return _typed_columns(text, schema, (), path)
+
+
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Files are read in splits unless a record spans lines, which leaves a quote open in one."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    spans_lines = not lines.where(f"({quotes}) % 2 = 1").isEmpty()
     strict = {"enforceSchema": False, "mode": "FAILFAST"}
     # Columns that come from folder names arrive typed.
-    return _as_text(spark.read.options(**_DIALECT, **strict, multiLine=multi_line).csv(path))
+    return _as_text(spark.read.options(**_DIALECT, **strict, multiLine=spans_lines).csv(path))
 
 
 def _as_text(frame: DataFrame) -> DataFrame:
-    return frame.selectExpr(*(f"string({name}) as {name}" for name in map(quoted, frame.columns)))
+    fields = _numbered(frame)
+    return fields.selectExpr(*(f"string({name})" for name in fields.columns)).toDF(*frame.columns)
+
+
+def _numbered(frame: DataFrame) -> DataFrame:
+    """Headings can hold any text, so expressions name the columns by position: _0, _1 and so on."""
+    return frame.toDF(*(f"_{position}" for position in range(len(frame.columns))))
+
+
+def _typed_columns(
+    text: DataFrame, schema: StructType, required: Sequence[str], path: str
+) -> DataFrame:
+    headings = {
+        name: name if name in text.columns else FILE_HEADINGS.get(name) for name in schema.names
+    }
+    absent = [name for name, heading in headings.items() if heading not in text.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    sources = {name: f"_{text.columns.index(heading)}" for name, heading in headings.items()}
+    return _numbered(text).select(*(_typed(sources[f.name], f, f.name in required) for f in schema))
 
 
-def _typed(heading: str, field: StructField, required: bool) -> Column:
-    text = value = quoted(heading)
-    if isinstance(field.dataType, IntegralType):
-        value = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+def _typed(source: str, field: StructField, required: bool) -> Column:
     message = text_literal(f"unreadable {field.name}: ")
-    failure = f"raise_error({message} || nvl({text}, 'nothing'))"
-    typed = F.expr(f"coalesce(try_cast({value} as {field.dataType.simpleString()}), {failure})")
-    return (typed if required else F.when(~is_missing(heading), typed)).alias(field.name)
+    failure = F.expr(f"raise_error({message} || nvl({source}, 'nothing'))")
+    typed = F.coalesce(parse_field(source, field.dataType, signed=True), failure)
+    return (typed if required else F.when(~is_missing(source), typed)).alias(field.name)

@@ -54,14 +54,15 @@ LAYOUTS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at `path` as a table of numbered lines. A large file is still read in splits.
+    """The text files under `path` as a table of numbered lines. A large file is read in splits.
 
+    A file's name is its full path, so that namesakes in different folders stay apart.
     Within a split the row ids are consecutive, and the splits of a file are put end to end. The ids
     are stored first, so a retried task cannot change them between those two steps.
     """
     splits = ["file_name", "split_start"]
-    scanned = spark.read.text(path).selectExpr(
-        "_metadata.file_name as file_name",
+    scanned = spark.read.option("recursiveFileLookup", True).text(path).selectExpr(
+        "_metadata.file_path as file_name",
         "_metadata.file_block_start as split_start",
         "monotonically_increasing_id() as id",
         "value as line",
