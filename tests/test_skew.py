@@ -1,13 +1,18 @@
 """No task gets a large share of the rows when one key has a third of them."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import settings
+from wattloom.jobs.features import build_training_features
 from wattloom.operators.joins import fan_out, lookup
 from wattloom.operators.ordering import MIN_SLICE_ROWS_SETTING, GroupOrder
 from wattloom.queries.catalog import QUERIES
+from wattloom.sources.inputs import Inputs
+from wattloom.sources.stored import KeyedTable
 
 ROWS = 30_000
 HOT_KEY = "if(id % 3 = 0, 0, id) as k"
@@ -72,3 +77,23 @@ def test_plans_stay_in_the_jvm_and_never_gather_or_cross_rows(spark, odd_folder,
     plan = plan_of(QUERIES[name](spark, odd_folder), capsys)
     for operator in ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize("overrides", [{}, {MIN_SLICE_ROWS_SETTING: 2}], ids=["whole", "sliced"])
+def test_the_training_table_never_shuffles_readings_with_their_context(
+    spark, odd_folder, tmp_path, capsys, monkeypatch, overrides
+):
+    plans, replace = [], KeyedTable.replace
+
+    def explain_and_replace(table, rows):
+        rows.collect()
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        replace(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "replace", explain_and_replace)
+    with settings(spark, overrides):
+        build_training_features(Inputs(spark, odd_folder), str(tmp_path))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans[0])
+    readings = [columns for columns in shuffled if " ts#" in columns and "meter_reading" in columns]
+    assert readings and not any(re.search("temperature|primary_use", row) for row in readings)

@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import run_concurrently
+from wattloom.operators.frames import cached
 from wattloom.plans import features, repair_audits
 from wattloom.plans.repair import Timeline
 from wattloom.plans.sizes import SizeLimits
@@ -54,22 +55,18 @@ class ScoringFeatures(_FeatureFolder):
 
 
 def build_training_features(inputs: Inputs, output: str) -> TrainingFeatures:
-    """Turn readings, weather and the register into the stored, gap-repaired training table."""
-    stored = TrainingFeatures(inputs.spark, output)
-    timeline = Timeline.of(*inputs.training).materialized()
+    """Turn readings, weather and the register into the stored, gap-repaired training table.
 
-    def write_features() -> SizeLimits:
-        limits = features.training_size_limits(timeline)
+    The narrow readings are shuffled once. The cache keeps that partitioning for the fills, which a
+    written copy would lose; a lost part of it is computed again.
+    """
+    stored = TrainingFeatures(inputs.spark, output)
+    timeline = Timeline.of(*inputs.training)
+    with cached(timeline.rows):
+        kinds = repair_audits.timeline_kinds(timeline)
+        limits = SizeLimits.fit(kinds.where("meter is not null"), "rows")
         stored.table.replace(features.training_features(timeline, limits))
-        return limits
-
-    limits, unfilled = run_concurrently(
-        inputs.spark,
-        write_features,
-        lambda: materialize(repair_audits.unfilled_training_nulls(timeline), "null-counts"),
-    )
-    report = repair_audits.training_null_report(unfilled, stored.table.read())
-    stored.save_description(limits, report)
+    stored.save_description(limits, repair_audits.training_null_report(kinds, stored.table.read()))
     return stored
 
 

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Neither forces a broadcast. Spark broadcasts a side only if its size is below the session's
+None forces a broadcast. Spark broadcasts a side only if its size is below the session's
 threshold, and shuffles both sides otherwise.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.sql import quoted
 
+MEMBERS_PER_SALT = 16
 SALTS_PER_TASK = 4
 MAX_SALTS = 1024
 
@@ -29,15 +30,25 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*other_names.values())
 
 
+def sharing(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose keys occur in `others`. If those are few, the facts are not shuffled."""
+    return lookup(facts, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def fan_out(members: DataFrame, shared: DataFrame, key: str, member_id: str) -> DataFrame:
     """Repeat the `shared` rows of a key for each of its members, such as a site's buildings.
 
     The result is far larger than either side, which Spark cannot foresee. Salting the key spreads
-    the members of one key over many tasks, whichever side Spark chooses to stream.
+    the members of one key over many tasks, whichever side Spark chooses to stream. Each key gets
+    salts by its own number of members, so the shared rows of a small one are not copied at all.
     """
     tasks = members.sparkSession.sparkContext.defaultParallelism
-    salts = min(SALTS_PER_TASK * tasks, MAX_SALTS)
-    salted = members.withColumn("_salt", F.pmod(F.hash(member_id), F.lit(salts)))
-    copies = shared.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    needed = F.ceil(F.count("*") / MEMBERS_PER_SALT)
+    most = F.lit(min(SALTS_PER_TASK * tasks, MAX_SALTS))
+    salts = members.groupBy(key).agg(F.least(needed, most).cast("int").alias("_salts"))
+    salt, every_salt = F.pmod(F.hash(member_id), "_salts"), F.expr("sequence(0, _salts - 1)")
+    salted = lookup(members, salts, [key], "inner").withColumn("_salt", salt)
+    copies = lookup(shared, salts, [key], "inner").withColumn("_salt", F.explode(every_salt))
     on = [key, "_salt"]
-    return salted.repartition(tasks, *on).join(copies.repartition(tasks, *on), on).drop("_salt")
+    left, right = (side.drop("_salts").repartition(tasks, *on) for side in (salted, copies))
+    return left.join(right, on).drop("_salt")

@@ -8,6 +8,7 @@ Where the cuts fall affects only the balance, never a result. They can therefore
 table and then used on any frame derived from it.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -26,6 +27,7 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 4
 MAX_SLICES = 8192
 BUCKETS_PER_SLICE = 8
+SAMPLES_PER_CUT = 8
 
 
 def task_count(spark: SparkSession) -> int:
@@ -66,7 +68,9 @@ class GroupOrder:
         crowded = bucket.isin(*too_large)
         # Cuts fall at random, so slices vary in size; twice as many keep the large ones in bounds.
         cut_count = 2 * sum(too_large.values()) // slice_rows
-        return cls(keys, order, crowded, _search_steps(frame.where(crowded), order, cut_count))
+        samples_per_cut = max(1, min(SAMPLES_PER_CUT, slice_rows // 2))
+        sample = frame.where(crowded).sample(min(1.0, 2 * samples_per_cut / slice_rows), seed=0)
+        return cls(keys, order, crowded, _search_steps(sample, order, cut_count, samples_per_cut))
 
     def reversed(self) -> "GroupOrder":
         """The same groups and slices, walked from the last row to the first."""
@@ -139,18 +143,23 @@ def _position(order: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(f'{part} as part_{n}' for n, part in enumerate(parts))})")
 
 
-def _search_steps(rows: DataFrame, order: Sequence[str], cut_count: int) -> list[Column]:
+def _search_steps(
+    sample: DataFrame, order: Sequence[str], cut_count: int, samples_per_cut: int
+) -> list[Column]:
     """The steps of a binary search that counts the cuts at or before a row's position.
 
-    The cuts are the positions of randomly chosen rows, so they follow any burst in the data. They
+    The cuts are evenly spaced in a sample of the rows, so they follow any burst in the data. They
     are stored, so every part of a plan and every retried task slices alike. As a literal, thousands
     of them would be printed into each description of the plan.
     """
-    chosen = rows.select(_position(order).alias("cut")).orderBy(F.rand(seed=0)).limit(cut_count)
-    cuts = materialize(chosen.selectExpr("sort_array(collect_set(cut)) as cuts"), "cuts").scalar()
+    positions = F.sort_array(F.collect_list(_position(order)))
+    spaced = F.array_distinct(F.filter(positions, lambda _, n: (n + 1) % samples_per_cut == 0))
+    cuts = materialize(sample.agg(spaced.alias("cuts")), "cuts").scalar()
 
     def advance(stride: int) -> Column:
         is_passed = F.get(cuts, F.expr(f"_cuts_passed + {stride - 1}")) <= F.expr("_position")
         return F.expr("_cuts_passed") + F.when(is_passed, stride).otherwise(0)
 
-    return [advance(2**power) for power in reversed(range(cut_count.bit_length()))]
+    # The sample may come out a little larger than planned.
+    steps = (cut_count + 2 * math.isqrt(cut_count)).bit_length()
+    return [advance(2**power) for power in reversed(range(steps))]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZType
 
 from wattloom.functions.sql import quoted, text_literal
 from wattloom.operators.frames import summarize_each
@@ -14,9 +15,20 @@ from wattloom.sources.workspace import materialize
 FIVE_NUMBERS = {"min_value": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1.0}
 
 
-def null_counts(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """`row_count` and `null_count` for each group and `column_name`, in one pass."""
-    return summarize_each(frame, keys, "column_name", {name: _nulls(name) for name in columns})
+def null_counts(
+    frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """`row_count` and `null_count` for each group and `column_name`, in one pass.
+
+    With `weight`, each row stands for that many.
+    """
+
+    def weighted(name: str) -> dict[str, str]:
+        nulls = f"sum({weight}) filter (where {quoted(name)} is null)"
+        return {"row_count": f"nvl(sum({weight}), 0)", "null_count": f"nvl({nulls}, 0)"}
+
+    figures = weighted if weight else _nulls
+    return summarize_each(frame, keys, "column_name", {name: figures(name) for name in columns})
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -38,6 +50,32 @@ def _nulls(name: str) -> dict[str, str]:
     return {"row_count": "count(*)", "null_count": f"count(*) - count({quoted(name)})"}
 
 
+def column_contents(frame: DataFrame) -> DataFrame:
+    """Each column's position, type and counts, and the extent of its numbers, times or text."""
+
+    def figures(position: int, field: StructField) -> dict[str, str]:
+        def if_of(kind: type, sql_type: str) -> str:
+            value = quoted(field.name) if isinstance(field.dataType, kind) else "null"
+            return f"cast({value} as {sql_type})"
+
+        number, time = if_of(NumericType, "double"), if_of(TimestampNTZType, "timestamp_ntz")
+        return {
+            "position": str(position),
+            "data_type": text_literal(field.dataType.simpleString()),
+            "value_count": f"count({quoted(field.name)})",
+            "missing_count": f"count_if({quoted(field.name)} is null)",
+            "min_number": f"min({number})",
+            "max_number": f"max({number})",
+            "mean_number": f"avg({number})",
+            "first_ts": f"min({time})",
+            "last_ts": f"max({time})",
+            "text_length": f"sum(length({if_of(StringType, 'string')}))",
+        }
+
+    columns = {field.name: figures(n, field) for n, field in enumerate(frame.schema, start=1)}
+    return summarize_each(frame, (), "column_name", columns)
+
+
 def value_frequencies(frame: DataFrame, columns: Sequence[str], owner: str) -> DataFrame:
     """Each column's distinct values as text, null included.
 

@@ -11,6 +11,7 @@ from wattloom.plans.repair import Timeline, repair_requests
 from wattloom.plans.silence import silent_hours
 from wattloom.plans.sizes import SizeLimits, with_size_class
 from wattloom.schema import CALENDAR, CYCLICAL, DERIVED
+from wattloom.sources.workspace import materialize
 
 # Each cycle's source column and period. A period of 23 makes hours 0 and 23 encode alike,
 # and the day period is 31 in every month.
@@ -54,6 +55,18 @@ def training_features(timeline: Timeline, limits: SizeLimits) -> DataFrame:
     return with_derived_features(timeline.repaired(), limits)
 
 
+def training_table(
+    readings: DataFrame, weather: DataFrame, buildings: DataFrame
+) -> tuple[DataFrame, SizeLimits]:
+    """The training table and its size limits, for a caller that reads the rows several times.
+
+    Only the repaired columns are stored. The derived ones are cheaper to compute than to read.
+    """
+    repaired = materialize(Timeline.of(readings, weather, buildings).repaired(), "repaired")
+    limits = SizeLimits.fit(repaired)
+    return with_derived_features(repaired, limits), limits
+
+
 def scoring_size_limits(
     requests: DataFrame, weather: DataFrame, buildings: DataFrame
 ) -> SizeLimits:

@@ -21,7 +21,7 @@ def station_reports(weather: DataFrame) -> DataFrame:
 def building_weather(weather: DataFrame, buildings: DataFrame) -> DataFrame:
     """Every station report once for each building of its site, or once if the site has none."""
     paired = fan_out(buildings, station_reports(weather), "site_id", "building_id")
-    rows = union_all([paired, _at_vacant_sites(weather, buildings)])
+    rows = union_all([paired, at_vacant_sites(weather, buildings)])
     return rows.select("building_id", "ts", *CONTEXT)
 
 
@@ -40,12 +40,6 @@ def known_through_weather(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(f"if(has_weather, {name}, null)") for name in columns})
 
 
-def merge_timeline(timeline: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
-    """The merged table, from rows that already include the silent hours."""
-    rows = known_through_weather(with_context(timeline, weather, buildings), *ATTRIBUTES)
-    return union_all([rows, _at_vacant_sites(weather, buildings)]).drop("has_weather")
-
-
 def merge_datasets(rows: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
     """The distinct full join of `rows` with the weather of every building.
 
@@ -54,9 +48,11 @@ def merge_datasets(rows: DataFrame, weather: DataFrame, buildings: DataFrame) ->
     built apart, so that only the narrow input rows are shuffled.
     """
     timeline = union_all([rows.distinct(), silent_hours(rows, weather, buildings)])
-    return merge_timeline(timeline, weather, buildings)
+    merged = known_through_weather(with_context(timeline, weather, buildings), *ATTRIBUTES)
+    return union_all([merged, at_vacant_sites(weather, buildings)]).drop("has_weather")
 
 
-def _at_vacant_sites(weather: DataFrame, buildings: DataFrame) -> DataFrame:
+def at_vacant_sites(weather: DataFrame, buildings: DataFrame) -> DataFrame:
+    """The station reports of the sites that have no buildings."""
     built_sites = buildings.select("site_id").distinct()
     return station_reports(weather).join(built_sites, "site_id", "left_anti")

@@ -1,20 +1,15 @@
 """Gap repair: rows for silent hours, then readings, attributes and weather carried into nulls."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.fills import fill_along
 from wattloom.operators.frames import union_all
-from wattloom.operators.joins import lookup
+from wattloom.operators.joins import sharing
 from wattloom.operators.ordering import GroupOrder
-from wattloom.plans.merge import (
-    known_through_weather,
-    merge_timeline,
-    station_reports,
-    with_context,
-)
+from wattloom.plans.merge import known_through_weather, station_reports, with_context
 from wattloom.plans.silence import silent_hours
 from wattloom.schema import (
     CONTEXT,
@@ -25,7 +20,6 @@ from wattloom.schema import (
     SERIES,
     WEATHER_MEASURES,
 )
-from wattloom.sources.workspace import materialize
 
 
 def reading_order(readings: DataFrame) -> GroupOrder:
@@ -67,35 +61,22 @@ class Timeline:
         rows = union_all([readings, _placeholders(readings, weather, buildings)])
         return cls(order.distinct(rows), order, weather, buildings)
 
-    def materialized(self) -> "Timeline":
-        """The same timeline, computed once for a caller that needs several stages."""
-        return replace(self, rows=materialize(self.rows, "timeline"))
-
-    def merged(self) -> DataFrame:
-        """Before any repair: the merged table, with one meterless row per silent hour."""
-        rows = self.rows.where("placeholder is null or placeholder = 0").withColumn(
-            "meter", F.expr("if(placeholder is null, meter, null)")
-        )
-        return merge_timeline(rows.select(*READING), self.weather, self.buildings)
-
     def series_rows(self) -> DataFrame:
         """The keys and raw readings of the training table's rows."""
         return self.rows.where("meter is not null")
 
-    def expanded(self) -> DataFrame:
-        """Every silent hour as one row per meter of its building; nothing is filled yet."""
-        return known_through_weather(self.with_attributes(), *FILLED_ATTRIBUTES)
-
     def with_attributes(self) -> DataFrame:
-        """The expanded rows, with attributes wherever any row of the building matched weather.
+        """The series' rows, with attributes wherever any row of the building matched weather."""
+        return self.in_context().where("meter is not null")
+
+    def in_context(self) -> DataFrame:
+        """Like `with_attributes`, but with the rows of buildings that never report as well.
 
-        Each weather time of a site either matches a reading or becomes a placeholder. So these are
-        the buildings whose site has any weather, and no window over a building's rows is needed.
+        Each weather time of a site either matches a reading or becomes a placeholder. So a building
+        matches weather if its site has any, and no window over a building's rows is needed.
         """
-        observed_sites = self.weather.select("site_id").distinct()
-        observed = lookup(self.buildings, observed_sites, ["site_id"], "left_semi")
-        rows = with_context(self.series_rows(), self.weather, observed)
-        return known_through_weather(rows, "floor_count")
+        observed = sharing(self.buildings, self.weather, ["site_id"])
+        return known_through_weather(with_context(self.rows, self.weather, observed), "floor_count")
 
     def repaired(self) -> DataFrame:
         """After all repairs. Readings are only carried forward, so leading nulls remain."""

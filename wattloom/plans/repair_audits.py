@@ -10,7 +10,7 @@ from wattloom.functions.literals import nested_literal
 from wattloom.operators.fills import fill_along
 from wattloom.operators.frames import summarize, summarize_each, union_all, union_labelled
 from wattloom.operators.profile import null_counts
-from wattloom.plans.merge import known_through_weather, with_context
+from wattloom.plans.merge import at_vacant_sites, known_through_weather, with_context
 from wattloom.plans.repair import Timeline, carry_readings
 from wattloom.plans.silence import silent_hours
 from wattloom.schema import (
@@ -22,6 +22,7 @@ from wattloom.schema import (
     SERIES,
     WEATHER_MEASURES,
 )
+from wattloom.sources.workspace import materialize
 
 TRAINING_COLUMNS = (*READING, *CONTEXT)
 SCORING_COLUMNS = (*REQUEST, *CONTEXT)
@@ -60,17 +61,35 @@ def merge_row_counts(readings: DataFrame, weather: DataFrame, buildings: DataFra
     return summarize_each(contributions, (), "step", figures)
 
 
-def unfilled_training_nulls(timeline: Timeline) -> DataFrame:
-    """Nulls per column after the merge and after adding the placeholders."""
-    stages = {"merged": timeline.merged(), "expanded": timeline.expanded()}
-    counts = {stage: null_counts(rows, TRAINING_COLUMNS) for stage, rows in stages.items()}
-    return union_labelled(counts, "stage")
+def timeline_kinds(timeline: Timeline) -> DataFrame:
+    """How many `rows` of the timeline have each floor area and pattern of nulls, in one pass.
+
+    Every other column is true where it has a value. The size limits of the training table and the
+    null counts before its fills all follow from this small table.
+    """
+    vacant = at_vacant_sites(timeline.weather, timeline.buildings)
+    flagged = (name for name in TRAINING_COLUMNS if name != "square_feet")
+    patterns = union_all([timeline.in_context(), vacant]).selectExpr(
+        *(f"if({name} is null, null, true) as {name}" for name in flagged),
+        "square_feet",
+        "has_weather",
+        "placeholder > 0 as is_further_meter",
+    )
+    return materialize(summarize(patterns, patterns.columns, rows="count(*)"), "row-kinds")
 
 
-def training_null_report(unfilled: DataFrame, repaired: DataFrame) -> DataFrame:
-    """The `unfilled_training_nulls`, followed by the nulls per column after each fill."""
+def training_null_report(kinds: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Nulls per column after the merge, after adding the placeholders, and after each fill."""
+    unfilled = known_through_weather(kinds, *ATTRIBUTES)
+    # Before it is expanded, a silent hour is one row without a meter.
+    meterless = F.expr("if(is_further_meter is null, meter, null)")
+    stages = {
+        "merged": unfilled.where("is_further_meter is not true").withColumn("meter", meterless),
+        "expanded": unfilled.where("meter is not null"),
+    }
+    counts = {s: null_counts(rows, TRAINING_COLUMNS, weight="rows") for s, rows in stages.items()}
     final = null_counts(repaired, TRAINING_COLUMNS)
-    return _with_fills(unfilled, "expanded", final, TRAINING_FILLS)
+    return _with_fills(union_labelled(counts, "stage"), "expanded", final, TRAINING_FILLS)
 
 
 def unfilled_scoring_nulls(

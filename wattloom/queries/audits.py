@@ -19,9 +19,9 @@ def merge_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_counts_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per column before and after each repair of the training table."""
-    timeline = Timeline.of(*Inputs(spark, folder).training).materialized()
-    unfilled = repair_audits.unfilled_training_nulls(timeline)
-    return repair_audits.training_null_report(unfilled, timeline.repaired())
+    timeline = Timeline.of(*Inputs(spark, folder).training)
+    kinds = repair_audits.timeline_kinds(timeline)
+    return repair_audits.training_null_report(kinds, timeline.repaired())
 
 
 def filled_label_audit(spark: SparkSession, folder: str) -> DataFrame:
