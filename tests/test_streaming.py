@@ -1,19 +1,23 @@
 """Streaming jobs reach the batch answer whatever the arrival order, and across a crash."""
 
 import math
+import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, crashing, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, at, crashing, rows_of, table
 from wattloom.cli import main
 from wattloom.operators.frames import small_frame
 from wattloom.queries.sql import statement
 from wattloom.schema import INPUT_TABLES
 from wattloom.sources.inputs import Inputs
+from wattloom.sources.stored import AppendTable, KeyedTable
 from wattloom.streaming import monitors
 from wattloom.streaming.catalog import STREAMS
+from wattloom.streaming.deduplication import distinct_readings
 from wattloom.streaming.feeds import StreamJob, file_feed, replay
 from wattloom.streaming.forward_fill import forward_fill
 
@@ -90,3 +94,53 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
     StreamJob(stream, remember, lambda: None, str(tmp_path)).catch_up()
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == list(range(100))
+
+
+@pytest.fixture
+def days_read(monkeypatch):
+    """The days of the month whose files the stored tables have handed out."""
+    days = set()
+
+    def read_and_note(table, *arguments):
+        rows = read(table, *arguments)
+        days.update(map(int, re.findall(r"=2016-01-(\d\d)/", " ".join(rows.inputFiles()))))
+        return rows
+
+    read = AppendTable.read
+    for kind in (AppendTable, KeyedTable):
+        monkeypatch.setattr(kind, "read", read_and_note)
+    return days
+
+
+def test_a_very_late_row_opens_only_its_own_date_and_folders_are_merged(spark, tmp_path, days_read):
+    job = distinct_readings(feed(spark, tmp_path, "readings"), f"{tmp_path}/output")
+    rows = [(1, 0, at(hours), 1) for hours in (*range(10), *range(24, 241, 24))]
+    for number, row in enumerate(rows[:-1]):
+        job.store_batch(table(spark, "readings", [row]), number)
+    days_read.clear()
+    job.store_batch(table(spark, "readings", [rows[0], *rows[-2:]]), 19)
+    assert days_read == {1, 10}
+    assert_same_rows(rows_of(job.result()), rows)
+    assert sum("2016-01-01" in name for name in job.result().inputFiles()) == 2
+
+
+def test_a_late_value_or_null_opens_only_the_days_next_to_it(spark, tmp_path, days_read):
+    job = forward_fill(feed(spark, tmp_path, "readings"), f"{tmp_path}/output")
+    values = [(1, 0, at(24 * day + 9), day) for day in range(20) if day not in (10, 11, 12)]
+    nulls = [(1, 0, at(24 * day + 1), None) for day in range(20)]
+    job.store_batch(table(spark, "readings", values + nulls), 0)
+    job.store_batch(table(spark, "readings", [(1, 0, at(70), 99), (1, 0, at(290), None)]), 1)
+    assert days_read == {3, 4, 10}
+    fills = dict(rows_of(job.result(), "ts", "filled_reading"))
+    assert [fills[at(hours)] for hours in (1, 49, 73, 97, 290, 313)] == [None, 1, 99, 3, 9, 9]
+
+
+def test_fills_bridge_outages_whatever_the_order_of_arrival(spark, tmp_path):
+    chance = random.Random(4)
+    times = [(chance.randrange(12), 0, at(chance.randrange(400))) for _ in range(360)]
+    rows = [(*time, chance.choice([None, number])) for number, time in enumerate(times)]
+    job = forward_fill(feed(spark, tmp_path, "readings"), f"{tmp_path}/output")
+    for number in range(4):
+        job.store_batch(table(spark, "readings", rows[number::4]), number)
+    odd_tables.write(tmp_path, {"readings": rows})
+    assert_matches_sql(job.result(), tmp_path, statement("stream_forward_fill"))

@@ -20,7 +20,7 @@ POOLED_RMSLE = "sqrt(try_divide(sum(used_pairs * rmsle * rmsle), sum(used_pairs)
 
 
 def pair_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the `rmsle` of `prediction` against `meter_reading`. `pairs` may be a stream.
+    """Per group, the `rmsle` of `prediction` against `meter_reading`.
 
     A pair without a logarithm, being null or at most -1 on either side, is counted as skipped.
     """

@@ -24,7 +24,6 @@ def reported_hours(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per building and `day_start`, the mask `reported` of the weather times that have a reading.
 
     Readings at other times share a null `day_start`, so every building that reports has a row.
-    `readings` may be a stream.
     """
     times = _with_hour_bit(weather.select("ts").distinct())
     timed = lookup(readings, times, ["ts"])

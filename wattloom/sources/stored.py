@@ -1,84 +1,162 @@
 """Parquet tables that change batch by batch and survive a stop at any point.
 
-Every change goes to a new numbered folder and counts only once its marker exists. Nothing that a
-reader can see is ever overwritten, so a stopped write loses no rows and can simply be run again.
+Every change goes to a new numbered folder, with a manifest of the folders that then make up each
+partition, and counts only once its marker exists. Nothing that a reader can see is ever
+overwritten, so a stopped write loses no rows and can simply be run again.
+
+A reader names the partitions that it needs, and no other is listed or opened. When a partition has
+gathered too many folders of one tier, they are merged into one of the next. So the number of its
+folders, and of times that a row is rewritten, grows only with the logarithm of its batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.operators.frames import empty_frame, summarize, union_all
+from wattloom.operators.frames import collect_bounded, empty_frame, summarize, union_all
 from wattloom.operators.joins import lookup
 from wattloom.sources import filesystem
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# More than there are days from the year 1 to 9999.
+MAX_PARTITIONS = 4_000_000
+
+_PART = "part"
+_SNAPSHOT_TIER = 1_000
+
+
+class _Layer(NamedTuple):
+    """A folder that holds rows of a partition. Later layers have greater names."""
 
+    folder: str
+    tier: int
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}"
+# Each partition's layers, the oldest first.
+_Manifest = Mapping[str, Sequence[_Layer]]
 
 
-class _VersionedFolder:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+class _LayeredTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Column | None = None,
+        max_changes: int = 8,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.max_changes = max_changes
+        value = F.lit("all") if partition_by is None else partition_by.cast("string")
+        self._partition = F.coalesce(value, F.lit("none")).alias(_PART)
 
-    def _versions(self, before: int | None = None) -> list[_Version]:
-        markers = filesystem.list_names(self.spark, f"{self.path}/_committed")
-        parts = (marker.split("-") for marker in markers)
-        versions = sorted(_Version(int(number), kind) for number, kind in parts)
-        return [version for version in versions if before is None or version.number < before]
+    def has_batch(self, batch: int) -> bool:
+        """Whether a batch is stored already. Batches are numbered in ascending order."""
+        return filesystem.exists(self.spark, f"{self.path}/_committed/{batch:08d}")
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self._versions()), default=-1) + 1
+    def read(self, before: int | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table as it is now or was before the batch `before`; all of it or some partitions."""
+        manifest = self._manifest(before)
+        wanted = manifest if partitions is None else set(partitions) & manifest.keys()
+        return self._combined({partition: manifest[partition] for partition in wanted})
 
-    def _commit(self, frame: DataFrame, version: _Version) -> None:
-        rows = frame.select(*self.schema.names)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version.name}")
-        filesystem.write_text(self.spark, f"{self.path}/_committed/{version.name}")
+    def partitions(self, before: int | None = None) -> list[str]:
+        """The partitions that have rows."""
+        return list(self._manifest(before))
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        if not versions:
-            return empty_frame(self.spark, self.schema)
-        folders = (f"{self.path}/{version.name}" for version in versions)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to."""
+        found = rows.select(self._partition).distinct()
+        return [value for (value,) in collect_bounded(found, MAX_PARTITIONS, "partitions")]
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether a batch is stored already. Batches are numbered in ascending order."""
-        return batch < self._next_number()
+    def superseded_folders(self) -> list[str]:
+        """The folders that no longer hold current rows and may be archived or removed."""
+        live = {layer.folder for layers in self._manifest().values() for layer in layers}
+        names = sorted(set(filesystem.list_names(self.spark, self.path)) - live)
+        return [f"{self.path}/{name}" for name in names if name < f"{self._next_number():08d}"]
 
+    def _combined(self, manifest: _Manifest) -> DataFrame:
+        """The rows that some layers amount to."""
+        return self._scan((part, layer) for part, layers in manifest.items() for layer in layers)
 
-class AppendTable(_VersionedFolder):
-    """A table that only grows."""
+    def _scan(self, layers: Iterable[tuple[str, _Layer]]) -> DataFrame:
+        folders = [f"{self.path}/{layer.folder}/{_PART}={part}" for part, layer in layers]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _next_number(self, at_most: int | None = None) -> int:
+        if at_most is not None and (at_most == 0 or self.has_batch(at_most - 1)):
+            return at_most
+        numbers = map(int, filesystem.list_names(self.spark, f"{self.path}/_committed"))
+        return max((n for n in numbers if at_most is None or n < at_most), default=-1) + 1
+
+    def _manifest(self, before: int | None = None) -> dict[str, list[_Layer]]:
+        if (latest := self._next_number(before) - 1) < 0:
+            return {}
+        stored = filesystem.read_json(self.spark, f"{self.path}/_manifests/{latest:08d}.json")
+        return {part: list(map(_Layer._make, layers)) for part, layers in stored.items()}
+
+    def _commit(self, rows: DataFrame, number: int, is_snapshot: bool = False) -> None:
+        manifest = {} if is_snapshot else self._manifest(number)
+        new = _Layer(f"{number:08d}-changes", _SNAPSHOT_TIER if is_snapshot else 0)
+        merged_folder, to_merge = f"{number:08d}-merged", {}
+        self._write(rows.select(*self.schema.names, self._partition), new.folder)
+        for part in self._partitions_in(new.folder):
+            layers = [*manifest.get(part, []), new]
+            kept, tier = self._plan_merge(layers)
+            if kept < len(layers):
+                to_merge[part], layers = layers[kept:], [*layers[:kept], _Layer(merged_folder, tier)]
+            manifest[part] = layers
+        if to_merge:
+            merged = self._combined(to_merge).select(*self.schema.names, self._partition)
+            self._write(merged.hint("rebalance", _PART), merged_folder)
+        filesystem.write_json(self.spark, f"{self.path}/_manifests/{number:08d}.json", manifest)
+        filesystem.write_text(self.spark, f"{self.path}/_committed/{number:08d}")
+
+    def _plan_merge(self, layers: Sequence[_Layer]) -> tuple[int, int]:
+        """How many layers stay, and the tier of the rest when merged. It carries like a counter."""
+        kept, tier = len(layers) - 1, 0
+        while sum(layer.tier == tier for layer in layers[:kept]) >= self.max_changes:
+            kept, tier = sum(layer.tier > tier for layer in layers), tier + 1
+        return (kept if tier else len(layers)), tier
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
+        return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
+
+
+class AppendTable(_LayeredTable):
+    """A table that only grows. `partition_by` gives each row a date or a whole number."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch. A repeated number is ignored."""
         if not self.has_batch(batch):
-            self._commit(rows, _Version(batch, _CHANGES))
+            self._commit(rows, batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches below `before`."""
-        return self._scan(self._versions(before))
+    def batch_partitions(self, batch: int) -> list[str]:
+        """The partitions to which a stored batch added rows."""
+        return self._partitions_in(f"{batch:08d}-changes")
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._scan([version for version in self._versions() if version.number == batch])
+        """The rows that a stored batch added."""
+        layer = _Layer(f"{batch:08d}-changes", 0)
+        return self._scan((part, layer) for part in self.batch_partitions(batch))
 
 
-class KeyedTable(_VersionedFolder):
+class KeyedTable(_LayeredTable):
     """A table in which new rows replace all earlier rows with the same keys.
 
-    An upsert writes only its own rows, and reading lays them over the last snapshot. After
-    `max_changes` upserts the next one writes a snapshot instead, which keeps reads cheap.
+    An upsert writes only its own rows, and reading lays them over the earlier ones. A snapshot is
+    never rewritten. `partition_by` must follow from the keys.
     """
 
     def __init__(
@@ -87,52 +165,37 @@ class KeyedTable(_VersionedFolder):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
+        partition_by: Column | None = None,
         max_changes: int = 8,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by, max_changes)
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, _Version(self._next_number(), _SNAPSHOT))
+        self._commit(rows, self._next_number(), is_snapshot=True)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace or add the keys of `rows`. A repeated `batch` number is ignored."""
         number = self._next_number() if batch is None else batch
-        if self.has_batch(number):
-            return
-        current = self._current()
-        if 0 < len(current) <= self.max_changes:
-            self._commit(rows, _Version(number, _CHANGES))
-        else:
-            whole = self._overlay(self.read(), rows) if current else rows
-            self._commit(whole, _Version(number, _SNAPSHOT))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the batch `before`."""
-        current = self._current(before)
-        snapshot, changes = self._scan(current[:1]), current[1:]
-        return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no longer hold current rows and may be archived or removed."""
-        outdated = sorted(set(self._versions()) - set(self._current()))
-        return [f"{self.path}/{version.name}" for version in outdated]
-
-    def _current(self, before: int | None = None) -> list[_Version]:
-        versions = self._versions(before)
-        snapshots = [index for index, version in enumerate(versions) if version.kind == _SNAPSHOT]
-        return versions[snapshots[-1] :] if snapshots else []
+        if not self.has_batch(number):
+            self._commit(rows, number)
+
+    def _combined(self, manifest: _Manifest) -> DataFrame:
+        def at_depth(depth: int) -> DataFrame:
+            stacks = manifest.items()
+            return self._scan((part, layers[depth]) for part, layers in stacks if depth < len(layers))
+
+        changes = list(map(at_depth, range(1, max(map(len, manifest.values()), default=0))))
+        if not changes:
+            return at_depth(0)
+        newer = self._latest(changes).select(*self.schema.names)
+        replaced = newer.select(*self.keys).distinct()
+        return lookup(at_depth(0), replaced, self.keys, "left_anti").unionByName(newer)
 
-    def _latest(self, changes: Sequence[_Version]) -> DataFrame:
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:
-            return self._scan(changes)
-        rows = union_all(self._scan([v]).selectExpr("*", f"{v.number} as _number") for v in changes)
-        latest = summarize(rows, self.keys, _number="max(_number)")
-        return lookup(rows, latest, [*self.keys, "_number"], "left_semi")
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        replaced = newer.select(*self.keys).distinct()
-        kept = lookup(older, replaced, self.keys, "left_anti")
-        return kept.unionByName(newer.select(*self.schema.names))
+            return changes[0]
+        rows = union_all(rows.withColumn("_depth", F.lit(n)) for n, rows in enumerate(changes))
+        latest = summarize(rows, self.keys, _depth="max(_depth)")
+        return lookup(rows, latest, [*self.keys, "_depth"], "left_semi")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wattloom.functions.clock import date_of
 from wattloom.plans.corrections import superseding_updates
 from wattloom.schema import READING, READING_KEY, schema_of
 from wattloom.sources.stored import KeyedTable
@@ -11,9 +12,10 @@ from wattloom.streaming.feeds import StreamJob
 def upsert_updates(updates: DataFrame, output: str) -> StreamJob:
     """Keep the winning update of every reading. An older one that arrives late changes nothing."""
     schema = schema_of(*READING, "update_id", "received_at")
-    table = KeyedTable(updates.sparkSession, f"{output}/table", schema, READING_KEY)
+    table = KeyedTable(updates.sparkSession, f"{output}/table", schema, READING_KEY, date_of("ts"))
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        table.upsert(superseding_updates(batch, table.read(before=number)), number)
+        same_days = table.read(number, table.partitions_of(batch))
+        table.upsert(superseding_updates(batch, same_days), number)
 
     return StreamJob(updates, store_batch, table.read, output)

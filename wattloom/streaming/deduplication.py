@@ -1,14 +1,15 @@
 """Dropping redelivered rows, however late they come.
 
 Without a watermark, `dropDuplicates` would keep every row ever seen in the state store. Here the
-stored table is its own memory: a batch is compared with the stored rows of its own span of time.
+stored table is its own memory: a batch is compared with the stored rows of its own dates only.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wattloom.functions.literals import evaluated
+from wattloom.functions.clock import date_of
 from wattloom.operators.duplicates import new_rows
+from wattloom.operators.joins import sharing
 from wattloom.schema import READINGS
 from wattloom.sources.stored import AppendTable
 from wattloom.streaming.feeds import StreamJob
@@ -16,7 +17,7 @@ from wattloom.streaming.feeds import StreamJob
 
 def distinct_readings(readings: DataFrame, output: str) -> StreamJob:
     """Append each distinct reading to a stored table, once."""
-    table = AppendTable(readings.sparkSession, f"{output}/table", READINGS)
+    table = daily_table(readings.sparkSession, f"{output}/table", READINGS)
 
     def store_batch(batch: DataFrame, number: int) -> None:
         append_unseen(table, batch, number)
@@ -24,15 +25,13 @@ def distinct_readings(readings: DataFrame, output: str) -> StreamJob:
     return StreamJob(readings, store_batch, table.read, output)
 
 
-def append_unseen(table: AppendTable, batch: DataFrame, number: int) -> DataFrame:
-    """Store the distinct rows of a batch that no earlier batch had, and return them as stored."""
-    rows = batch.select(*table.schema.names)
-    earlier = within_span(table.read(before=number), rows)
-    table.append(new_rows(rows, earlier), number)
-    return table.read_batch(number)
+def daily_table(spark: SparkSession, path: str, schema: StructType) -> AppendTable:
+    """A growing table with one partition per date of `ts`."""
+    return AppendTable(spark, path, schema, date_of("ts"))
 
 
-def within_span(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows between the batch's first and last `ts`; Parquet skips the others unread."""
-    span = evaluated(batch, F.expr("struct(min(ts) as first, max(ts) as last)"))
-    return stored.where(F.col("ts").between(span["first"], span["last"]))
+def append_unseen(table: AppendTable, batch: DataFrame, number: int) -> None:
+    """Store the distinct rows of a batch that no earlier batch had."""
+    rows = batch.select(*table.schema.names)
+    earlier = table.read(number, table.partitions_of(rows))
+    table.append(new_rows(rows, sharing(earlier, rows, rows.columns)), number)

@@ -1,64 +1,109 @@
 """Filling null readings continuously, and revising the fills as late readings arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType
 
+from wattloom.concurrency import run_concurrently
 from wattloom.functions.clock import date_of
-from wattloom.operators.duplicates import latest_per_key
-from wattloom.operators.frames import summarize, union_all
-from wattloom.operators.joins import lookup
+from wattloom.operators.frames import cached, collect_bounded, summarize, union_all
+from wattloom.operators.joins import lookup, sharing
 from wattloom.plans.repair import forward_fill_readings
 from wattloom.schema import READING, READING_KEY, READINGS, SERIES, schema_of
-from wattloom.sources.stored import AppendTable, KeyedTable
+from wattloom.sources.stored import MAX_PARTITIONS, AppendTable, KeyedTable
+from wattloom.streaming.deduplication import daily_table
 from wattloom.streaming.feeds import StreamJob
 
-SERIES_DAY = (*SERIES, "reading_date")
+SERIES_DAY = (*SERIES, "day")
 FILLS = schema_of(*READING_KEY, "filled_reading", "source_ts")
 
+# A series' calendar lists the days on which its values begin, then pause, then resume, and so on.
+# Its length follows the number of outages, not that of days.
+CALENDARS = schema_of(*SERIES).add("edges", ArrayType(DateType()))
+
 
 def forward_fill(readings: DataFrame, output: str) -> StreamJob:
     """Keep, for every time with a null reading, its series' latest known value up to that time.
 
-    A batch is filled together with only what can bear on it: the stored values of the days on which
-    it has nulls, the closing value of every other day, and the fills that its values may replace.
+    A batch is filled together with only what can bear on it. For a null, those are the stored values
+    of its day and of the series' previous day with any. For a value, they are the stored fills from
+    its day to the series' next day with any. The calendars tell those days; no others are read.
     """
     spark = readings.sparkSession
-    known = AppendTable(spark, f"{output}/known", READINGS)
-    closings = AppendTable(spark, f"{output}/daily_closings", READINGS)
-    fills = KeyedTable(spark, f"{output}/table", FILLS, READING_KEY)
+    known = daily_table(spark, f"{output}/known", READINGS)
+    calendars = KeyedTable(spark, f"{output}/calendars", CALENDARS, SERIES)
+    fills = KeyedTable(spark, f"{output}/table", FILLS, READING_KEY, date_of("ts"))
 
-    def store_batch(batch: DataFrame, number: int) -> None:
-        values = _dated(batch).where("meter_reading is not null")
-        nulls = _dated(batch).where("meter_reading is null")
-        known.append(values, number)
-        closings.append(latest_per_key(values, SERIES_DAY, ["ts", "meter_reading"]), number)
-        relevant = [
-            batch,
-            _sharing(SERIES_DAY, _dated(known.read(before=number)), nulls),
-            _sharing(SERIES, closings.read(before=number), nulls),
-            _revisable(fills.read(before=number), values),
-        ]
+    def revise_fills(batch: DataFrame, days: DataFrame, number: int) -> None:
+        relevant = [batch, _sources(known, days, number), _revisable(fills, days, number)]
         filled = forward_fill_readings(union_all(relevant).select(*READING))
         revised = filled.where("raw_reading is null")
         fills.upsert(revised.withColumnRenamed("meter_reading", "filled_reading"), number)
 
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with cached(_days_of(batch, calendars.read(number))) as days:
+            run_concurrently(
+                spark,
+                lambda: revise_fills(batch, days, number),
+                lambda: known.append(batch.where("meter_reading is not null"), number),
+                lambda: calendars.upsert(_extended_calendars(days), number),
+            )
+
     return StreamJob(readings, store_batch, fills.read, output)
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("reading_date", date_of("ts"))
+def _days_of(batch: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Each series and day of a batch, with the nearest days on which it has stored values."""
+    days = summarize(
+        batch.withColumn("day", date_of("ts")),
+        SERIES_DAY,
+        has_null="bool_or(meter_reading is null)",
+        first_value_ts="min(ts) filter (where meter_reading is not null)",
+    )
+    no_edges = F.array().cast("array<date>")
+    dated = lookup(days, calendars, SERIES).withColumn("edges", F.coalesce("edges", no_edges))
+
+    def has_values(day: str) -> str:
+        return f"size(filter(edges, edge -> edge <= {day})) % 2 = 1"
+
+    pause = "array_max(filter(edges, edge -> edge < day))"
+    resumption = "array_min(filter(edges, edge -> edge > day + 1))"
+    return dated.selectExpr(
+        "*",
+        f"{has_values('day')} as has_stored_values",
+        f"if({has_values('day - 1')}, day, {pause}) - 1 as previous_day",
+        f"if({has_values('day + 1')}, day + 1, {resumption}) as next_day",
+    )
+
+
+def _extended_calendars(days: DataFrame) -> DataFrame:
+    """A day's first value adds an edge on either side of it, and two equal edges cancel out."""
+    new_days = summarize(
+        days.where("first_value_ts is not null and not has_stored_values"),
+        [*SERIES, "edges"],
+        days="collect_list(day)",
+    )
+    edges = F.explode(F.concat("edges", "days", F.transform("days", lambda day: day + 1)))
+    counted = new_days.select(*SERIES, edges.alias("edge")).groupBy(*SERIES, "edge").count()
+    return summarize(counted.where("count = 1"), SERIES, edges="sort_array(collect_list(edge))")
 
 
-def _sharing(keys: Sequence[str], stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
+def _sources(known: AppendTable, days: DataFrame, number: int) -> DataFrame:
+    """The stored values among which the batch's nulls find their sources."""
+    needed = days.where("has_null").selectExpr(*SERIES, "explode(array(day, previous_day)) as day")
+    stored = known.read(number, known.partitions_of(needed.selectExpr("day as ts")))
+    return sharing(stored.withColumn("day", date_of("ts")), needed, SERIES_DAY)
 
 
-def _revisable(fills: DataFrame, values: DataFrame) -> DataFrame:
-    """The fills that follow a new value, each turned back into its null and its source reading."""
-    earliest = summarize(values, SERIES, earliest_ts="min(ts)")
+def _revisable(fills: KeyedTable, days: DataFrame, number: int) -> DataFrame:
+    """The fills that a new value may replace, each turned back into its null and its source."""
+    valued = days.where("first_value_ts is not null")
+    reaches = summarize(valued, ["day"], last="string(max(nvl(next_day, date '9999-12-31')))")
+    spans = collect_bounded(reaches.selectExpr("string(day)", "last"), MAX_PARTITIONS, "days")
+    dates = [date for date in fills.partitions(number) if any(a <= date <= b for a, b in spans)]
+    earliest = summarize(valued, SERIES, earliest_ts="min(first_value_ts)")
     return (
-        lookup(fills, earliest, SERIES, "inner")
+        lookup(fills.read(number, dates), earliest, SERIES, "inner")
         .where("ts >= earliest_ts")
         .selectExpr(*SERIES, "stack(2, ts, null, source_ts, filled_reading) as (ts, meter_reading)")
         .where("ts is not null")

@@ -1,25 +1,27 @@
 """Running figures about the feed of readings.
 
-A reading counts however late it comes, so there is no watermark. The state has one row per result
-row, never one per reading, and only the rows that a batch changed are written.
+A reading counts however late it comes, so there is no watermark, and figures per day would pile up
+in the state store for ever. They live in tables instead, of which a batch reads only its own dates
+and rewrites only the rows that it changes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import date_of, moment
-from wattloom.operators.frames import summarize
-from wattloom.operators.joins import lookup
+from wattloom.operators.frames import cached, empty_frame, summarize
+from wattloom.operators.joins import lookup, sharing
 from wattloom.plans.accuracy import POOLED_RMSLE, pair_errors
 from wattloom.plans.model_inputs import DEFAULT_CUTOFF
 from wattloom.plans.silence import reported_hours, unreported_hours
 from wattloom.schema import READINGS, SERIES
-from wattloom.sources.stored import AppendTable, KeyedTable
-from wattloom.streaming.deduplication import append_unseen
+from wattloom.sources.stored import KeyedTable
+from wattloom.streaming.deduplication import append_unseen, daily_table
 from wattloom.streaming.feeds import StreamJob
 
 
@@ -27,17 +29,25 @@ def daily_quality(readings: DataFrame, buildings: DataFrame, output: str) -> Str
     """Volume, nulls, zeros and negatives per site, meter and day; unregistered is a null site."""
     sites = buildings.select("building_id", "site_id")
     keys = ["site_id", "meter", "reading_date"]
-    figures = summarize(
-        _dated(readings).join(sites, "building_id", "left"),
-        keys,
-        row_count="count(*)",
-        null_readings="count_if(meter_reading is null)",
-        zero_readings="count_if(meter_reading = 0)",
-        negative_readings="count_if(meter_reading < 0)",
-        mean_reading="avg(meter_reading)",
-        max_reading="max(meter_reading)",
-    )
-    return _keep_stored(figures, keys, output)
+    sums = {
+        "row_count": "count(*)",
+        "null_readings": "count_if(meter_reading is null)",
+        "zero_readings": "count_if(meter_reading = 0)",
+        "negative_readings": "count_if(meter_reading < 0)",
+        "total": "sum(meter_reading)",
+    }
+
+    def figures(batch: DataFrame) -> DataFrame:
+        # Summing before the join leaves a busy building no more rows than any other.
+        series_day = [*SERIES, "reading_date"]
+        days = summarize(_dated(batch), series_day, **sums, max_reading="max(meter_reading)")
+        return lookup(days, sites, ["building_id"])
+
+    merges = {name: f"sum({name})" for name in sums} | {"max_reading": "max(max_reading)"}
+    job = _accumulated(readings, figures, keys, merges, output)
+    mean = "try_divide(total, row_count - null_readings) as mean_reading"
+    columns = "* except (total, max_reading)", mean, "max_reading"
+    return replace(job, result=lambda: job.result().selectExpr(*columns))
 
 
 def series_state(readings: DataFrame, output: str) -> StreamJob:
@@ -53,14 +63,23 @@ def series_state(readings: DataFrame, output: str) -> StreamJob:
     flat = state.selectExpr(
         "* except (known)", "known.ts as known_ts", "known.meter_reading as known_reading"
     )
-    return _keep_stored(flat, SERIES, output)
+    table = KeyedTable(readings.sparkSession, f"{output}/table", flat.schema, SERIES)
+
+    def store_batch(changed: DataFrame, number: int) -> None:
+        if table.has_batch(number):
+            # Spark saves a batch's state only when the batch is computed.
+            changed.count()
+        table.upsert(changed, number)
+
+    return StreamJob(flat, store_batch, table.read, output, output_mode="update")
 
 
 def silent_days(
     readings: DataFrame, weather: DataFrame, buildings: DataFrame, output: str
 ) -> StreamJob:
     """Per reporting building and day, the weather hours for which no meter has reported yet."""
-    masks = _keep_stored(reported_hours(readings, weather), ["building_id", "day_start"], output)
+    keys, merges = ["building_id", "day_start"], {"reported": "bit_or(reported)"}
+    masks = _accumulated(readings, partial(reported_hours, weather=weather), keys, merges, output)
 
     def result() -> DataFrame:
         reported = masks.result()
@@ -91,38 +110,47 @@ def error_monitor(
     `predictions` has a `prediction` and the columns that match it to a reading: a series, or a
     series and a time.
     """
-    spark = readings.sparkSession
     keys = ["meter", "reading_date"]
     match_on = [name for name in predictions.columns if name != "prediction"]
-    seen = AppendTable(spark, f"{output}/readings", READINGS)
-    schema = "meter int, reading_date date, used_pairs bigint, skipped_pairs bigint, rmsle double"
-    errors = KeyedTable(spark, f"{output}/table", schema, keys)
+    seen = daily_table(readings.sparkSession, f"{output}/readings", READINGS)
+
+    def figures(rows: DataFrame) -> DataFrame:
+        return pair_errors(_dated(rows).join(predictions, match_on, "left"), keys)
+
+    merges = {name: f"sum({name})" for name in ("used_pairs", "skipped_pairs")}
+    recent = readings.where(F.col("ts") > moment(after))
+    errors = _accumulated(recent, figures, keys, merges | {"rmsle": POOLED_RMSLE}, output)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        pairs = append_unseen(seen, batch, number).join(predictions, match_on, "left")
-        totals = summarize(
-            pair_errors(_dated(pairs), keys).unionByName(errors.read(before=number)),
-            keys,
-            used_pairs="sum(used_pairs)",
-            skipped_pairs="sum(skipped_pairs)",
-            rmsle=POOLED_RMSLE,
-        )
-        errors.upsert(totals, number)
+        append_unseen(seen, batch, number)
+        errors.store_batch(seen.read_batch(number), number)
 
-    return StreamJob(readings.where(F.col("ts") > moment(after)), store_batch, errors.read, output)
+    return replace(errors, store_batch=store_batch)
 
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reading_date", date_of("ts"))
 
 
-def _keep_stored(aggregated: DataFrame, keys: Sequence[str], output: str) -> StreamJob:
-    table = KeyedTable(aggregated.sparkSession, f"{output}/table", aggregated.schema, keys)
+def _accumulated(
+    stream: DataFrame,
+    figures: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    merges: Mapping[str, str],
+    output: str,
+) -> StreamJob:
+    """Merge the `figures` of every batch into a stored table. The last key tells the date."""
+    spark = stream.sparkSession
 
-    def store_batch(changed: DataFrame, number: int) -> None:
-        if table.has_batch(number):
-            # Spark saves a batch's state only when the batch is computed.
-            changed.count()
-        table.upsert(changed, number)
+    def merged(parts: DataFrame) -> DataFrame:
+        return summarize(parts, keys, **merges)
+
+    schema = merged(figures(empty_frame(spark, stream.schema))).schema
+    table = KeyedTable(spark, f"{output}/table", schema, keys, date_of(keys[-1]))
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with cached(merged(figures(batch))) as new:
+            earlier = sharing(table.read(number, table.partitions_of(new)), new, keys)
+            table.upsert(merged(earlier.unionByName(new)), number)
 
-    return StreamJob(aggregated, store_batch, table.read, output, output_mode="update")
+    return StreamJob(stream, store_batch, table.read, output)

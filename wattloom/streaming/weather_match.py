@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from wattloom.concurrency import run_concurrently
 from wattloom.operators.frames import union_labelled
+from wattloom.operators.joins import sharing
 from wattloom.schema import CONTEXT, READING, READINGS, WEATHER, schema_of
-from wattloom.sources.stored import AppendTable
-from wattloom.streaming.deduplication import append_unseen, within_span
+from wattloom.streaming.deduplication import append_unseen, daily_table
 from wattloom.streaming.feeds import StreamJob
 
 
@@ -16,20 +17,26 @@ def weather_match(
 
     Either side may be late without limit, so a stream-stream join could never evict its state.
     Both sides wait in stored tables instead, and each match is made by the batch that completes it.
+    A batch reads only the dates of its own new rows.
     """
     spark = readings.sparkSession
-    seen_readings = AppendTable(spark, f"{output}/readings", READINGS)
-    seen_weather = AppendTable(spark, f"{output}/weather", WEATHER)
-    matches = AppendTable(spark, f"{output}/table", schema_of(*READING, *CONTEXT))
+    seen_readings = daily_table(spark, f"{output}/readings", READINGS)
+    seen_weather = daily_table(spark, f"{output}/weather", WEATHER)
+    matches = daily_table(spark, f"{output}/table", schema_of(*READING, *CONTEXT))
 
     def match(some_readings: DataFrame, some_weather: DataFrame) -> DataFrame:
         return some_readings.join(buildings, "building_id").join(some_weather, ["site_id", "ts"])
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        new_readings = append_unseen(seen_readings, batch.where("feed = 'readings'"), number)
-        new_weather = append_unseen(seen_weather, batch.where("feed = 'weather'"), number)
-        all_weather = within_span(seen_weather.read(before=number + 1), new_readings)
-        waiting = within_span(seen_readings.read(before=number), new_weather)
+        run_concurrently(
+            spark,
+            lambda: append_unseen(seen_readings, batch.where("feed = 'readings'"), number),
+            lambda: append_unseen(seen_weather, batch.where("feed = 'weather'"), number),
+        )
+        new_readings, new_weather = (t.read_batch(number) for t in (seen_readings, seen_weather))
+        all_weather = seen_weather.read(number + 1, seen_readings.batch_partitions(number))
+        same_days = seen_readings.read(number, seen_weather.batch_partitions(number))
+        waiting = sharing(same_days, new_weather, ["ts"])
         completed = match(new_readings, all_weather).unionByName(match(waiting, new_weather))
         matches.append(completed, number)
 
