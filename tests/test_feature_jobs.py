@@ -5,7 +5,7 @@ import pytest
 from tests import odd_tables
 from tests.support import assert_same_rows, at, rows_of
 from wattloom.cli import main
-from wattloom.jobs.features import build_scoring_features, build_training_features
+from wattloom.jobs.features import TrainingFeatures, build_scoring_features, build_training_features
 from wattloom.plans.sizes import SizeLimits
 from wattloom.queries.features import one_hot
 from wattloom.sources.inputs import Inputs
@@ -104,7 +104,41 @@ def test_a_refresh_redoes_only_recently_updated_buildings_and_is_repeatable(inpu
         assert_same_rows(corrected, [(0, 6), (1, 6), (3, 6)])
 
 
-def test_requests_get_a_column_for_each_site_and_meter_with_readings(spark, inputs, tmp_path):
+def test_requests_get_a_column_for_each_trained_site_use_and_size(spark, inputs, tmp_path):
     encoded = one_hot(spark, str(tmp_path))
-    assert encoded.columns == ["row_id", "site_id", "meter", "site_id_0", "meter_0", "meter_1"]
-    assert_same_rows(rows_of(encoded), [(0, 0, 0, 1, 1, 0), (1, 0, 0, 1, 1, 0), (2, 0, 1, 1, 0, 1)])
+    uses, sizes = ["primary_use_Office", "primary_use_School"], ["big", "nan"]
+    names = ["site_id_0", *uses, *(f"square_feet_profile_{size}" for size in sizes)]
+    assert encoded.columns[5:] == names
+    expected = [(0, 1, 0, 1, 1, 0), (1, 1, 0, 1, 1, 0), (2, 0, 0, 0, 0, 1)]
+    assert_same_rows(rows_of(encoded, "row_id", *names), expected)
+
+
+def test_the_indicators_of_awkward_levels_can_be_stored(spark, odd_folder, tmp_path):
+    main(["query", "one_hot", odd_folder, "--output", str(tmp_path)], spark)
+    assert spark.read.parquet(str(tmp_path)).count() == Inputs(spark, odd_folder)["requests"].count()
+
+
+def test_deliveries_are_quarantined_and_reconciled_on_their_way_to_features(spark, tmp_path):
+    # Made-up exports; the last reading is corrupted on purpose.
+    register = "site_id,building_id,primary_use,square_feet,year_built,floor_count"
+    files = {
+        "readings/a.csv": ["building_id,meter,timestamp,meter_reading", f"1,0,{at(0)},5", "1,0,?,5"],
+        "weather/east/w.csv": ["site_id,timestamp,air_temperature,wind_speed", f"0,{at(0)},9,1"],
+        "weather/west/w.csv": ["site_id,timestamp,wind_speed,air_temperature", f"0,{at(0)},2,9"],
+        "buildings/b.csv": [register, "0,1,Inn,,1990,", "0,1.0,inn,800,NA,"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text("\n".join(lines))
+    folders = (f"{tmp_path}/{name}" for name in ("readings", "weather", "buildings", "out"))
+    main(["deliveries", *folders], spark)
+
+    def stored(name, column):
+        return rows_of(spark.read.parquet(f"{tmp_path}/out/{name}"), column)
+
+    features = TrainingFeatures(spark, f"{tmp_path}/out/training_features").table.read()
+    columns = "meter_reading primary_use square_feet age air_temperature wind_speed"
+    assert rows_of(features, *columns.split()) == [(5, None, 800, 26, 9, None)]
+    assert stored("readings/quarantine", "line") == [("1,0,?,5",)]
+    assert stored("weather/conflicts", "column_name") == [("wind_speed",)]
+    assert stored("buildings/conflicts", "column_name") == [("primary_use",)]

@@ -4,13 +4,15 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of, settings, table
+from wattloom.cli import main
 from wattloom.jobs.corrections import CurrentReadings
 from wattloom.operators.frames import small_frame
 from wattloom.schema import BUILDINGS, READINGS
-from wattloom.sources.csv_files import infer_csv_schema, read_csv, write_csv
-from wattloom.sources.deliveries import read_lines
+from wattloom.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from wattloom.sources.deliveries import WEATHER_FILES, judge_lines, read_lines
 from wattloom.sources.inputs import Inputs, read_parquet
 from wattloom.sources.meter_folders import MeterFolders
 from wattloom.sources.stored import AppendTable, KeyedTable
@@ -19,9 +21,11 @@ from wattloom.sources.workspace import scratch_path, shared_folder
 PAIRS = "k int, v string"
 
 
-def test_csv_keeps_every_character_of_text(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_csv_keeps_every_character_of_text(spark, tmp_path, line_breaks):
     texts = [" padded ", 'a,"b"', '"', '""', "a\nb", "a\r\nb", "\rc", "\n", "back\\", '\\"', "#tag"]
     texts += ["\t", " ", "e\u0301 é 😀", "\ufeffmark", "nul\0l", "None", "\0", "a\u2028b"]
+    texts = [text for text in texts if line_breaks or not {"\r", "\n"} & set(text)]
     frame = small_frame(spark, [(text, text) for text in texts], "first string, last string")
     write_csv(frame.coalesce(2), str(tmp_path))
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path), frame.schema)), rows_of(frame))
@@ -49,7 +53,7 @@ def test_csv_columns_are_found_by_name_and_missing_values_by_spelling(spark, tmp
 def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,with gap,note,unknown\n1,2,3,\n-2,NA,4,nan\n")
     (tmp_path / "b.csv").write_text("id,with gap,note,unknown\n3,5,five,\n")
-    frame = read_csv(spark, str(tmp_path), infer_csv_schema(spark, str(tmp_path)))
+    frame = read_csv_inferred(spark, str(tmp_path))
     assert [data_type for _, data_type in frame.dtypes] == ["bigint", "double", "string", "double"]
     expected = [(1, 2, "3", None), (-2, None, "4", None), (3, 5, "five", None)]
     assert_same_rows(rows_of(frame), expected)
@@ -70,6 +74,10 @@ def test_an_export_by_meter_reads_back_whole(spark, tmp_path):
         ("building_id,meter,ts,meter_reading\n1,0,2016-02-30 00:00:00,1\n", "unreadable ts"),
         ("building_id,meter,ts,meter_reading\n1,0,,1\n", "unreadable ts: nothing"),
         ("building_id,meter,ts,meter_reading\n1,0.5,2016-01-01 00:00:00,1\n", "unreadable meter"),
+        ("building_id,meter,ts,meter_reading\n1,0,2016-01-01 00:00:00,inf\n", "reading: inf"),
+        ("building_id,meter,ts,meter_reading\n1,0,2016-01-01 00:00:00,NAN\n", "reading: NAN"),
+        ("building_id,meter,ts,meter_reading\n1,0,2016,1\n", "unreadable ts: 2016"),
+        ("building_id,meter,ts,meter_reading\n1,0,2016-01-01 05:00:00+02:00,1\n", "unreadable ts"),
     ],
 )
 def test_a_faulty_csv_input_fails(spark, tmp_path, content, message):
@@ -97,10 +105,32 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
-        found = rows_of(read_lines(spark, str(tmp_path)))
+        lines = read_lines(spark, str(tmp_path))
+        found = rows_of(lines.withColumn("file_name", F.substring_index("file_name", "/", -1)))
     assert_same_rows(found, [(f, *n) for f, lines in files.items() for n in enumerate(lines, 1)])
 
 
+def test_namesakes_in_two_folders_keep_their_own_headers(spark, tmp_path):
+    measures = {"d1": ("air_temperature,wind_speed", "30,4"), "d2": ("wind_speed,air_temperature", "4,30")}
+    for folder, (header, values) in measures.items():
+        (tmp_path / folder).mkdir()
+        text = f"site_id,timestamp,{header}\n1,2016-01-01 00:00:00,{values}\n"
+        (tmp_path / folder / "w.csv").write_text(text)
+    judged = judge_lines(read_lines(spark, str(tmp_path)), WEATHER_FILES)
+    assert rows_of(judged, "line_no", "air_temperature", "wind_speed") == [(2, 30, 4)] * 2
+
+
+def test_a_file_with_text_is_read_in_splits_and_loaded_without_a_schema(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text("at,note\n" + '2016-01-01 02:00:00,"a, ""b"""\n' * 200)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        assert read_csv_inferred(spark, str(path)).rdd.getNumPartitions() > 1
+    main(["load-csv", str(path), f"{tmp_path}/table", "--time", "at"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/table")) == [(at(2), 'a, "b"')] * 200
+    with pytest.raises(Exception, match="unreadable note"):
+        read_csv_inferred(spark, str(path), ["note"]).collect()
+
+
 def test_one_meter_is_rewritten_and_read_without_touching_the_others(spark, tmp_path):
     folders = MeterFolders(spark, str(tmp_path), READINGS)
     folders.write(table(spark, "readings", [(1, meter, at(0), 1) for meter in (0, 3)]))
@@ -112,7 +142,7 @@ def test_one_meter_is_rewritten_and_read_without_touching_the_others(spark, tmp_
     assert folders.read_meter(2).isEmpty()
 
 
-def test_upserts_replace_whole_keys_also_across_a_new_snapshot(spark, tmp_path):
+def test_upserts_replace_whole_keys_also_across_a_merge(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], max_changes=2)
     expected = []
     for rows in [

@@ -1,11 +1,24 @@
-"""Loading raw CSV deliveries into a typed table and a quarantine."""
+"""Loading raw CSV deliveries into typed tables and a quarantine, and on into the training table."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import run_concurrently
-from wattloom.sources.deliveries import Layout, good_rows, judge_lines, rejection_report
+from wattloom.jobs.features import TrainingFeatures, build_training_features
+from wattloom.operators.fills import agreed_values
+from wattloom.sources.deliveries import (
+    BUILDING_FILES,
+    READING_FILES,
+    WEATHER_FILES,
+    Layout,
+    good_rows,
+    judge_lines,
+    read_lines,
+    rejection_report,
+)
+from wattloom.sources.inputs import Inputs
 from wattloom.sources.workspace import materialize, write_table
 
 
@@ -25,3 +38,34 @@ def ingest_deliveries(lines: DataFrame, layout: Layout, output: str) -> Ingested
         lambda: write_table(rejection_report(judged), f"{output}/quarantine"),
     )
     return Ingested(*tables)
+
+
+def features_from_deliveries(
+    spark: SparkSession, readings: str, weather: str, buildings: str, output: str
+) -> TrainingFeatures:
+    """Turn three folders of raw exports into the training table in OUTPUT/training_features.
+
+    OUTPUT/readings, OUTPUT/weather and OUTPUT/buildings each get the typed `rows` and a
+    `quarantine`. Weather and register are also `reconciled` to one row per key: a column keeps a
+    value only if all records that have one agree on it, and the others are listed in `conflicts`.
+    """
+
+    def load(name: str, files: str, layout: Layout, keys: Sequence[str] = ()) -> tuple[str, str]:
+        folder = f"{output}/{name}"
+        rows = ingest_deliveries(read_lines(spark, files), layout, folder).rows
+        if not keys:
+            return name, f"{folder}/rows"
+        agreed = agreed_values(rows, keys, [c for c in layout.schema.names if c not in keys])
+        agreed = write_table(agreed, f"{folder}/reconciled")
+        conflicts = agreed.selectExpr(*keys, "explode(conflicts) as column_name")
+        write_table(conflicts, f"{folder}/conflicts")
+        return name, f"{folder}/reconciled"
+
+    paths = run_concurrently(
+        spark,
+        lambda: load("readings", readings, READING_FILES),
+        lambda: load("weather", weather, WEATHER_FILES, ["site_id", "ts"]),
+        lambda: load("buildings", buildings, BUILDING_FILES, ["building_id"]),
+    )
+    inputs = Inputs(spark, output, paths=dict(paths))
+    return build_training_features(inputs, f"{output}/training_features")

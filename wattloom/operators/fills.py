@@ -75,17 +75,20 @@ def fill_unique(
 
     The added column `conflicts` names the columns in which the group has several.
     """
-    extremes = frame.groupBy(*keys).agg(
-        *(F.min(name).alias(f"_low_{name}") for name in columns),
-        *(F.max(name).alias(f"_high_{name}") for name in columns),
-    )
-    agreed = {name: F.col(f"_low_{name}") == F.col(f"_high_{name}") for name in columns}
-    filled = {
-        name: F.coalesce(name, F.when(agreed[name], F.col(f"_low_{name}"))) for name in columns
-    }
+    agreed = agreed_values(frame, keys, columns, conflicts)
+    renamed = agreed.withColumnsRenamed({name: f"_agreed_{name}" for name in columns})
+    filled = {name: F.coalesce(name, f"_agreed_{name}") for name in columns}
+    return lookup(frame, renamed, keys).withColumns(filled).select(*frame.columns, conflicts)
+
+
+def agreed_values(
+    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], conflicts: str = "conflicts"
+) -> DataFrame:
+    """One row per group, with each column's only distinct value; null if it has none or several.
+
+    The added column `conflicts` names the columns in which the group has several.
+    """
+    agreed = {name: F.min(name) == F.max(name) for name in columns}
+    values = (F.when(agreed[name], F.min(name)).alias(name) for name in columns)
     disputed = F.array_compact(F.array(*(F.when(~agreed[name], name) for name in columns)))
-    return (
-        lookup(frame, extremes, keys)
-        .withColumns(filled)
-        .select(*frame.columns, disputed.alias(conflicts))
-    )
+    return frame.groupBy(*keys).agg(*values, disputed.alias(conflicts))

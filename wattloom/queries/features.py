@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.concurrency import run_concurrently
+from wattloom.jobs.exports import IndicatorTables
 from wattloom.jobs.features import build_scoring_features, build_training_features
 from wattloom.operators.indicators import fit_levels, with_indicator_columns
 from wattloom.plans import features, sizes
-from wattloom.plans.encoding import numbered_levels
+from wattloom.plans.encoding import CATEGORY_COLUMNS, numbered_levels
 from wattloom.plans.model_inputs import (
     FittedCategories,
     aligned_indicators,
@@ -13,6 +15,7 @@ from wattloom.plans.model_inputs import (
     encoded_inputs,
     imputed_inputs,
     train_rows,
+    usable,
     with_numbered_time_folds,
 )
 from wattloom.plans.repair import Timeline, repair_requests
@@ -46,13 +49,25 @@ def building_size_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request with a named 0/1 column for each site and each meter that has readings."""
+    """Every request with a named 0/1 column for each site, use and size class that is trained on."""
     inputs = Inputs(spark, folder)
-    readings, requests, buildings = inputs.tables("readings", "requests", "buildings")
-    sites = buildings.select("building_id", "site_id")
-    levels = fit_levels(readings.join(sites, "building_id", "left"), ["site_id", "meter"])
-    located = requests.join(sites, "building_id", "left").select("row_id", "site_id", "meter")
-    return with_indicator_columns(located, levels)
+    training, limits = features.training_table(*inputs.training)
+    requests = features.scoring_features(*inputs.scoring, limits)
+    levels = fit_levels(usable(training), CATEGORY_COLUMNS)
+    return with_indicator_columns(requests.select("row_id", "meter", *CATEGORY_COLUMNS), levels)
+
+
+def named_indicator_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each indicator is set in its meter's stored wide training and scoring tables."""
+    inputs = Inputs(spark, folder)
+    (training, limits), requests = run_concurrently(
+        spark,
+        lambda: features.training_table(*inputs.training),
+        lambda: materialize(repair_requests(*inputs.scoring), "requests"),
+    )
+    tables = IndicatorTables(spark, scratch_path(spark, "indicator-tables"))
+    tables.write(training, features.with_calendar(requests), limits)
+    return tables.report()
 
 
 def category_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +78,7 @@ def category_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The label and the encoded inputs of every usable training row."""
-    timeline = Timeline.of(*Inputs(spark, folder).training).materialized()
-    rows = timeline.repaired()
+    rows = materialize(Timeline.of(*Inputs(spark, folder).training).repaired(), "repaired")
     fitted = FittedCategories.fit(rows)
     return encoded_inputs(features.with_derived_features(rows, fitted.limits), fitted.encoding())
 

@@ -1,38 +1,42 @@
 """Fitting, judging and applying the boosted models.
 
 These queries are for looking at the workflow, so by default they fit few trees.
-Pass `BoostingSettings()` or `PoissonSettings()` for the production models.
+Pass `BoostingSettings()`, or `--rounds` on the command line, for the production models.
 """
 
 from dataclasses import replace
+from datetime import datetime
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import map_concurrently, run_concurrently
 from wattloom.functions.ensemble import SUMMARY_COLUMNS
+from wattloom.jobs import exports
 from wattloom.jobs.features import ScoringFeatures, build_scoring_features, build_training_features
 from wattloom.jobs.forecast import StoredForecast, forecast_all, forecast_meter
 from wattloom.jobs.full_run import FullRun
+from wattloom.jobs.promotion import retrain_models
 from wattloom.jobs.training import TrainedModels, train_models
 from wattloom.models import evaluation
-from wattloom.models.fitting import fit_final_models, fit_models, fold_fits
+from wattloom.models.fitting import fit_final_models, fit_models, fit_to_cutoff, fold_fits
 from wattloom.models.model import Models
 from wattloom.models.scoring import compare_models, score, score_holdout
-from wattloom.models.settings import BoostingSettings, PoissonSettings
+from wattloom.models.settings import BoostingSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
+from wattloom.operators.frames import union_labelled
 from wattloom.plans.accuracy import error_by_segment
-from wattloom.plans.features import scoring_features, with_derived_features
+from wattloom.plans.features import scoring_features, training_table
 from wattloom.plans.model_inputs import DEFAULT_FOLDS, holdout_rows
-from wattloom.plans.repair import Timeline
 from wattloom.plans.sizes import SizeLimits
-from wattloom.schema import FORECAST_INPUTS, READING
+from wattloom.schema import FORECAST_INPUTS, READING, schema_of
 from wattloom.sources.csv_files import write_csv
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.workspace import materialize, scratch_path
 
 PREVIEW = BoostingSettings(rounds=5)
+EARLIER_CUTOFF = datetime(2016, 10, 17)
 
 
 def training_job(
@@ -47,24 +51,17 @@ def final_models(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
     """Each meter's model fitted on all its usable rows and saved, with its error on them."""
-    training = TrainingSet.of(*_training_table(Inputs(spark, folder)))
+    training = _training_set(spark, folder)
     models = fit_final_models(training, settings)
     _model_folder(spark).final.save(models)
     return evaluation.fit_report(training, models)
 
 
-def leafwise_poisson_boosting(
-    spark: SparkSession, folder: str, settings: PoissonSettings = PoissonSettings(rounds=12)
-) -> DataFrame:
-    """The final models as regularized, leaf-wise Poisson trees, with their error on their rows."""
-    return final_models(spark, folder, settings)
-
-
 def cross_validate(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
     """Each meter's error on five expanding folds; the fold models are saved as an ensemble."""
-    training = TrainingSet.of(*_training_table(Inputs(spark, folder)), folds=DEFAULT_FOLDS)
+    training = _training_set(spark, folder, DEFAULT_FOLDS)
     models = fit_models(training, fold_fits(training, settings))
     _model_folder(spark).ensemble.save(models)
     return evaluation.fold_report(training, models)
@@ -88,7 +85,7 @@ def model_store_reload(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
     """The holdout predicted by the final models before saving them and after loading them."""
-    features, limits = _training_table(Inputs(spark, folder))
+    features, limits = training_table(*Inputs(spark, folder).training)
     fitted = fit_final_models(TrainingSet.of(features, limits), settings)
     store = _model_folder(spark).final
     store.save(fitted)
@@ -103,14 +100,14 @@ def boosting_error_curve(
     spark: SparkSession, folder: str, settings: BoostingSettings = BoostingSettings(rounds=20)
 ) -> DataFrame:
     """Training and holdout error as trees are added, to choose how many each meter needs."""
-    return evaluation.error_curve(TrainingSet.of(*_training_table(Inputs(spark, folder))), settings)
+    return evaluation.error_curve(_training_set(spark, folder), settings)
 
 
 def parameter_search(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
     """Two learning rates and two tree sizes compared on each meter's latest fold."""
-    training = TrainingSet.of(*_training_table(Inputs(spark, folder)), folds=DEFAULT_FOLDS)
+    training = _training_set(spark, folder, DEFAULT_FOLDS)
     candidates = [
         replace(settings, learning_rate=rate, max_leaves=leaves)
         for rate, leaves in product((0.1, 0.2), (8, 40))
@@ -122,15 +119,15 @@ def feature_importance(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
     """The inputs that each meter's final model relies on."""
-    training = TrainingSet.of(*_training_table(Inputs(spark, folder)))
+    training = _training_set(spark, folder)
     return evaluation.feature_importance(training, fit_final_models(training, settings))
 
 
 def forecast(spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW) -> DataFrame:
-    """Every request scored by its meter's saved model, in the order of `row_id`."""
+    """Every request scored by its meter's saved model; the job's CSV export is sorted."""
     features, models = prepare_scoring(Inputs(spark, folder), settings)
     stored = forecast_all(features, models, scratch_path(spark, "forecast"))
-    return stored.table.read().select("row_id", "meter_reading").orderBy("row_id")
+    return stored.table.read().select("row_id", "meter_reading")
 
 
 def forecast_one_meter(
@@ -153,7 +150,7 @@ def ensemble_forecast(
 ) -> DataFrame:
     """Every request scored by its meter's fold models, for a range as well as a central value."""
     inputs = Inputs(spark, folder)
-    features, limits = _training_table(inputs)
+    features, limits = training_table(*inputs.training)
     requests, models = run_concurrently(
         spark,
         lambda: materialize(scoring_features(*inputs.scoring, limits), "requests", ["meter"]),
@@ -162,6 +159,40 @@ def ensemble_forecast(
     return score(requests, models).select("row_id", "meter", "preds", *SUMMARY_COLUMNS)
 
 
+def retrain_and_promote(
+    spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
+) -> DataFrame:
+    """Which meters get a new model when a store from two weeks before the cutoff is retrained."""
+    features = build_training_features(Inputs(spark, folder), scratch_path(spark, "features"))
+    earlier = TrainingSet.of(features.table.read(), features.size_limits(), EARLIER_CUTOFF)
+    store = _model_folder(spark).final
+    store.save(fit_to_cutoff(earlier, settings))
+    return retrain_models(features, store, settings)
+
+
+def prediction_csv_files(
+    spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
+) -> DataFrame:
+    """The records of each meter's CSV files of scored holdout rows and of its forecast."""
+    run = FullRun(Inputs(spark, folder), scratch_path(spark, "run"), settings)
+    path = scratch_path(spark, "prediction-files")
+    run.run()
+    exports.export_holdout_files(run.models, f"{path}/holdout")
+    exports.export_forecast_files(run.forecast, f"{path}/forecast")
+
+    def read_back(kind: str, keys: list[str], prediction: str) -> DataFrame:
+        schema = schema_of(*keys).add(prediction, "double")
+        rows = exports.read_meter_files(spark, f"{path}/{kind}", schema)
+        return rows.withColumnRenamed(prediction, "prediction")
+
+    reading = ["building_id", "ts", "meter_reading"]
+    kinds = {
+        "holdout": read_back("holdout", reading, "preds_median"),
+        "forecast": read_back("forecast", ["row_id"], "meter_reading_pred"),
+    }
+    return union_labelled(kinds, "kind").select("kind", "meter", "row_id", *reading, "prediction")
+
+
 def files_to_forecast_run(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
@@ -180,7 +211,7 @@ def prepare_scoring(
 ) -> tuple[ScoringFeatures, ModelStore]:
     """Store the requests' features, and the final models of all meters or of one."""
     spark = inputs.spark
-    features, limits = _training_table(inputs)
+    features, limits = training_table(*inputs.training)
     rows = features if meter is None else features.where(features["meter"] == meter)
     store = _model_folder(spark).final
     scoring, _ = run_concurrently(
@@ -191,10 +222,8 @@ def prepare_scoring(
     return scoring, store
 
 
-def _training_table(inputs: Inputs) -> tuple[DataFrame, SizeLimits]:
-    repaired = materialize(Timeline.of(*inputs.training).repaired(), "repaired")
-    limits = SizeLimits.fit(repaired)
-    return with_derived_features(repaired, limits), limits
+def _training_set(spark: SparkSession, folder: str, folds: int = 0) -> TrainingSet:
+    return TrainingSet.of(*training_table(*Inputs(spark, folder).training), folds=folds)
 
 
 def _model_folder(spark: SparkSession) -> TrainedModels:
@@ -209,7 +238,7 @@ def _fold_models(
 
 
 def _scored_holdout(spark: SparkSession, folder: str, settings: BoostingSettings) -> DataFrame:
-    features, limits = _training_table(Inputs(spark, folder))
+    features, limits = training_table(*Inputs(spark, folder).training)
     stored = _model_folder(spark).holdout
     stored.write(score_holdout(features, _fold_models(features, limits, settings)))
     return stored.read()

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.concurrency import map_concurrently
 from wattloom.functions.literals import evaluated
 from wattloom.jobs.corrections import CurrentReadings, refresh_training_features
 from wattloom.jobs.features import build_training_features
 from wattloom.jobs.ingest import Ingested, ingest_deliveries
 from wattloom.operators.frames import spread_scan, summarize, union_labelled
-from wattloom.schema import READING, READINGS
+from wattloom.operators.profile import column_contents
+from wattloom.schema import FORECAST_INPUTS, READING, READINGS
 from wattloom.sources import deliveries
-from wattloom.sources.csv_files import read_csv, write_csv
+from wattloom.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.meter_folders import MeterFolders
 from wattloom.sources.workspace import scratch_path
@@ -52,6 +54,20 @@ def csv_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, rows.schema)
 
 
+def load_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """What each column of the five inputs holds when loaded from CSV without a declared schema."""
+    inputs = Inputs(spark, folder)
+
+    def reloaded(name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        write_csv(spread_scan(inputs[name]), path)
+        times = [column for column in inputs[name].columns if column == "ts"]
+        return column_contents(read_csv_inferred(spark, path, times))
+
+    reports = map_concurrently(spark, reloaded, FORECAST_INPUTS)
+    return union_labelled(dict(zip(FORECAST_INPUTS, reports)), "table_name")
+
+
 def meter_folder_store(spark: SparkSession, folder: str, rerun_meter: int = 3) -> DataFrame:
     """What each meter's folder of readings holds after one meter has been written again."""
     readings = Inputs(spark, folder)["readings"].distinct()
