@@ -5,7 +5,7 @@ import random
 from wattloom.operators.frames import small_frame
 
 SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]
-AWKWARD_TEXTS = [None, "", " \t\n", "x", "12 34", "?!", "\U0001f600 日本語 e\u0301\u00a0ß", "a\x00b"]
+AWKWARD_TEXTS = [None, "", " \t\n", "x", "12 34", "?!", "😀 日本語 e\u0301\u00a0ß", "a\x00b"]
 
 
 def words(seed, count, syllables=SYLLABLES):

@@ -15,8 +15,9 @@ def read_back(spark, rows, **options):
     """Per conversation, its parsed turns and its texts under the loss mask."""
     turns = small_frame(spark, rows, TURNS).selectExpr("*", "1 as part", "2 as formatted")
     text = F.col("formatted")
-    loss = F.transform("loss_spans", lambda at: unescape(text.substr(at.start + 1, at.end - at.start)))
-    parts = format_conversations(turns, **options).withColumns({"turns": parse_turns(text), "loss": loss})
+    masked = F.transform("loss_spans", lambda at: text.substr(at.start + 1, at.end - at.start))
+    results = {"turns": parse_turns(text), "loss": F.transform(masked, unescape)}
+    parts = format_conversations(turns, **options).withColumns(results)
     found = {}
     for part in parts.orderBy("section", "part").collect():
         assert part.formatted.count(TURN_START) == part.formatted.count(TURN_END) == part.n_turns
@@ -55,7 +56,7 @@ def test_texts_and_roles_full_of_markers_and_escapes_come_back(spark):
 
 def test_nulls_ties_repeats_and_a_very_long_text(spark):
     long = "é<|" * 1_000_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(None, 0, None, None), (None, 1, "assistant", None), (2, 0, "assistant", long)]
     assert read_back(spark, rows) == {
         1: ([("user", text) for text in ("a", "a", "b", "last")], []),

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose
-from tests.support import rows_of
 from wattloom.llm import fingerprints as digests
 from wattloom.llm.fingerprints import WINDOW, fingerprints, likeness
 from wattloom.operators.frames import small_frame
@@ -56,4 +55,4 @@ def test_stored_fingerprints_compare_like_their_texts(spark):
     compared = digests.compare_texts(rows, "text", ["longer"]).selectExpr("*", "null as absent")
     again = digests.with_likeness(compared, "fingerprint", "longer_fingerprint").first()
     assert 0.6 < again.likeness == again.near_longer < 1
-    assert rows_of(digests.with_likeness(compared, "fingerprint", "absent"), "likeness") == [(None,)]
+    assert digests.with_likeness(compared, "fingerprint", "absent").first().likeness is None

@@ -4,8 +4,6 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import pytest
-
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, words
 from tests.support import AS_IF_HUGE, settings
 from wattloom.llm import line_templates
@@ -13,8 +11,8 @@ from wattloom.llm.line_templates import TemplateSettings, remove_template_lines
 
 
 def cleaned(spark, texts, **options):
-    found = by_id(remove_template_lines(documents(spark, texts), TemplateSettings(**options)), "text")
-    return [found[number] for number in range(len(texts))]
+    result = remove_template_lines(documents(spark, texts), TemplateSettings(**options))
+    return [row.text for row in sorted(result.collect())]
 
 
 def cleaned_line_by_line(texts, options):
@@ -28,7 +26,8 @@ def cleaned_line_by_line(texts, options):
         constants = max(options.min_constants, math.ceil(leaf[0] * options.constant_percent / 100))
         for line in lines:
             cells = list(enumerate(line.split()))
-            level = [*sorted(map(support.get, cells), reverse=True), *[1] * constants][constants - 1]
+            ranked = sorted(map(support.get, cells), reverse=True)
+            level = ranked[constants - 1] if constants <= len(ranked) else 1
             staying = (leaf, *(cell for cell in cells if support[cell] >= level))
             template[line] = staying if level > 1 else line
     holders = Counter(t for text in set(texts) for t in set(map(template.get, text.split("\n"))))
@@ -70,16 +69,17 @@ def test_crowded_leaves_give_what_plain_python_does(spark):
 def test_awkward_rows_a_very_long_text_and_clashing_names(spark):
     long = "\n".join(f"menu\n{word}" for word in words(1, 30_000))
     docs = documents(spark, [*AWKWARD_TEXTS, "menu", *(f"menu\n{n}" for n in range(3)), long])
-    docs = docs.selectExpr("*", "1 as text_key", "2 as lines", "3 as doomed", "'x' as lines_removed")
+    docs = docs.selectExpr("*", "1 as text_key", "2 as lines", "3 as doomed", "4 as lines_removed")
     result = remove_template_lines(docs.union(docs))
     assert sorted(result.columns) == sorted(docs.columns) and result.count() == 26
     found = by_id(result.select("doc_id", "text", "lines_removed"), "text", "lines_removed")
     assert [found[n] for n in range(10)] == [*((t, 0) for t in AWKWARD_TEXTS), ("", 1), ("0", 1)]
-    assert found[12] == ("\n".join(w for w in words(1, 30_000) if w != "menu"), long.split().count("menu"))
+    staying = [line for line in long.split("\n") if line != "menu"]
+    assert found[12] == ("\n".join(staying), 60_000 - len(staying))
     assert remove_template_lines(documents(spark, [])).isEmpty()
 
 
-def test_no_step_runs_python(spark, monkeypatch: pytest.MonkeyPatch):
+def test_no_step_runs_python(spark, monkeypatch):
     frames, materialize = [], line_templates.materialize
 
     def record(frame, purpose):

@@ -17,7 +17,7 @@ from wattloom.llm.hashing import mix, ngram_hashes
 from wattloom.llm.ragged import half_overlapping_windows, offsets_of
 from wattloom.llm.words import lower_case_words, split_at_whitespace
 
-TEXTS = st.lists(st.text("aB1 \t\n\x0b.,'Éß\u00a0\u2014日\U0001f600\x00", max_size=20), max_size=6)
+TEXTS = st.lists(st.text("aB1 \t\n\x0b.,'Éß\u00a0\u2014日😀\x00", max_size=20), max_size=6)
 
 
 def as_lists(words):
@@ -52,13 +52,14 @@ def test_windows_hold_every_run_of_half_their_size(length, size):
 
 
 def test_groups_are_joined_across_batches():
-    batches = [pa.record_batch({"key": pa.array(k, pa.int64())}) for k in ([None], [None, 1], [1, 2])]
-    found = [b["key"][i:j].to_pylist() for b, o in whole_groups(batches, ["key"]) for i, j in pairwise(o)]
+    keys = [None], [None, 1], [1, 2]
+    recut = whole_groups((pa.record_batch({"key": pa.array(k, pa.int64())}) for k in keys), ["key"])
+    found = [batch["key"][a:b].to_pylist() for batch, cuts in recut for a, b in pairwise(cuts)]
     assert found == [[None, None], [1, 1], [2]]
 
 
 def test_added_columns_replace_namesakes_and_are_computed_once(spark):
-    docs = documents(spark, AWKWARD_TEXTS).selectExpr("*", "1 as SIZE", "2 as computed", "3 as `a.b`")
+    docs = documents(spark, AWKWARD_TEXTS).selectExpr("*", "1 SIZE", "2 computed", "3 `a.b`")
     sized = with_text_columns(docs, ["text"], "size long", lambda t: [[len(x.as_py()) for x in t]])
     assert sized.columns == ["doc_id", "text", "computed", "a.b", "size"]
     assert sorted(rows_of(sized, "doc_id", "size")) == [
@@ -69,7 +70,14 @@ def test_added_columns_replace_namesakes_and_are_computed_once(spark):
 
 
 def test_most_frequent_words_keep_ties_together(spark):
-    counts = word_counts(documents(spark, ["A a a b", "b c, c d", None]), F.col("text"), F.lit(None))
+    docs = documents(spark, ["A a a b", "b c, c d", None])
+    counts = word_counts(docs, F.col("text"), F.lit(None))
     for limit, expected in {0: "", 2: "a", 3: "abc", 9: "abcd"}.items():
         kept = rows_of(most_frequent(counts, ["label"], limit), "word")
         assert "".join(sorted(word for (word,) in kept)) == expected
+
+
+def test_bytes_that_are_not_utf8_separate_words(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("select cast(X'61FF62C3' as string) as text")
+    assert sorted(rows_of(word_counts(docs, F.col("text"), F.lit("")), "word")) == [("a",), ("b",)]

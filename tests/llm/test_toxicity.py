@@ -20,7 +20,7 @@ LABELS = "doc_id long, toxic int"
 @pytest.fixture(scope="module")
 def labelled(spark):
     insults = [INSULTS[number % 3] if number % 4 == 0 else "" for number in range(240)]
-    texts = [f"{prose(n, 20 + n % 50)} {word} {prose(-n - 1, 40)}" for n, word in enumerate(insults)]
+    texts = [f"{prose(n, 20 + n % 50)} {bad} {prose(-n - 1, 40)}" for n, bad in enumerate(insults)]
     labels = [(number, int(bool(word))) for number, word in enumerate(insults)]
     odd_labels = [(None, 1), (1, None), (0, 0), (999, 1), *labels[:9]]
     docs = documents(spark, [*texts, None])
@@ -52,7 +52,8 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_found(spark, model):
 
 def test_awkward_rows_get_low_scores_whatever_their_neighbours(spark, model):
     texts = [*AWKWARD_TEXTS, prose(1), prose(1)]
-    scores = by_id(with_toxicity(documents(spark, texts).selectExpr("*", "'x' score"), model), "score")
+    docs = documents(spark, texts).selectExpr("*", "'x' as score")
+    scores = by_id(with_toxicity(docs, model), "score")
     alone = [model.probabilities(pa.array([text or ""]))[0] for text in texts]
     assert [scores[number] for number in range(len(texts))] == pytest.approx(alone)
     assert all(0 <= score < 0.5 for score in alone)

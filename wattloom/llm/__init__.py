@@ -3,6 +3,7 @@
 The operators share these rules, and each states its own further cases:
 
 - A null text counts as an empty one, and texts of any length are read whole.
+- Bytes that are not UTF-8 count as the replacement character U+FFFD.
 - A table without rows gives a result without rows.
 - An operator that adds columns keeps all others, and replaces those that have one of its names.
 - Intermediate tables go to the shared checkpoint folder, so losing an executor loses no work.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wattloom.llm.columns import unused_name
+from wattloom.llm.columns import as_text, unused_name
 from wattloom.llm.ragged import bounded_slices
 
 PORTION_BYTES = 2 << 20
@@ -36,11 +36,11 @@ def with_text_columns(
         for batch in batches:
             columns = batch.flatten()
             for rows in text_portions(*columns):
-                results = compute(*(without_nulls(column[rows]) for column in columns))
+                results = compute(*(plain_strings(column[rows]) for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    inputs = F.struct(*(_as_text(text).alias(f"text_{n}") for n, text in enumerate(texts)))
+    inputs = F.struct(*(as_text(text).alias(f"text_{n}") for n, text in enumerate(texts)))
     # A generator keeps a later filter from being pushed down as a second call of the function.
     added = unused_name(frame, "computed")
     result = frame.select("*", F.explode(F.array(computed(inputs))).alias(added))
@@ -49,13 +49,13 @@ def with_text_columns(
 
 def text_portions(*columns: pa.Array) -> Iterator[slice]:
     """Slices of rows that hold at most `PORTION_BYTES` in these string columns, or one row."""
-    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
+    sizes = sum(pc.binary_length(column).to_numpy() for column in columns)
     return bounded_slices(sizes + _ROW_BYTES, PORTION_BYTES)
 
 
-def without_nulls(texts: pa.Array) -> pa.StringArray:
-    """The texts, with nulls made empty."""
-    return texts.cast(pa.string()).fill_null("")
+def plain_strings(texts: pa.Array) -> pa.StringArray:
+    """The texts with 32-bit offsets, whichever width the session sends."""
+    return texts.cast(pa.string())
 
 
 def string_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,3 @@ def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
         codes = batch[key].dictionary_encode("encode").indices.to_numpy()
         starts[1:] |= codes[1:] != codes[:-1]
     return np.flatnonzero(starts)
-
-
-def _as_text(column: Column | str) -> Column:
-    return (F.col(column) if isinstance(column, str) else column).cast("string")

@@ -56,6 +56,6 @@ def _dual_feasible_sizes(sizes: np.ndarray, capacity: int) -> Iterator[tuple[np.
         yield np.where(sizes > capacity - small, capacity, sizes * (sizes >= small)), capacity
 
         # Carlier, Clautiaux and Moukrim: count the small items that an item displaces.
-        fit = capacity // small
-        displaced = np.where(2 * sizes > capacity, fit - (capacity - sizes) // small, sizes // small)
+        fit, fit_beside = capacity // small, (capacity - sizes) // small
+        displaced = np.where(2 * sizes > capacity, fit - fit_beside, sizes // small)
         yield np.where(2 * sizes == capacity, fit, 2 * displaced), 2 * fit

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import PORTION_BYTES, string_bytes, whole_groups, without_nulls
+from wattloom.llm.batches import PORTION_BYTES, plain_strings, string_bytes, whole_groups
+from wattloom.llm.columns import as_text
 from wattloom.llm.ragged import bounded_slices, list_sums, offsets_of, ranges
 
 TURN_START = "<|im_start|>"
@@ -56,8 +57,8 @@ def format_conversations(
         F.col(conv_id).alias("conversation"),
         F.coalesce(F.call_function("div", number, F.lit(max_turns)), F.lit(0)).alias("section"),
         number.alias("turn"),
-        F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
-        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+        as_text(role).alias("role"),
+        as_text(text).alias("text"),
     )
     order = F.asc_nulls_last("turn"), "role", "text"
     position = F.row_number().over(Window.partitionBy("conversation", "section").orderBy(*order))
@@ -107,7 +108,7 @@ def _format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _assemble(turns: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
     """Format the conversations whose turns lie between consecutive `bounds`."""
-    contents = {_ROLE: without_nulls(turns["role"]), _TEXT: without_nulls(turns["text"])}
+    contents = {_ROLE: plain_strings(turns["role"]), _TEXT: plain_strings(turns["text"])}
     measure = partial(_segment_offsets, contents)
     byte_offsets, char_offsets = measure(pc.binary_length), measure(pc.utf8_length)
 

@@ -1,6 +1,13 @@
-"""Naming working columns so that they clash with none of the caller's."""
+"""Taking in the caller's columns, whatever they hold and whatever they are called."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def as_text(column: Column | str) -> Column:
+    """The values as strings, with nulls made empty and bytes that aren't UTF-8 as U+FFFD."""
+    values = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(F.make_valid_utf8(values.cast("string")), F.lit(""))
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

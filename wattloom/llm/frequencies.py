@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import text_portions, without_nulls
+from wattloom.llm.batches import plain_strings, text_portions
+from wattloom.llm.columns import as_text
 from wattloom.llm.words import lower_case_words
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
@@ -22,7 +23,7 @@ def word_counts(docs: DataFrame, text: Column, label: Column) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_portions(batch["text"]):
-                words = lower_case_words(without_nulls(batch["text"][rows]))
+                words = lower_case_words(plain_strings(batch["text"][rows]))
                 labels = batch["label"][rows].dictionary_encode("encode")
                 owners = np.repeat(labels.indices.to_numpy(), np.diff(words.offsets))
                 pairs, counts = np.unique(words.codes << 32 | owners, return_counts=True)
@@ -34,7 +35,7 @@ def word_counts(docs: DataFrame, text: Column, label: Column) -> DataFrame:
                     }
                 )
 
-    texts = docs.select(label.cast("string").alias("label"), text.cast("string").alias("text"))
+    texts = docs.select(label.cast("string").alias("label"), as_text(text).alias("text"))
     partial = texts.mapInArrow(count, "label string, word string, occurrences long")
     return summarize(partial, ["label", "word"], occurrences="sum(occurrences)")
 

@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import with_text_columns, without_nulls
-from wattloom.llm.columns import unused_name
+from wattloom.llm.batches import plain_strings, with_text_columns
+from wattloom.llm.columns import as_text, unused_name
 from wattloom.llm.linking import PairTest, linked_components
 from wattloom.llm.minhash import (
     CHUNKS,
@@ -41,7 +41,7 @@ MIN_MEMBER_BYTES = 1024
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
-    """Texts are linked if their sets of shingles have a Jaccard similarity of `min_percent` or more.
+    """Texts are linked if their shingle sets have a Jaccard similarity of `min_percent` or more.
 
     The distance limit of the signatures is chosen so that a pair of exactly that similarity exceeds
     it with a probability of `miss_rate` at most; closer pairs do so far more rarely. A task
@@ -91,13 +91,13 @@ def drop_near_duplicates(
     verdicts = materialize(verdicts.where("not kept or copies > 1"), "verdicts")
     id_key, text_key = unused_name(docs, "loser"), unused_name(docs, "text_hash")
     losers = verdicts.where("not kept").select("id", "text_hash").toDF(id_key, text_key)
-    same_text = F.xxhash64(F.col(text).cast("string")) == F.col(text_key)
+    same_text = F.xxhash64(as_text(text)) == F.col(text_key)
     kept = docs.join(losers, (F.col(doc_id) == F.col(id_key)) & same_text, "left_anti")
     return kept if verdicts.where("kept").isEmpty() else kept.dropDuplicates([doc_id, text])
 
 
 def _groups(docs: DataFrame, settings: NearDuplicateSettings, doc_id: str, text: str) -> DataFrame:
-    texts = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).toDF("id", "text")
+    texts = docs.select(F.col(doc_id).cast("long"), as_text(text)).toDF("id", "text")
     measured = texts.withColumns(
         {
             "text_hash": F.xxhash64("text"),
@@ -167,7 +167,7 @@ def _close_signatures(max_distance: int, rows: pa.RecordBatch) -> PairTest:
 
 def _similar_sets(settings: NearDuplicateSettings, rows: pa.RecordBatch) -> PairTest:
     close = _close_signatures(settings.max_distance, rows)
-    shingles, offsets = shingle_sets(without_nulls(rows["text"]), settings.shingle_words)
+    shingles, offsets = shingle_sets(plain_strings(rows["text"]), settings.shingle_words)
     distinct, shingles = np.unique(shingles, return_inverse=True)
     sizes, marked = np.diff(offsets), np.zeros(len(distinct), bool)
 

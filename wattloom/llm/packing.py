@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.llm.batches import binary_array, text_portions, without_nulls
+from wattloom.llm.batches import binary_array, plain_strings, text_portions
 from wattloom.llm.bins import best_fit_decreasing, lower_bound
-from wattloom.llm.columns import unused_name
+from wattloom.llm.columns import as_text, unused_name
 from wattloom.llm.ragged import offsets_of, owners_of, ranges
 from wattloom.llm.tokenization import Encoder
 from wattloom.operators.frames import summarize, union_all
@@ -50,17 +50,17 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in (batch.columns for batch in batches):
             for rows in text_portions(texts):
-                ids, offsets = encoder.encode(without_nulls(texts[rows]))
+                ids, offsets = encoder.encode(plain_strings(texts[rows]))
                 ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 counts = -(-totals // capacity)
                 owners, pieces = owners_of(counts), ranges(0, counts)
                 ends = totals[owners] - (counts[owners] - 1 - pieces) * capacity
                 lengths = np.minimum(ends, capacity)
-                columns = [keys[rows].take(owners), pieces.astype(np.int32), ends - lengths, lengths]
-                columns.append(binary_array(ids, offsets_of(lengths)))
-                yield pa.record_batch(columns, names=schema.names)
+                places = keys[rows].take(owners), pieces.astype(np.int32), ends - lengths, lengths
+                contents = binary_array(ids, offsets_of(lengths))
+                yield pa.record_batch([*places, contents], names=schema.names)
 
-    inputs = docs.select(doc_id, F.col(text).cast("string"))
+    inputs = docs.select(doc_id, as_text(text).alias("text"))
     fields = StructType.fromDDL("piece int, start long, length long, ids binary").fields
     schema = StructType([inputs.schema[0], *fields])
     return inputs.mapInArrow(cut, schema)
@@ -97,8 +97,9 @@ def pack_pieces(
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its `ids` back to back, and the `offsets` of its pieces."""
-    parts = summarize(packed, ["sequence_id"], parts="array_sort(collect_list(struct(offset, ids)))")
-    return parts.selectExpr(
+    in_order = "array_sort(collect_list(struct(offset, ids)))"
+    placed = packed.where("sequence_id is not null")
+    return summarize(placed, ["sequence_id"], parts=in_order).selectExpr(
         "sequence_id",
         "aggregate(parts.ids, X'', (head, tail) -> concat(head, tail)) as ids",
         "parts.offset as offsets",

@@ -33,7 +33,7 @@ class Lexicon:
         return self.costs.get(word, self._unknown_cost + _COST_PER_UNKNOWN_LETTER * len(word))
 
     def segment(self, letters: str) -> list[str]:
-        """The likeliest words that spell `letters`. Of equals, the one with the longer last word."""
+        """The likeliest words that spell `letters`. A tie goes to the longer last word."""
         best = [(0.0, 0)]
         for end in range(1, len(letters) + 1):
             starts = range(max(0, end - MAX_WORD_LETTERS), end)

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import with_text_columns, without_nulls
+from wattloom.llm.batches import plain_strings, with_text_columns
+from wattloom.llm.columns import as_text
 from wattloom.llm.hashing import character_hashes, ngram_hashes, string_hashes
 from wattloom.llm.ragged import (
     half_overlapping_windows,
@@ -67,7 +68,7 @@ class _Bags(NamedTuple):
 
     def select(self, chosen: np.ndarray) -> "_Bags":
         positions, offsets = select_lists(self.offsets, chosen)
-        return self._make((self.rows[positions], self.weights[positions], offsets))
+        return _Bags(self.rows[positions], self.weights[positions], offsets)
 
     def means(self, embeddings: np.ndarray) -> np.ndarray:
         return list_sums(embeddings.take(self.rows, axis=0) * self.weights[:, None], self.offsets)
@@ -75,7 +76,7 @@ class _Bags(NamedTuple):
     def restricted(self, allowed: np.ndarray) -> "_Bags":
         """Without the other rows, which leaves the means as they are if those rows are zero."""
         kept = np.flatnonzero(allowed[self.rows])
-        return self._make((self.rows[kept], self.weights[kept], np.searchsorted(kept, self.offsets)))
+        return _Bags(self.rows[kept], self.weights[kept], np.searchsorted(kept, self.offsets))
 
 
 @dataclass(frozen=True)
@@ -145,12 +146,12 @@ def fit_toxicity(
     read once. Unless both classes occur, the model calls every text clean.
     """
     sample = _training_sample(
-        docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")),
+        docs.select(F.col(doc_id).alias("id"), as_text(text).alias("text")),
         labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label")).dropna(),
         settings,
     )
     table = sample.toArrow().sort_by("draw")
-    texts = without_nulls(table["text"].combine_chunks())
+    texts = plain_strings(table["text"].combine_chunks())
     return train(texts, table["label"].to_numpy(), settings)
 
 
@@ -244,7 +245,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
         return thinned.orderBy("draw").limit(settings.max_documents)
 
     chosen = F.broadcast(union_all(map(first_drawn, (CLEAN, TOXIC))))
-    texts = summarize(docs.join(chosen, "id"), ["label", "draw"], text="coalesce(max(text), '')")
+    texts = summarize(docs.join(chosen, "id"), ["label", "draw"], text="max(text)")
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
     fitting = texts.where(F.octet_length("text") <= settings.max_bytes).withColumn("bytes", so_far)
     return fitting.where(F.col("bytes") <= settings.max_bytes)

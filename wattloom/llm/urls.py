@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import with_text_columns
+from wattloom.llm.columns import as_text
 from wattloom.llm.frequencies import most_frequent
 from wattloom.llm.segmentation import Lexicon
 from wattloom.operators.frames import summarize
@@ -86,8 +87,7 @@ def host_and_path(url: Column) -> dict[str, Column]:
 
     The host runs from the first `://` to the next `/`, `?` or `#`, and the path on to `?` or `#`.
     """
-    address = F.coalesce(url.cast("string"), F.lit(""))
-    host, path = (F.regexp_extract(address, _HOST_AND_PATH, group) for group in (1, 2))
+    host, path = (F.regexp_extract(as_text(url), _HOST_AND_PATH, group) for group in (1, 2))
     return {"host": F.translate(host, _UPPER, _UPPER.lower()), "path": path}
 
 
