@@ -55,14 +55,15 @@ def test_copied_restyled_edited_and_partial_items_are_found(spark, index_bytes):
         4: "!!\n".join(items[4]).upper(),
         5: " ".join("typo" if n in (9, 29) else word for n, word in enumerate(items[5])),
         6: " ".join(items[6][:22]),
-        50: " ".join(items[50]),
+        9: " ".join(items[9][13:27]),
+        50: " ".join(items[50][100:140]),
     }
     texts = [f"{prose(100 + n, 57 * n)} {leak} {prose(-n)}" for n, leak in leaks.items()]
     texts += [" ".join(sorted(items[7])), " ".join(items[8][:6]), prose(999, 5000), *AWKWARD_TEXTS]
     benchmark = small_frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
     checked = with_leaks(documents(spark, texts), benchmark, LeakSettings(index_bytes=index_bytes))
     found = by_id(checked, "leaks.item_id")
-    assert [found[n] for n in range(len(texts))] == [[n] for n in leaks] + [[]] * (len(texts) - 5)
+    assert [found[n] for n in range(len(texts))] == [[n] for n in leaks] + [[]] * (len(texts) - 6)
 
 
 def test_question_and_answer_are_verified_apart(spark):

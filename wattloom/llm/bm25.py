@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from wattloom.llm.ragged import find_sorted, list_sums, offsets_of, owners_of, ranges
+from wattloom.llm.ragged import find_sorted, list_sums, offsets_of, owners_of, select_lists
 
 # The usual constants of BM25: saturation of term frequency, and weight of an entry's length.
 K1, B = 1.2, 0.75
@@ -54,9 +54,11 @@ class BlockMaxIndex:
         self._exhausted = len(keys)
         self._span = np.append(keys >> 32, len(offsets)).astype(np.int32)
         self._term = np.append(keys & 0xFFFFFFFF, len(self.vocabulary))
-        self._weights = np.zeros((len(keys) + 1, block_size), np.float32)
-        self._weights[blocks, lanes] = weights
-        self._block_max = self._weights.max(axis=1)
+        order = np.argsort(blocks, kind="stable")
+        self._block_size, self._postings = block_size, offsets_of(np.bincount(blocks))
+        self._lanes, self._weights = np.int16(lanes[order]), np.float32(weights[order])
+        self._block_max = np.zeros(len(keys) + 1, np.float32)
+        np.maximum.at(self._block_max, blocks[order], self._weights)
         list_max = np.zeros(len(self.vocabulary) + 1, np.float32)
         np.maximum.at(list_max, self._term, self._block_max)
         self._list_max = list_max[self._term]
@@ -102,14 +104,20 @@ class BlockMaxIndex:
             blocks = flat[arrived]
             offsets = np.searchsorted(arrived, np.arange(len(cursors) + 1) * width)
             hopeful = np.flatnonzero(list_sums(self._block_max.take(blocks), offsets) >= needed)
-            sizes = np.diff(offsets)[hopeful]
-            weights = self._weights.take(blocks[ranges(offsets[hopeful], sizes)], axis=0)
-            scores = list_sums(weights, offsets_of(sizes))
+            positions, offsets = select_lists(offsets, hopeful)
+            scores = self._scores(blocks[positions], offsets)
             rows, lanes = np.nonzero(scores >= threshold * (1 - _ROUNDING / 2))
-            entries = self._entries[pivots[hopeful[rows]] * scores.shape[1] + lanes]
+            entries = self._entries[pivots[hopeful[rows]] * self._block_size + lanes]
             yield numbers[hopeful[rows]], entries, scores[rows, lanes]
             flat[arrived] = self._next.take(blocks)
 
+    def _scores(self, blocks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each list of blocks of one entry range, the exact score of every entry in it."""
+        postings, bounds = select_lists(self._postings, blocks)
+        cells = owners_of(np.diff(bounds[offsets])) * self._block_size + self._lanes[postings]
+        scores = np.bincount(cells, self._weights[postings], (len(offsets) - 1) * self._block_size)
+        return scores.reshape(-1, self._block_size)
+
     def _seek(self, terms: np.ndarray, spans: np.ndarray | int) -> np.ndarray:
         """The first block of each term at or after an entry range."""
         positions = np.searchsorted(self._skip_keys, terms << 32 | spans)

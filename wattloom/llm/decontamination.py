@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.batches import with_text_columns
 from wattloom.llm.bm25 import BlockMaxIndex
-from wattloom.llm.columns import unused_name
+from wattloom.llm.columns import as_text, unused_name
 from wattloom.llm.hashing import mix, ngram_hashes, string_hashes
 from wattloom.llm.ragged import (
     bounded_slices,
@@ -37,6 +37,7 @@ from wattloom.sources.workspace import materialize
 
 _QUERIES_AT_ONCE = 1024
 _NGRAMS_AT_ONCE = 1 << 20
+_SLOTS_PER_NGRAM = 16
 
 
 @dataclass(frozen=True)
@@ -49,15 +50,17 @@ class LeakSettings:
 
     A question or answer is verified if the document has `min_overlap` of its `ngram_words`-grams,
     or all of it in a row if it is shorter. The item has leaked if the verified n-grams are as many
-    as `min_words` in a row have, or are all that the item has.
+    as `min_words` in a row have, or are all that the item has. It has also leaked if the document
+    has `quote_words` of it in a row, however small a share of a long item those are.
     """
 
     passage_words: int = 128
-    min_score: float = 0.4
+    min_score: float = 0.25
     ngram_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
-    index_bytes: int = 2 << 20
+    quote_words: int = 13
+    index_bytes: int = 8 << 20
 
     def __post_init__(self):
         if not 0 < self.min_score <= 1:
@@ -82,8 +85,8 @@ def with_leaks(
     """
     items = items.select(
         F.col(item_id).alias("item_id"),
-        F.coalesce(F.col(question).cast("string"), F.lit("")).alias("question"),
-        F.coalesce(*([F.col(answer).cast("string")] if answer else []), F.lit("")).alias("answer"),
+        as_text(question).alias("question"),
+        as_text(answer or F.lit("")).alias("answer"),
     )
     found = unused_name(docs, "found")
     leak = f"struct<item_id {items.dtypes[0][1]}, question_overlap double, answer_overlap double>"
@@ -116,7 +119,7 @@ def _parts(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
 
 
 class _ItemIndex:
-    """The index of some items, and the n-grams of their parts: question, answer, question, ..."""
+    """The index of some items, with what is needed to verify them."""
 
     def __init__(self, items: pa.Table, settings: LeakSettings):
         self.settings = settings
@@ -127,9 +130,15 @@ class _ItemIndex:
         asked, answered = np.diff(parts).reshape(-1, 2).T
         parts[1::2] -= np.where((answered == 0) & (asked >= 2 * settings.min_words), asked // 2, 0)
 
-        size = settings.ngram_words
-        self.ngrams, self.ngram_offsets = ngram_hashes(hashes, parts, size, keep_short=True)
-        self.ngram_sizes = np.unique(np.clip(np.diff(parts), 0, size)[np.diff(parts) > 0]).tolist()
+        self.part_ngrams = ngram_hashes(hashes, parts, settings.ngram_words, keep_short=True)
+        self.quotes = ngram_hashes(hashes, parts[::2], settings.quote_words)
+        sizes = np.minimum(np.diff(parts), settings.ngram_words).tolist()
+        self.ngram_sizes = {*sizes, settings.quote_words} - {0}
+        # A coarse table of the items' n-grams sets aside most of a document's before any sorting.
+        known = np.concatenate([self.part_ngrams[0], self.quotes[0]])
+        self.occurs = np.zeros(_SLOTS_PER_NGRAM * len(known) + 1, bool)
+        self.occurs[known % len(self.occurs)] = True
+
         starts, lengths, counts = half_overlapping_windows(parts[::2], settings.passage_words // 2)
         self.item_of_stretch = owners_of(counts)
         self.index = BlockMaxIndex(hashes[ranges(starts, lengths)], offsets_of(lengths))
@@ -138,11 +147,15 @@ class _ItemIndex:
         words = lower_case_words(texts)
         hashes = string_hashes(words.vocabulary)
         docs, items = self._retrieve(self.index.cursors(hashes), words.codes, words.offsets)
-        matched, totals = self._overlaps(docs, items, hashes, words.codes, words.offsets)
+        present = self._ngrams_of(sorted_distinct(docs), hashes[words.codes], words.offsets)
+        parts = (2 * items[:, None] + [0, 1]).ravel()
+        counts = _count_present(present, np.repeat(docs, 2), *self.part_ngrams, parts)
+        matched, totals = (count.reshape(-1, 2) for count in counts)
+        quoted, _ = _count_present(present, docs, *self.quotes, items)
 
         verified = np.where(matched >= self.settings.min_overlap * totals, matched, 0).sum(axis=1)
         enough = max(1, self.settings.min_words - self.settings.ngram_words + 1)
-        leaked = verified >= np.minimum(enough, totals.sum(axis=1))
+        leaked = (verified >= np.minimum(enough, totals.sum(axis=1))) | (quoted > 0)
         shares = np.ma.divide(matched[leaked], totals[leaked])
         leaks = pc.make_struct(
             self.item_ids.take(items[leaked]),
@@ -171,28 +184,29 @@ class _ItemIndex:
         pairs = sorted_distinct(np.concatenate(pairs))
         return pairs >> 32, pairs & 0xFFFFFFFF
 
-    def _overlaps(
-        self,
-        docs: np.ndarray,
-        items: np.ndarray,
-        hashes: np.ndarray,
-        codes: np.ndarray,
-        offsets: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per pair, for question and answer: how many n-grams the document has, and of how many."""
-        suspects = sorted_distinct(docs)
-        positions, offsets = select_lists(offsets, suspects)
-        present = [np.zeros(0, np.uint64)]
+    def _ngrams_of(self, docs: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The sorted n-grams of some documents, each hashed together with its document's number."""
+        positions, offsets = select_lists(offsets, docs)
+        found = []
         for size in self.ngram_sizes:
-            ngrams, bounds = ngram_hashes(hashes[codes[positions]], offsets, size)
-            present.append(ngrams ^ np.repeat(mix(suspects), np.diff(bounds)))
-        present = np.sort(np.concatenate(present))
-
-        parts, salts = (2 * items[:, None] + [0, 1]).ravel(), np.repeat(mix(docs), 2)
-        totals = np.diff(self.ngram_offsets)[parts]
-        matched = np.zeros_like(totals)
-        for rows in bounded_slices(totals, _NGRAMS_AT_ONCE):
-            positions, bounds = select_lists(self.ngram_offsets, parts[rows])
-            wanted = self.ngrams[positions] ^ np.repeat(salts[rows], totals[rows])
-            matched[rows] = list_sums(find_sorted(present, wanted) >= 0, bounds, np.int64)
-        return matched.reshape(-1, 2), totals.reshape(-1, 2)
+            ngrams, bounds = ngram_hashes(words[positions], offsets, size)
+            maybe = np.flatnonzero(self.occurs[ngrams % len(self.occurs)])
+            found.append(ngrams[maybe] ^ mix(docs)[np.searchsorted(bounds, maybe, "right") - 1])
+        return np.sort(np.concatenate(found))
+
+
+def _count_present(
+    present: np.ndarray,
+    docs: np.ndarray,
+    ngrams: np.ndarray,
+    offsets: np.ndarray,
+    lists: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of a document and a list of n-grams: how many the document has, and of how many."""
+    totals = np.diff(offsets)[lists]
+    matched = np.zeros_like(totals)
+    for rows in bounded_slices(totals, _NGRAMS_AT_ONCE):
+        positions, bounds = select_lists(offsets, lists[rows])
+        wanted = ngrams[positions] ^ np.repeat(mix(docs[rows]), totals[rows])
+        matched[rows] = list_sums(find_sorted(present, wanted) >= 0, bounds, np.int64)
+    return matched, totals
