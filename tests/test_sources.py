@@ -11,12 +11,13 @@ from wattloom.cli import main
 from wattloom.jobs.corrections import CurrentReadings
 from wattloom.operators.frames import small_frame
 from wattloom.schema import BUILDINGS, READINGS
+from wattloom.sources import filesystem
 from wattloom.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from wattloom.sources.deliveries import WEATHER_FILES, judge_lines, read_lines
 from wattloom.sources.inputs import Inputs, read_parquet
 from wattloom.sources.meter_folders import MeterFolders
 from wattloom.sources.stored import AppendTable, KeyedTable
-from wattloom.sources.workspace import scratch_path, shared_folder
+from wattloom.sources.workspace import materialize, materialize_step, scratch_path, shared_folder
 
 PAIRS = "k int, v string"
 
@@ -111,8 +112,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_namesakes_in_two_folders_keep_their_own_headers(spark, tmp_path):
-    measures = {"d1": ("air_temperature,wind_speed", "30,4"), "d2": ("wind_speed,air_temperature", "4,30")}
-    for folder, (header, values) in measures.items():
+    measures = {"air_temperature,wind_speed": "30,4", "wind_speed,air_temperature": "4,30"}
+    for folder, (header, values) in zip(["d1", "d2"], measures.items()):
         (tmp_path / folder).mkdir()
         text = f"site_id,timestamp,{header}\n1,2016-01-01 00:00:00,{values}\n"
         (tmp_path / folder / "w.csv").write_text(text)
@@ -185,6 +186,20 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert scratch_path(spark, "example").startswith(shared_folder(spark))
 
 
+def test_a_step_removes_its_own_intermediate_tables_and_nothing_else(spark, tmp_path):
+    earlier, made = materialize(spark.range(3), "earlier"), []
+
+    def step():
+        made.append(materialize(earlier.where("id > 0"), "inner"))
+        return made[0]
+
+    assert materialize_step(step, "result").count() == 2
+    assert earlier.count() == 3
+    assert not any(filesystem.exists(spark, name) for name in made[0].inputFiles())
+    with pytest.raises(ValueError, match="not made by this run"):
+        filesystem.remove_from_run_folder(spark, str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT = re.compile(r"part-\d|meter=|_SUCCESS|_temporary|\.spark-staging|\..*\.crc")
 
+_run_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
@@ -69,9 +71,18 @@ def make_run_folder(spark: SparkSession, parent: str) -> str:
     filesystem, path = _resolve(spark, location)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    _run_folders.add(location)
     return location
 
 
+def remove_from_run_folder(spark: SparkSession, location: str) -> None:
+    """Remove an entry of a folder that `make_run_folder` has made in this process."""
+    if location.rpartition("/")[0] not in _run_folders:
+        raise ValueError(f"{location} was not made by this run")
+    filesystem, path = _resolve(spark, location)
+    filesystem.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from wattloom.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_paths_of_step: ContextVar[list[str]] = ContextVar("paths_of_step")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -18,7 +20,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     key = spark.sparkContext.applicationId, shared_folder(spark)
     if key not in _run_folders:
         _run_folders[key] = filesystem.make_run_folder(spark, shared_folder(spark))
-    return f"{_run_folders[key]}/{purpose}-{uuid4().hex[:12]}"
+    path = f"{_run_folders[key]}/{purpose}-{uuid4().hex[:12]}"
+    _paths_of_step.get([]).append(path)
+    return path
 
 
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -30,6 +34,22 @@ def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     return write_table(frame, scratch_path(frame.sparkSession, purpose), partition_by)
 
 
+def materialize_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the result of `step`, then remove the intermediate tables that it made on the way.
+
+    So a long job holds the tables of its current step only, and not those of all its earlier ones.
+    """
+    token = _paths_of_step.set(made := [])
+    try:
+        frame = step()
+    finally:
+        _paths_of_step.reset(token)
+    result = materialize(frame, purpose)
+    for path in made:
+        filesystem.remove_from_run_folder(frame.sparkSession, path)
+    return result
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored, partition columns last."""
     filesystem.require_replaceable(frame.sparkSession, path)
