@@ -115,14 +115,16 @@ def test_requests_get_a_column_for_each_trained_site_use_and_size(spark, inputs,
 
 def test_the_indicators_of_awkward_levels_can_be_stored(spark, odd_folder, tmp_path):
     main(["query", "one_hot", odd_folder, "--output", str(tmp_path)], spark)
-    assert spark.read.parquet(str(tmp_path)).count() == Inputs(spark, odd_folder)["requests"].count()
+    requests = Inputs(spark, odd_folder)["requests"]
+    assert spark.read.parquet(str(tmp_path)).count() == requests.count()
 
 
 def test_deliveries_are_quarantined_and_reconciled_on_their_way_to_features(spark, tmp_path):
     # Made-up exports; the last reading is corrupted on purpose.
     register = "site_id,building_id,primary_use,square_feet,year_built,floor_count"
+    meters = "building_id,meter,timestamp,meter_reading"
     files = {
-        "readings/a.csv": ["building_id,meter,timestamp,meter_reading", f"1,0,{at(0)},5", "1,0,?,5"],
+        "readings/a.csv": [meters, f"1,0,{at(0)},5", "1,0,?,5"],
         "weather/east/w.csv": ["site_id,timestamp,air_temperature,wind_speed", f"0,{at(0)},9,1"],
         "weather/west/w.csv": ["site_id,timestamp,wind_speed,air_temperature", f"0,{at(0)},2,9"],
         "buildings/b.csv": [register, "0,1,Inn,,1990,", "0,1.0,inn,800,NA,"],

@@ -85,7 +85,7 @@ def test_a_stored_model_scores_odd_rows_as_before(spark, features, learner, tmp_
     odd = features.withColumns(unseen)
     shuffled_columns = odd.select(*sorted(odd.columns))
     assert predictions(shuffled_columns, store.load()) == predictions(odd, models)
-    ranked = sorted(zip(models[0].importances(features.sparkSession), models[0].inputs.names), reverse=True)
+    ranked = sorted(zip(models[0].importances(spark), models[0].inputs.names), reverse=True)
     assert {"site_id_1", "age"} <= {name for _, name in ranked[:3]}
 
     with pytest.raises(LookupError, match="no model for meter 2"):
@@ -113,8 +113,8 @@ def test_leaves_respect_their_limits(features, learner):
 def two_switches(features, label):
     """Rows whose ln(1 + reading) is a formula of two balanced 0/1 inputs a and b."""
     rows = features.where("id < 400").selectExpr("*", "id % 2 as a", "id div 2 % 2 as b")
-    columns = {"air_temperature": "double(a)", "wind_speed": "double(b)", "age": "0", "site_id": "0L"}
-    columns |= {"primary_use": "'Office'", "meter_reading": f"expm1({label})"}
+    columns = {"air_temperature": "double(a)", "wind_speed": "double(b)", "age": "0"}
+    columns |= {"site_id": "0L", "primary_use": "'Office'", "meter_reading": f"expm1({label})"}
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 

@@ -35,7 +35,7 @@ class InputSpec:
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add `features`, a sparse vector of the inputs in the order of `names`."""
-        numeric = {f"_input_{name}": F.expr(f"nvl({name}, {MISSING_INPUT}D)") for name in self.numeric}
+        numeric = {f"_input_{n}": F.expr(f"nvl({n}, {MISSING_INPUT}D)") for n in self.numeric}
         levels = [f"_{column}" for column in CATEGORY_COLUMNS]
         indicators = [f"{name}_indicators" for name in levels]
         stages = [

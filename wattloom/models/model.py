@@ -75,8 +75,8 @@ class MeterModel:
 
         The trees are walked once. Like any prediction, those of a cut model are never negative.
         """
-        leaves = self._nodes(examples.sparkSession).query("input < 0")
-        values = (leaves["value"] * np.take(self.members[0].trees.treeWeights, leaves["tree"])).values
+        trees, leaves = self.members[0].trees, self._nodes(examples.sparkSession).query("input < 0")
+        values = leaves["value"].to_numpy() * np.take(trees.treeWeights, leaves["tree"])
         first_leaves = np.searchsorted(leaves["tree"], np.arange(self.tree_count))
 
         def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +91,7 @@ class MeterModel:
             rounds = np.arange(1, len(squares) + 1, dtype=np.int32)
             yield pa.record_batch({"rounds": rounds, "squares": squares, "weight": weight})
 
-        walker = self.members[0].trees.copy().setPredictionCol("").setLeafCol("leaves")
+        walker = trees.copy().setPredictionCol("").setLeafCol("leaves")
         numbers = vector_to_array("leaves", "float32").cast("array<int>").alias("leaves")
         walked = walker.transform(self.inputs.with_vector(examples))
         sums = walked.select("label", "weight", numbers).mapInArrow(

@@ -48,7 +48,9 @@ def fit_cells(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
 
     All cells of a level that never consumed anything are fitted as zero.
     """
-    totals = cells.selectExpr("*", "row_count * observed_mean as observed", "1D * row_count as fitted")
+    totals = cells.selectExpr(
+        "*", "row_count * observed_mean as observed", "double(row_count) as fitted"
+    )
     level_means = " * ".join(f"pow(ratio_{factor}, 1 / {len(factors)})" for factor in factors)
     state = _with_ratios(totals, factors).withColumns(
         {"fitted": F.expr(f"fitted * {level_means}"), "moves": F.array().cast("array<double>")}
@@ -107,13 +109,13 @@ def _newton_weights(state: DataFrame, factor_count: int) -> dict[int, list[float
 def _stepped(state: DataFrame, weights: dict[int, list[float]]) -> DataFrame:
     """Follow the weighted moves as far as raises each meter's likelihood most."""
     meter = F.col("meter").cast("string")
-    heading = F.expr("nvl(aggregate(zip_with(moves, weights, (m, w) -> m * w), 0D, (a, b) -> a + b), 0)")
-    weighted = state.withColumn("weights", nested_literal(weights, "map<string,array<double>>")[meter])
-    headed = weighted.withColumn("heading", F.explode(F.array(heading)))
-    gains = {
-        repr(length): {"gain": f"sum(observed * {length}D * heading - fitted * expm1({length}D * heading))"}
-        for length in STEP_LENGTHS
-    }
+    own_weights = nested_literal(weights, "map<string,array<double>>")[meter]
+    terms = F.zip_with("moves", own_weights, lambda move, weight: move * weight)
+    heading = F.coalesce(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
+    # Behind a generator, the heading is computed once and not again for every length.
+    headed = state.withColumn("heading", F.explode(F.array(heading)))
+    gain = "sum(observed * {0}D * heading - fitted * expm1({0}D * heading))"
+    gains = {str(length): {"gain": gain.format(length)} for length in STEP_LENGTHS}
     trials = summarize_each(headed.where("fitted > 0"), ["meter"], "length", gains)
     best = summarize(trials, ["meter"], length="max_by(double(length), gain)").collect()
     length = nested_literal(dict(best), "map<string,double>")[meter]

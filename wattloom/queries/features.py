@@ -49,7 +49,7 @@ def building_size_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request with a named 0/1 column for each site, use and size class that is trained on."""
+    """Every request with a named 0/1 column for each trained site, use and size class."""
     inputs = Inputs(spark, folder)
     training, limits = features.training_table(*inputs.training)
     requests = features.scoring_features(*inputs.scoring, limits)

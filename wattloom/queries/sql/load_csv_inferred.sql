@@ -16,7 +16,7 @@ WITH texts AS (
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 ), cells AS (
     SELECT table_name, column_name, true AS is_cell,
-           CASE WHEN text NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null') THEN text END AS text
+           if(text IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null'), NULL, text) AS text
     FROM texts
 )
 SELECT table_name, column_name, ordinal_position::INT AS position,

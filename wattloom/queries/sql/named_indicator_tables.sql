@@ -14,8 +14,8 @@ WITH sides AS (
     SELECT *, row_number() OVER (PARTITION BY meter, lower(indicator) ORDER BY position) AS namesake
     FROM {{category_levels}}
 )
-SELECT meter, indicator, indicator || if(namesake = 1, '', '_' || namesake) AS column_name, position,
-       count(meter_reading) AS training_ones, count(*) - count(meter_reading) AS scoring_ones,
-       avg(meter_reading) AS mean_reading
+SELECT meter, indicator, indicator || if(namesake = 1, '', '_' || namesake) AS column_name,
+       position, count(meter_reading) AS training_ones,
+       count(*) - count(meter_reading) AS scoring_ones, avg(meter_reading) AS mean_reading
 FROM named JOIN cells USING (meter, source_column, level)
 GROUP BY ALL

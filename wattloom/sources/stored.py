@@ -110,7 +110,8 @@ class _LayeredTable:
             layers = [*manifest.get(part, []), new]
             kept, tier = self._plan_merge(layers)
             if kept < len(layers):
-                to_merge[part], layers = layers[kept:], [*layers[:kept], _Layer(merged_folder, tier)]
+                to_merge[part] = layers[kept:]
+                layers[kept:] = [_Layer(merged_folder, tier)]
             manifest[part] = layers
         if to_merge:
             merged = self._combined(to_merge).select(*self.schema.names, self._partition)
@@ -183,8 +184,8 @@ class KeyedTable(_LayeredTable):
 
     def _combined(self, manifest: _Manifest) -> DataFrame:
         def at_depth(depth: int) -> DataFrame:
-            stacks = manifest.items()
-            return self._scan((part, layers[depth]) for part, layers in stacks if depth < len(layers))
+            deep_enough = (part for part in manifest if depth < len(manifest[part]))
+            return self._scan((part, manifest[part][depth]) for part in deep_enough)
 
         changes = list(map(at_depth, range(1, max(map(len, manifest.values()), default=0))))
         if not changes:
@@ -196,6 +197,6 @@ class KeyedTable(_LayeredTable):
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
-        rows = union_all(rows.withColumn("_depth", F.lit(n)) for n, rows in enumerate(changes))
+        rows = union_all(layer.withColumn("_depth", F.lit(n)) for n, layer in enumerate(changes))
         latest = summarize(rows, self.keys, _depth="max(_depth)")
         return lookup(rows, latest, [*self.keys, "_depth"], "left_semi")

@@ -25,9 +25,9 @@ CALENDARS = schema_of(*SERIES).add("edges", ArrayType(DateType()))
 def forward_fill(readings: DataFrame, output: str) -> StreamJob:
     """Keep, for every time with a null reading, its series' latest known value up to that time.
 
-    A batch is filled together with only what can bear on it. For a null, those are the stored values
-    of its day and of the series' previous day with any. For a value, they are the stored fills from
-    its day to the series' next day with any. The calendars tell those days; no others are read.
+    A batch is filled together with only what can bear on it. A null needs the stored values of its
+    day and of the series' previous day with any. A value may change the stored fills from its day
+    to the series' next day with any. The calendars tell those days, and no others are read.
     """
     spark = readings.sparkSession
     known = daily_table(spark, f"{output}/known", READINGS)
