@@ -26,7 +26,7 @@ from wattloom.llm.queries import (
 from wattloom.llm.tokenization import Encoder
 from wattloom.llm.toxicity import with_toxicity
 from wattloom.session import build_session
-from wattloom.sources.workspace import materialize, write_table
+from wattloom.sources.workspace import materialize_step, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,11 +79,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's documents, and return the packed pieces.
+
+    Once a stage's result is stored, its input and its intermediate tables are removed.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return materialize_step(lambda: stage(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
 
 
 if __name__ == "__main__":
