@@ -1,14 +1,16 @@
 """The text operators with their production settings, over a folder of Parquet tables.
 
 The tables are `documents` (doc_id, text, lang, ...), `labels` (doc_id, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url, html).
+(item_id, text), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import urls
+from wattloom.llm.chat import format_conversations
 from wattloom.llm.decontamination import with_leaks
+from wattloom.llm.fingerprints import with_fingerprint
 from wattloom.llm.language import fit_languages, with_language
 from wattloom.llm.line_templates import remove_template_lines
 from wattloom.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
@@ -70,6 +72,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return checked.selectExpr("doc_id", "size(leaks) > 0 as contaminated", "leaks")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's similarity digest."""
+    return with_fingerprint(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose templates recur, and how many those were."""
     return remove_template_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -86,6 +93,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(docs, NearDuplicateSettings(shingle_words=4))
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as one marked-up text, with the spans of the assistant's texts."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict. The model learns from which URLs mention an unwanted term."""
     pages = read_table(spark, folder, "pages")
