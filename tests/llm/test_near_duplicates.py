@@ -87,7 +87,7 @@ def test_signatures_within_the_limit_share_a_masked_chunk_wherever_they_differ(l
 def test_components_across_many_tasks(spark):
     chance = random.Random(2)
     path = chance.sample(range(-60, 60), 120)
-    edges = [*zip(path, path[1:]), *((2**60, 2**60 + n) for n in range(80))]
+    edges = [*zip(path, path[1:]), *((2**60, 2**60 + n) for n in range(-40, 40))]
     edges += [(chance.randint(100, 300), chance.randint(100, 300)) for _ in range(120)]
     frame = small_frame(spark, [*edges, *edges[:9], (None, 1)], "left long, right long")
     roots = least_reachable({node for edge in edges for node in edge}, edges)

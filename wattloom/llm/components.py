@@ -26,14 +26,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     links = pairs.selectExpr("greatest(a, b) as id", "least(a, b) as root").distinct()
     links = materialize(links, "edges")
     tasks = links.count() // edges_per_task + 1
+    # The first deal splits the edges of every hub. After it, an id has at most one edge per task.
+    dealt = links.repartition(tasks, "id", "root")
     while True:
-        links = materialize(links.repartition(tasks, "id").mapInArrow(_contract, EDGES), "stars")
+        links = materialize(dealt.mapInArrow(_contract, EDGES), "stars")
         least = summarize(links, ["id"], onward="min(root)", roots="count(*)")
         jumps = lookup(links, least.selectExpr("id as root", "onward"), ["root"])
         chains, forks = jumps.where("onward is not null"), least.where("roots > 1")
         if chains.select("id").union(forks.select("id")).isEmpty():
             return links
-        links = jumps.selectExpr("id", "coalesce(onward, root) as root")
+        dealt = jumps.selectExpr("id", "coalesce(onward, root) as root").repartition(tasks, "id")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
