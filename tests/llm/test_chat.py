@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.support import AS_IF_HUGE, rows_of, settings
 from wattloom.llm.chat import TURN_END, TURN_START, format_conversations, parse_turns, unescape
 from wattloom.operators.frames import small_frame
 
@@ -19,7 +20,7 @@ def read_back(spark, rows, **options):
     results = {"turns": parse_turns(text), "loss": F.transform(masked, unescape)}
     parts = format_conversations(turns, **options).withColumns(results)
     found = {}
-    for part in parts.orderBy("section", "part").collect():
+    for part in parts.orderBy("part").collect():
         assert part.formatted.count(TURN_START) == part.formatted.count(TURN_END) == part.n_turns
         assert part.n_turns <= options.get("max_turns", part.n_turns)
         parsed, masked = found.setdefault(part.conv_id, ([], []))
@@ -66,7 +67,12 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     assert read_back(spark, []) == {}
 
 
-def test_a_huge_conversation_continues_in_further_rows(spark):
+def test_only_a_huge_conversation_continues_in_further_rows(spark):
     numbers = [*range(-20, 50), *[50] * 30, *range(51, 100)]
-    rows = [(1, turn, "assistant", f"{position:03}") for position, turn in enumerate(numbers)]
-    assert read_back(spark, rows, max_turns=8)[1][1] == [row[3] for row in rows]
+    huge = [(None, turn, "assistant", f"{position:03}") for position, turn in enumerate(numbers)]
+    huge += [(None, None, "assistant", "again")] * 20
+    sparse = [(2, 10**power, "user", "x") for power in range(8)]
+    with settings(spark, AS_IF_HUGE):
+        assert read_back(spark, huge + sparse, max_turns=8)[None][1] == [row[3] for row in huge]
+    whole = format_conversations(small_frame(spark, sparse, TURNS), max_turns=8)
+    assert rows_of(whole, "part", "n_turns") == [(0, 8)]

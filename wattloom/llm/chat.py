@@ -13,12 +13,15 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import PORTION_BYTES, plain_strings, string_bytes, whole_groups
 from wattloom.llm.columns import as_text
 from wattloom.llm.ragged import bounded_slices, list_sums, offsets_of, ranges
+from wattloom.operators.duplicates import flag_duplicates
+from wattloom.operators.joins import lookup
+from wattloom.sources.workspace import materialize
 
 TURN_START = "<|im_start|>"
 ROLE_END = "\n"
@@ -30,7 +33,7 @@ _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "<\\n"))
 
 _MARKERS = {0: TURN_START, 2: ROLE_END, 4: TURN_END}
 _ROLE, _TEXT, _SEGMENTS = 1, 3, 5
-_PART = ("conversation", "section", "part")
+_PART = ("conversation", "part")
 
 
 def format_conversations(
@@ -42,35 +45,26 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """Per conversation: its id, `section`, `part`, `n_turns`, the `formatted` text, `loss_spans`.
+    """Per conversation: its id, `part`, `n_turns`, the `formatted` text and its `loss_spans`.
 
     The spans (start, end) count code points from 0 and cover exactly the texts of `loss_roles`.
     Turns are ordered by their number, null last, and ties by role and text. Repeated rows stay. A
     null role or text is empty, and rows without a conversation id form one conversation.
 
-    A row holds `max_turns` at most. A longer conversation continues in further rows, in the order
-    of `section` (turn number over `max_turns`) and `part`, and is spread over many tasks. Turns
-    without a number end section 0.
+    A row holds `max_turns` at most. A longer conversation continues in parts 1, 2 and so on, and is
+    spread over many tasks.
     """
-    number = F.col(turn).cast("long")
-    rows = turns.select(
-        F.col(conv_id).alias("conversation"),
-        F.coalesce(F.call_function("div", number, F.lit(max_turns)), F.lit(0)).alias("section"),
-        number.alias("turn"),
-        as_text(role).alias("role"),
-        as_text(text).alias("text"),
-    )
-    order = F.asc_nulls_last("turn"), "role", "text"
-    position = F.row_number().over(Window.partitionBy("conversation", "section").orderBy(*order))
-    ordered = rows.withColumn("part", F.floor((position - 1) / max_turns))
-    escaped = ordered.sortWithinPartitions("conversation", "section", *order).select(
+    rows = turns.select(F.col(conv_id), F.col(turn), as_text(role), as_text(text))
+    rows = rows.toDF("conversation", "turn", "role", "text")
+    parts = _with_part(rows, max_turns).repartition(*_PART)
+    escaped = parts.sortWithinPartitions(*_PART, F.asc_nulls_last("turn"), "role", "text").select(
         *_PART,
         F.col("role").isin(*loss_roles).alias("has_loss"),
         _replace_each(F.col("role"), _ROLE_ESCAPES).alias("role"),
         _replace_each(F.col("text"), _TEXT_ESCAPES).alias("text"),
     )
     schema = (
-        f"conversation {rows.dtypes[0][1]}, section long, part long, n_turns long,"
+        f"conversation {rows.dtypes[0][1]}, part long, n_turns long,"
         " formatted string, loss_spans array<struct<start long, end long>>"
     )
     return escaped.mapInArrow(_format_batches, schema).withColumnRenamed("conversation", conv_id)
@@ -94,6 +88,20 @@ def unescape(escaped: Column) -> Column:
     return _replace_each(escaped, [(new, old) for old, new in reversed(_ROLE_ESCAPES)])
 
 
+def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Add each turn's `part`. Only the turns of overlong conversations have to be numbered."""
+    key = ["conversation"]
+    overlong = rows.groupBy(*key).count().where(F.col("count") > max_turns)
+    overlong = materialize(overlong.select(*key), "overlong-conversations")
+    ordinary = lookup(rows, overlong, key, "left_anti").withColumn("part", F.lit(0).cast("long"))
+    if overlong.isEmpty():
+        return ordinary
+    # Inside a struct, a null id is a key like any other.
+    keyed = lookup(rows, overlong, key, "left_semi").withColumn("key", F.struct(*key))
+    part = f"(occurrence - 1) div {max_turns} as part"
+    return ordinary.union(flag_duplicates(keyed, ["key"]).selectExpr(*rows.columns, part))
+
+
 def _replace_each(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), pairs, text)
 

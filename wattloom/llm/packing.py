@@ -27,7 +27,7 @@ PLACEMENT = ("sequence_id", "offset", "partition_id", "partition_sequences", "pa
 _PLACED = ", ".join(
     f"{name} long" for name in ("item", "length", *PLACEMENT, "sequence_length", "full_sequences")
 )
-_PARTITIONS_PER_ROUND = 1 << 32
+_PARTITION_IDS_PER_EXCHANGE = 1 << 32
 
 
 def cut_documents(
@@ -122,7 +122,7 @@ def _place(items: DataFrame, capacity: int, partition_pieces: int, max_exchanges
         partitions = max(1, -(-loose_pieces // partition_pieces))
         target = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions))
         dealt = loose.select("item", "length", "sequence_id").withColumn(
-            "partition_id", target + exchange * _PARTITIONS_PER_ROUND
+            "partition_id", target + exchange * _PARTITION_IDS_PER_EXCHANGE
         )
         placed = materialize(dealt.groupBy("partition_id").applyInArrow(pack, _PLACED), "placed")
         if partitions == 1 or exchange == max_exchanges:
