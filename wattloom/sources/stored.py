@@ -23,7 +23,7 @@ from wattloom.sources import filesystem
 # More than there are days from the year 1 to 9999.
 MAX_PARTITIONS = 4_000_000
 
-_PART = "part"
+_PART, _WHOLE_TABLE = "part", "all"
 _SNAPSHOT_TIER = 1_000
 
 
@@ -51,7 +51,8 @@ class _LayeredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.max_changes = max_changes
-        value = F.lit("all") if partition_by is None else partition_by.cast("string")
+        self._is_partitioned = partition_by is not None
+        value = partition_by.cast("string") if self._is_partitioned else F.lit(_WHOLE_TABLE)
         self._partition = F.coalesce(value, F.lit("none")).alias(_PART)
 
     def has_batch(self, batch: int) -> bool:
@@ -127,8 +128,11 @@ class _LayeredTable:
         return (kept if tier else len(layers)), tier
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        path = f"{self.path}/{folder}"
+        if self._is_partitioned:
+            rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", _PART)
+        else:
+            rows.drop(_PART).write.parquet(f"{path}/{_PART}={_WHOLE_TABLE}", "overwrite")
 
     def _partitions_in(self, folder: str) -> list[str]:
         names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
