@@ -5,16 +5,17 @@ misspelling that was never seen shares most of its vectors with the right spelli
 of a passage are averaged, and a softmax over a linear layer tells toxic from clean. Passages cover
 the whole text, which is as toxic as its worst passage: a long clean tail cannot dilute an insult.
 
-Embeddings and layer are trained together in NumPy, on a sample with the bounds of
-`ToxicitySettings`. The model has a fixed size, and scoring needs no shuffle.
+Embeddings and layer are trained together in NumPy, by one task, on a sample with the bounds of
+`ToxicitySettings`. The model's size is bounded as well, and scoring needs no shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import plain_strings, with_text_columns
@@ -30,6 +31,7 @@ from wattloom.llm.ragged import (
 )
 from wattloom.llm.words import lower_case_words, words_in_portions
 from wattloom.operators.frames import summarize, union_all
+from wattloom.sources.workspace import materialize
 
 CLEAN, TOXIC = 0, 1
 
@@ -37,6 +39,7 @@ _WORDS_AT_ONCE = 30_000
 _LAYER_RATE, _BIAS_RATE = 0.05, 0.3
 _INITIAL_BIAS = (2.0, -2.0)
 _MAX_DEVIATIONS = 3.5
+_WEIGHTS = {"trained": "int", "embeddings": "float", "layer": "double", "bias": "double"}
 
 
 @dataclass(frozen=True)
@@ -73,19 +76,20 @@ class _Bags(NamedTuple):
     def means(self, embeddings: np.ndarray) -> np.ndarray:
         return list_sums(embeddings.take(self.rows, axis=0) * self.weights[:, None], self.offsets)
 
-    def restricted(self, allowed: np.ndarray) -> "_Bags":
-        """Without the other rows, which leaves the means as they are if those rows are zero."""
-        kept = np.flatnonzero(allowed[self.rows])
-        return _Bags(self.rows[kept], self.weights[kept], np.searchsorted(kept, self.offsets))
+    def restricted(self, trained: np.ndarray) -> "_Bags":
+        """With only the sorted `trained` rows, renumbered from 0. The others add nothing."""
+        kept = np.flatnonzero(np.isin(self.rows, trained, kind="table"))
+        rows = np.searchsorted(trained, self.rows[kept])
+        return _Bags(rows, self.weights[kept], np.searchsorted(kept, self.offsets))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Embeddings (buckets x dimensions), which of them are `trained`, and the layer with biases."""
+    """The `trained` buckets with their embeddings, all others being zero, and the linear layer."""
 
     settings: ToxicitySettings
-    embeddings: np.ndarray
     trained: np.ndarray
+    embeddings: np.ndarray
     layer: np.ndarray
     bias: np.ndarray
 
@@ -150,9 +154,20 @@ def fit_toxicity(
         labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label")).dropna(),
         settings,
     )
-    table = sample.toArrow().sort_by("draw")
-    texts = plain_strings(table["text"].combine_chunks())
-    return train(texts, table["label"].to_numpy(), settings)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.concat_batches(batches).sort_by("draw")
+            model = train(plain_strings(rows["text"]), rows["label"].to_numpy(), settings)
+            yield pa.record_batch({name: [getattr(model, name).ravel()] for name in _WEIGHTS})
+
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in _WEIGHTS.items())
+    fitted = sample.coalesce(1).mapInArrow(fit, schema).toArrow()
+    if not fitted.num_rows:
+        return _untrained(settings, np.zeros(0, np.int32))
+    trained, embeddings, layer, bias = (column[0].values.to_numpy() for column in fitted.columns)
+    shaped = embeddings.reshape(-1, settings.dimensions), layer.reshape(-1, 2)
+    return ToxicityModel(settings, trained, *shaped, bias)
 
 
 def with_toxicity(
@@ -167,29 +182,22 @@ def with_toxicity(
 
 def train(texts: pa.StringArray, labels: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """Fit embeddings and layer together by stochastic gradient descent, on labels of 0 and 1."""
-    random = np.random.default_rng(settings.seed)
-    model = ToxicityModel(
-        settings,
-        embeddings=np.zeros((settings.buckets, settings.dimensions), np.float32),
-        trained=np.zeros(settings.buckets, bool),
-        layer=random.normal(size=(settings.dimensions, 2)) * 2 / np.sqrt(settings.dimensions),
-        bias=np.array(_INITIAL_BIAS),
-    )
     classes = [np.flatnonzero(labels == label) for label in (CLEAN, TOXIC)]
     if not all(map(len, classes)):
-        return model
+        return _untrained(settings, np.zeros(0, np.int32))
 
     words = words_in_portions(texts)
     bags = _subwords(words.vocabulary, settings)
     holders = np.zeros((2, settings.buckets), np.float32)
     for label, codes in zip(labels, np.split(words.codes, words.offsets[1:-1])):
         holders[label][bags.rows[select_lists(bags.offsets, codes)[0]]] += 1
-    # Averaging divides both a word's gradient and its effect by the length of a passage.
-    rates = _evidence(holders, min(map(len, classes)))
-    rates *= settings.learning_rate * settings.passage_words**2
-    model.trained[:] = rates > 0
+    evidence = _evidence(holders, min(map(len, classes)))
+    model = _untrained(settings, np.flatnonzero(evidence).astype(np.int32))
     bags = bags.restricted(model.trained)
 
+    # Averaging divides both a word's gradient and its effect by the length of a passage.
+    rates = evidence[model.trained] * settings.learning_rate * settings.passage_words**2
+    random = np.random.default_rng(settings.seed)
     for step in np.linspace(1, 0, settings.steps, endpoint=False):
         batch = np.concatenate(list(map(random.choice, classes, settings.batch_documents)))
         positions, offsets = select_lists(words.offsets, batch)
@@ -197,6 +205,13 @@ def train(texts: pa.StringArray, labels: np.ndarray, settings: ToxicitySettings)
     return model
 
 
+def _untrained(settings: ToxicitySettings, buckets: np.ndarray) -> ToxicityModel:
+    size = settings.dimensions
+    layer = np.random.default_rng(settings.seed).normal(0, 2 / np.sqrt(size), (size, 2))
+    embeddings = np.zeros((len(buckets), size), np.float32)
+    return ToxicityModel(settings, buckets, embeddings, layer, np.array(_INITIAL_BIAS))
+
+
 def _evidence(holders: np.ndarray, smaller_class: int) -> np.ndarray:
     """From 0 to 1, how surely each subword leans to a class, given the documents that hold it.
 
@@ -236,16 +251,20 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
     """Per class, the documents whose ids have the least hashes, as far as the bounds allow."""
     marks = summarize(labels, ["id"], label="max(cast(cast(label as double) != 0 as int))")
     marks = marks.withColumn("draw", F.xxhash64("id") / 2.0**64 + 0.5)
-    sizes = dict(marks.groupBy("label").count().collect())
+    counts = dict(marks.groupBy("label").count().collect())
 
     def first_drawn(label: int) -> DataFrame:
         # Thinning first spares the one task that ranks the draws from getting rows of every task.
-        share = (2 * settings.max_documents + 100) / sizes.get(label, 1)
+        share = (2 * settings.max_documents + 100) / counts.get(label, 1)
         thinned = marks.where((F.col("label") == label) & (F.col("draw") <= share))
         return thinned.orderBy("draw").limit(settings.max_documents)
 
     chosen = F.broadcast(union_all(map(first_drawn, (CLEAN, TOXIC))))
     texts = summarize(docs.join(chosen, "id"), ["label", "draw"], text="max(text)")
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
-    fitting = texts.where(F.octet_length("text") <= settings.max_bytes).withColumn("bytes", so_far)
-    return fitting.where(F.col("bytes") <= settings.max_bytes)
+    sized = texts.withColumn("size", F.octet_length("text").cast("long"))
+    sized = materialize(sized.where(F.col("size") <= settings.max_bytes), "labelled-sample")
+
+    sizes = sized.drop("text").toArrow().to_pandas().sort_values("draw")
+    fitting = sizes[sizes.groupby("label")["size"].cumsum() <= settings.max_bytes]
+    last_draws = fitting.groupby("label")["draw"].max().reindex([CLEAN, TOXIC], fill_value=-1.0)
+    return sized.where(F.col("draw") <= F.lit(last_draws.tolist())[F.col("label")])
