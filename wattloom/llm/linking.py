@@ -1,6 +1,6 @@
 """The components of a similarity graph whose links lie inside known groups, without listing pairs.
 
-A task searches a tile of bounded size and returns only a spanning forest of its links. A group that
+A task searches a tile of bounded size and returns at most one edge for each member. A group that
 is too large for a tile is cut into blocks, which share a few members so that they grow together.
 Only the members that are then outside the group's main component are compared with the other
 blocks. So a huge family of near copies costs linear work, and still no connection is lost.
@@ -89,37 +89,38 @@ def _span_tiles(
         for tiles in bounded_slices(list_sums(batch["weight"].to_numpy(), offsets), weight):
             bounds = offsets[tiles.start : tiles.stop + 1]
             rows = batch[bounds[0] : bounds[-1]]
-            left, right = _span(test_for(rows), rows["root"].to_numpy(), bounds - bounds[0])
-            yield pa.record_batch({"id": rows["id"].take(right), "root": rows["id"].take(left)})
+            ids = rows["id"].to_numpy()
+            least = ids[_span(test_for(rows), rows["root"].to_numpy(), bounds - bounds[0])]
+            yield pa.record_batch({"id": ids[ids != least], "root": least[ids != least]})
 
 
 def _span(linked: PairTest, roots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Pairs of rows that connect all that is connected inside each tile."""
+    """For each row, the first row of its tile that it is connected with."""
     # Most tiles are settled by testing their first member against the others, all tiles at once.
-    sizes = np.diff(offsets)
-    pairs = np.stack([np.repeat(offsets[:-1], sizes), np.arange(offsets[-1])])
-    pairs = pairs[:, pairs[0] != pairs[1]]
-    hits = linked(*pairs)
-    edges = [pairs[:, hits]]
-    misses = list_sums(~hits, offsets - np.arange(len(offsets)), np.int64)
+    sizes, origins = np.diff(offsets), np.arange(offsets[-1])
+    firsts = np.repeat(offsets[:-1], sizes)
+    others = np.flatnonzero(origins != firsts)
+    hits = others[linked(firsts[others], others)]
+    origins[hits] = firsts[hits]
+    misses = list_sums(origins != firsts, offsets, np.int64)
     for tile in np.flatnonzero((misses > 0) & (sizes > 2)):
-        edges += _search(linked, roots, np.arange(offsets[tile], offsets[tile + 1]))
-    return np.hstack(edges)
+        for rows in _components(linked, roots, np.arange(offsets[tile], offsets[tile + 1])):
+            origins[rows] = rows[0]
+    return origins
 
 
-def _search(linked: PairTest, roots: np.ndarray, unseen: np.ndarray) -> Iterator[np.ndarray]:
+def _components(linked: PairTest, roots: np.ndarray, unseen: np.ndarray) -> Iterator[list[int]]:
     """Grow one component after the other. Rows are tested only against those not yet reached."""
-    reached, waiting = unseen[:0], []
     while len(unseen):
-        if not waiting and not len(reached):
-            reached = unseen[:1]
-        if len(reached):
-            # Rows that are known to be connected with the ones just reached come along untested.
-            along = find_sorted(np.sort(roots[reached]), roots[unseen]) >= 0
-            waiting += unseen[along].tolist()
-            unseen = unseen[~along]
-        row = np.full(len(unseen), waiting.pop())
-        hits = linked(row, unseen)
-        reached = unseen[hits]
-        if len(reached):
-            yield np.stack([row[hits], reached])
+        component, tested, reached = [], 0, unseen[:1]
+        while True:
+            if len(reached):
+                # Rows that are known to be connected with those just reached come along untested.
+                along = find_sorted(np.sort(roots[reached]), roots[unseen]) >= 0
+                component += unseen[along].tolist()
+                unseen = unseen[~along]
+            if tested == len(component) or not len(unseen):
+                break
+            reached = unseen[linked(np.full(len(unseen), component[tested]), unseen)]
+            tested += 1
+        yield component
