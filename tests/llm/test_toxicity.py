@@ -1,5 +1,6 @@
 """The subword model finds insults, also misspelled or buried ones, and leaves clean text alone."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -82,3 +83,11 @@ def test_held_out_accuracy_on_the_sample_tables(spark, larger_folder):
     scores = queries.toxicity_scores(spark, larger_folder).where("held_out")
     judged = scores.join(queries.read_table(spark, larger_folder, "labels"), "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in judged]) > 0.9
+
+
+def test_each_class_of_held_out_documents_is_recognised(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scores = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = scores.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.85 and flagged[0] < 0.01

@@ -38,7 +38,7 @@ CLEAN, TOXIC = 0, 1
 _WORDS_AT_ONCE = 30_000
 _LAYER_RATE, _BIAS_RATE = 0.05, 0.3
 _INITIAL_BIAS = (2.0, -2.0)
-_MAX_DEVIATIONS = 3.5
+_MAX_DEVIATIONS = 2.0
 _WEIGHTS = {"trained": "int", "embeddings": "float", "layer": "double", "bias": "double"}
 
 
@@ -58,7 +58,7 @@ class ToxicitySettings:
     passage_words: int = 64
     steps: int = 400
     batch_documents: tuple[int, int] = (48, 16)
-    learning_rate: float = 100.0
+    learning_rate: float = 300.0
     seed: int = 0
 
 
