@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, words
-from wattloom.llm import queries
+from tests.support import AS_IF_HUGE, rows_of, settings
+from wattloom.llm import decontamination, queries
 from wattloom.llm.bm25 import K1, B, BlockMaxIndex
 from wattloom.llm.decontamination import LeakSettings, drop_contaminated, with_leaks
 from wattloom.llm.ragged import offsets_of
@@ -66,6 +67,25 @@ def test_copied_restyled_edited_and_partial_items_are_found(spark, index_bytes):
     assert [found[n] for n in range(len(texts))] == [[n] for n in leaks] + [[]] * (len(texts) - 6)
 
 
+def test_a_benchmark_in_several_parts_stores_hits_but_no_texts(spark, monkeypatch):
+    stored, materialize = [], decontamination.materialize
+
+    def record(frame, purpose):
+        stored.append(frame.columns)
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(decontamination, "materialize", record)
+    items = [prose(number, 30) for number in range(12)]
+    benchmark = small_frame(spark, list(enumerate(items)), ITEMS)
+    docs = documents(spark, [" ".join(items), items[5], None]).selectExpr("*", "1 as leaks_key")
+    with settings(spark, AS_IF_HUGE):
+        checked = with_leaks(docs.union(docs), benchmark, LeakSettings(index_bytes=1000))
+        found = [(doc, list(held)) for doc, held in rows_of(checked, "doc_id", "leaks.item_id")]
+    assert checked.columns == [*docs.columns, "leaks"]
+    assert sorted(found) == sorted([(0, list(range(12))), (1, [5]), (2, [])] * 2)
+    assert len(stored) > 2 and not any("text" in columns for columns in stored)
+
+
 def test_question_and_answer_are_verified_apart(spark):
     # Made-up test items.
     rows = [("long", prose(1, 20), "Quuxville"), ("short", "Who wrote it?", "Nobody Q")]

@@ -5,7 +5,8 @@ above a threshold. A retrieved item has leaked if the n-grams of its question or
 verified in the document. Case, punctuation and spacing play no part.
 
 The index travels to the documents, which are not shuffled. A benchmark that is too large for one
-index is split, and the documents are read once for each part.
+index is split. The texts are then read once more for each further part, of which only the hits are
+stored, and one join brings those to the documents.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,7 @@ from wattloom.llm.ragged import (
     sorted_distinct,
 )
 from wattloom.llm.words import lower_case_words
+from wattloom.operators.frames import summarize, union_all
 from wattloom.sources.workspace import materialize
 
 _QUERIES_AT_ONCE = 1024
@@ -88,16 +90,25 @@ def with_leaks(
         as_text(question).alias("question"),
         as_text(answer or F.lit("")).alias("answer"),
     )
-    found = unused_name(docs, "found")
+    found, further, key = (unused_name(docs, f"{output}_{n}") for n in ("found", "further", "key"))
     leak = f"struct<item_id {items.dtypes[0][1]}, question_overlap double, answer_overlap double>"
-    for number, part in enumerate(_parts(items, settings.index_bytes)):
-        # Storing the result so far lets go of the previous index.
-        docs = materialize(docs, "leaks") if number else docs
+    text_key = F.md5(as_text(text)).alias(key)
+
+    def search(rows: DataFrame, part: pa.Table) -> DataFrame:
         index = _ItemIndex(part, settings)
-        docs = with_text_columns(docs, [text], f"{found} array<{leak}>", index.find_leaks)
-        leaks = F.concat(output, found) if number else F.col(found)
-        docs = docs.withColumn(output, F.sort_array(leaks)).drop(found)
-    return docs
+        return with_text_columns(rows, [text], f"`{found}` array<{leak}>", index.find_leaks)
+
+    def stored_hits(part: pa.Table) -> DataFrame:
+        leaking = search(docs.select(text), part).where(F.size(found) > 0)
+        return materialize(leaking.select(text_key, found).distinct(), "leaks")
+
+    parts = _parts(items, settings.index_bytes)
+    checked, leaks = search(docs, next(parts)), F.col(found)
+    if hits := list(map(stored_hits, parts)):
+        per_text = summarize(union_all(hits), [key], **{further: F.flatten(F.collect_list(found))})
+        checked = checked.select("*", text_key).join(materialize(per_text, "leaks"), key, "left")
+        leaks = F.concat(found, F.coalesce(further, F.array()))
+    return checked.withColumn(output, F.sort_array(leaks)).drop(found, further, key)
 
 
 def drop_contaminated(
