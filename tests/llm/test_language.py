@@ -39,6 +39,13 @@ def test_a_small_model_stays_in_its_bound_and_still_tells_unseen_texts(spark):
         assert set(predictions(model, *(prose(n, 12, parts) for n in range(100, 150)))) == {name}
 
 
+def test_hundreds_of_languages_are_told_apart_in_small_portions(spark):
+    texts = [prose(seed, 200) for seed in range(400)]
+    docs = documents(spark, texts).selectExpr("*", "string(doc_id) as lang")
+    found = by_id(with_language(docs.coalesce(1), fit_languages(docs)), "lang_pred")
+    assert found == {number: str(number) for number in range(len(texts))}
+
+
 def test_awkward_rows(spark):
     rows = [("ka tur", "north"), ("ka tur", "north"), ("li ro", "south"), (None, "x"), ("li", None)]
     model = fit_languages(small_frame(spark, [*rows, ("123", "digits")], LABELLED))

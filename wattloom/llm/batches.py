@@ -22,11 +22,12 @@ def with_text_columns(
     texts: Sequence[Column | str],
     schema: str,
     compute: Callable[..., Sequence],
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same names, without a shuffle.
 
     `compute` gets one Arrow string array per entry of `texts`, with nulls made empty, and returns
-    one array or list per new column. It sees about `PORTION_BYTES` at a time, or one longer row.
+    one array or list per new column. It sees about `portion_bytes` at a time, or one longer row.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
@@ -35,7 +36,7 @@ def with_text_columns(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for rows in text_portions(*columns):
+            for rows in text_portions(*columns, limit=portion_bytes):
                 results = compute(*(plain_strings(column[rows]) for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -47,10 +48,10 @@ def with_text_columns(
     return result.drop(*struct.names).select("*", f"{added}.*").drop(added)
 
 
-def text_portions(*columns: pa.Array) -> Iterator[slice]:
-    """Slices of rows that hold at most `PORTION_BYTES` in these string columns, or one row."""
+def text_portions(*columns: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    """Slices of rows that hold at most `limit` bytes in these string columns, or one row."""
     sizes = sum(pc.binary_length(column).to_numpy() for column in columns)
-    return bounded_slices(sizes + _ROW_BYTES, PORTION_BYTES)
+    return bounded_slices(sizes + _ROW_BYTES, limit)
 
 
 def plain_strings(texts: pa.Array) -> pa.StringArray:

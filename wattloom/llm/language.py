@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import with_text_columns
+from wattloom.llm.batches import PORTION_BYTES, with_text_columns
 from wattloom.llm.frequencies import most_frequent, word_counts
 from wattloom.llm.hashing import character_hashes, ngram_hashes, string_hashes
 from wattloom.llm.ragged import find_sorted, list_sums, offsets_of, owners_of, select_lists
@@ -32,6 +32,9 @@ BACKOFF = (WHOLE_WORD, 5, 4, 3, 2, 1)
 # A feature that a language lacks counts as this much less frequent than the rarest known one.
 _UNSEEN_DISCOUNT = 0.25
 
+# Scoring holds a number per word and language. With more languages, it takes less text at a time.
+_LANGUAGES_PER_PORTION = 16
+
 
 class _Level(NamedTuple):
     """For each known feature, its languages and how far its log frequency exceeds an unseen's."""
@@ -123,7 +126,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     A text that is null or has no letter gets `und` and 0, as does every text if the model learned
     no language. A tie goes to the language with the most training words, then to the first by name.
     """
-    return with_text_columns(docs, [text], "lang_pred string, score double", model.predict)
+    portion = PORTION_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_PORTION)
+    return with_text_columns(docs, [text], "lang_pred string, score double", model.predict, portion)
 
 
 def _has_letter(words: pa.StringArray) -> np.ndarray:
