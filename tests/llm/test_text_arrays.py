@@ -77,6 +77,13 @@ def test_most_frequent_words_keep_ties_together(spark):
         assert "".join(sorted(word for (word,) in kept)) == expected
 
 
+def test_the_vocabulary_is_not_shuffled_to_find_its_most_frequent_words(spark):
+    counts = spark.range(2_000_000).selectExpr("string(id % 2) label", "id div 1000 occurrences")
+    kept = most_frequent(counts, ["label"], 1200)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 2000
+
+
 def test_bytes_that_are_not_utf8_separate_words(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("select cast(X'61FF62C3' as string) as text")

@@ -12,6 +12,7 @@ from wattloom.llm.columns import as_text
 from wattloom.llm.words import lower_case_words
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
+from wattloom.sources.workspace import materialize
 
 
 def word_counts(docs: DataFrame, text: Column, label: Column) -> DataFrame:
@@ -44,9 +45,11 @@ def most_frequent(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFra
     """Per key, at most `limit` rows with the most `occurrences`. Rows that tie stay or go together.
 
     Nothing is sorted but the distinct counts, of which N occurrences allow at most sqrt(2N).
+    `counts` is read twice.
     """
     ties = summarize(counts, [*keys, "occurrences"], tied="count(*)")
     so_far = F.sum("tied").over(Window.partitionBy(*keys).orderBy(F.desc("occurrences")))
     admitted = ties.withColumn("so_far", so_far).where(F.col("so_far") <= limit)
-    cutoffs = summarize(admitted, keys, cutoff="min(occurrences)")
+    # Unless Spark knows how few the cutoffs are, it shuffles all counts by their few keys.
+    cutoffs = materialize(summarize(admitted, keys, cutoff="min(occurrences)"), "cutoffs")
     return lookup(counts, cutoffs, keys, "inner").where("occurrences >= cutoff").drop("cutoff")
