@@ -12,7 +12,8 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[8]",
+        # As on a cluster, a failed task gets another attempt.
+        "local[8,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
