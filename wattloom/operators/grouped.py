@@ -1,10 +1,11 @@
 """Running a user's own pandas function on every group."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.operators.ordering import task_count
@@ -22,11 +23,39 @@ def apply_to_groups(
 
     This is the extension point for logic that Spark cannot express, and no job here relies on it.
     A group is held in memory whole, so choose keys that bound it, such as a series and a date.
+    For larger groups, there is `apply_to_group_batches`.
     """
 
     def on_group(group: pd.DataFrame) -> pd.DataFrame:
         return function(group, **arguments)
 
+    return _spread(frame, keys).groupBy(*keys).applyInPandas(on_group, schema)
+
+
+def apply_to_group_batches(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: Callable[..., Iterator[pd.DataFrame]],
+    schema: StructType | str,
+    /,
+    **arguments: Any,
+) -> DataFrame:
+    """The union of all that `function(batches, **arguments)` yields; null keys form no group.
+
+    It gets each group as an iterator of frames that ascend by `order`, nulls last, and may stop
+    reading early. Spark sorts the rows, on disk if need be, and sends
+    `spark.sql.execution.arrow.maxRecordsPerBatch` at a time. So memory does not limit a group,
+    although a single task still works through it.
+    """
+
+    def on_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from function(batches, **arguments)
+
+    ordered = _spread(frame, keys).sortWithinPartitions(*keys, *map(F.asc_nulls_last, order))
+    return ordered.groupBy(*keys).applyInPandas(on_group, schema)
+
+
+def _spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The cost lies in the number of groups, so Spark must not merge partitions for their few bytes.
-    spread = frame.dropna(subset=list(keys)).repartition(task_count(frame.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInPandas(on_group, schema)
+    return frame.dropna(subset=list(keys)).repartition(task_count(frame.sparkSession), *keys)

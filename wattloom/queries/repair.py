@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.functions.clock import date_of
 from wattloom.operators.duplicates import flag_duplicates
 from wattloom.operators.fills import fill_unique
-from wattloom.operators.grouped import apply_to_groups
+from wattloom.operators.grouped import apply_to_group_batches, apply_to_groups
 from wattloom.plans import merge, repair
-from wattloom.queries.short_fills import fill_short_runs
+from wattloom.queries.short_fills import fill_short_runs, fill_short_runs_in_batches
 from wattloom.schema import FILLED_ATTRIBUTES, READING, READING_KEY, SERIES, schema_of
 from wattloom.sources.deliveries import BUILDING_FILES, good_rows, judge_lines
 from wattloom.sources.inputs import Inputs
@@ -74,3 +74,16 @@ def grouped_apply(spark: SparkSession, folder: str) -> DataFrame:
         schema_of("site_id", *READING).add("filled", "boolean").add("reading_date", "date"),
         limit=3,
     ).drop("reading_date")
+
+
+def grouped_apply_in_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each billing month of each series after a function that bridges nulls as the rows go by."""
+    readings = Inputs(spark, folder)["readings"].distinct()
+    return apply_to_group_batches(
+        readings.selectExpr("*", "trunc(date(ts), 'month') as billing_month"),
+        [*SERIES, "billing_month"],
+        ["ts", "meter_reading"],
+        fill_short_runs_in_batches,
+        schema_of(*READING).add("billing_month", "date").add("filled", "boolean"),
+        limit=3,
+    )

@@ -1,4 +1,6 @@
-"""A function for `apply_to_groups`, which also serves as a model for writing your own."""
+"""Functions for the grouped operators, which also serve as models for writing your own."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,11 +13,28 @@ def fill_short_runs(group: pd.DataFrame, limit: int) -> pd.DataFrame:
     """
     readings = group["meter_reading"].to_numpy()
     order = np.lexsort((readings, group["ts"].to_numpy()))
-    readings = readings[order]
+    return _filled(group, order, readings[order], limit)
+
+
+def fill_short_runs_in_batches(
+    batches: Iterator[pd.DataFrame], limit: int
+) -> Iterator[pd.DataFrame]:
+    """The same for a group that arrives in order. Only `limit` readings outlive their batch."""
+    readings = np.zeros(0)
+    for batch in batches:
+        readings = np.append(readings[max(len(readings) - limit, 0) :], batch["meter_reading"])
+        yield _filled(batch, np.arange(len(batch)), readings, limit)
+
+
+def _filled(
+    rows: pd.DataFrame, order: np.ndarray, readings: np.ndarray, limit: int
+) -> pd.DataFrame:
+    """`readings` ends with those of the rows in this order, and may begin with earlier ones."""
     position = np.arange(len(readings))
     source = np.maximum.accumulate(np.where(np.isnan(readings), -1, position))
+    position, source = (values[len(readings) - len(rows) :] for values in (position, source))
     kept = (source >= 0) & (position - source <= limit)
-    result = group.take(order[kept])
+    result = rows.take(order[kept])
     result["meter_reading"] = readings[source[kept]]
     result["filled"] = (source != position)[kept]
     return result
