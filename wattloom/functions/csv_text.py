@@ -4,6 +4,8 @@ Spark's own CSV reader forgives stray quotes, trims numbers and accepts partial
 Deliveries are held to a stricter standard: each function gives null for text that misses it.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, TimestampNTZType
@@ -21,6 +23,13 @@ _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _SIGNED_DIGITS = r"[+-]?[0-9]{1,18}"
 _DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# The types that can be inferred, each holding all values of those before it.
+INFERRED_TYPES = ("bigint", "double", "string")
+
+# The letters of Spark's datetime patterns for each part of a time, from the year down.
+_TIME_PARTS = ("y", "[MLD]", "[dD]", "[Hk]|[hK].*a|a.*[hK]", "m", "s", "S")
+_ZONE_LETTERS = "[VzOXxZ]"
+
 
 def split_fields(column: str) -> Column:
     """The fields of a line, unquoted and untrimmed; null if it has a stray or unclosed quote."""
@@ -47,15 +56,35 @@ def narrowest_type(column: str, counted: str = "true") -> Column:
     rank = f"""case when {_matches(text, _SIGNED_DIGITS)} then 0
                     when {_missing(text)} or {_matches(text, _DECIMAL_NUMBER)} then 1 else 2 end"""
     widest = f"coalesce(max({rank}) filter (where {counted}), 1)"
-    return F.expr(f"array('bigint', 'double', 'string')[{widest}]")
+    return F.expr(f"array({', '.join(map(text_literal, INFERRED_TYPES))})[{widest}]")
 
 
-def parse_field(column: str, data_type: DataType, signed: bool = False) -> Column:
+def check_time_format(pattern: str) -> None:
+    """Fail for a datetime pattern that would lose part of a time without an error.
+
+    That is one with a zone, with a 12-hour clock but no am or pm, or with a part but not all larger
+    ones, as when `mm` (minutes) is written for `MM` (months).
+    """
+    letters = re.sub("'[^']*'", "", pattern)
+    if re.search(_ZONE_LETTERS, letters):
+        raise ValueError(f"times carry no zone, but the format {pattern} has one")
+    named = [bool(re.search(part, letters)) for part in _TIME_PARTS]
+    lacks_half_day = re.search("[hK]", letters) and "a" not in letters
+    if not named[0] or named != sorted(named, reverse=True) or lacks_half_day:
+        raise ValueError(f"the time format {pattern} leaves out a part that its others depend on")
+
+
+def parse_field(
+    column: str, data_type: DataType, signed: bool = False, time_format: str | None = None
+) -> Column:
     """A field as a value of `data_type`; null if it is missing or unreadable.
 
     Whole numbers are digits, perhaps followed by ".0", and have a sign only if `signed`. Doubles
     look like 7, +7., -0.5, .5 or 1e3 and are finite. Timestamps are "yyyy-MM-dd HH:mm:ss", perhaps
     with "T" for the space and up to six decimals.
+
+    A `time_format`, such as "dd/MM/yyyy HH:mm", takes the place of that form. The whole field must
+    fit it and name a time that exists. Parts that it lacks are zero, and no zone is ever applied.
     """
     text = quoted(column)
     value = f"try_cast({text} as {data_type.simpleString()})"
@@ -64,6 +93,11 @@ def parse_field(column: str, data_type: DataType, signed: bool = False) -> Colum
         value = f"try_cast(substring_index({text}, '.', 1) as {data_type.simpleString()})"
     elif isinstance(data_type, DoubleType):
         readable = f"{_matches(text, _DECIMAL_NUMBER)} and abs({value}) < double('inf')"
+    elif isinstance(data_type, TimestampNTZType) and time_format is not None:
+        check_time_format(time_format)
+        # Only the zoned parser has a form that gives null. Its value is not used.
+        readable = f"try_to_timestamp({text}, {text_literal(time_format)}) is not null"
+        value = f"to_timestamp_ntz({text}, {text_literal(time_format)})"
     elif isinstance(data_type, TimestampNTZType):
         readable = _matches(text, _TIMESTAMP)
     else:

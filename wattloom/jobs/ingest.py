@@ -1,13 +1,17 @@
 """Loading raw CSV deliveries into typed tables and a quarantine, and on into the training table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wattloom.concurrency import run_concurrently
+from wattloom.concurrency import map_concurrently, run_concurrently
 from wattloom.jobs.features import TrainingFeatures, build_training_features
 from wattloom.operators.fills import agreed_values
+from wattloom.operators.frames import union_all
+from wattloom.sources.csv_files import CsvFormat, read_csv
 from wattloom.sources.deliveries import (
     BUILDING_FILES,
     READING_FILES,
@@ -40,18 +44,44 @@ def ingest_deliveries(lines: DataFrame, layout: Layout, output: str) -> Ingested
     return Ingested(*tables)
 
 
+def load_deliveries(
+    spark: SparkSession,
+    deliveries: Mapping[str, CsvFormat],
+    schema: StructType,
+    output: str,
+    keep_text: Sequence[str] = (),
+) -> DataFrame:
+    """Store CSV deliveries, each a location and its sender's format, as one typed table.
+
+    Nothing is set aside: a time that departs from its format or does not exist fails the job.
+    Repeated records stay. Each column in `keep_text` is also stored as delivered, as NAME_text.
+    """
+
+    def read(path: str) -> DataFrame:
+        return read_csv(spark, path, schema, declared=deliveries[path], keep_text=keep_text)
+
+    return write_table(union_all(map_concurrently(spark, read, deliveries)), output)
+
+
 def features_from_deliveries(
-    spark: SparkSession, readings: str, weather: str, buildings: str, output: str
+    spark: SparkSession,
+    readings: str,
+    weather: str,
+    buildings: str,
+    output: str,
+    time_formats: Mapping[str, str] | None = None,
 ) -> TrainingFeatures:
     """Turn three folders of raw exports into the training table in OUTPUT/training_features.
 
     OUTPUT/readings, OUTPUT/weather and OUTPUT/buildings each get the typed `rows` and a
     `quarantine`. Weather and register are also `reconciled` to one row per key: a column keeps a
     value only if all records that have one agree on it, and the others are listed in `conflicts`.
+    `time_formats` declares how 'readings' or 'weather' write their times.
     """
 
     def load(name: str, files: str, layout: Layout, keys: Sequence[str] = ()) -> tuple[str, str]:
         folder = f"{output}/{name}"
+        layout = replace(layout, time_format=(time_formats or {}).get(name))
         rows = ingest_deliveries(read_lines(spark, files), layout, folder).rows
         if not keys:
             return name, f"{folder}/rows"

@@ -1,13 +1,22 @@
 """Whole tables as CSV files with headers, written and read without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
-
-from wattloom.functions.csv_text import is_missing, narrowest_type, parse_field
+from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType
+
+from wattloom.functions.csv_text import (
+    INFERRED_TYPES,
+    is_missing,
+    narrowest_type,
+    parse_field,
+    split_fields,
+)
 from wattloom.functions.sql import text_literal
+from wattloom.operators.frames import summarize
 from wattloom.schema import FILE_HEADINGS
 from wattloom.sources import filesystem
 
@@ -22,6 +31,27 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FILE_NAME = "_metadata.file_path"
+_LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """What a sender declares about its files. Nothing is guessed.
+
+    `times` gives time columns a Spark datetime pattern, such as "dd/MM/yyyy HH:mm", or
+    "yyyy-MM-dd[ HH:mm]" where the time of day is optional.
+
+    `spans_lines` tells whether quoted text may hold line breaks; such a file cannot be read in
+    splits. If it is not declared, a first pass over the files finds those that do.
+    """
+
+    times: Mapping[str, str] = MappingProxyType({})
+    spans_lines: bool | None = None
+
+
+SINGLE_LINES = CsvFormat(spans_lines=False)
+
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the export at `path`. Nulls become empty fields.
@@ -34,37 +64,116 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    required: Sequence[str] = (),
+    declared: CsvFormat = CsvFormat(),
+    keep_text: Sequence[str] = (),
 ) -> DataFrame:
     """Read the declared columns by name, with every spelling of a missing value as null.
 
     An absent column fails at once. A value that `parse_field` rejects, a missing value in a
     `required` column, or a file whose header differs from the others fails the job that reads it.
+    Each column in `keep_text` is also returned as it was delivered, as NAME_text.
     """
-    return _typed_columns(_read_as_text(spark, path), schema, required, path)
+    text = _read_as_text(spark, path, declared.spans_lines)
+    return _typed_columns(text, schema, path, declared, required, keep_text)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, times: Sequence[str] = ()) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, times: Sequence[str] = (), declared: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Read files without a declared schema, each column as the narrowest type of all its values.
 
-    The columns named in `times` are zone-less timestamps; an unreadable one fails the job.
+    The columns named in `times`, and those with a declared format, are zone-less timestamps; an
+    unreadable one fails the job. One pass finds the types and the files whose records span lines.
+    Only those, and others that are not plainly regular, take a second one.
     """
-    text = _read_as_text(spark, path)
-    fields = _numbered(text)
-    [narrowest] = fields.agg(*map(narrowest_type, fields.columns)).collect()
-    types = dict(zip(text.columns, narrowest)) | dict.fromkeys(times, "timestamp_ntz")
+    if declared.spans_lines is None:
+        files = _survey(spark, path)
+        whole = [file.name for file in files if file.spans_lines]
+        text, found = _read_by_file(spark, path, whole), [f.types for f in files if f.is_regular]
+        if irregular := [file.name for file in files if not file.is_regular]:
+            found.append(_types_of(_read_by_file(spark, path, whole, irregular)))
+    else:
+        text = _read_as_text(spark, path, declared.spans_lines)
+        found = [_types_of(text)]
+
+    found = list(filter(None, found)) or [["double"] * len(text.columns)]
+    widest = (max(kinds, key=INFERRED_TYPES.index) for kinds in zip(*found))
+    types = dict(zip(text.columns, widest))
+    types |= dict.fromkeys([*times, *declared.times], "timestamp_ntz")
     schema = StructType([StructField(name, DataType.fromDDL(types[name])) for name in types])
-    return _typed_columns(text, schema, (), path)
+    return _typed_columns(text, schema, path, declared)
 
 
-def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Files are read in splits unless a record spans lines, which leaves a quote open in one."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    spans_lines = not lines.where(f"({quotes}) % 2 = 1").isEmpty()
-    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+def _read_as_text(spark: SparkSession, path: str, spans_lines: bool | None) -> DataFrame:
+    if spans_lines is not None:
+        return _as_text(_reader(spark, spans_lines).csv(path))
+    spanning = _lines(spark, path).where(_LEAVES_QUOTE_OPEN).select("name").distinct()
+    return _read_by_file(spark, path, [file.name for file in spanning.collect()])
+
+
+def _read_by_file(
+    spark: SparkSession, path: str, whole: Sequence[str], only: Sequence[str] | None = None
+) -> DataFrame:
+    """Read the files `whole` by one task each, and all others in splits.
+
+    Spark applies a filter on the file's name to its listing, so neither reader opens the other's.
+    """
+    is_wanted = F.lit(True) if only is None else _is_among(only)
+    records = _reader(spark, bool(whole)).csv(path).where(is_wanted)
+    if whole:
+        others = _reader(spark, False).schema(records.schema).csv(path).where(is_wanted)
+        records = records.where(_is_among(whole)).union(others.where(~_is_among(whole)))
     # Columns that come from folder names arrive typed.
-    return _as_text(spark.read.options(**_DIALECT, **strict, multiLine=spans_lines).csv(path))
+    return _as_text(records)
+
+
+def _survey(spark: SparkSession, path: str) -> list[Row]:
+    """Per file: whether a record `spans_lines`, and the `types` of its columns if it has records.
+
+    Those can be trusted if it `is_regular`: its header occurs once, and every line fits that.
+    """
+    records = _reader(spark, False).csv(path)
+    headings, numbers = records.columns, _numbered(records).columns
+    lines = _lines(spark, path).where(r"value rlike '[^\\x00-\\x20]'")
+    split = lines.withColumn("fields", split_fields("value")).selectExpr(
+        "name",
+        f"{_LEAVES_QUOTE_OPEN} as leaves_quote_open",
+        f"array_size(fields) <=> {len(headings)} as fits",
+        f"not fields <=> array({', '.join(map(text_literal, headings))}) as is_record",
+        *(f"get(fields, {position}) as {number}" for position, number in enumerate(numbers)),
+    )
+    types = F.array(*(narrowest_type(number, "is_record") for number in numbers))
+    return summarize(
+        split,
+        ["name"],
+        spans_lines="bool_or(leaves_quote_open)",
+        is_regular="bool_and(fits) and count_if(not is_record) = 1",
+        types=F.when(F.bool_or("is_record"), types),
+    ).collect()
+
+
+def _types_of(text: DataFrame) -> list[str] | None:
+    fields = _numbered(text)
+    types = F.array(*map(narrowest_type, fields.columns))
+    return fields.agg(F.when(F.count("*") > 0, types)).first()[0]
+
+
+def _reader(spark: SparkSession, spans_lines: bool) -> DataFrameReader:
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_DIALECT, **strict, multiLine=spans_lines)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.option("recursiveFileLookup", True).text(path)
+    return files.selectExpr(f"{_FILE_NAME} as name", "value")
+
+
+def _is_among(files: Sequence[str]) -> Column:
+    return F.expr(f"{_FILE_NAME} in ({', '.join(map(text_literal, files))})")
 
 
 def _as_text(frame: DataFrame) -> DataFrame:
@@ -78,7 +187,12 @@ def _numbered(frame: DataFrame) -> DataFrame:
 
 
 def _typed_columns(
-    text: DataFrame, schema: StructType, required: Sequence[str], path: str
+    text: DataFrame,
+    schema: StructType,
+    path: str,
+    declared: CsvFormat,
+    required: Sequence[str] = (),
+    keep_text: Sequence[str] = (),
 ) -> DataFrame:
     headings = {
         name: name if name in text.columns else FILE_HEADINGS.get(name) for name in schema.names
@@ -86,12 +200,18 @@ def _typed_columns(
     absent = [name for name, heading in headings.items() if heading not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
+    times = [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]
+    if stray := declared.times.keys() - {*times, *map(headings.get, times)}:
+        raise ValueError(f"a time format is declared for {sorted(stray)}, which hold no times")
     sources = {name: f"_{text.columns.index(heading)}" for name, heading in headings.items()}
-    return _numbered(text).select(*(_typed(sources[f.name], f, f.name in required) for f in schema))
 
+    def typed(field: StructField) -> Column:
+        name, source = field.name, sources[field.name]
+        pattern = declared.times.get(name, declared.times.get(headings[name]))
+        message = text_literal(f"unreadable {name}: ")
+        failure = F.expr(f"raise_error({message} || nvl({source}, 'nothing'))")
+        value = F.coalesce(parse_field(source, field.dataType, True, pattern), failure)
+        return (value if name in required else F.when(~is_missing(source), value)).alias(name)
 
-def _typed(source: str, field: StructField, required: bool) -> Column:
-    message = text_literal(f"unreadable {field.name}: ")
-    failure = F.expr(f"raise_error({message} || nvl({source}, 'nothing'))")
-    typed = F.coalesce(parse_field(source, field.dataType, signed=True), failure)
-    return (typed if required else F.when(~is_missing(source), typed)).alias(field.name)
+    delivered = (F.col(sources[name]).alias(f"{name}_text") for name in keep_text)
+    return _numbered(text).select(*map(typed, schema), *delivered)

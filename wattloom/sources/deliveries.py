@@ -27,12 +27,14 @@ class Layout:
     """What the lines of a delivery must hold.
 
     `headings` fixes the order of the fields. Without it, each file's own header decides: unknown
-    columns are ignored, and absent ones are missing.
+    columns are ignored, and absent ones are missing. `time_format` declares how the sender writes
+    times, if not in the usual way.
     """
 
     schema: StructType
     required: tuple[str, ...]
     headings: tuple[str, ...] | None = None
+    time_format: str | None = None
 
 
 READING_FILES = Layout(
@@ -84,7 +86,7 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     records = _with_headings(lines, layout).withColumn("fields", split_fields("line"))
     texts = {f"text_{name}": _field(heading) for name, heading in _headings_of(layout).items()}
     values = {
-        field.name: parse_field(f"text_{field.name}", field.dataType)
+        field.name: parse_field(f"text_{field.name}", field.dataType, False, layout.time_format)
         for field in layout.schema
     }
     parsed = records.withColumns(texts).withColumns(values)

@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 
 from wattloom.concurrency import map_concurrently
 from wattloom.schema import INPUT_TABLES, KEY_COLUMNS
-from wattloom.sources.csv_files import read_csv
+from wattloom.sources.csv_files import CsvFormat, read_csv
 from wattloom.sources.workspace import materialize
 
+FILE_FORMATS = ("parquet", "csv")
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns, failing if one is absent or of another type."""
@@ -26,18 +28,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return stored.select(*schema.names)
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, schema: StructType, declared: CsvFormat) -> DataFrame:
     """Parse a CSV table once, so that a bad value fails at the start and later scans are cheap."""
-    return materialize(read_csv(spark, path, schema, required=KEY_COLUMNS), "parsed-csv")
-
-
-READERS = {"parquet": read_parquet, "csv": load_csv}
+    return materialize(read_csv(spark, path, schema, KEY_COLUMNS, declared), "parsed-csv")
 
 
 class Inputs:
     """The tables in one folder, each a file or folder called NAME.parquet or NAME.csv.
 
     `paths` gives the locations of tables that are kept elsewhere or under other names.
+    `declared` holds what the senders of CSV tables say about them, such as their time formats.
     A table is opened when it is first used, so a job needs only the tables it reads.
     """
 
@@ -47,16 +47,20 @@ class Inputs:
         folder: str,
         file_format: str = "parquet",
         paths: Mapping[str, str] | None = None,
+        declared: Mapping[str, CsvFormat] | None = None,
     ):
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"the format must be one of {FILE_FORMATS}, not {file_format}")
         self.spark = spark
         self.paths = {name: f"{folder}/{name}.{file_format}" for name in INPUT_TABLES}
         self.paths.update(paths or {})
-        self._read = READERS[file_format]
+        self.file_format = file_format
+        self.declared = dict(declared or {})
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._read(self.spark, self.paths[name], INPUT_TABLES[name])
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -72,3 +76,9 @@ class Inputs:
     def scoring(self) -> list[DataFrame]:
         """Forecast requests, their weather and the register."""
         return self.tables("requests", "weather_scoring", "buildings")
+
+    def _open(self, name: str) -> DataFrame:
+        table = self.spark, self.paths[name], INPUT_TABLES[name]
+        if self.file_format == "csv":
+            return load_csv(*table, self.declared.get(name, CsvFormat()))
+        return read_parquet(*table)
