@@ -27,6 +27,12 @@ def hour_number(ts: str) -> Column:
     return F.expr(f"unix_date(date({quoted(ts)})) * 24L + hour({quoted(ts)})")
 
 
+def hour_ending(ts: str) -> Column:
+    """The `hour_number` of the first full hour at or after the timestamp."""
+    before = f"({quoted(ts)} - interval 1 microsecond)"
+    return F.expr(f"unix_date(date({before})) * 24L + hour({before}) + 1")
+
+
 def on_full_hour(ts: str) -> Column:
     """Whether minutes, seconds and fractions of a second are all zero."""
     return F.expr(f"minute({quoted(ts)}) = 0 and extract(second from {quoted(ts)}) = 0")

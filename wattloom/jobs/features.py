@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import run_concurrently
 from wattloom.operators.frames import cached
+from wattloom.operators.profile import null_counts, null_counts_during
 from wattloom.plans import features, repair_audits
-from wattloom.plans.repair import Timeline
+from wattloom.plans.model_inputs import hourly_counts
+from wattloom.plans.repair import Timeline, repair_requests
+from wattloom.plans.repair_audits import SCORING_COLUMNS, TRAINING_COLUMNS
 from wattloom.plans.sizes import SizeLimits
 from wattloom.schema import SCORING_FEATURES, TRAINING_FEATURES
 from wattloom.sources import filesystem
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.meter_folders import MeterFolders
-from wattloom.sources.stored import KeyedTable
+from wattloom.sources.stored import SplitTable
 from wattloom.sources.workspace import materialize, write_table
 
+# Counting during a write costs every row a test per meter. Beyond this, a second scan is cheaper.
+MAX_OBSERVED_METERS = 16
+
 
 @dataclass(frozen=True)
 class _FeatureFolder:
@@ -40,9 +46,14 @@ class TrainingFeatures(_FeatureFolder):
     """The folder of the training table."""
 
     @property
-    def table(self) -> KeyedTable:
-        """The rows, replaceable building by building."""
-        return KeyedTable(self.spark, f"{self.path}/table", TRAINING_FEATURES, ["building_id"])
+    def table(self) -> SplitTable:
+        """The rows, replaceable building by building and readable meter by meter."""
+        path = f"{self.path}/table"
+        return SplitTable(self.spark, path, TRAINING_FEATURES, ["building_id"], split_by="meter")
+
+    def hourly_counts(self) -> DataFrame:
+        """The stored number of usable rows per meter and hour, by which folds are located."""
+        return self.table.summary("hourly_counts", hourly_counts)
 
 
 class ScoringFeatures(_FeatureFolder):
@@ -58,15 +69,23 @@ def build_training_features(inputs: Inputs, output: str) -> TrainingFeatures:
     """Turn readings, weather and the register into the stored, gap-repaired training table.
 
     The narrow readings are shuffled once. The cache keeps that partitioning for the fills, which a
-    written copy would lose; a lost part of it is computed again.
+    written copy would lose; a lost part of it is computed again. Nulls are counted while the rows
+    are written, and only their times and labels are read back, for the hourly counts.
     """
     stored = TrainingFeatures(inputs.spark, output)
     timeline = Timeline.of(*inputs.training)
     with cached(timeline.rows):
-        kinds = repair_audits.timeline_kinds(timeline)
+        kinds, repaired = run_concurrently(
+            inputs.spark, lambda: repair_audits.timeline_kinds(timeline), timeline.repaired
+        )
         limits = SizeLimits.fit(kinds.where("meter is not null"), "rows")
-        stored.table.replace(features.training_features(timeline, limits))
-    stored.save_description(limits, repair_audits.training_null_report(kinds, stored.table.read()))
+        rows = features.with_derived_features(repaired, limits)
+        nulls = null_counts_during(stored.table.replace, rows, TRAINING_COLUMNS)
+    run_concurrently(
+        inputs.spark,
+        stored.hourly_counts,
+        lambda: stored.save_description(limits, repair_audits.training_null_report(kinds, nulls)),
+    )
     return stored
 
 
@@ -80,17 +99,19 @@ def build_scoring_features(
     """
     stored = ScoringFeatures(inputs.spark, output)
     tables = inputs.scoring
-
-    def write_features() -> SizeLimits:
-        applied = limits or features.scoring_size_limits(*tables)
-        stored.table.write(features.scoring_features(*tables, applied))
-        return applied
-
-    applied, unfilled = run_concurrently(
+    applied, repaired, unfilled = run_concurrently(
         inputs.spark,
-        write_features,
+        lambda: limits or features.scoring_size_limits(*tables),
+        lambda: repair_requests(*tables),
         lambda: materialize(repair_audits.unfilled_scoring_nulls(*tables), "null-counts"),
     )
-    report = repair_audits.scoring_null_report(unfilled, stored.table.read())
-    stored.save_description(applied, report)
+    rows = features.with_derived_features(repaired, applied)
+    one_per_meter = unfilled.where("column_name = 'meter'")
+    meters = [row.meter for row in one_per_meter.take(MAX_OBSERVED_METERS + 1)]
+    if 0 < len(meters) <= MAX_OBSERVED_METERS:
+        nulls = null_counts_during(stored.table.write, rows, SCORING_COLUMNS, "meter", meters)
+    else:
+        stored.table.write(rows)
+        nulls = null_counts(stored.table.read(), SCORING_COLUMNS, ["meter"])
+    stored.save_description(applied, repair_audits.scoring_null_report(unfilled, nulls))
     return stored

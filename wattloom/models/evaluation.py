@@ -10,30 +10,21 @@ from wattloom.models.fitting import Fit, fit_models, fit_to_cutoff
 from wattloom.models.model import Models
 from wattloom.models.scoring import with_preds
 from wattloom.models.settings import BoostingSettings
-from wattloom.models.training_set import Block, TrainingSet, example_rmsle
+from wattloom.models.training_set import LABEL_VARIANCE, Block, TrainingSet, example_rmsle
 from wattloom.operators.frames import empty_frame, small_frame, summarize, summarize_each, union_all
 from wattloom.operators.ordering import preceding
 from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.plans.model_inputs import NUMERIC_INPUTS
 
-_MEAN_LABEL = "sum(weight * label) / sum(weight)"
-_LABEL_VARIANCE = (
-    f"greatest(sum(weight * (variance + label * label)) / sum(weight) - pow({_MEAN_LABEL}, 2), 0)"
+_BLOCKS = (
+    "meter int, block int, rows bigint, examples bigint, first_ts timestamp_ntz,"
+    " last_ts timestamp_ntz, mean double, spread double, unexplained double, digest bigint"
 )
 
 
 def block_report(training: TrainingSet) -> DataFrame:
     """Per meter and block: its extent, and the error of the mean of all `earlier_rows`."""
-    blocks = summarize(
-        training.examples,
-        ["meter", "block"],
-        rows="sum(weight)",
-        first_ts="min(first_ts)",
-        last_ts="max(last_ts)",
-        mean=_MEAN_LABEL,
-        spread=f"sqrt({_LABEL_VARIANCE})",
-        unexplained="sum(weight * variance) / sum(weight)",
-    )
+    blocks = small_frame(training.spark, training.blocks, _BLOCKS)
     earlier = preceding(Window.partitionBy("meter").orderBy("block"))
     return blocks.withColumns(
         {
@@ -56,7 +47,7 @@ def fit_report(training: TrainingSet, final_models: Models) -> DataFrame:
         ["meter"],
         row_count="sum(weight)",
         rmsle=example_rmsle(F.expr("log1p(preds[0])")),
-        constant_rmsle=f"sqrt({_LABEL_VARIANCE})",
+        constant_rmsle=f"sqrt({LABEL_VARIANCE})",
     )
     return errors.join(model_shapes(training.spark, final_models), "meter").select(
         "meter", "row_count", "input_count", "rounds", "rmsle", "constant_rmsle"
@@ -71,6 +62,11 @@ def fold_report(training: TrainingSet, fold_models: Models) -> DataFrame:
         ["meter", "block"],
         rmsle=example_rmsle(F.expr("log1p(preds[fold])")),
     )
+    return describe_folds(training, errors)
+
+
+def describe_folds(training: TrainingSet, errors: DataFrame) -> DataFrame:
+    """The `fold_report`, given the `rmsle` of each meter and validation `block`."""
     return errors.join(block_report(training), ["meter", "block"]).selectExpr(
         "meter",
         "block - 1 as fold",

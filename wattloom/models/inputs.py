@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.categories import level_of
-from wattloom.functions.sql import text_literal
+from wattloom.functions.categories import level_of, one_hot
+from wattloom.functions.literals import nested_literal
 from wattloom.operators.indicators import Levels
 from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.plans.model_inputs import NUMERIC_INPUTS
@@ -34,23 +33,20 @@ class InputSpec:
         return [*self.numeric, *indicators]
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add `features`, a sparse vector of the inputs in the order of `names`."""
-        numeric = {f"_input_{n}": F.expr(f"nvl({n}, {MISSING_INPUT}D)") for n in self.numeric}
-        levels = [f"_{column}" for column in CATEGORY_COLUMNS]
-        indicators = [f"{name}_indicators" for name in levels]
-        stages = [
-            OneHotEncoder(inputCols=levels, outputCols=indicators),
-            VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features"),
-        ]
-        numbers = map(self._level_number, CATEGORY_COLUMNS, levels)
-        prepared = rows.withColumns(numeric).select("*", *numbers)
-        encoded = Pipeline(stages=stages).fit(prepared).transform(prepared)
-        # Marked as categorical, the indicators would make MLlib refuse a fold of a single example.
-        return encoded.drop(*numeric, *levels, *indicators).withMetadata("features", {})
-
-    def _level_number(self, column: str, name: str) -> Column:
-        """An untrained level becomes one extra, last category, which the encoder leaves out."""
-        size = len(self.levels[column]) + 1
-        levels = F.expr(f"array({', '.join(map(text_literal, self.levels[column]))})")
-        number = F.pmod(F.array_position(levels, level_of(column)) - 1, size)
-        return number.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+        """Add `features`, the vector of the inputs in the order of `names`."""
+        numbers = [f"nvl({name}, {MISSING_INPUT}D)" for name in self.numeric]
+        levels = {column: self.levels[column] for column in CATEGORY_COLUMNS}
+        return rows.withColumn("features", input_vector(numbers, levels))
+
+
+def input_vector(numbers: Sequence[str], levels: Levels) -> Column:
+    """A vector of some SQL expressions, and then of a 0/1 entry for each level of each column.
+
+    Array functions build it several times faster than MLlib's encoder and assembler do.
+    """
+    indicators = (
+        one_hot(level_of(column), nested_literal(list(names), "array<string>"), len(names))
+        for column, names in levels.items()
+    )
+    entries = F.concat(F.expr(f"array({', '.join(numbers)})"), *indicators)
+    return array_to_vector(entries.cast("array<double>"))

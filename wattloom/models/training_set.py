@@ -1,24 +1,29 @@
 """The usable feature rows, condensed into weighted examples and divided into blocks of time."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import run_concurrently
+from wattloom.functions.clock import moment
 from wattloom.functions.errors import mean_square_around
 from wattloom.models.inputs import InputSpec
-from wattloom.operators.frames import collect_bounded, summarize, union_all
+from wattloom.operators.frames import collect_bounded, summarize
 from wattloom.plans.encoding import CATEGORY_COLUMNS, Encoding, level_counts
 from wattloom.plans.model_inputs import (
     DEFAULT_CUTOFF,
     NUMERIC_INPUTS,
-    holdout_rows,
+    TIME_ORDER,
+    counts_to_cutoff,
+    hourly_counts,
     train_rows,
+    usable,
     with_time_folds,
 )
 from wattloom.plans.sizes import SizeLimits
@@ -30,13 +35,53 @@ MAX_METER_TYPES = 1000
 EXAMPLES_PER_PARTITION = 100_000
 
 
+_INPUTS = (*NUMERIC_INPUTS, *CATEGORY_COLUMNS)
+_EXAMPLE_FIGURES = {
+    "weight": "count(*)",
+    "total": "sum(meter_reading)",
+    "total_log": "sum(nvl(meter_reading * ln(meter_reading), 0))",
+    "label": "avg(log1p(meter_reading))",
+    "variance": "var_pop(log1p(meter_reading))",
+    "first_ts": "min(ts)",
+    "last_ts": "max(ts)",
+    "checksum": "sum(shiftright(xxhash64(building_id, ts, meter_reading), 28))",
+}
+
+MEAN_LABEL = "sum(weight * label) / sum(weight)"
+LABEL_VARIANCE = (
+    f"greatest(sum(weight * (variance + label * label)) / sum(weight) - pow({MEAN_LABEL}, 2), 0)"
+)
+# The hash function skips nulls, so it is also told where they are.
+_HASHED_INPUTS = ", ".join(f"{name}, isnull({name})" for name in _INPUTS)
+_BLOCK_FIGURES = {
+    "rows": "sum(weight)",
+    "examples": "count(*)",
+    "first_ts": "min(first_ts)",
+    "last_ts": "max(last_ts)",
+    "mean": MEAN_LABEL,
+    "spread": f"sqrt({LABEL_VARIANCE})",
+    "unexplained": "sum(weight * variance) / sum(weight)",
+    "digest": f"bit_xor(xxhash64({_HASHED_INPUTS}, weight, checksum))",
+}
+
+
 class Block(NamedTuple):
-    """The size of one meter's block."""
+    """The size and extent of one meter's block, and the moments of its ln(1 + reading).
+
+    `unexplained` is the variance among rows with equal inputs. `digest` changes with any input or
+    label, but not with the order or the partitioning of the rows.
+    """
 
     meter: int
     number: int
     rows: int
     examples: int
+    first_ts: datetime
+    last_ts: datetime
+    mean: float
+    spread: float
+    unexplained: float
+    digest: int
 
 
 @dataclass(frozen=True)
@@ -44,8 +89,9 @@ class TrainingSet:
     """The examples of all meters.
 
     Rows with equal inputs, such as a busy meter's readings within one hour or like buildings of one
-    site, form one example. It has their number as `weight`, their `total` reading, and the mean
-    `label` and `variance` of ln(1 + reading). These give the same losses as the single rows do.
+    site, form one example. It has their number as `weight`, the `total` of their readings y, the
+    `total_log` of y ln y, and the mean `label` and `variance` of ln(1 + y). These give the same
+    losses as the single rows do.
 
     `block` 0 is the earliest stretch of time. Fold i trains on blocks 0 to i and validates on block
     i + 1, and the last block is the holdout after the cutoff.
@@ -63,27 +109,22 @@ class TrainingSet:
         limits: SizeLimits,
         cutoff: datetime = DEFAULT_CUTOFF,
         folds: int = 0,
+        counts: DataFrame | None = None,
     ) -> "TrainingSet":
-        """Condense a stored feature table. Without folds, all rows up to the cutoff are block 0."""
-        examples = summarize(
-            _with_blocks(features, cutoff, folds).withColumn("y", F.log1p("meter_reading")),
-            ["meter", "block", *NUMERIC_INPUTS, *CATEGORY_COLUMNS],
-            weight="count(*)",
-            total="sum(meter_reading)",
-            label="avg(y)",
-            variance="var_pop(y)",
-            first_ts="min(ts)",
-            last_ts="max(ts)",
-        )
-        examples = materialize(examples, "examples", partition_by=["meter"])
-        blocks = summarize(examples, ["meter", "block"], rows="sum(weight)", size="count(*)")
+        """Condense a stored feature table. Without folds, all rows up to the cutoff are block 0.
+
+        The table is read once. Folds cost a narrow second scan, unless its `hourly_counts` are
+        passed as `counts` and the cutoff is a full hour.
+        """
+        examples = _examples(features, cutoff, folds, counts)
+        blocks = summarize(examples, ["meter", "block"], **_BLOCK_FIGURES)
         encoding, sizes = run_concurrently(
             features.sparkSession,
             lambda: Encoding.from_counts(level_counts(examples, "weight")),
             lambda: collect_bounded(blocks, MAX_METER_TYPES * (folds + 2), "blocks of meter types"),
         )
         specs = {meter: InputSpec(levels, limits) for meter, levels in encoding.levels.items()}
-        return cls(examples, specs, [Block(*row) for row in sizes], folds)
+        return cls(examples, specs, sorted(Block(*row) for row in sizes), folds)
 
     @property
     def spark(self) -> SparkSession:
@@ -97,11 +138,11 @@ class TrainingSet:
 
     def rows_through(self, meter: int, last_block: int) -> int:
         """The number of a meter's rows in blocks 0 to `last_block`."""
-        return sum(block.rows for block in self._blocks_through(meter, last_block))
+        return sum(block.rows for block in self.blocks_through(meter, last_block))
 
     def partition_count(self, meter: int, last_block: int) -> int:
         """The number of partitions of `dealt`."""
-        examples = sum(block.examples for block in self._blocks_through(meter, last_block))
+        examples = sum(block.examples for block in self.blocks_through(meter, last_block))
         return math.ceil(examples / EXAMPLES_PER_PARTITION)
 
     def dealt(self, meter: int, last_block: int) -> DataFrame:
@@ -110,7 +151,7 @@ class TrainingSet:
         So the same data gives the same model, and a partition that is recomputed after a lost
         executor comes back in the order on which boosting relies.
         """
-        identity = ", ".join(["block", *NUMERIC_INPUTS, *CATEGORY_COLUMNS])
+        identity = ", ".join(["block", *_INPUTS, "first_ts"])
         return (
             self.examples.where(f"meter = {meter} and block <= {last_block}")
             .withColumn("digest", F.expr(f"xxhash64({identity})"))
@@ -118,7 +159,18 @@ class TrainingSet:
             .sortWithinPartitions("digest", F.expr(f"struct({identity})"))
         )
 
-    def _blocks_through(self, meter: int, last_block: int) -> list[Block]:
+    def constant_rmsle(self, meter: int, last_block: int, judged: range) -> float:
+        """The error on the `judged` blocks of always predicting the mean up to `last_block`."""
+
+        def average(blocks: list[Block], value: Callable[[Block], float]) -> float:
+            return fmean(map(value, blocks), [block.rows for block in blocks])
+
+        level = average(self.blocks_through(meter, last_block), lambda block: block.mean)
+        blocks = [b for b in self.blocks_through(meter, judged[-1]) if b.number in judged]
+        return math.sqrt(average(blocks, lambda b: b.spread**2 + (b.mean - level) ** 2))
+
+    def blocks_through(self, meter: int, last_block: int) -> list[Block]:
+        """A meter's blocks 0 to `last_block`, as far as they have rows."""
         return [b for b in self.blocks if b.meter == meter and b.number <= last_block]
 
 
@@ -128,10 +180,19 @@ def example_rmsle(log_prediction: Column) -> Column:
     return F.sqrt(F.sum(F.col("weight") * mean_square) / F.sum("weight"))
 
 
-def _with_blocks(features: DataFrame, cutoff: datetime, folds: int) -> DataFrame:
-    train = train_rows(features, cutoff)
-    if folds:
-        train = with_time_folds(train, folds).selectExpr("*", "nvl(valid_fold + 1, 0) as block")
+def _examples(
+    features: DataFrame, cutoff: datetime, folds: int, counts: DataFrame | None
+) -> DataFrame:
+    is_holdout = (F.col("ts") > moment(cutoff)).alias("is_holdout")
+    rows = usable(features).select("meter", *TIME_ORDER, *_INPUTS, is_holdout)
+    by = ["is_holdout", *_INPUTS]
+    if not folds:
+        examples = summarize(rows, ["meter", *by], valid_fold="int(null)", **_EXAMPLE_FIGURES)
+        examples = materialize(examples, "examples", partition_by=["meter"])
     else:
-        train = train.withColumn("block", F.lit(0))
-    return union_all([train, holdout_rows(features, cutoff).withColumn("block", F.lit(folds + 1))])
+        if counts is None:
+            counts = hourly_counts(train_rows(features, cutoff))
+        counts = counts_to_cutoff(counts, features, cutoff)
+        examples = with_time_folds(rows, folds, counts, by, **_EXAMPLE_FIGURES)
+    block = f"if(is_holdout, {folds + 1}, nvl(valid_fold + 1, 0)) as block"
+    return examples.selectExpr("* except (is_holdout, valid_fold)", block)

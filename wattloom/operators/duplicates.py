@@ -23,7 +23,7 @@ def flag_duplicates(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     order = GroupOrder.balanced(frame, keys, [name for name in frame.columns if name not in keys])
     counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    rows = _repeat(with_positions(counted, order, "_copies"), spread=order.is_sliced)
+    rows = repeat_copies(with_positions(counted, order, "_copies"), spread=order.is_sliced)
     occurrence = F.col("position") + F.col("_copy") + 1
     return rows.select(
         *frame.columns,
@@ -34,7 +34,7 @@ def flag_duplicates(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _repeat(counted: DataFrame, spread: bool) -> DataFrame:
+def repeat_copies(counted: DataFrame, spread: bool) -> DataFrame:
     """Emit each row `_copies` times, numbered from 0 in `_copy`."""
     last = F.col("_copies") - 1
     starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))

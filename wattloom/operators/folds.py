@@ -5,12 +5,13 @@ and trains on all earlier rows. The leading rows, which only train, have a null
 A group too small to give every fold a row fails the job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.sql import quoted
+from wattloom.operators.duplicates import repeat_copies
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
 from wattloom.operators.ordering import GroupOrder
@@ -26,31 +27,65 @@ def with_ranked_folds(frame: DataFrame, order: GroupOrder, folds: int) -> DataFr
 
 
 def with_folds(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], folds: int
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: int,
+    counts: DataFrame | None = None,
+    by: Sequence[str] = (),
+    **figures: str,
 ) -> DataFrame:
-    """Add the same `valid_fold` without sorting or shuffling the frame, which is read repeatedly.
+    """Add the same `valid_fold` in one scan and without a sort. The result is stored by group.
 
-    Counts per value of the first `order` column, a non-null time, show where each block starts.
-    Only the rows at exactly those times have to be ranked.
+    The first `order` column is a non-null, coarse time, such as an hour. `counts` holds the number
+    of `rows` per group and time, and so shows in which time each block starts. Only the rows of
+    those times are ranked. Rows after the counted times join the last block, and groups without
+    counts get no fold. Without `counts`, the frame is read a second time to make them.
+
+    With `figures`, SQL aggregates, the same scan condenses the rows of each fold by the columns
+    `by`. Rows from the times at which blocks start are condensed apart from the others.
     """
     time, *ties = order
-    starts = materialize(_block_starts(frame, keys, time, folds), "fold-starts")
-    rows = lookup(frame, starts, keys, "inner")
-    at_a_start = F.col(time).isin(*(F.col(f"_time_{fold}") for fold in range(folds)))
-    disputed = materialize(rows.where(at_a_start), "fold-edges")
+    if counts is None:
+        counts = summarize(frame, [*keys, time], rows="count(*)")
+    starts = materialize(_block_starts(counts, keys, time, folds), "fold-starts")
+    columns, now = list(map(quoted, frame.columns)), quoted(time)
+    marked = lookup(frame, starts, keys).selectExpr(
+        *columns,
+        _valid_fold([f"{now} > _time_{n}" for n in range(folds)]),
+        " or ".join(f"{now} <=> _time_{n}" for n in range(folds)) + " as _at_start",
+    )
+    groups = [*keys, *by, "valid_fold"]
+    if figures:
+        decided, disputed = _condensed_apart(marked, keys, groups, figures)
+    else:
+        stored = materialize(marked, "folds", [*keys, "_at_start"])
+        decided, disputed = stored.where("not _at_start"), stored.where("_at_start")
+
     ranked = with_positions(disputed, GroupOrder.balanced(disputed, [*keys, time], ties))
-    placed = rows.where(~at_a_start).unionByName(ranked, allowMissingColumns=True)
     reached = [
-        f"if({quoted(time)} = _time_{n}, position >= _rank_{n}, {quoted(time)} > _time_{n})"
-        for n in range(folds)
+        f"if({now} = _time_{n}, position >= _rank_{n}, {now} > _time_{n})" for n in range(folds)
     ]
-    return placed.selectExpr(*map(quoted, frame.columns), _valid_fold(reached))
+    settled = lookup(ranked, starts, keys).selectExpr(*columns, _valid_fold(reached))
+    settled = summarize(settled, groups, **figures) if figures else settled
+    return materialize(settled, "fold-edges").unionByName(decided.select(*settled.columns))
+
+
+def _condensed_apart(
+    marked: DataFrame, keys: Sequence[str], groups: Sequence[str], figures: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The figures of the rows that their time decides, and the other rows as they were."""
+    details = {f"_kept_{c}": c for c in marked.columns if c not in (*groups, "_at_start")}
+    kept = (F.expr(f"if(_at_start, {quoted(c)}, null) as {quoted(k)}") for k, c in details.items())
+    condensed = summarize(marked, [*groups, "_at_start", *kept], _copies="count(*)", **figures)
+    stored = materialize(condensed, "folds", [*keys, "_at_start"])
+    whole = stored.where("_at_start").drop(*figures).withColumnsRenamed(details)
+    return stored.where("not _at_start"), repeat_copies(whole, spread=False)
 
 
-def _block_starts(frame: DataFrame, keys: Sequence[str], time: str, folds: int) -> DataFrame:
+def _block_starts(counts: DataFrame, keys: Sequence[str], time: str, folds: int) -> DataFrame:
     """Per group and fold, the time of the block's first row and its rank among that time's rows."""
-    counts = materialize(summarize(frame, [*keys, time], _rows="count(*)"), "rows-per-time")
-    ranked = with_positions(counts, GroupOrder.balanced(counts, keys, [time]), "_rows")
+    ranked = with_positions(counts, GroupOrder(keys, [time]), "rows")
     starts = {}
     for fold in range(folds):
         rank = f"{_start(fold, folds)} - position"

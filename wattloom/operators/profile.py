@@ -1,13 +1,14 @@
 """Summaries of any table: its shape, its nulls, its values and their distribution."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZType
 
 from wattloom.functions.sql import quoted, text_literal
-from wattloom.operators.frames import summarize_each
+from wattloom.operators.frames import small_frame, summarize_each
 from wattloom.operators.joins import lookup
 from wattloom.operators.quantiles import exact_quantiles
 from wattloom.sources.workspace import materialize
@@ -31,6 +32,36 @@ def null_counts(
     return summarize_each(frame, keys, "column_name", {name: figures(name) for name in columns})
 
 
+def null_counts_during(
+    write: Callable[[DataFrame], object],
+    frame: DataFrame,
+    columns: Sequence[str],
+    key: str | None = None,
+    values: Sequence[int] = (),
+) -> DataFrame:
+    """Call `write` on the frame, and return the `null_counts` of the rows that passed through it.
+
+    With `key`, they are counted apart for each of its few whole-number `values`.
+
+    The counting happens in the writing tasks. Spark takes their figures from one successful attempt
+    each, so a task that fails or runs twice changes nothing.
+    """
+    groups = {(value,): f"{quoted(key)} = {value}" for value in values} if key else {(): "true"}
+    tests = ["true", *(f"{quoted(name)} is null" for name in columns)]
+    counters = (f"count_if({group} and {test})" for group in groups.values() for test in tests)
+    observation = Observation()
+    write(frame.observe(observation, F.expr(f"array({', '.join(counters)}) as counts")))
+    observed = batched(observation.get["counts"], len(tests))
+    rows = [
+        (*group, name, row_count, nulls)
+        for group, (row_count, *counts) in zip(groups, observed)
+        for name, nulls in zip(columns, counts)
+    ]
+    fields = "column_name string, row_count bigint, null_count bigint"
+    schema = f"{quoted(key)} {dict(frame.dtypes)[key]}, {fields}" if key else fields
+    return small_frame(frame.sparkSession, rows, schema)
+
+
 def column_profile(frame: DataFrame) -> DataFrame:
     """Position, type, nulls and exact distinct values of every column, with the table's shape."""
     figures = {

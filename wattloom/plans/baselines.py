@@ -13,7 +13,7 @@ from wattloom.functions.errors import mean_square_around
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
 from wattloom.operators.ordering import preceding
-from wattloom.plans.model_inputs import DEFAULT_CUTOFF, usable, with_dataset
+from wattloom.plans.model_inputs import DEFAULT_CUTOFF, usable, with_dataset, with_time_folds
 from wattloom.schema import SERIES
 from wattloom.sources.workspace import materialize
 
@@ -36,18 +36,22 @@ def baseline_forecast(readings: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.select("row_id", forecast.alias("meter_reading"), chosen.alias("basis"))
 
 
-def baseline_backtest(folded: DataFrame) -> DataFrame:
+def baseline_backtest(train: DataFrame) -> DataFrame:
     """Per meter and fold, the error of each building's average over the fold's training rows.
 
     The rows are reduced once to moments per building and block. Running sums over the blocks then
     give the training side of every fold.
     """
+    y = "log1p(meter_reading)"
+    moments = {"rows": "count(*)", "total": f"sum({y})", "variance": f"var_pop({y})"}
+    parts = with_time_folds(train, by=["building_id"], **moments)
+    mean_square = "sum(rows * variance + total * total / rows) / sum(rows)"
     blocks = summarize(
-        folded.withColumn("y", F.log1p("meter_reading")),
+        parts,
         [*SERIES, F.col("valid_fold").alias("fold")],
-        rows="count(*)",
-        total="sum(y)",
-        variance="var_pop(y)",
+        rows="sum(rows)",
+        total="sum(total)",
+        variance=f"greatest({mean_square} - pow(sum(total) / sum(rows), 2), 0)",
     )
     blocks = materialize(blocks, "fold-blocks")
     meters = summarize(blocks, ["meter", "fold"], rows="sum(rows)", total="sum(total)").select(

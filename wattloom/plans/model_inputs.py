@@ -1,12 +1,13 @@
 """What the models learn from: usable rows, their inputs, the time cutoff and the folds."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import moment
+from wattloom.functions.clock import hour_ending, moment
 from wattloom.operators.folds import with_folds, with_ranked_folds
 from wattloom.operators.frames import summarize, summarize_each
 from wattloom.operators.ordering import GroupOrder
@@ -26,6 +27,8 @@ NULLABLE_INPUTS = (*MEASURED_INPUTS, "wind_dir_sin", "wind_dir_cos")
 USABLE = "meter_reading >= 0"
 TIME_ORDER = ("ts", "building_id", "meter_reading")
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def usable(rows: DataFrame) -> DataFrame:
     """The rows whose label is neither missing nor negative."""
@@ -49,9 +52,32 @@ def holdout_rows(rows: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFram
     return usable(rows).where(F.col("ts") > moment(cutoff))
 
 
-def with_time_folds(train: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
-    """Add `valid_fold`, from each meter's rows in time order. `train` is read repeatedly."""
-    return with_folds(train, ["meter"], TIME_ORDER, folds)
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """The number of usable `rows` per meter and `hour_ending`: small, however many report."""
+    hours = usable(rows).select("meter", hour_ending("ts").alias("hour_ending"))
+    return summarize(hours, hours.columns, rows="count(*)")
+
+
+def counts_to_cutoff(counts: DataFrame, rows: DataFrame, cutoff: datetime) -> DataFrame:
+    """Cut off the `hourly_counts` of `rows`. Those are read only if the cutoff divides an hour."""
+    full_hour = cutoff.replace(minute=0, second=0, microsecond=0)
+    earlier = counts.where(F.col("hour_ending") <= (full_hour - _EPOCH) // timedelta(hours=1))
+    if cutoff == full_hour:
+        return earlier
+    last_minutes = train_rows(rows, cutoff).where(F.col("ts") > moment(full_hour))
+    return earlier.union(hourly_counts(last_minutes))
+
+
+def with_time_folds(
+    train: DataFrame,
+    folds: int = DEFAULT_FOLDS,
+    counts: DataFrame | None = None,
+    by: Sequence[str] = (),
+    **figures: str,
+) -> DataFrame:
+    """`with_folds` on each meter's rows in time order; `counts` are their `hourly_counts`."""
+    timed, order = train.withColumn("hour_ending", hour_ending("ts")), ["hour_ending", *TIME_ORDER]
+    return with_folds(timed, ["meter"], order, folds, counts, by, **figures).drop("hour_ending")
 
 
 def with_numbered_time_folds(train: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:

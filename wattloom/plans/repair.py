@@ -21,10 +21,13 @@ from wattloom.schema import (
     WEATHER_MEASURES,
 )
 
+# With the meter first, repaired rows are already in the order in which meter folders are written.
+_METER_FIRST = ("meter", "building_id")
+
 
 def reading_order(readings: DataFrame) -> GroupOrder:
     """Each series by time, and by value where a time was reported more than once."""
-    return GroupOrder.balanced(readings, SERIES, ["ts", "meter_reading"])
+    return GroupOrder.balanced(readings, _METER_FIRST, ["ts", "meter_reading"])
 
 
 def time_order(rows: DataFrame) -> GroupOrder:
@@ -104,7 +107,7 @@ def placeholder_rows(readings: DataFrame, weather: DataFrame, buildings: DataFra
 def repair_requests(requests: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
     """Requests with filled weather, and with attributes if any of the series matched weather."""
     rows = known_through_weather(with_context(requests, weather, buildings), "floor_count")
-    order = GroupOrder.balanced(requests, SERIES, ["ts", "row_id"])
+    order = GroupOrder.balanced(requests, _METER_FIRST, ["ts", "row_id"])
     filled = fill_along(rows, order, both_ways=[*WEATHER_MEASURES, "has_weather"])
     return known_through_weather(filled, *FILLED_ATTRIBUTES).select(*REQUEST, *CONTEXT)
 

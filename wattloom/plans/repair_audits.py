@@ -78,8 +78,11 @@ def timeline_kinds(timeline: Timeline) -> DataFrame:
     return materialize(summarize(patterns, patterns.columns, rows="count(*)"), "row-kinds")
 
 
-def training_null_report(kinds: DataFrame, repaired: DataFrame) -> DataFrame:
-    """Nulls per column after the merge, after adding the placeholders, and after each fill."""
+def training_null_report(kinds: DataFrame, final: DataFrame) -> DataFrame:
+    """Nulls per column after the merge, after adding the placeholders, and after each fill.
+
+    `final` holds the `null_counts` of the repaired rows.
+    """
     unfilled = known_through_weather(kinds, *ATTRIBUTES)
     # Before it is expanded, a silent hour is one row without a meter.
     meterless = F.expr("if(is_further_meter is null, meter, null)")
@@ -88,7 +91,6 @@ def training_null_report(kinds: DataFrame, repaired: DataFrame) -> DataFrame:
         "expanded": unfilled.where("meter is not null"),
     }
     counts = {s: null_counts(rows, TRAINING_COLUMNS, weight="rows") for s, rows in stages.items()}
-    final = null_counts(repaired, TRAINING_COLUMNS)
     return _with_fills(union_labelled(counts, "stage"), "expanded", final, TRAINING_FILLS)
 
 
@@ -100,9 +102,11 @@ def unfilled_scoring_nulls(
     return union_labelled({"merged": null_counts(merged, SCORING_COLUMNS, ["meter"])}, "stage")
 
 
-def scoring_null_report(unfilled: DataFrame, repaired: DataFrame) -> DataFrame:
-    """The `unfilled_scoring_nulls`, followed by the nulls per meter and column after each fill."""
-    final = null_counts(repaired, SCORING_COLUMNS, ["meter"])
+def scoring_null_report(unfilled: DataFrame, final: DataFrame) -> DataFrame:
+    """The `unfilled_scoring_nulls`, followed by the nulls per meter and column after each fill.
+
+    `final` holds the `null_counts` of the repaired requests, per meter.
+    """
     return _with_fills(unfilled, "merged", final, SCORING_FILLS)
 
 

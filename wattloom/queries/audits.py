@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import run_concurrently
+from wattloom.operators.profile import null_counts
 from wattloom.plans import drift, meter_faults, repair_audits
 from wattloom.plans.encoding import level_counts
 from wattloom.plans.features import scoring_size_limits, training_size_limits, with_calendar
@@ -21,7 +22,8 @@ def null_counts_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per column before and after each repair of the training table."""
     timeline = Timeline.of(*Inputs(spark, folder).training)
     kinds = repair_audits.timeline_kinds(timeline)
-    return repair_audits.training_null_report(kinds, timeline.repaired())
+    final = null_counts(timeline.repaired(), repair_audits.TRAINING_COLUMNS)
+    return repair_audits.training_null_report(kinds, final)
 
 
 def filled_label_audit(spark: SparkSession, folder: str) -> DataFrame:

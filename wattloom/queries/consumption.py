@@ -6,7 +6,7 @@ from wattloom.jobs.forecast import export_forecast
 from wattloom.models import poisson_factors
 from wattloom.plans import baselines, consumption
 from wattloom.plans.features import with_calendar
-from wattloom.plans.model_inputs import train_rows, with_time_folds
+from wattloom.plans.model_inputs import train_rows
 from wattloom.plans.repair import Timeline
 from wattloom.schema import READING
 from wattloom.sources.inputs import Inputs
@@ -26,7 +26,7 @@ def baseline_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The error of per-series averages on the folds that validate the learned models."""
     repaired = Timeline.of(*Inputs(spark, folder).training).repaired()
     train = materialize(train_rows(repaired).select(*READING), "train-rows")
-    return baselines.baseline_backtest(with_time_folds(train))
+    return baselines.baseline_backtest(train)
 
 
 def worst_series(spark: SparkSession, folder: str) -> DataFrame:

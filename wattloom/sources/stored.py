@@ -9,13 +9,14 @@ gathered too many folders of one tier, they are merged into one of the next. So
 folders, and of times that a row is rewritten, grows only with the logarithm of its batches.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.functions.sql import quoted
 from wattloom.operators.frames import collect_bounded, empty_frame, summarize, union_all
 from wattloom.operators.joins import lookup
 from wattloom.sources import filesystem
@@ -65,6 +66,18 @@ class _LayeredTable:
         wanted = manifest if partitions is None else set(partitions) & manifest.keys()
         return self._combined({partition: manifest[partition] for partition in wanted})
 
+    def summary(self, name: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A small table that `compute` derives from the current rows, stored beside them.
+
+        It belongs to one state of the table, so it is never stale: the first call after a change
+        computes it again.
+        """
+        folder = f"{self.path}/_summaries/{name}-{self._next_number():08d}"
+        if not filesystem.exists(self.spark, f"{folder}.complete"):
+            compute(self.read()).write.parquet(folder, "overwrite")
+            filesystem.write_text(self.spark, f"{folder}.complete")
+        return self.spark.read.schema(compute(self._scan([])).schema).parquet(folder)
+
     def partitions(self, before: int | None = None) -> list[str]:
         """The partitions that have rows."""
         return list(self._manifest(before))
@@ -106,7 +119,7 @@ class _LayeredTable:
         manifest = {} if is_snapshot else self._manifest(number)
         new = _Layer(f"{number:08d}-changes", _SNAPSHOT_TIER if is_snapshot else 0)
         merged_folder, to_merge = f"{number:08d}-merged", {}
-        self._write(rows.select(*self.schema.names, self._partition), new.folder)
+        self._write(rows.select(*self.schema.names, self._partition), new.folder, is_snapshot)
         for part in self._partitions_in(new.folder):
             layers = [*manifest.get(part, []), new]
             kept, tier = self._plan_merge(layers)
@@ -127,7 +140,7 @@ class _LayeredTable:
             kept, tier = sum(layer.tier > tier for layer in layers), tier + 1
         return (kept if tier else len(layers)), tier
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, is_snapshot: bool = False) -> None:
         path = f"{self.path}/{folder}"
         if self._is_partitioned:
             rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", _PART)
@@ -195,12 +208,50 @@ class KeyedTable(_LayeredTable):
         if not changes:
             return at_depth(0)
         newer = self._latest(changes).select(*self.schema.names)
-        replaced = newer.select(*self.keys).distinct()
+        later = ((part, layer) for part in manifest for layer in manifest[part][1:])
+        replaced = self._keys_in(later).distinct()
         return lookup(at_depth(0), replaced, self.keys, "left_anti").unionByName(newer)
 
+    def _keys_in(self, layers: Iterable[tuple[str, _Layer]]) -> DataFrame:
+        return self._scan(layers).select(*self.keys)
+
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
         rows = union_all(layer.withColumn("_depth", F.lit(n)) for n, layer in enumerate(changes))
         latest = summarize(rows, self.keys, _depth="max(_depth)")
         return lookup(rows, latest, [*self.keys, "_depth"], "left_semi")
+
+
+class SplitTable(KeyedTable):
+    """A keyed table with a subfolder per value of `split_by`, which need not follow from the keys.
+
+    A filter on that column opens the rows of its own subfolders only. An upsert can take a key out
+    of a subfolder without adding anything there, so it lists its keys apart from its rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        split_by: str,
+        max_changes: int = 8,
+    ):
+        super().__init__(spark, path, schema, keys, None, max_changes)
+        self.split_by = split_by
+
+    def _scan(self, layers: Iterable[tuple[str, _Layer]]) -> DataFrame:
+        return super()._scan(layers).selectExpr(*map(quoted, self.schema.names))
+
+    def _keys_in(self, layers: Iterable[tuple[str, _Layer]]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([self.schema[key] for key in self.keys]))
+        return reader.parquet(*(f"{self.path}/{layer.folder}/keys" for _, layer in layers))
+
+    def _write(self, rows: DataFrame, folder: str, is_snapshot: bool = False) -> None:
+        writer = rows.drop(_PART).write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{folder}/{_PART}={_WHOLE_TABLE}", "overwrite", self.split_by)
+        if not is_snapshot:
+            keys = super()._keys_in([(_WHOLE_TABLE, _Layer(folder, 0))]).distinct()
+            keys.write.parquet(f"{self.path}/{folder}/keys", "overwrite")
