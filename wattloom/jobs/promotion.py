@@ -9,7 +9,7 @@ from wattloom.functions.errors import rmsle
 from wattloom.jobs.features import TrainingFeatures
 from wattloom.models.evaluation import block_report
 from wattloom.models.fitting import fit_to_cutoff
-from wattloom.models.model import Models
+from wattloom.models.model import Forecasters
 from wattloom.models.scoring import with_preds
 from wattloom.models.settings import BoostingSettings
 from wattloom.models.store import ModelStore
@@ -39,7 +39,7 @@ def retrain_models(
     features = stored_features.table.read()
     training = TrainingSet.of(features, stored_features.size_limits(), cutoff)
 
-    def errors_of(models: Models) -> dict[int, float]:
+    def errors_of(models: Forecasters) -> dict[int, float]:
         scored = with_ensemble_summary(with_preds(holdout_rows(features, cutoff), models))
         errors = summarize(scored, ["meter"], error=rmsle("preds_median", "meter_reading"))
         return dict(errors.collect())
@@ -51,9 +51,9 @@ def retrain_models(
     served = errors_of(store.load(candidates))
 
     def decision(meter: int) -> tuple:
-        current_rows = current[meter].members[0].rows if meter in current else 0
+        current_rows = current[meter].fitted_rows if meter in current else 0
         verdict = old.get(meter), new.get(meter), meter in winners, served.get(meter)
-        return meter, current_rows, candidates[meter].members[0].rows, *verdict
+        return meter, current_rows, candidates[meter].fitted_rows, *verdict
 
     decisions = small_frame(training.spark, list(map(decision, candidates)), _DECISIONS)
     holdouts = block_report(training).where(f"block = {training.holdout_block}")

@@ -1,5 +1,6 @@
 """The training job: validate, score the holdout, refit on everything, and store it all."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,14 +11,15 @@ from wattloom.concurrency import run_concurrently
 from wattloom.functions.ensemble import SUMMARY_COLUMNS
 from wattloom.functions.errors import rmsle
 from wattloom.jobs.features import TrainingFeatures
-from wattloom.models.evaluation import block_report, fold_report, model_shapes
-from wattloom.models.fitting import Fit, fit_models, fold_fits
-from wattloom.models.model import Models
+from wattloom.models.evaluation import block_report, describe_folds, model_shapes
+from wattloom.models.fitting import Fit, fold_fits
+from wattloom.models.ledger import FitLedger, finish_fits
+from wattloom.models.model import MeterModel, Models
 from wattloom.models.scoring import score_holdout
 from wattloom.models.settings import BoostingSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
-from wattloom.operators.frames import summarize
+from wattloom.operators.frames import small_frame, summarize
 from wattloom.plans.encoding import CATEGORY_COLUMNS
 from wattloom.plans.model_inputs import (
     DEFAULT_CUTOFF,
@@ -37,6 +39,11 @@ class TrainedModels:
     spark: SparkSession
     path: str
 
+    @property
+    def fits(self) -> FitLedger:
+        """Every finished fit. The two stores refer to the trees in here."""
+        return FitLedger(self.spark, f"{self.path}/fits")
+
     @property
     def final(self) -> ModelStore:
         """Each meter's model fitted on all its rows."""
@@ -67,28 +74,44 @@ def train_models(
     settings: BoostingSettings = BoostingSettings(),
     cutoff: datetime = DEFAULT_CUTOFF,
     folds: int = DEFAULT_FOLDS,
+    max_fits: int | None = None,
 ) -> TrainedModels:
     """Per meter: fit a model on each time-ordered fold, and a final one on all rows.
 
     The fold models never see a label from after the cutoff, so their median is an honest forecast
     of the holdout. A meter with too few rows before the cutoff to fill the folds fails the job.
+
+    Each fit is stored as soon as it ends. After a stop, the same call runs only the others; after a
+    change of rows or settings, only those that it affects. With `max_fits`, the run raises
+    `TrainingPaused` after that many. The earlier models serve until all fits have finished.
     """
-    features = stored_features.table.read()
-    training = TrainingSet.of(features, stored_features.size_limits(), cutoff, folds)
+    features, limits = stored_features.table.read(), stored_features.size_limits()
+    training = TrainingSet.of(features, limits, cutoff, folds, stored_features.hourly_counts())
     if late := [meter for meter in training.specs if not training.rows_through(meter, folds)]:
         raise ValueError(f"too few rows for {folds} folds: meters {late} start after the cutoff")
-    fits = [*fold_fits(training, settings), Fit(training.holdout_block, settings)]
-    models = fit_models(training, fits)
-    ensemble = {meter: model.select(slice(folds)) for meter, model in models.items()}
-    final = {meter: model.select(slice(folds, None)) for meter, model in models.items()}
-
     trained = TrainedModels(training.spark, output)
+    by_fold = {f"fold_{fit.last_block}": fit for fit in fold_fits(training, settings)}
+    fits = by_fold | {"final": Fit(training.holdout_block, settings)}
+    finished = finish_fits(training, fits, trained.fits, max_fits)
+
+    def gathered(names: Iterable[str]) -> tuple[Models, dict[int, list[str]]]:
+        own = {meter: [finished[meter, name] for name in names] for meter in training.specs}
+        models = {m: MeterModel(training.specs[m], [fit.member for fit in own[m]]) for m in own}
+        return models, {meter: [fit.folder for fit in own[meter]] for meter in own}
+
+    (ensemble, fold_folders), (final, final_folders) = gathered(by_fold), gathered(["final"])
+    errors = [
+        (meter, fit.last_block + 1, finished[meter, name].record.rmsle)
+        for meter in training.specs
+        for name, fit in by_fold.items()
+    ]
+    errors = small_frame(training.spark, errors, "meter int, block int, rmsle double")
     run_concurrently(
         training.spark,
-        lambda: trained.final.save(final),
-        lambda: trained.ensemble.save(ensemble),
         lambda: trained.holdout.write(score_holdout(features, ensemble, cutoff)),
-        lambda: trained.save_report("folds", fold_report(training, ensemble)),
+        lambda: trained.final.save(final, final_folders),
+        lambda: trained.ensemble.save(ensemble, fold_folders),
+        lambda: trained.save_report("folds", describe_folds(training, errors)),
         lambda: trained.save_report("split_ranges", dataset_extents(features, cutoff)),
     )
     trained.save_report("summary", _summary(training, final, trained))

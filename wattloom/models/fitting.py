@@ -1,12 +1,13 @@
 """Fitting every meter's boosted trees across the cluster, with MLlib."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
 
 from wattloom.concurrency import map_concurrently
 from wattloom.models.model import Member, MeterModel, Models
@@ -23,38 +24,59 @@ class Fit(NamedTuple):
     settings: BoostingSettings
 
 
+# One meter's fit.
+Task = tuple[int, Fit]
+
+
 def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> Models:
-    """Run all fits for every meter that has rows for them; each becomes a member of its model.
+    """Run all fits for every meter that has rows for them; each becomes a member of its model."""
+    blocks = [fit.last_block for fit in fits]
+    meters = [meter for meter in training.specs if training.rows_through(meter, min(blocks))]
+    fitted = run_fits(training, list(product(meters, fits)), max(blocks))
+    return {m: MeterModel(training.specs[m], [fitted[m, fit] for fit in fits]) for m in meters}
+
 
-    A fit is a series of distributed jobs over its meter's cached examples.
+def run_fits(
+    training: TrainingSet,
+    tasks: Sequence[Task],
+    last_block: int,
+    on_finished: Callable[[Task, Member, DataFrame], None] | None = None,
+) -> dict[Task, Member]:
+    """Run some fits, each a series of distributed jobs over its meter's cached examples.
+
+    The cache holds blocks 0 to `last_block`. As soon as a fit ends, `on_finished` is called with
+    it and with that cache. A result does not depend on which other fits are run.
     """
     ensure_checkpoint_folder(training.spark)
-    blocks = [fit.last_block for fit in fits]
-    meters = [meter for meter in training.specs if training.rows_through(meter, min(blocks))]
-    with ExitStack() as cache:
-        vectors = {}
-        for meter in meters:
-            examples = training.specs[meter].with_vector(training.dealt(meter, max(blocks)))
-            examples = examples.select("block", "weight", "label", "features")
-            vectors[meter] = cache.enter_context(cached(examples))
+    meters = sorted({meter for meter, _ in tasks})
 
-        def rows(task: tuple[int, Fit]) -> int:
-            meter, fit = task
-            return training.rows_through(meter, fit.last_block)
+    def vectors_of(meter: int) -> DataFrame:
+        examples = training.specs[meter].with_vector(training.dealt(meter, last_block))
+        return examples.select("block", "weight", "label", "variance", "features")
+
+    def rows(task: Task) -> int:
+        meter, fit = task
+        return training.rows_through(meter, fit.last_block)
 
-        def run(task: tuple[int, Fit]) -> Member:
+    with ExitStack() as cache:
+        planned = zip(meters, map_concurrently(training.spark, vectors_of, meters))
+        vectors = {meter: cache.enter_context(cached(frame)) for meter, frame in planned}
+
+        def run(task: Task) -> Member:
             meter, fit = task
             examples = vectors[meter].where(f"block <= {fit.last_block}")
-            return Member(_regressor(fit.settings, rows(task)).fit(examples), rows(task))
+            member = Member(_regressor(fit.settings, rows(task)).fit(examples), rows(task))
+            if on_finished:
+                on_finished(task, member, vectors[meter])
+            return member
 
         # Small fits mostly wait, so many run at once. Large ones fill the cluster and its cache.
         cores = training.spark.sparkContext.defaultParallelism
-        tasks = sorted(product(meters, fits), key=rows, reverse=True)
+        tasks = sorted(tasks, key=rows, reverse=True)
         large = [(m, f) for m, f in tasks if training.partition_count(m, f.last_block) > cores]
         small = [task for task in tasks if task not in large]
         fitted = dict(zip(large, map_concurrently(training.spark, run, large, at_once=2)))
-        fitted |= zip(small, map_concurrently(training.spark, run, small))
-    return {m: MeterModel(training.specs[m], [fitted[m, fit] for fit in fits]) for m in meters}
+        return fitted | dict(zip(small, map_concurrently(training.spark, run, small)))
 
 
 def fit_final_models(training: TrainingSet, settings: BoostingSettings) -> Models:

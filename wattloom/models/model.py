@@ -5,7 +5,7 @@ Squared loss on that scale minimizes the logarithmic error by which the models a
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,16 @@ from wattloom.plans.sizes import with_size_class
 from wattloom.sources.workspace import scratch_path
 
 
+class Forecaster(Protocol):
+    """What the scoring jobs need of a meter's model, whatever its kind."""
+
+    inputs: InputSpec
+    fitted_rows: int
+
+    def predict(self, features: DataFrame, member: str | None = None) -> DataFrame:
+        """Add `preds`, one finite and non-negative prediction for each member of the model."""
+
+
 class Member(NamedTuple):
     """One sequence of boosted trees, and the number of rows it was fitted on."""
 
@@ -40,6 +50,11 @@ class MeterModel:
         """The number of trees of the first member."""
         return self.members[0].trees.getNumTrees
 
+    @property
+    def fitted_rows(self) -> int:
+        """The number of rows that the first member was fitted on."""
+        return self.members[0].rows
+
     def select(self, members: slice) -> Self:
         """The model with only some of its members."""
         return replace(self, members=self.members[members])
@@ -114,3 +129,4 @@ class MeterModel:
 
 
 Models = Mapping[int, MeterModel]
+Forecasters = Mapping[int, Forecaster]

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.models.model import Models
+from wattloom.concurrency import map_concurrently
+from wattloom.models.model import Forecasters, Models
 from wattloom.models.training_set import MAX_METER_TYPES
 from wattloom.operators.frames import collect_bounded, union_all
 from wattloom.plans.accuracy import with_ensemble_summary
@@ -27,11 +28,14 @@ def score(features: DataFrame, models: Models) -> DataFrame:
     return with_ensemble_summary(with_preds(features, models_for(features, models)))
 
 
-def with_preds(features: DataFrame, models: Models, member: str | None = None) -> DataFrame:
+def with_preds(features: DataFrame, models: Forecasters, member: str | None = None) -> DataFrame:
     """The rows of the meters that have a model, with the members' `preds`."""
     none = features.limit(0).withColumn("preds", F.lit(None).cast("array<double>"))
-    scored = (models[m].predict(features.where(f"meter = {m}"), member) for m in models)
-    return union_all([none, *scored])
+
+    def scored(meter: int) -> DataFrame:
+        return models[meter].predict(features.where(f"meter = {meter}"), member)
+
+    return union_all([none, *map_concurrently(features.sparkSession, scored, models)])
 
 
 def compare_models(features: DataFrame, models: Models, others: Models) -> DataFrame:
@@ -45,7 +49,7 @@ def compare_models(features: DataFrame, models: Models, others: Models) -> DataF
     return union_all(parts)
 
 
-def forecast_requests(features: DataFrame, models: Models) -> DataFrame:
+def forecast_requests(features: DataFrame, models: Forecasters) -> DataFrame:
     """The predicted `meter_reading` of these models' requests: of an ensemble, the median."""
     scored = with_ensemble_summary(with_preds(features, models))
     return scored.selectExpr("row_id", "meter", "preds_median as meter_reading")

@@ -1,4 +1,4 @@
-"""Settings of the boosted-tree models. The defaults are the production values."""
+"""Settings of the models. The defaults are the production values."""
 
 from dataclasses import dataclass
 
@@ -23,3 +23,21 @@ class BoostingSettings:
             raise ValueError(f"counts must be positive: {self}")
         if not (0 < self.learning_rate <= 1 and 0 < self.input_share <= 1):
             raise ValueError(f"learning_rate and input_share must lie in (0, 1]: {self}")
+
+
+@dataclass(frozen=True)
+class PoissonSettings:
+    """Settings for the log-linear model with Poisson loss.
+
+    `ridge` pulls effects towards none: one that concerns this share of a meter's consumption is
+    halved. It must be positive, as the indicators of a column sum to one. The fit ends when no
+    effect changes by more than `tolerance`, or after `max_steps`.
+    """
+
+    ridge: float = 1e-4
+    tolerance: float = 1e-3
+    max_steps: int = 50
+
+    def __post_init__(self) -> None:
+        if min(self.ridge, self.tolerance, self.max_steps) <= 0:
+            raise ValueError(f"all settings must be positive: {self}")

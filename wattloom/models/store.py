@@ -1,8 +1,10 @@
 """Models on storage, with everything that a later job needs in order to score."""
 
-from collections.abc import Iterable, Mapping
+import posixpath
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
+from functools import partial
 from json import JSONDecodeError
 from uuid import uuid4
 
@@ -11,7 +13,8 @@ from pyspark.sql import SparkSession
 
 from wattloom.concurrency import map_concurrently
 from wattloom.models.inputs import InputSpec
-from wattloom.models.model import Member, MeterModel, Models
+from wattloom.models.model import Forecaster, Forecasters, Member, MeterModel
+from wattloom.models.poisson import PoissonModel
 from wattloom.plans.sizes import SizeLimits
 from wattloom.sources import filesystem
 from wattloom.sources.meter_folders import meter_folder
@@ -21,18 +24,21 @@ from wattloom.sources.meter_folders import meter_folder
 class ModelStore:
     """Versions of each meter's model, and numbered records of which versions serve.
 
-    A version is a new folder with the trees and their input list. Only the latest complete record
+    A version is a new folder with the model and its input list. Only the latest complete record
     counts, and it is written last. So a stop at any point leaves the earlier models in service.
     """
 
     spark: SparkSession
     path: str
 
-    def save(self, models: Models) -> None:
-        """Let these models serve, and no others: a meter that they lack has none afterwards."""
-        self._record(self._add_versions(models))
+    def save(self, models: Forecasters, stored: Mapping[int, Sequence[str]] | None = None) -> None:
+        """Let these models serve, and no others: a meter that they lack has none afterwards.
 
-    def promote(self, models: Models) -> None:
+        `stored` gives the folders that already hold each meter's members, as for `write_model`.
+        """
+        self._record(self._add_versions(models, stored))
+
+    def promote(self, models: Forecasters) -> None:
         """Let these models serve their meters, and leave the other meters as they are."""
         self._record(self.serving() | self._add_versions(models))
 
@@ -43,10 +49,11 @@ class ModelStore:
                 return dict(filesystem.read_json(self.spark, f"{self.path}/serving/{name}"))
         return {}
 
-    def load(self, meters: Iterable[int] | None = None) -> Models:
+    def load(self, meters: Iterable[int] | None = None) -> Forecasters:
         """The serving models of the given meters, failing if one has none; by default, all."""
         folders = self._serving_folders(meters)
-        return dict(zip(folders, map_concurrently(self.spark, self._read, folders.values())))
+        read = partial(read_model, self.spark)
+        return dict(zip(folders, map_concurrently(self.spark, read, folders.values())))
 
     def inputs(self, meter: int) -> InputSpec:
         """The input list of a meter's serving model, without loading its trees."""
@@ -71,33 +78,53 @@ class ModelStore:
     def _folder(self, meter: int, version: str) -> str:
         return f"{meter_folder(self.path, meter)}/{version}"
 
-    def _add_versions(self, models: Models) -> dict[int, str]:
+    def _add_versions(
+        self, models: Forecasters, stored: Mapping[int, Sequence[str]] | None = None
+    ) -> dict[int, str]:
         version = uuid4().hex
-        folders = {meter: self._folder(meter, version) for meter in models}
-        map_concurrently(self.spark, lambda m: self._write(models[m], folders[m]), models)
-        return dict.fromkeys(models, version)
 
-    def _write(self, model: MeterModel, folder: str) -> None:
-        def write_member(index: int) -> None:
-            model.members[index].trees.write().session(self.spark).save(f"{folder}/member-{index}")
+        def write(meter: int) -> None:
+            folder = self._folder(meter, version)
+            write_model(self.spark, models[meter], folder, stored[meter] if stored else ())
 
-        map_concurrently(self.spark, write_member, range(len(model.members)))
-        manifest = {
-            "fitted_rows": [member.rows for member in model.members],
-            "input_names": model.inputs.names,
-            **asdict(model.inputs),
-        }
-        filesystem.write_json(self.spark, f"{folder}/manifest.json", manifest)
+        map_concurrently(self.spark, write, models)
+        return dict.fromkeys(models, version)
 
-    def _read(self, folder: str) -> MeterModel:
-        manifest = filesystem.read_json(self.spark, f"{folder}/manifest.json")
 
-        def read_member(index: int) -> Member:
-            trees = GBTRegressionModel.read().session(self.spark).load(f"{folder}/member-{index}")
-            return Member(trees, manifest["fitted_rows"][index])
+def write_model(
+    spark: SparkSession, model: Forecaster, folder: str, stored: Sequence[str] = ()
+) -> None:
+    """Write a model and its input list to a new folder.
 
-        members = map_concurrently(self.spark, read_member, range(len(manifest["fitted_rows"])))
-        return MeterModel(_inputs_in(manifest), members)
+    `stored` names, for each member, a folder that already holds it as a model of its own. Those
+    trees are referred to by a relative path, and are not written again.
+    """
+    manifest = {"input_names": model.inputs.names, **asdict(model.inputs)}
+    if isinstance(model, PoissonModel):
+        manifest["poisson"] = model.description()
+    else:
+        places = [f"{posixpath.relpath(other, folder)}/member-0" for other in stored]
+        if not stored:
+            places = [f"member-{index}" for index in range(len(model.members))]
+            writers = {p: m.trees.write().session(spark) for p, m in zip(places, model.members)}
+            map_concurrently(spark, lambda place: writers[place].save(f"{folder}/{place}"), places)
+        manifest |= {"members": places, "fitted_rows": [member.rows for member in model.members]}
+    filesystem.write_json(spark, f"{folder}/manifest.json", manifest)
+
+
+def read_model(spark: SparkSession, folder: str) -> Forecaster:
+    """The model that `write_model` wrote to a folder."""
+    manifest = filesystem.read_json(spark, f"{folder}/manifest.json")
+    if "poisson" in manifest:
+        return PoissonModel.described_by(manifest["poisson"], _inputs_in(manifest))
+    rows = manifest["fitted_rows"]
+    places = manifest.get("members", [f"member-{index}" for index in range(len(rows))])
+
+    def read_trees(place: str) -> GBTRegressionModel:
+        return GBTRegressionModel.read().session(spark).load(f"{folder}/{place}")
+
+    trees = map_concurrently(spark, read_trees, places)
+    return MeterModel(_inputs_in(manifest), list(map(Member, trees, rows)))
 
 
 def _inputs_in(manifest: Mapping) -> InputSpec:

@@ -1,9 +1,10 @@
-"""Fitting, judging and applying the boosted models.
+"""Fitting, judging and applying the models.
 
 These queries are for looking at the workflow, so by default they fit few trees.
 Pass `BoostingSettings()`, or `--rounds` on the command line, for the production models.
 """
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from itertools import product
@@ -16,16 +17,19 @@ from wattloom.jobs import exports
 from wattloom.jobs.features import ScoringFeatures, build_scoring_features, build_training_features
 from wattloom.jobs.forecast import StoredForecast, forecast_all, forecast_meter
 from wattloom.jobs.full_run import FullRun
+from wattloom.jobs.poisson import forecast_with_poisson
 from wattloom.jobs.promotion import retrain_models
 from wattloom.jobs.training import TrainedModels, train_models
 from wattloom.models import evaluation
 from wattloom.models.fitting import fit_final_models, fit_models, fit_to_cutoff, fold_fits
+from wattloom.models.ledger import TrainingPaused
 from wattloom.models.model import Models
 from wattloom.models.scoring import compare_models, score, score_holdout
 from wattloom.models.settings import BoostingSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import union_labelled
+from wattloom.operators.joins import lookup
 from wattloom.plans.accuracy import error_by_segment
 from wattloom.plans.features import scoring_features, training_table
 from wattloom.plans.model_inputs import DEFAULT_FOLDS, holdout_rows
@@ -47,6 +51,23 @@ def training_job(
     return train_models(features, scratch_path(spark, "models"), settings).report()
 
 
+def resume_training(
+    spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW, stop_after: int = 4
+) -> DataFrame:
+    """Every fit of a training job that stops after a few of them and is then started again."""
+    features = build_training_features(Inputs(spark, folder), scratch_path(spark, "features"))
+    trained = _model_folder(spark)
+    with suppress(TrainingPaused):
+        train_models(features, trained.path, settings, max_fits=stop_after)
+    at_stop = trained.fits.progress().selectExpr("meter", "fit_name", "rmsle as rmsle_at_stop")
+    train_models(features, trained.path, settings)
+    fits = trained.fits.progress().join(at_stop, ["meter", "fit_name"])
+    errors = "rmsle_at_stop", "rmsle", "constant_rmsle", "holdout_rmsle"
+    return fits.join(trained.report().select("meter", "holdout_rmsle"), "meter").select(
+        "meter", "fit_name", "train_rows", "fitted_in_run", *errors
+    )
+
+
 def final_models(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
@@ -130,6 +151,17 @@ def forecast(spark: SparkSession, folder: str, settings: BoostingSettings = PREV
     return stored.table.read().select("row_id", "meter_reading")
 
 
+def poisson_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request scored by its meter's saved Poisson model, next to that model's figures."""
+    inputs = Inputs(spark, folder)
+    training = build_training_features(inputs, scratch_path(spark, "features"))
+    limits = training.size_limits()
+    scoring = build_scoring_features(inputs, scratch_path(spark, "scoring-features"), limits)
+    locations = scratch_path(spark, "models"), scratch_path(spark, "forecast")
+    trained, stored = forecast_with_poisson(training, scoring, *locations)
+    return lookup(stored.table.read(), trained.report().drop("converged"), ["meter"])
+
+
 def forecast_one_meter(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW, meter: int = 3
 ) -> DataFrame:
