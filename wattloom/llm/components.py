@@ -38,17 +38,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
         dealt = jumps.selectExpr("id", "coalesce(onward, root) as root").repartition(tasks, "id")
 
 
+def merge_roots(roots: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, given those so far and further edges as two rows."""
+    while (edges := roots[edges][:, roots[edges[0]] != roots[edges[1]]]).size:
+        np.minimum.at(roots, edges.max(axis=0), edges.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges by one from each node to the least node that they connect it with."""
     ends = [np.stack([batch["id"], batch["root"]]) for batch in batches]
     if not ends:
         return
     nodes, edges = np.unique(np.hstack(ends).astype(np.int64), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (edges := edges[:, edges[0] != edges[1]]).size:
-        np.minimum.at(roots, edges.max(axis=0), edges.min(axis=0))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        edges = roots[edges]
+    roots = merge_roots(np.arange(len(nodes)), edges)
     moved = nodes != nodes[roots]
     yield pa.record_batch({"id": nodes[moved], "root": nodes[roots][moved]})
