@@ -18,6 +18,9 @@ COMMANDS = {
     "boilerplate": queries.texts_without_boilerplate,
     "token-counts": queries.token_length_histogram,
     "near-duplicates": queries.near_duplicate_components,
+    "simhash": queries.simhash_components,
+    "periodic-runs": queries.collapsed_texts,
+    "chat-repairs": queries.conversation_edits,
     "chats": queries.formatted_conversations,
     "urls": queries.url_verdicts,
 }

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import urls
 from wattloom.llm.chat import format_conversations
+from wattloom.llm.conversation_repair import repair_conversations
 from wattloom.llm.decontamination import with_leaks
 from wattloom.llm.fingerprints import with_fingerprint
 from wattloom.llm.language import fit_languages, with_language
 from wattloom.llm.line_templates import remove_template_lines
 from wattloom.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from wattloom.llm.packing import PLACEMENT, cut_documents, pack_pieces
+from wattloom.llm.periodic_runs import with_periodic_runs
 from wattloom.llm.segmentation import fit_lexicon
+from wattloom.llm.simhash import SimHashSettings, as_hex, simhash_groups
 from wattloom.llm.token_counts import length_histogram
 from wattloom.llm.tokenization import Encoder
 from wattloom.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
@@ -93,6 +96,24 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(docs, NearDuplicateSettings(shingle_words=4))
 
 
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash by shingles of four words, and its group within four bits."""
+    docs = read_table(spark, folder, "documents")
+    groups = simhash_groups(docs, SimHashSettings(shingle_words=4))
+    return groups.select("doc_id", as_hex("simhash").alias("fingerprint"), "component_id", "kept")
+
+
+def collapsed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's periodic runs, and its text with each of them cut back to one period."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return with_periodic_runs(docs).drop("text")
+
+
+def conversation_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn with its faults and the edit that makes its conversation sound."""
+    return repair_conversations(read_table(spark, folder, "conversations"))
+
+
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as one marked-up text, with the spans of the assistant's texts."""
     return format_conversations(read_table(spark, folder, "conversations"))
