@@ -48,7 +48,7 @@ def _merge(parts: pa.Table) -> pa.Table:
         for states, cost in _routes(state, crossings)
     ]
     keys = {"chain": parts["chain"][:1], "part": parts["parent"][:1]}
-    return pa.table(keys | {"crossings": [merged]})
+    return pa.table(keys | {"crossings": pa.array([merged], parts["crossings"].type)})
 
 
 def _choose(parts: pa.Table) -> pa.Table:
