@@ -71,7 +71,7 @@ def test_exchanges_save_sequences_and_keep_the_certificates_true(spark):
     chance = random.Random(1)
     pieces = small_frame(spark, [(chance.randint(1, 99),) for _ in range(3000)], "length long")
     counts = []
-    for exchanges in (0, 4):
+    for exchanges in (0, None):
         rows = pack_pieces(pieces, 100, partition_pieces=60, max_exchanges=exchanges).collect()
         counts.append(len(sequences_of(rows, 100)))
         assert len(rows) == 3000

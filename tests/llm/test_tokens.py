@@ -2,9 +2,12 @@
 
 import math
 import os
+from collections import Counter
 from functools import cache
 from itertools import pairwise
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose
 from tests.support import rows_of
+from wattloom.llm import queries
 from wattloom.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from wattloom.llm.tokenization import DEFAULT_TOKENIZER, Encoder
 
@@ -22,9 +26,7 @@ FRAGMENTS += ["<|endoftext|>", "\U0001f600"]
 
 @cache
 def tokenizer(name=DEFAULT_TOKENIZER):
-    loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def plain_ids(text, name=DEFAULT_TOKENIZER):
@@ -42,6 +44,28 @@ def test_encoding_by_chunks_equals_encoding_whole_texts(encoder, texts):
     assert encoded(encoder, texts) == list(map(plain_ids, texts))
 
 
+def test_special_tokens_are_ordinary_text_only_on_request(encoder):
+    text, literal = "a <|endoftext|> b", Tokenizer.from_str(tokenizer().to_str())
+    literal.encode_special_tokens = True
+    assert encoded(encoder, [text]) == [[64, 220, 50256, 275]]
+    assert encoded(Encoder(literal_specials=True), [text]) == [literal.encode(text).ids]
+
+
+def test_the_queries_give_the_untouched_tokenizers_pieces_and_lengths(spark, tmp_path):
+    texts = [*AWKWARD_TEXTS, "a <|endoftext|> b", f"{prose(1, 900)}  <|endoftext|>\n{prose(2)}"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, ids in enumerate([*plain_ids(text), 2] for text in texts):
+        for piece, (start, end) in enumerate(pairwise([0, *range(len(ids), 0, -1024)[::-1]])):
+            checksum = crc32(np.array(ids[start:end], "<u4").tobytes())
+            expected.append((doc_id, piece, start, end - start, checksum))
+    pieces = queries.packed_pieces(spark, str(tmp_path))
+    assert sorted(rows_of(pieces, "doc_id", "piece", "start", "length", "ids_crc32")) == expected
+    histogram = queries.token_length_histogram(spark, str(tmp_path))
+    lengths = Counter(len(plain_ids(text)) for text in texts)
+    assert dict(rows_of(histogram, "n_tokens", "documents")) == lengths
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     name, texts = "word_bpe_49k.json", ["Hello,  World", "", prose(1)]
     encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))

@@ -7,6 +7,7 @@ others, which are packed again among themselves. No exchange ever adds a sequenc
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,10 @@ def cut_documents(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, max_exchanges: int = 4
+    pieces: DataFrame,
+    capacity: int,
+    partition_pieces: int = 20_000,
+    max_exchanges: int | None = None,
 ) -> DataFrame:
     """Give every row, by its `length`, a `sequence_id` and a gapless `offset` in that sequence.
 
@@ -76,8 +80,8 @@ def pack_pieces(
     in no partition, and is not shuffled. Repeated rows are packed each time. A row whose length is
     null, negative or above `capacity` is kept, with nulls in all added columns.
 
-    Exchanges end when no two partitions have a gap, when one saves nothing, or after
-    `max_exchanges`. Every piece is placed in any case. Only lengths take part in them.
+    Exchanges end when no two partitions have a gap or when one saves nothing; sooner only if
+    `max_exchanges` is given. Every piece is placed in any case. Only lengths take part in them.
     """
     item = unused_name(pieces, "item")
     numbered = pieces.drop(*PLACEMENT).withColumn(item, F.monotonically_increasing_id())
@@ -106,7 +110,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(items: DataFrame, capacity: int, partition_pieces: int, max_exchanges: int) -> DataFrame:
+def _place(
+    items: DataFrame, capacity: int, partition_pieces: int, max_exchanges: int | None
+) -> DataFrame:
     def pack(received: pa.Table) -> pa.Table:
         return _pack_partition(received, capacity)
 
@@ -117,7 +123,7 @@ def _place(items: DataFrame, capacity: int, partition_pieces: int, max_exchanges
 
     loose, settled = items.withColumn("sequence_id", F.col("item")), []
     loose_pieces = loose_sequences = loose.count()
-    for exchange in range(max_exchanges + 1):
+    for exchange in count():
         # Sequences move whole, so that a partition can fall back on the packing that it received.
         partitions = max(1, -(-loose_pieces // partition_pieces))
         target = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions))

@@ -2,9 +2,11 @@
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wattloom.llm.batches import string_bytes
@@ -25,21 +27,27 @@ _LETTER = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
 
 
 class Encoder:
-    """Gives exactly the ids that the tokenizer gives each whole text, without special tokens.
+    """Gives exactly the ids that the tokenizer gives each whole text, adding no special tokens.
 
-    The strings of special tokens inside a text are ordinary text. A byte-level BPE never merges
-    across the cuts of its split pattern, so its texts are cut into word-like chunks there, and each
-    distinct chunk is encoded once per task. Other kinds of tokenizer get the texts as they are.
+    The string of a special token inside a text becomes that token, as it does in the tokenizer.
+    With `literal_specials` it is ordinary text, so that no document can smuggle one in.
+
+    A byte-level BPE never merges across the cuts of its split pattern, so its texts are cut into
+    word-like chunks there, and each distinct chunk is encoded once per task. Texts with special
+    tokens, and other kinds of tokenizer, are left whole.
 
     `path` defaults to `byte_bpe_50k.json` in the folder TOKENIZER_DIR. The file is read once, and
     its content travels with the tasks.
     """
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, literal_specials: bool = False):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         with open(path, encoding="utf-8") as file:
             self._definition = file.read()
-        self._splits_at_words = _is_plain_byte_bpe(json.loads(self._definition))
+        definition, self._literal_specials = json.loads(self._definition), literal_specials
+        self._splits_at_words = _is_plain_byte_bpe(definition)
+        specials = [] if literal_specials else definition.get("added_tokens", [])
+        self._special_pattern = "|".join(re.escape(token["content"]) for token in specials)
         self._loaded: tuple[Tokenizer, np.ndarray] | None = None
         self._cache: dict[bytes, bytes] = {}
         self._cache_room = _CACHE_BYTES
@@ -63,9 +71,12 @@ class Encoder:
             whole = Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
             return whole, *self._tokenize(texts.to_pylist())
 
-        chunks = _split_into_chunks(texts)
+        uncut = self._with_specials(texts)
+        chunks = _split_into_chunks(texts, uncut)
         keys = chunks.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._cache.get, keys), object, len(keys))
+        for text in self._with_specials(chunks.vocabulary) if len(uncut) else ():
+            encoded[text] = self._tokenize([keys[text].decode()])[0].tobytes()
         missing = np.flatnonzero(np.equal(encoded, None))
         if len(missing):
             new = chunks.vocabulary.take(missing)
@@ -77,6 +88,11 @@ class Encoder:
         sizes = np.fromiter(map(len, encoded), np.int64, len(keys)) // TOKEN_ID.itemsize
         return chunks, np.frombuffer(b"".join(encoded), TOKEN_ID), offsets_of(sizes)
 
+    def _with_specials(self, texts: pa.StringArray) -> np.ndarray:
+        if not self._special_pattern:
+            return np.zeros(0, np.intp)
+        return np.flatnonzero(pc.match_substring_regex(texts, self._special_pattern))
+
     def _encode_new(self, chunks: pa.StringArray) -> list[bytes]:
         """Chunks that start a word can follow any other, so that dozens share one call."""
         data, bounds = string_bytes(chunks)
@@ -100,7 +116,7 @@ class Encoder:
             # A task has one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_str(self._definition)
-            tokenizer.encode_special_tokens = True
+            tokenizer.encode_special_tokens = self._literal_specials
             tokenizer.no_truncation()
             tokenizer.no_padding()
             vocabulary = tokenizer.get_vocab()
@@ -124,11 +140,13 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     )
 
 
-def _split_into_chunks(texts: pa.StringArray) -> Words:
+def _split_into_chunks(texts: pa.StringArray, uncut: np.ndarray) -> Words:
     """Cut before the space that leads a word, and where ASCII letters meet other ASCII."""
     data, offsets = string_bytes(texts)
     cuts, letters = _word_starts(data, offsets), _classify(data, _LETTER)
     cuts[1:-1] |= letters[:-1] & ~letters[1:] & (data[1:] < 128)
+    for text in uncut:
+        cuts[offsets[text] : offsets[text + 1]] = False
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return words_between(data, bounds, np.searchsorted(bounds, offsets))
