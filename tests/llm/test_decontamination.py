@@ -1,6 +1,7 @@
 """The index retrieves what exhaustive scoring does, and only real leaks pass the verification."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -38,7 +39,7 @@ def test_skipping_retrieves_exactly_what_exhaustive_scoring_does(block_size, thr
     flat = np.array([word for entry in entries for word in entry])
     index = BlockMaxIndex(flat, offsets_of(list(map(len, entries))), block_size)
     portions = index.search(index.cursors(np.arange(400))[asked], threshold)
-    found = {(query, entry): score for part in portions for query, entry, score in zip(*part)}
+    found = {(query, entry): score for part in portions for query, entry, score, _ in zip(*part)}
     expected = {
         (query, entry): score
         for query, terms in enumerate(asked.tolist())
@@ -67,6 +68,33 @@ def test_copied_restyled_edited_and_partial_items_are_found(spark, index_bytes):
     assert [found[n] for n in range(len(texts))] == [[n] for n in leaks] + [[]] * (len(texts) - 6)
 
 
+def test_every_quotation_is_found_as_by_a_scan_however_the_index_is_split(spark):
+    chance, vocabulary = random.Random(5), words(0, 2000)
+    zipf = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+    items = [chance.choices(vocabulary, zipf, k=chance.randint(40, 400)) for _ in range(200)]
+    items[0][10:30] = ["la"] * 20
+
+    def quoting(item, count):
+        start = chance.randint(0, len(item) - count)
+        before, after = (chance.choices(vocabulary, zipf, k=chance.randint(0, 200)) for _ in "ba")
+        return before + item[start : start + count] + after
+
+    def quotations(sequence):
+        return {tuple(sequence[n : n + 13]) for n in range(len(sequence) - 12)}
+
+    texts = [quoting(item, count) for item in items for count in (9, 13, 15)] + [["la"] * 13]
+    quotable = list(enumerate(map(quotations, items)))
+    expected = [[n for n, own in quotable if own & held] for held in map(quotations, texts)]
+    docs = documents(spark, map(" ".join, texts))
+    benchmark = small_frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    whole, split = (
+        by_id(with_leaks(docs, benchmark, LeakSettings(index_bytes=size)), "leaks")
+        for size in (1 << 20, 120_000)
+    )
+    assert [[leak.item_id for leak in whole[n]] for n in range(len(texts))] == expected
+    assert whole == split
+
+
 def test_a_benchmark_in_several_parts_stores_hits_but_no_texts(spark, monkeypatch):
     stored, materialize = [], decontamination.materialize
 

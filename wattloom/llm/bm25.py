@@ -1,7 +1,7 @@
 """A BM25 inverted index that finds all entries above a threshold by block-max WAND.
 
-Each entry's term weights are scaled to sum to 1, so a score is the share of the entry's own BM25
-score that a query reaches. Posting lists are cut into blocks at common entry numbers, and a block
+Each entry's term weights are scaled so that a score of 1 is that of its own terms, or of a given
+number of its weakest. Posting lists are cut into blocks at common entry numbers, and a block
 records its largest weight (Ding and Suel, 2011). Thousands of queries advance their cursors in
 step, so that every move is one array operation.
 """
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from wattloom.llm.ragged import find_sorted, list_sums, offsets_of, owners_of, select_lists
+from wattloom.llm.ragged import find_sorted, list_sums, offsets_of, owners_of, ranges, select_lists
 
 # The usual constants of BM25: saturation of term frequency, and weight of an entry's length.
 K1, B = 1.2, 0.75
@@ -20,9 +20,12 @@ _ROUNDING = 1e-4
 
 
 def bm25_weights(
-    words: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The postings (entry, term, weight) of lists of term numbers, in the order of the entries."""
+    words: np.ndarray, offsets: np.ndarray, enough: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The postings (entry, term, frequency, weight) of lists of term numbers, by entry.
+
+    A query that covers `enough` places of an entry, by default all, scores at least 1 on it.
+    """
     lengths = np.diff(offsets)
     postings, frequencies = np.unique(owners_of(lengths) << 32 | words, return_counts=True)
     entries, terms = postings >> 32, postings & 0xFFFFFFFF
@@ -30,19 +33,29 @@ def bm25_weights(
     rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
     relative_length = lengths[entries] * len(lengths) / max(len(words), 1)
     weights = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * relative_length))
-    return entries, terms, weights / np.bincount(entries, weights)[entries]
+
+    owners, shares = owners_of(lengths), np.repeat(weights / frequencies, frequencies)
+    weakest = ranges(0, lengths) < (lengths if enough is None else enough)[owners]
+    least = np.bincount(owners, shares[np.lexsort((shares, owners))] * weakest)
+    return entries, terms, frequencies, weights / least[entries]
 
 
 class BlockMaxIndex:
-    """An index of entries, which are given as lists of word hashes.
+    """An index of entries, which are given as lists of term hashes.
 
     A cursor is the number of a posting block. Those are numbered by entry range first, so sorting
     a query's cursors orders them by position. The last number stands for an exhausted list.
     """
 
-    def __init__(self, words: np.ndarray, offsets: np.ndarray, block_size: int = 32):
+    def __init__(
+        self,
+        words: np.ndarray,
+        offsets: np.ndarray,
+        block_size: int = 32,
+        enough: np.ndarray | None = None,
+    ):
         self.vocabulary, numbers = np.unique(words, return_inverse=True)
-        entries, terms, weights = bm25_weights(numbers, offsets)
+        entries, terms, frequencies, weights = bm25_weights(numbers, offsets, enough)
 
         # Entries that share their commonest word become neighbours, which leaves long gaps to skip.
         commonest = np.zeros(len(offsets) - 1, np.int64)
@@ -57,6 +70,7 @@ class BlockMaxIndex:
         order = np.argsort(blocks, kind="stable")
         self._block_size, self._postings = block_size, offsets_of(np.bincount(blocks))
         self._lanes, self._weights = np.int16(lanes[order]), np.float32(weights[order])
+        self._frequencies = np.int32(frequencies[order])
         self._block_max = np.zeros(len(keys) + 1, np.float32)
         np.maximum.at(self._block_max, blocks[order], self._weights)
         list_max = np.zeros(len(self.vocabulary) + 1, np.float32)
@@ -74,8 +88,8 @@ class BlockMaxIndex:
 
     def search(
         self, queries: np.ndarray, threshold: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """All (query, entry, score) with a score of `threshold` or more, in several portions.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """All (query, entry, score, places covered) that reach `threshold`, in several portions.
 
         A query is a row of `cursors`. A word counts once however often it occurs there.
         """
@@ -105,18 +119,19 @@ class BlockMaxIndex:
             offsets = np.searchsorted(arrived, np.arange(len(cursors) + 1) * width)
             hopeful = np.flatnonzero(list_sums(self._block_max.take(blocks), offsets) >= needed)
             positions, offsets = select_lists(offsets, hopeful)
-            scores = self._scores(blocks[positions], offsets)
+            scores, covered = self._scores(blocks[positions], offsets)
             rows, lanes = np.nonzero(scores >= threshold * (1 - _ROUNDING / 2))
             entries = self._entries[pivots[hopeful[rows]] * self._block_size + lanes]
-            yield numbers[hopeful[rows]], entries, scores[rows, lanes]
+            yield numbers[hopeful[rows]], entries, scores[rows, lanes], covered[rows, lanes]
             flat[arrived] = self._next.take(blocks)
 
-    def _scores(self, blocks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each list of blocks of one entry range, the exact score of every entry in it."""
+    def _scores(self, blocks: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """For each list of blocks of one entry range: every entry's score and places covered."""
         postings, bounds = select_lists(self._postings, blocks)
         cells = owners_of(np.diff(bounds[offsets])) * self._block_size + self._lanes[postings]
-        scores = np.bincount(cells, self._weights[postings], (len(offsets) - 1) * self._block_size)
-        return scores.reshape(-1, self._block_size)
+        shape = len(offsets) - 1, self._block_size
+        values = self._weights[postings], self._frequencies[postings]
+        return [np.bincount(cells, each, shape[0] * shape[1]).reshape(shape) for each in values]
 
     def _seek(self, terms: np.ndarray, spans: np.ndarray | int) -> np.ndarray:
         """The first block of each term at or after an entry range."""

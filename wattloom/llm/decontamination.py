@@ -1,8 +1,12 @@
 """Finding the training documents that contain items of a benchmark.
 
-The items form a BM25 index. Every passage of every document is a query, and retrieves all items
-above a threshold. A retrieved item has leaked if the n-grams of its question or of its answer are
-verified in the document. Case, punctuation and spacing play no part.
+The items form a BM25 index whose terms are word n-grams. Every passage of every document is a
+query, and retrieves all items above their threshold. A retrieved item has leaked if the n-grams of
+its question or answer are verified in the document. Case, punctuation and spacing play no part.
+
+An item's threshold is the least score that a leak of it can have. So nothing is missed, and the
+result does not depend on the statistics of the index. Ordinary prose shares few n-grams with any
+item, which keeps the cost of a passage nearly independent of the number of items.
 
 The index travels to the documents, which are not shuffled. A benchmark that is too large for one
 index is split. The texts are then read once more for each further part, of which only the hits are
@@ -29,7 +33,6 @@ from wattloom.llm.ragged import (
     list_sums,
     offsets_of,
     owners_of,
-    ranges,
     select_lists,
     sorted_distinct,
 )
@@ -46,18 +49,16 @@ _SLOTS_PER_NGRAM = 16
 class LeakSettings:
     """What counts as a leak.
 
-    Passages have `passage_words` and overlap by half. Items are indexed in stretches of half that
-    length, so that a copied stretch lies within one passage. A passage retrieves an item with
-    `min_score` of a stretch's own BM25 score.
-
     A question or answer is verified if the document has `min_overlap` of its `ngram_words`-grams,
     or all of it in a row if it is shorter. The item has leaked if the verified n-grams are as many
-    as `min_words` in a row have, or are all that the item has. It has also leaked if the document
-    has `quote_words` of it in a row, however small a share of a long item those are.
+    as `min_words` in a row have, or are all that the item has, and if one passage has that many of
+    the item's n-grams. Passages have `passage_words` and overlap by half.
+
+    It has also leaked if the document has `quote_words` of it in a row, however small a share of a
+    long item those are. `index_bytes` bounds one index, and has no effect on the result.
     """
 
     passage_words: int = 128
-    min_score: float = 0.25
     ngram_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
@@ -65,8 +66,8 @@ class LeakSettings:
     index_bytes: int = 8 << 20
 
     def __post_init__(self):
-        if not 0 < self.min_score <= 1:
-            raise ValueError("min_score must be above 0 and at most 1")
+        if not 1 <= self.ngram_words <= self.quote_words <= self.passage_words // 2:
+            raise ValueError("a quotation must hold an n-gram, and fit into half a passage")
 
 
 def with_leaks(
@@ -145,28 +146,27 @@ class _ItemIndex:
         self.quotes = ngram_hashes(hashes, parts[::2], settings.quote_words)
         sizes = np.minimum(np.diff(parts), settings.ngram_words).tolist()
         self.ngram_sizes = {*sizes, settings.quote_words} - {0}
-        # A coarse table of the items' n-grams sets aside most of a document's before any sorting.
-        known = np.concatenate([self.part_ngrams[0], self.quotes[0]])
+
+        least_ngrams = max(1, settings.min_words - settings.ngram_words + 1)
+        self.enough = np.minimum(np.diff(self.part_ngrams[1][::2]), least_ngrams)
+        self.index, self.term_sizes = self._indexed(hashes, parts)
+        # A coarse table of the items' n-grams sets aside most of a document's before any search.
+        known = np.concatenate([self.index.vocabulary, self.part_ngrams[0], self.quotes[0]])
         self.occurs = np.zeros(_SLOTS_PER_NGRAM * len(known) + 1, bool)
         self.occurs[known % len(self.occurs)] = True
 
-        starts, lengths, counts = half_overlapping_windows(parts[::2], settings.passage_words // 2)
-        self.item_of_stretch = owners_of(counts)
-        self.index = BlockMaxIndex(hashes[ranges(starts, lengths)], offsets_of(lengths))
-
     def find_leaks(self, texts: pa.StringArray) -> list[pa.ListArray]:
         words = lower_case_words(texts)
-        hashes = string_hashes(words.vocabulary)
-        docs, items = self._retrieve(self.index.cursors(hashes), words.codes, words.offsets)
-        present = self._ngrams_of(sorted_distinct(docs), hashes[words.codes], words.offsets)
+        hashes = string_hashes(words.vocabulary)[words.codes]
+        docs, items = self._retrieve(hashes, words.offsets)
+        present = self._ngrams_of(sorted_distinct(docs), hashes, words.offsets)
         parts = (2 * items[:, None] + [0, 1]).ravel()
         counts = _count_present(present, np.repeat(docs, 2), *self.part_ngrams, parts)
         matched, totals = (count.reshape(-1, 2) for count in counts)
         quoted, _ = _count_present(present, docs, *self.quotes, items)
 
         verified = np.where(matched >= self.settings.min_overlap * totals, matched, 0).sum(axis=1)
-        enough = max(1, self.settings.min_words - self.settings.ngram_words + 1)
-        leaked = (verified >= np.minimum(enough, totals.sum(axis=1))) | (quoted > 0)
+        leaked = (verified >= self.enough[items]) | (quoted > 0)
         shares = np.ma.divide(matched[leaked], totals[leaked])
         leaks = pc.make_struct(
             self.item_ids.take(items[leaked]),
@@ -177,24 +177,56 @@ class _ItemIndex:
         offsets = np.searchsorted(docs[leaked], np.arange(len(texts) + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, leaks)]
 
-    def _retrieve(
-        self, cursors: np.ndarray, codes: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _indexed(self, words: np.ndarray, parts: np.ndarray) -> tuple[BlockMaxIndex, set[int]]:
+        """The index, and the numbers of words that its terms have.
+
+        A part that is shorter than an n-gram, like the answer "yes", would have a long posting
+        list. It is a term only where a leak could consist of nothing else.
+        """
+        size, lengths = self.settings.ngram_words, np.diff(parts)
+        terms, offsets = ngram_hashes(words, parts[::2], size)
+        is_short = (lengths > 0) & (lengths < size)
+        needed = self.enough - is_short.reshape(-1, 2).sum(axis=1)
+        added = np.flatnonzero(is_short & np.repeat(needed <= 0, 2))
+        whole_parts = self.part_ngrams[0][self.part_ngrams[1][added]]
+        terms = np.insert(terms, offsets[added // 2], whole_parts)
+        offsets += offsets_of(np.bincount(added // 2, minlength=len(needed)))
+
+        in_a_quote = self.settings.quote_words - size + 1
+        self.needed = np.minimum(np.where(needed > 0, needed, self.enough), in_a_quote)
+        return BlockMaxIndex(terms, offsets, enough=self.needed), {size, *lengths[added].tolist()}
+
+    def _retrieve(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a document and an item that one of its passages retrieves."""
-        size, exhausted = self.settings.passage_words, cursors[-1]
-        starts, lengths, counts = half_overlapping_windows(offsets, size)
-        owners, pairs = owners_of(counts), [np.zeros(0, np.int64)]
-        padded = np.append(cursors[codes], np.full(size, exhausted))
-        passages = np.lib.stride_tricks.sliding_window_view(padded, size)
-        for first in range(0, len(starts), _QUERIES_AT_ONCE):
-            rows = slice(first, first + _QUERIES_AT_ONCE)
-            inside = np.arange(size) < lengths[rows, None]
-            queries = np.where(inside, passages[starts[rows]], exhausted)
-            for query, stretch, _ in self.index.search(queries, self.settings.min_score):
-                pairs.append(owners[rows][query] << 32 | self.item_of_stretch[stretch])
+        places, cursors, exhausted = self._cursors(words, offsets)
+        starts, lengths, counts = half_overlapping_windows(offsets, self.settings.passage_words)
+        firsts, ends = np.searchsorted(places, [starts, starts + lengths])
+        owners, widths, pairs = owners_of(counts), ends - firsts, [np.zeros(0, np.int64)]
+        # Queries with about as many known terms advance together. One with none has ended already.
+        passages = np.argsort(widths)[np.count_nonzero(widths == 0) :]
+        for first in range(0, len(passages), _QUERIES_AT_ONCE):
+            some = passages[first : first + _QUERIES_AT_ONCE]
+            slots = firsts[some, None] + np.arange(widths[some[-1]])
+            inside = slots < ends[some, None]
+            queries = np.where(inside, cursors.take(slots, mode="clip"), exhausted)
+            for query, item, _, covered in self.index.search(queries, threshold=1.0):
+                pairs.append((owners[some[query]] << 32 | item)[covered >= self.needed[item]])
         pairs = sorted_distinct(np.concatenate(pairs))
         return pairs >> 32, pairs & 0xFFFFFFFF
 
+    def _cursors(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where indexed terms start, in order; a cursor for each; and an exhausted cursor."""
+        places, terms = [], []
+        for size in self.term_sizes:
+            ngrams, bounds = ngram_hashes(words, offsets, size)
+            maybe = np.flatnonzero(self.occurs[ngrams % len(self.occurs)])
+            places.append(maybe + (offsets - bounds)[np.searchsorted(bounds, maybe, "right") - 1])
+            terms.append(ngrams[maybe])
+        places, cursors = np.concatenate(places), self.index.cursors(np.concatenate(terms))
+        known = np.flatnonzero(cursors != cursors[-1])
+        known = known[np.argsort(places[known])]
+        return places[known], cursors[known], cursors[-1]
+
     def _ngrams_of(self, docs: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The sorted n-grams of some documents, each hashed together with its document's number."""
         positions, offsets = select_lists(offsets, docs)
