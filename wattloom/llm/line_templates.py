@@ -37,6 +37,10 @@ class TemplateSettings:
     Different lines share a template only if they agree in `leading_tokens`, and in `min_constants`
     positions and `constant_percent` of all positions. A template is boilerplate if it occurs in
     `min_documents` different texts. With `keep_one`, one of those texts keeps its lines.
+
+    With `spare_copies`, a text that would lose over half of itself is taken for one of a family of
+    near copies, and keeps what it shares with them. It loses only the lines that occur in over
+    twice as many texts as that half does, such as a site's footer.
     """
 
     leading_tokens: int = 2
@@ -44,6 +48,7 @@ class TemplateSettings:
     min_constants: int = 4
     min_documents: int = 5
     keep_one: bool = False
+    spare_copies: bool = False
 
 
 def remove_template_lines(
@@ -76,7 +81,7 @@ def remove_template_lines(
     doomed = lookup(templated, _recurring(templated, keys, settings), keys, "inner")
     if settings.keep_one:
         doomed = doomed.where("text_key != first_text")
-    return _without_lines(docs, doomed, text, output)
+    return _without_lines(docs, doomed, settings, text, output)
 
 
 def _text_key(text: Column) -> Column:
@@ -140,10 +145,12 @@ def _general_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFra
     return ranked.selectExpr(*_SHAPE, f"xxhash64(sort_array({staying}.cell)) as template")
 
 
-def _without_lines(docs: DataFrame, doomed: DataFrame, text: str, output: str) -> DataFrame:
+def _without_lines(
+    docs: DataFrame, doomed: DataFrame, settings: TemplateSettings, text: str, output: str
+) -> DataFrame:
     key, numbers, lines = (unused_name(docs, name) for name in ("text_key", "doomed", "lines"))
-    per_text = doomed.groupBy(F.col("text_key").alias(key))
-    per_text = per_text.agg(F.collect_list("line_no").alias(numbers))
+    commonest_first = F.sort_array(F.collect_list(F.struct("texts", "line_no")), asc=False)
+    per_text = doomed.groupBy(F.col("text_key").alias(key)).agg(commonest_first.alias(numbers))
     joined = docs.withColumn(key, _text_key(F.col(text)))
     joined = joined.join(materialize(per_text, "doomed-lines"), key, "left")
 
@@ -155,4 +162,22 @@ def _without_lines(docs: DataFrame, doomed: DataFrame, text: str, output: str) -
         output: F.when(changed, F.size(numbers)).otherwise(0).cast("long"),
     }
     split = joined.withColumn(lines, F.when(changed, _lines(text)))
-    return split.withColumns(results).drop(key, numbers, lines)
+    going = F.col(numbers)
+    if settings.spare_copies:
+        going = _beyond_the_family(going, F.col(lines), F.octet_length(text))
+    return split.withColumn(numbers, going.line_no).withColumns(results).drop(key, numbers, lines)
+
+
+def _beyond_the_family(doomed: Column, lines: Column, text_bytes: Column) -> Column:
+    """All doomed lines if they are at most half of the text; else only the far commoner ones."""
+
+    def take(so_far: Column, line: Column) -> Column:
+        size = so_far.size + F.octet_length(lines[line.line_no]) + 1
+        taken = F.struct(size.alias("size"), line.texts.alias("texts"))
+        return F.when(2 * so_far.size > text_bytes, so_far).otherwise(taken)
+
+    def choose(half: Column) -> Column:
+        family = F.when(2 * half.size > text_bytes, half.texts).otherwise(0)
+        return F.filter(doomed, lambda line: line.texts > 2 * family)
+
+    return F.aggregate(doomed, F.expr("struct(0L as size, 0L as texts)"), take, choose)
