@@ -4,6 +4,9 @@
 
 TABLES holds `documents`, `labels` and `benchmark` as Parquet. Every stage takes the session, the
 documents that its predecessor kept, and that folder. Its result is stored before the next starts.
+
+All stages read texts of any length whole, and give no rows for none. The first four pass on every
+other column as it is, whatever its name and also where it is null.
 """
 
 from argparse import ArgumentParser
@@ -30,39 +33,52 @@ from wattloom.sources.workspace import materialize_step, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the model of the folder's labels does not reject."""
+    """The documents that the model of the folder's labels does not reject.
+
+    Null and empty texts stay. Repeated rows share one verdict, and a score at the limit goes.
+    """
     score = unused_name(docs, "toxicity")
     scored = with_toxicity(docs, toxicity_model(spark, sf_dir), output=score)
     return scored.where(F.col(score) < TOXIC_SCORE).drop(score)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without recurring lines; one that had nothing else goes.
+    """The documents without recurring lines. `n_chars` follows the new text.
 
-    One document keeps each template, or a large family of near copies would lose all its members
-    before the next stage can choose one. `n_chars` follows the new text.
+    A document that consists mostly of such lines keeps those that it shares with its near copies,
+    so that the next stage can still recognise them and choose one. One document keeps each
+    template. Every row stays, null and empty texts unchanged; repeated texts count once.
     """
     removed = unused_name(docs, "lines_removed")
-    cleaned = remove_template_lines(docs, TemplateSettings(keep_one=True), output=removed)
-    unchanged = F.col(removed) == 0
+    settings = TemplateSettings(keep_one=True, spare_copies=True)
+    cleaned = remove_template_lines(docs, settings, output=removed)
     if "n_chars" in docs.columns:
-        length = F.when(unchanged, F.col("n_chars")).otherwise(F.length("text"))
+        length = F.when(F.col(removed) == 0, F.col("n_chars")).otherwise(F.length("text"))
         cleaned = cleaned.withColumn("n_chars", length)
-    return cleaned.where(unchanged | F.col("text").rlike(r"\S")).drop(removed)
+    return cleaned.drop(removed)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, the document with the least id."""
+    """Of each group of copies and near copies, the document with the least id.
+
+    Texts without words and rows without an id belong to no group. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the folder's benchmark."""
+    """The documents that hold no item of the folder's benchmark.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows share one verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence, its token ids and their CRC."""
+    """Every piece of every document with its place in a sequence, its token ids and their CRC.
+
+    A null or empty text is the end mark alone. Every row is packed, even if its id is null.
+    """
     pieces = cut_documents(docs, Encoder(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *PLACEMENT, "ids"
