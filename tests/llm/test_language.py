@@ -1,12 +1,15 @@
 """Language identification: whole words first, shorter n-grams for unknown ones."""
 
+from collections import Counter
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, documents, prose, words
 from wattloom.llm import queries
-from wattloom.llm.language import fit_languages, with_language
+from wattloom.llm.language import BACKOFF, fit_languages, with_language
 from wattloom.operators.frames import small_frame
 
 LABELLED = "text string, lang string"
@@ -31,10 +34,41 @@ def test_scores_follow_the_log_frequencies(spark):
     assert scores == pytest.approx([3 / 4, 1 / 2, 9 / 10])
 
 
+def test_scores_equal_those_of_plain_dictionaries_also_when_all_counts_tie(spark):
+    training = {name: sorted(set(words(1, 300, parts))) for name, parts in LANGUAGES.items()}
+
+    def features(word, size):
+        padded = f" {word} " if size > 1 else word
+        return [padded[n : n + size] for n in range(len(padded) - size + 1)] if size else [word]
+
+    @cache
+    def frequencies(name, size):
+        counts = Counter(feature for word in training[name] for feature in features(word, size))
+        return {feature: count / counts.total() for feature, count in counts.items()}
+
+    def word_scores(word):
+        for size in BACKOFF:
+            tables = [frequencies(name, size) for name in training]
+            unseen = min(min(table.values()) for table in tables) / 4
+            if known := [f for f in features(word, size) if any(f in table for table in tables)]:
+                return [np.log([table.get(f, unseen) for f in known]).mean() for table in tables]
+        return [0, 0]
+
+    rows = [(" ".join(known), name) for name, known in training.items()]
+    model = fit_languages(small_frame(spark, rows, LABELLED))
+    assert len(model.levels[0].gains) == sum(map(len, training.values()))
+    for text in (words(seed, 5, ["ka", "li", "en", "x", "r"]) for seed in range(40)):
+        odds = np.exp(np.sum(list(map(word_scores, text)), axis=0) / np.sqrt(len(text)))
+        [language], [score] = model.predict(pa.array([" ".join(text)]))
+        assert score == pytest.approx(odds.max() / odds.sum(), rel=1e-5)
+        assert odds[list(training).index(language)] == pytest.approx(odds.max())
+
+
 def test_a_small_model_stays_in_its_bound_and_still_tells_unseen_texts(spark):
-    rows = [(prose(n, 80, parts), name) for name, parts in LANGUAGES.items() for n in range(20)]
-    model = fit_languages(small_frame(spark, rows, LABELLED), max_entries=600)
-    assert sum(len(level.gains) for level in model.levels.values()) <= 600
+    rows = [(prose(n, 20, parts), name) for name, parts in LANGUAGES.items() for n in range(80)]
+    rows += [*rows[:1] * 500, ("zzz " * 1000, "only long")]
+    model = fit_languages(small_frame(spark, rows, LABELLED), sample_bytes=1500)
+    assert len(model.languages) == 3 and 40 < len(model.levels[0].gains) <= 200
     for name, parts in LANGUAGES.items():
         assert set(predictions(model, *(prose(n, 12, parts) for n in range(100, 150)))) == {name}
 

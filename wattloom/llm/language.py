@@ -13,15 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import PORTION_BYTES, with_text_columns
-from wattloom.llm.frequencies import most_frequent, word_counts
+from wattloom.llm.columns import as_text
+from wattloom.llm.frequencies import word_counts
 from wattloom.llm.hashing import character_hashes, ngram_hashes, string_hashes
 from wattloom.llm.ragged import find_sorted, list_sums, offsets_of, owners_of, select_lists
 from wattloom.llm.words import lower_case_words
 from wattloom.operators.frames import collect_bounded, summarize
+from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -83,15 +85,17 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, text: str = "text", language: str = "lang", max_entries: int = 1_500_000
+    docs: DataFrame, text: str = "text", language: str = "lang", sample_bytes: int = 32 << 20
 ) -> LanguageModel:
-    """Count the words and n-grams of all texts whose `language` is not null.
+    """Count the words and n-grams of texts whose `language` is not null, and keep them all.
 
-    The model holds at most `max_entries` features: the most frequent, in equal shares per language
-    and level. A word that is left out is scored by its n-grams. Repeated rows count each time.
+    The model is bounded by what it learns from: whole texts, drawn by their hashes, of at most
+    `sample_bytes` in equal shares per language. A language's shortest text is taken in any case.
+    Repeated texts count each time, but only once towards the bound.
     """
-    labelled = docs.where(F.col(language).isNotNull())
-    words = word_counts(labelled, F.col(text), F.col(language))
+    labelled = docs.select(F.col(language).cast("string"), as_text(text)).toDF("label", "text")
+    sample = _sample(labelled.where("label is not null and text != ''"), sample_bytes)
+    words = word_counts(sample, F.col("text"), F.col("label"))
     partial = words.mapInArrow(
         _count_features, "label string, size int, feature long, occurrences long"
     )
@@ -104,7 +108,7 @@ def fit_languages(
     languages = sorted({row.label for row in sums}, key=lambda n: (-totals[n, WHOLE_WORD], n))
     if not languages:
         return LanguageModel((), {})
-    kept = most_frequent(counts, ["label", "size"], max_entries // len(totals)).toArrow()
+    kept = counts.toArrow()
 
     def level(size: int) -> _Level:
         rows = kept.filter(pc.field("size") == size)
@@ -130,6 +134,22 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     return with_text_columns(docs, [text], "lang_pred string, score double", model.predict, portion)
 
 
+def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    drawn = labelled.selectExpr("*", "xxhash64(text) as draw", "octet_length(text) as size")
+    # Each tier holds 1% more texts than the one before, so that a few thousand cover any corpus.
+    drawn = drawn.selectExpr("*", "int(100 * log1p(abs(double(draw)))) as tier")
+    texts = materialize(drawn.drop("text").distinct(), "labelled-texts")
+    shortest = summarize(texts, ["label"], shortest="min(struct(size, draw)).draw")
+    share = sample_bytes // max(shortest.count(), 1)
+
+    tiers = summarize(texts.where(F.col("size") <= share), ["label", "tier"], size="sum(size)")
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("tier"))
+    fitting = tiers.withColumn("so_far", so_far).where(F.col("so_far") <= share)
+    limits = shortest.join(summarize(fitting, ["label"], last_tier="max(tier)"), "label", "left")
+    limited = lookup(drawn, materialize(limits, "sample-limits"), ["label"], "inner")
+    return limited.where(f"draw = shortest or tier <= last_tier and size <= {share}")
+
+
 def _has_letter(words: pa.StringArray) -> np.ndarray:
     return pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
 
