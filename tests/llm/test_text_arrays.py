@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import AWKWARD_TEXTS, documents
 from tests.support import rows_of
 from wattloom.llm.batches import whole_groups, with_text_columns
-from wattloom.llm.frequencies import most_frequent, word_counts
+from wattloom.llm.frequencies import word_counts
 from wattloom.llm.hashing import mix, ngram_hashes
 from wattloom.llm.ragged import half_overlapping_windows, offsets_of
 from wattloom.llm.words import lower_case_words, split_at_whitespace
@@ -69,19 +69,10 @@ def test_added_columns_replace_namesakes_and_are_computed_once(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
-def test_most_frequent_words_keep_ties_together(spark):
+def test_every_word_is_counted_however_rare(spark):
     docs = documents(spark, ["A a a b", "b c, c d", None])
     counts = word_counts(docs, F.col("text"), F.lit(None))
-    for limit, expected in {0: "", 2: "a", 3: "abc", 9: "abcd"}.items():
-        kept = rows_of(most_frequent(counts, ["label"], limit), "word")
-        assert "".join(sorted(word for (word,) in kept)) == expected
-
-
-def test_the_vocabulary_is_not_shuffled_to_find_its_most_frequent_words(spark):
-    counts = spark.range(2_000_000).selectExpr("string(id % 2) label", "id div 1000 occurrences")
-    kept = most_frequent(counts, ["label"], 1200)
-    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
-    assert kept.count() == 2000
+    assert dict(rows_of(counts, "word", "occurrences")) == {"a": 3, "b": 2, "c": 2, "d": 1}
 
 
 def test_bytes_that_are_not_utf8_separate_words(spark):

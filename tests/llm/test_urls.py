@@ -1,7 +1,8 @@
 """Rules decide where they fit, and the words of a URL everywhere else."""
 
 import math
-from itertools import product
+from collections import Counter
+from itertools import permutations, product
 
 import pytest
 from hypothesis import given
@@ -10,49 +11,66 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents
 from wattloom.llm import queries
-from wattloom.llm.segmentation import Lexicon, fit_lexicon
-from wattloom.llm.urls import UrlRules, fit_url_model, judge_urls, mentions
+from wattloom.llm.segmentation import fit_lexicon, likeliest_words, word_cost
+from wattloom.llm.urls import (
+    UNWANTED_TERMS,
+    UrlModel,
+    fit_url_model,
+    judge_urls,
+    rule_table,
+    segment_urls,
+)
 from wattloom.operators.frames import small_frame
 
 # All addresses in this file are made up.
 WORDS = "best casino bonus lucky spins garden tools city library news test"
-LEXICON = Lexicon(dict.fromkeys(WORDS.split(), 100))
-NO_RULES = UrlRules({})
 
 
 def pages(spark, urls):
     return small_frame(spark, list(enumerate(urls)), "page_id long, url string")
 
 
-@given(st.text("ab", min_size=1, max_size=8))
+@pytest.fixture(scope="module")
+def lexicon(spark):
+    return fit_lexicon(documents(spark, [WORDS] * 100), F.col("text"))
+
+
+@given(st.text("abc", min_size=1, max_size=8))
 def test_segmentation_is_the_likeliest_of_all_splits(letters):
-    lexicon = Lexicon({"a": 500, "ab": 90, "ba": 4000, "abb": 7, "bab": 2})
+    counts = {"a": 500, "ab": 90, "ba": 4000, "abb": 7, "bab": 2}
+
+    def cost(words):
+        return sum(word_cost(word, counts, 10_000) for word in words)
+
     gaps = product(["", " "], repeat=len(letters))
     splits = ["".join(map("".join, zip(letters, gap))).split() for gap in gaps]
-    found = lexicon.segment(letters)
+    found = likeliest_words(letters, counts, 10_000)
     assert "".join(found) == letters
-    least = min(sum(map(lexicon.cost, split)) for split in splits)
-    assert sum(map(lexicon.cost, found)) == pytest.approx(least)
+    assert cost(found) == pytest.approx(min(map(cost, splits)))
 
 
-def test_a_lexicon_learns_its_words_from_texts(spark):
-    docs = documents(spark, ["The best bonus, 2 best", None, "roads"])
-    lexicon = fit_lexicon(docs, F.col("text"), required=["casino", "ads"])
-    assert lexicon.segment("thebestcasinobonus") == ["the", "best", "casino", "bonus"]
-    assert lexicon.segment("bestroads") == ["best", "roads"]
+def test_a_lexicon_learns_all_its_words_from_texts_however_rare_or_long(spark):
+    long, similar = "überlang" * 5, "überlang" * 4 + "er"
+    docs = documents(spark, ["The best bonus, 2 best", None, "roads", long, similar])
+    lexicon = fit_lexicon(docs, F.col("text"), required=["casino", "ads", "best"])
+    expected = [["the", "best", "casino", "bonus"], ["best", "roads"], ["the", long, "q" * 30]]
+    names = small_frame(spark, [("".join(words),) for words in expected * 2], "name string")
+    assert sorted(row.words for row in lexicon.segment(names).collect()) == sorted(expected)
 
 
-def test_unseen_hosts_are_judged_by_the_words_that_they_are_made_of(spark):
+def test_unseen_hosts_are_judged_by_the_words_that_they_are_made_of(spark, lexicon):
     known = ["bestcasinobonus", "luckycasinospins", "bestgardentools", "citylibrary", "citynews"]
     examples = pages(spark, [f"http://{name}.test/" for name in known * 5] + [None])
-    model = fit_url_model(examples, LEXICON, mentions(["casino"]))
-    assert model.evidence["bonus"] == pytest.approx(math.log((6 / 51) / (1 / 61)))
     new = ["http://LuckyBonusSpins.test", "http://gardennews.test", "http://x.test/casino%20bonus"]
-    verdicts = by_id(judge_urls(pages(spark, new), model, NO_RULES), "verdict")
-    assert verdicts == {0: "block", 1: "allow", 2: "block"}
+    segmented = segment_urls(examples.union(pages(spark, new)), lexicon)
+    model = fit_url_model(examples, segmented, F.col("url").contains("casino"))
+    evidence = by_id(model.evidence, "evidence")
+    assert evidence["bonus"] == pytest.approx(math.log((6 / 51) / (1 / 61)))
+    judged = judge_urls(pages(spark, new), segmented, model, rule_table(spark, {}))
+    assert by_id(judged, "verdict") == {0: "block", 1: "allow", 2: "block"}
 
 
-def test_parsing_and_rules(spark):
+def test_parsing_and_rules(spark, lexicon):
     long = "a" * 20_000
     expected = {
         "https://WWW.Example.org/es/x?a=/#b": ("www.example.org", "/es/x", "example.org/es/"),
@@ -67,18 +85,51 @@ def test_parsing_and_rules(spark):
         "": ("", "", None),
         None: ("", "", None),
     }
-    model = fit_url_model(pages(spark, []), LEXICON, mentions([]))
     rows = pages(spark, [*expected] * 2).selectExpr("*", "1 as host", "2 as verdict", "3 as words")
-    judged = judge_urls(rows, model, UrlRules(queries.URL_RULES)).collect()
+    segmented, rules = segment_urls(rows, lexicon), rule_table(spark, queries.URL_RULES)
+    model = fit_url_model(pages(spark, []), segmented, F.lit(True))
+    judged = judge_urls(rows, segmented, model, rules).collect()
     assert len(judged) == 2 * len(expected)
     for row in judged:
         assert (row.host, row.path, row.rule) == expected[row.url]
         assert row.verdict == queries.URL_RULES.get(row.rule, "allow")
-    assert judge_urls(pages(spark, []), model, NO_RULES).isEmpty()
+    assert judge_urls(pages(spark, []), segmented, model, rules).isEmpty()
 
 
-def test_of_two_rules_as_long_the_one_with_the_longer_host_wins():
-    assert UrlRules({"org/ab": "allow", "a.org/": "block"}).match("a.org", "/ab") == "a.org/"
+def test_of_two_rules_as_long_the_one_with_the_longer_host_wins(spark, lexicon):
+    rows = pages(spark, ["http://a.org/ab"])
+    rules = rule_table(spark, {"org/ab": "block", "a.org/": "allow"})
+    model = UrlModel(0.0, small_frame(spark, [], "word string, evidence double"))
+    judged = judge_urls(rows, segment_urls(rows, lexicon), model, rules)
+    assert by_id(judged, "rule") == {0: "a.org/"}
+
+
+def test_page_texts_teach_plain_naive_bayes_scores_that_carry_to_new_hosts(spark, tmp_path):
+    sites = {
+        "bonus lucky spins golden slots best": "Play at our <b>Casino</b>!",
+        "garden tools city library news best": "Crossroads, no casinos.",
+    }
+    crawl = [
+        (f"http://{''.join(name)}.test/", f"<p>{vocabulary} test. {text}</p>")
+        for vocabulary, text in sites.items()
+        for name in permutations(vocabulary.split(), 3)
+    ]
+    table = small_frame(spark, crawl, "url string, html string")
+    table.selectExpr("xxhash64(url) as page_id", "*").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = queries.url_verdicts(spark, str(tmp_path)).collect()
+    bad, good = ([r for r in rows if r.unwanted == kind and not r.held_out] for kind in (1, 0))
+    counts = [Counter(word for row in side for word in row.words) for side in (bad, good)]
+    known = counts[0].keys() | counts[1].keys()
+
+    def likelihood(words, count):
+        return math.prod((count[w] + 1) / (count.total() + len(known)) for w in words if w in known)
+
+    for row in rows:
+        joint = [(len(side) + 1) * likelihood(row.words, n) for side, n in zip((bad, good), counts)]
+        assert row.block_score == pytest.approx(joint[0] / sum(joint), abs=1e-9)
+    assert known.isdisjoint(UNWANTED_TERMS)
+    held_out = {(row.unwanted, row.verdict) for row in rows if row.held_out}
+    assert held_out == {(True, "block"), (False, "allow")}
 
 
 def test_on_the_sample_table_the_model_blocks_just_the_dubious_hosts(spark, larger_folder):

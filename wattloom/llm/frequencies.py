@@ -1,18 +1,15 @@
-"""Counting words over a whole corpus, and keeping a bounded number of the most frequent."""
+"""Counting words over a whole corpus."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from wattloom.llm.batches import plain_strings, text_portions
 from wattloom.llm.columns import as_text
 from wattloom.llm.words import lower_case_words
 from wattloom.operators.frames import summarize
-from wattloom.operators.joins import lookup
-from wattloom.sources.workspace import materialize
 
 
 def word_counts(docs: DataFrame, text: Column, label: Column) -> DataFrame:
@@ -39,17 +36,3 @@ def word_counts(docs: DataFrame, text: Column, label: Column) -> DataFrame:
     texts = docs.select(label.cast("string").alias("label"), as_text(text).alias("text"))
     partial = texts.mapInArrow(count, "label string, word string, occurrences long")
     return summarize(partial, ["label", "word"], occurrences="sum(occurrences)")
-
-
-def most_frequent(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Per key, at most `limit` rows with the most `occurrences`. Rows that tie stay or go together.
-
-    Nothing is sorted but the distinct counts, of which N occurrences allow at most sqrt(2N).
-    `counts` is read twice.
-    """
-    ties = summarize(counts, [*keys, "occurrences"], tied="count(*)")
-    so_far = F.sum("tied").over(Window.partitionBy(*keys).orderBy(F.desc("occurrences")))
-    admitted = ties.withColumn("so_far", so_far).where(F.col("so_far") <= limit)
-    # Unless Spark knows how few the cutoffs are, it shuffles all counts by their few keys.
-    cutoffs = materialize(summarize(admitted, keys, cutoff="min(occurrences)"), "cutoffs")
-    return lookup(counts, cutoffs, keys, "inner").where("occurrences >= cutoff").drop("cutoff")

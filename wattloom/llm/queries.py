@@ -22,6 +22,7 @@ from wattloom.llm.simhash import SimHashSettings, as_hex, simhash_groups
 from wattloom.llm.token_counts import length_histogram
 from wattloom.llm.tokenization import Encoder
 from wattloom.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
+from wattloom.sources.workspace import materialize
 
 TOXIC_SCORE = 0.5
 SEQUENCE_TOKENS = 1024
@@ -120,12 +121,25 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict. The model learns from which URLs mention an unwanted term."""
-    pages = read_table(spark, folder, "pages")
+    """Every page's verdict, by a model that learns from four fifths of the hosts.
+
+    A page is an example of what is `unwanted` if its text has an unwanted term. From those the
+    model learns the words that such sites use in their addresses, listed or not.
+    """
+    pages, rules = read_table(spark, folder, "pages"), urls.rule_table(spark, URL_RULES)
     lexicon = fit_lexicon(pages, urls.lexicon_text(pages.url, pages.html), urls.UNWANTED_TERMS)
-    model = urls.fit_url_model(pages.select("url"), lexicon, urls.mentions(urls.UNWANTED_TERMS))
-    judged = urls.judge_urls(pages.select("page_id", "url"), model, urls.UrlRules(URL_RULES))
-    return judged.drop("url")
+    labelled = pages.select(
+        "page_id",
+        "url",
+        urls.mentions(urls.visible_text(pages.html), urls.UNWANTED_TERMS).alias("unwanted"),
+        (F.crc32(urls.host_and_path(pages.url)["host"]) % 5 == 0).alias("held_out"),
+    )
+    labelled = materialize(labelled, "labelled-urls")
+    segmented = urls.segment_urls(labelled, lexicon)
+    model = urls.fit_url_model(labelled.where("not held_out"), segmented, F.col("unwanted"))
+    return urls.judge_urls(labelled, segmented, model, rules).select(
+        "page_id", "host", "path", "rule", "verdict", "words", "block_score", "unwanted", "held_out"
+    )
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -1,55 +1,95 @@
-"""Splitting run-together names into words, by a Viterbi search over unigram probabilities."""
+"""Splitting run-together names into words, by a Viterbi search over unigram probabilities.
+
+The lexicon is a table of every word of a corpus. A join brings each name those that occur in it.
+"""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.frequencies import most_frequent, word_counts
+from wattloom.llm.frequencies import word_counts
+from wattloom.operators.frames import small_frame, summarize
+from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import materialize
 
-MAX_WORD_LETTERS = 24
-
 # The share of all words that a required word is given at least.
 _REQUIRED_SHARE = 1e-4
 _COST_PER_UNKNOWN_LETTER = math.log(10)
 
+# Words are joined by this many first letters. The search compares the rest of a longer one.
+_KEY_LETTERS = 16
+
 
+@dataclass(frozen=True)
 class Lexicon:
-    """Words with their negative log probabilities.
+    """A stored table of each `word` and its `occurrences`, and the total of those."""
+
+    words: DataFrame
+    total: float
+
+    def segment(self, names: DataFrame) -> DataFrame:
+        """The likeliest `words` of each distinct `name`, a non-empty run of lower-case letters."""
+        total = self.total
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = zip(batch["name"].to_pylist(), batch["counts"].to_pylist())
+                found = [likeliest_words(name, dict(counts or ()), total) for name, counts in rows]
+                words = pa.array(found, pa.list_(pa.string()))
+                yield pa.record_batch({"name": batch["name"], "words": words})
+
+        names = materialize(names.selectExpr("name", "md5(name) as id").distinct(), "names")
+        spelled = names.selectExpr("id", "explode(array(split(name, ''))) as letters")
+        heads = f"explode(transform(letters, (_, n) -> slice(letters, n + 1, {_KEY_LETTERS})))"
+        starts = spelled.selectExpr("id", f"{heads} as head")
+        keys = "explode(transform(head, (_, n) -> array_join(slice(head, 1, n + 1), ''))) as key"
+        keyed = self.words.selectExpr("*", f"left(word, {_KEY_LETTERS}) as key")
+        candidates = lookup(starts.selectExpr("id", keys).distinct(), keyed, ["key"], "inner")
+        counts = "map_from_entries(collect_list((word, occurrences)))"
+        prepared = names.join(summarize(candidates, ["id"], counts=counts), "id", "left")
+        return prepared.mapInArrow(search, "name string, words array<string>")
+
+
+def fit_lexicon(docs: DataFrame, text: Column, required: Iterable[str] = ()) -> Lexicon:
+    """All words of letters in all texts. The `required` ones count as fairly common in any case."""
+    counts = word_counts(docs, text, F.lit("")).where(F.col("word").rlike(r"^\p{L}+$"))
+    words, required = materialize(counts.drop("label"), "lexicon"), sorted(set(required))
+    is_required = F.col("word").isin(required)
+    entries = F.collect_list(F.when(is_required, F.struct("word", "occurrences")))
+    total, seen = words.agg(F.sum("occurrences"), F.map_from_entries(entries)).first()
+    total = max(total or 0, 1 / _REQUIRED_SHARE)
+    raised = [(word, max(seen.get(word, 0), total * _REQUIRED_SHARE)) for word in required]
+    raised = small_frame(docs.sparkSession, raised, "word string, occurrences double")
+    return Lexicon(words.where(~is_required).union(raised), total)
+
+
+def word_cost(word: str, counts: Mapping[str, float], total: float) -> float:
+    """The negative log probability of a word.
 
     An unknown word is as likely as a word seen once, over ten for each letter after its first.
     """
+    if word in counts:
+        return math.log(total / counts[word])
+    return math.log(total) + _COST_PER_UNKNOWN_LETTER * (len(word) - 1)
+
 
-    def __init__(self, counts: Mapping[str, float], required: Iterable[str] = ()):
-        total = max(sum(counts.values()), 1 / _REQUIRED_SHARE)
-        raised = {word: max(counts.get(word, 0), total * _REQUIRED_SHARE) for word in required}
-        self.costs = {word: math.log(total / count) for word, count in {**counts, **raised}.items()}
-        self._unknown_cost = math.log(total) - _COST_PER_UNKNOWN_LETTER
-
-    def cost(self, word: str) -> float:
-        """The negative log probability of a word, known or not."""
-        return self.costs.get(word, self._unknown_cost + _COST_PER_UNKNOWN_LETTER * len(word))
-
-    def segment(self, letters: str) -> list[str]:
-        """The likeliest words that spell `letters`. A tie goes to the longer last word."""
-        best = [(0.0, 0)]
-        for end in range(1, len(letters) + 1):
-            starts = range(max(0, end - MAX_WORD_LETTERS), end)
-            best.append(min((best[at][0] + self.cost(letters[at:end]), at) for at in starts))
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
-
-
-def fit_lexicon(
-    docs: DataFrame, text: Column, required: Iterable[str] = (), max_words: int = 100_000
-) -> Lexicon:
-    """The `max_words` most frequent words of all texts, and the `required` ones in any case."""
-    counts = word_counts(docs, text, F.lit(""))
-    words = counts.where(F.col("word").rlike(rf"^\p{{L}}{{1,{MAX_WORD_LETTERS}}}$"))
-    kept = most_frequent(materialize(words, "lexicon"), ["label"], max_words).toArrow()
-    return Lexicon(dict(zip(kept["word"].to_pylist(), kept["occurrences"].to_pylist())), required)
+def likeliest_words(letters: str, counts: Mapping[str, float], total: float) -> list[str]:
+    """The words of any length that spell `letters` most cheaply. Ties favour a long last word."""
+    lengths, best = sorted(set(map(len, counts))), [(0.0, 0)]
+    # An unknown word costs the same for each further letter, so only its best start is remembered.
+    unknown = math.inf, 0
+    for end in range(1, len(letters) + 1):
+        extended = unknown[0] + _COST_PER_UNKNOWN_LETTER, unknown[1]
+        unknown = min(extended, (best[-1][0] + math.log(total), end - 1))
+        starts = (end - n for n in lengths if n <= end and letters[end - n : end] in counts)
+        known = ((best[at][0] + word_cost(letters[at:end], counts, total), at) for at in starts)
+        best.append(min([unknown, *known]))
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]

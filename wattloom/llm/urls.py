@@ -2,24 +2,23 @@
 
 Names like `bestcasinobonus` are split into words first, so that the classifier knows a host that it
 has never seen. A multinomial naive Bayes model then weighs the words of host and path.
+
+Each distinct name is segmented once. Rules, words and their evidence are all tables, which reach
+the URLs by joins, so none of them has to fit into memory.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
-from urllib.parse import unquote
 
-import pyarrow as pa
-import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import with_text_columns
-from wattloom.llm.columns import as_text
-from wattloom.llm.frequencies import most_frequent
+from wattloom.llm.columns import as_text, unused_name
 from wattloom.llm.segmentation import Lexicon
-from wattloom.operators.frames import summarize
+from wattloom.operators.frames import small_frame, summarize
+from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -35,51 +34,22 @@ UNWANTED_TERMS = (
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_ANY_URL = ""
-
-
-class UrlRules:
-    """Verdicts by rule, such as {"org/": "allow", "example.org/es/": "block"}.
-
-    A rule is a host followed by a path. It fits that host and all its subdomains where the URL's
-    path starts with its own. The longest rule wins, and of two as long, that with the longer host.
-    """
-
-    def __init__(self, verdicts: Mapping[str, str]):
-        if unknown := set(verdicts.values()) - {ALLOW, BLOCK}:
-            raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {unknown.pop()}")
-        self.verdicts = dict(verdicts)
-        self._by_host: dict[str, dict[int, dict[str, str]]] = {}
-        for rule in verdicts:
-            host = rule.partition("/")[0]
-            path = rule[len(host) :]
-            self._by_host.setdefault(host.lower(), {}).setdefault(len(path), {})[path] = rule
-        self._most_labels = max((host.count(".") + 1 for host in self._by_host), default=0)
-
-    def match(self, host: str, path: str) -> str | None:
-        """The winning rule, if any fits. The work doesn't grow with the number of rules."""
-        labels = host.rsplit(".", self._most_labels)
-        domains = (".".join(labels[first:]) for first in range(len(labels)))
-        fitting = (
-            rules.get(path[:length])
-            for domain in domains
-            for length, rules in self._by_host.get(domain, {}).items()
-        )
-        return max(filter(None, fitting), key=len, default=None)
+_ADDRESS = ["host", "path"]
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The log odds of blocking: those of any URL, and what each known word adds to them."""
+    """The log odds of blocking: those of any URL, and a table of the `evidence` of each `word`."""
 
-    lexicon: Lexicon
     prior: float
-    evidence: dict[str, float]
+    evidence: DataFrame
+
 
-    def probability(self, words: Iterable[str]) -> float:
-        """The probability that a URL with these words should be blocked."""
-        odds = self.prior + sum(self.evidence.get(word, 0.0) for word in words)
-        return (1 + math.tanh(odds / 2)) / 2
+def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
+    """A table of `rule` and `verdict` from the likes of {"example.org/es/": "block"}."""
+    if unknown := set(verdicts.values()) - {ALLOW, BLOCK}:
+        raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {unknown.pop()}")
+    return small_frame(spark, list(verdicts.items()), "rule string, verdict string")
 
 
 def host_and_path(url: Column) -> dict[str, Column]:
@@ -95,74 +65,120 @@ def lexicon_text(url: Column, html: Column) -> Column:
     """Where a page spells words apart: its text between tags, its path and hyphenated names."""
     parts = host_and_path(url)
     hyphenated = F.filter(F.split(parts["host"], r"\."), lambda label: label.contains("-"))
-    return F.concat_ws(" ", hyphenated, parts["path"], F.regexp_replace(html, "<[^<>]*>", " "))
+    return F.concat_ws(" ", hyphenated, parts["path"], visible_text(html))
+
+
+def visible_text(html: Column) -> Column:
+    """The text between a page's tags."""
+    return F.regexp_replace(as_text(html), "<[^<>]*>", " ")
+
 
+def mentions(text: Column, terms: Iterable[str]) -> Column:
+    """Whether a text has one of these words, in any case."""
+    choices = "|".join(map(re.escape, terms)) or "(?!)"
+    return text.rlike(rf"(?i)(?<!\p{{L}})(?:{choices})(?!\p{{L}})")
 
-def mentions(terms: Iterable[str]) -> Column:
-    """A label for `fit_url_model` where none is at hand: whether the URL has one of these words."""
-    return F.arrays_overlap("words", F.array(*map(F.lit, terms)).cast("array<string>"))
+
+def segment_urls(pages: DataFrame, lexicon: Lexicon, url: str = "url") -> DataFrame:
+    """A stored table of the `words` of each `name`: each run of letters in a host or a path."""
+    names = _with_address(pages, url).select(F.explode(_names()).alias("name"))
+    return materialize(lexicon.segment(names), "segmented-names")
 
 
 def fit_url_model(
-    pages: DataFrame, lexicon: Lexicon, blocked: Column, url: str = "url", max_words: int = 200_000
+    pages: DataFrame, segmented: DataFrame, blocked: Column, url: str = "url"
 ) -> UrlModel:
     """Count the words of all URLs by class, and smooth the counts by adding one.
 
-    `blocked` is true, false or null (ignored) for each row. It can use the columns of `pages` and
-    the list `words`. The model keeps the `max_words` most frequent words. Without examples of
-    blocking, it allows everything.
+    `blocked` is true, false or null (ignored) for each row, and `segmented` covers their names.
+    Without examples of blocking, the model allows everything.
     """
-
-    def split(hosts: pa.StringArray, paths: pa.StringArray) -> list[list]:
-        return [list(map(_word_splitter(lexicon), hosts.to_pylist(), paths.to_pylist()))]
-
-    parts = list(host_and_path(F.col(url)).values())
-    examples = with_text_columns(pages, parts, "words array<string>", split)
-    occurrences = examples.select(
-        blocked.cast("boolean").alias("blocked"),
-        F.explode(F.array_append("words", _ANY_URL)).alias("word"),
-    ).where("blocked is not null")
-    counts = summarize(occurrences, ["word"], occurrences="count(*)", blocked="count_if(blocked)")
-    counts = materialize(counts.withColumn("is_word", F.col("word") != _ANY_URL), "url-words")
-    kept = most_frequent(counts, ["is_word"], max_words).collect()
-
-    tallies = {row.word: (row.blocked, row.occurrences - row.blocked) for row in kept}
-    bad_urls, good_urls = tallies.pop(_ANY_URL, (0, 0))
-    if not bad_urls:
-        return UrlModel(lexicon, -math.inf, {})
-    bad_total, good_total = (sum(tally[n] + 1 for tally in tallies.values()) for n in (0, 1))
-    evidence = {
-        word: math.log((bad + 1) / bad_total) - math.log((good + 1) / good_total)
-        for word, (bad, good) in tallies.items()
-    }
-    return UrlModel(lexicon, math.log((bad_urls + 1) / (good_urls + 1)), evidence)
-
-
-def judge_urls(pages: DataFrame, model: UrlModel, rules: UrlRules, url: str = "url") -> DataFrame:
+    examples = pages.select(F.col(url), blocked.cast("boolean")).toDF("url", "blocked")
+    # The empty name stands for the URL itself.
+    names = _with_address(examples, "url").select(
+        "blocked", F.explode(F.array_append(_names(), "")).alias("name")
+    )
+    counts = summarize(names, ["name"], bad="count_if(blocked)", good="count_if(not blocked)")
+    spelled = lookup(counts.where("bad + good > 0"), segmented, ["name"])
+    words = spelled.selectExpr("bad", "good", "explode(if(name = '', array(''), words)) as word")
+    counts = materialize(summarize(words, ["word"], bad="sum(bad)", good="sum(good)"), "url-words")
+
+    sums = ("sum(bad)", "sum(good)", "count(*)")
+    totals = (f"nvl({s} filter (where word {test} ''), 0)" for test in ("=", "!=") for s in sums)
+    bad_urls, good_urls, _, bad_words, good_words, size = counts.selectExpr(*totals).first()
+    evidence = f"ln((bad + 1) / {bad_words + size}D) - ln((good + 1) / {good_words + size}D)"
+    prior = math.log((bad_urls + 1) / (good_urls + 1)) if bad_urls else -math.inf
+    return UrlModel(prior, counts.where("word != ''").selectExpr("word", f"{evidence} as evidence"))
+
+
+def judge_urls(
+    pages: DataFrame, segmented: DataFrame, model: UrlModel, rules: DataFrame, url: str = "url"
+) -> DataFrame:
     """Add `host`, `path`, the fitting `rule` or null, the `verdict`, `words` and `block_score`.
 
+    A rule is a host followed by a path. It fits that host and all its subdomains where the URL's
+    path starts with its own. The longest rule wins, then that with the longer host, then `block`.
+
     The verdict is the rule's; without one it is `block` if the score is above one half. A URL that
-    is null or has no `://` has no words, and so gets the verdict of most training examples.
+    is null or has no `://` has no words, and so gets the verdict of most training examples. Words
+    that training never saw count for nothing. Repeated rows all stay.
     """
-
-    def judge(hosts: pa.StringArray, paths: pa.StringArray) -> list[list]:
-        addresses = hosts.to_pylist(), paths.to_pylist()
-        matched = list(map(rules.match, *addresses))
-        words = list(map(_word_splitter(model.lexicon), *addresses))
-        scores = list(map(model.probability, words))
-        learned = (BLOCK if score > 0.5 else ALLOW for score in scores)
-        return [matched, list(map(rules.verdicts.get, matched, learned)), words, scores]
-
-    schema = "rule string, verdict string, words array<string>, block_score double"
-    parsed = pages.withColumns(host_and_path(F.col(url)))
-    return with_text_columns(parsed, ["host", "path"], schema, judge)
-
-
-def _word_splitter(lexicon: Lexicon) -> Callable[[str, str], list[str]]:
-    """Splits a host and a path into words. It remembers its answers, so it serves one batch."""
-    segment, runs = cache(lexicon.segment), regex.compile(r"\p{L}+").findall
-
-    def split(host: str, path: str) -> list[str]:
-        return [word for run in runs(f"{host} {unquote(path)}".lower()) for word in segment(run)]
-
-    return split
+    spelled = segmented.selectExpr("name", "explode(words) as word")
+    weighed = summarize(lookup(spelled, model.evidence, ["word"]), ["name"], odds="sum(evidence)")
+    addresses = materialize(_with_address(pages, url).select(*_ADDRESS).distinct(), "addresses")
+    key = F.md5(F.to_json(F.struct(*_ADDRESS))).alias("key")
+    names = addresses.select(key, F.posexplode(_names()).alias("position", "name"))
+    scored = summarize(
+        lookup(names, segmented.join(weighed, "name"), ["name"], "inner"),
+        ["key"],
+        words="flatten(sort_array(collect_list((position, words))).words)",
+        # Decimals add up alike in any order.
+        odds="double(sum(cast(odds as decimal(20, 12))))",
+    )
+    ruled = addresses.join(_fitting_rules(addresses, rules), _ADDRESS, "left")
+    odds = F.lit(model.prior) + F.coalesce("odds", F.lit(0.0))
+    judged = ruled.select("*", key).join(scored, "key", "left").select(
+        *_ADDRESS,
+        "rule",
+        F.coalesce("verdict", F.when(odds > 0, BLOCK).otherwise(ALLOW)).alias("verdict"),
+        F.coalesce("words", F.array()).alias("words"),
+        ((1 + F.tanh(odds / 2)) / 2).alias("block_score"),
+    )
+    return _joined(_with_address(pages, url), judged)
+
+
+def _with_address(pages: DataFrame, url: str) -> DataFrame:
+    return pages.withColumns(host_and_path(F.col(url)))
+
+
+def _names() -> Column:
+    decoded = F.coalesce(F.try_url_decode("path"), "path")
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", decoded)), F.lit(r"\p{L}+"), 0)
+
+
+def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning rule of the addresses that have one. The work doesn't grow with their number."""
+    domain = "substring_index(rule, '/', 1)"
+    rules = rules.dropna(subset=["rule", "verdict"]).selectExpr(
+        "rule",
+        "verdict",
+        f"lower({domain}) as domain",
+        f"substr(rule, length({domain}) + 1) as prefix",
+    )
+    [most_labels] = rules.selectExpr("nvl(max(size(split(domain, '[.]'))), 1)").first()
+    domains = f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))"
+    under = addresses.selectExpr("*", f"explode(array_distinct({domains})) as domain")
+    lengths = summarize(rules, ["domain"], lengths="collect_set(length(prefix))")
+    prefixes = lookup(under, lengths, ["domain"], "inner").selectExpr(
+        *_ADDRESS, "domain", "explode(transform(lengths, n -> left(path, n))) as prefix"
+    )
+    fitting = lookup(prefixes, rules, ["domain", "prefix"], "inner")
+    best = summarize(fitting, _ADDRESS, best="max((length(rule), length(domain), verdict, rule))")
+    return best.select(*_ADDRESS, "best.rule", "best.verdict")
+
+
+def _joined(pages: DataFrame, per_address: DataFrame) -> DataFrame:
+    """Add the other columns of `per_address`, replacing any of the same names."""
+    added, key = per_address.drop(*_ADDRESS).columns, unused_name(pages, "address")
+    keyed = per_address.select(F.struct(*_ADDRESS).alias(key), *added)
+    return pages.drop(*added).join(keyed, F.struct(*_ADDRESS) == F.col(key), "left").drop(key)
