@@ -5,7 +5,14 @@ import random
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, rows_of, settings
-from wattloom.llm.chat import TURN_END, TURN_START, format_conversations, parse_turns, unescape
+from wattloom.llm.chat import (
+    TURN_END,
+    TURN_START,
+    format_conversations,
+    loss_texts,
+    parse_turns,
+    unescape,
+)
 from wattloom.operators.frames import small_frame
 
 # All conversations in this file are made up.
@@ -18,11 +25,13 @@ def read_back(spark, rows, **options):
     text = F.col("formatted")
     masked = F.transform("loss_spans", lambda at: text.substr(at.start + 1, at.end - at.start))
     results = {"turns": parse_turns(text), "loss": F.transform(masked, unescape)}
+    results["loss_by_bytes"] = loss_texts(text, F.col("loss_bytes"))
     parts = format_conversations(turns, **options).withColumns(results)
     found = {}
     for part in parts.orderBy("part").collect():
         assert part.formatted.count(TURN_START) == part.formatted.count(TURN_END) == part.n_turns
         assert part.n_turns <= options.get("max_turns", part.n_turns)
+        assert part.loss_by_bytes == part.loss
         parsed, masked = found.setdefault(part.conv_id, ([], []))
         parsed += map(tuple, part.turns)
         masked += part.loss
@@ -76,3 +85,12 @@ def test_only_a_huge_conversation_continues_in_further_rows(spark):
         assert read_back(spark, huge + sparse, max_turns=8)[None][1] == [row[3] for row in huge]
     whole = format_conversations(small_frame(spark, sparse, TURNS), max_turns=8)
     assert rows_of(whole, "part", "n_turns") == [(0, 8)]
+
+
+def test_only_its_bytes_cut_a_conversation_and_its_parts_join_to_the_whole(spark):
+    columns = "1 as conv_id", "id as turn", "'assistant' as role", "repeat('é', id % 50) as text"
+    turns = spark.range(20_000).selectExpr(*columns)
+    [whole] = format_conversations(turns).collect()
+    parts = sorted(rows_of(format_conversations(turns, max_bytes=100_000), "part", "formatted"))
+    assert whole.n_turns == 20_000 and "".join(text for _, text in parts) == whole.formatted
+    assert max(len(text.encode()) for _, text in parts) < 100_200

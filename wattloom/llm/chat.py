@@ -20,7 +20,10 @@ from wattloom.llm.batches import PORTION_BYTES, plain_strings, string_bytes, who
 from wattloom.llm.columns import as_text
 from wattloom.llm.ragged import bounded_slices, list_sums, offsets_of, ranges
 from wattloom.operators.duplicates import flag_duplicates
+from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
+from wattloom.operators.ordering import GroupOrder
+from wattloom.operators.ranking import with_positions
 from wattloom.sources.workspace import materialize
 
 TURN_START = "<|im_start|>"
@@ -34,12 +37,14 @@ _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "<\\n"))
 _MARKERS = {0: TURN_START, 2: ROLE_END, 4: TURN_END}
 _ROLE, _TEXT, _SEGMENTS = 1, 3, 5
 _PART = ("conversation", "part")
+_SPANS = "array<struct<start long, end long>>"
 
 
 def format_conversations(
     turns: DataFrame,
     loss_roles: Sequence[str] = ("assistant",),
-    max_turns: int = 4096,
+    max_bytes: int = 16 << 20,
+    max_turns: int | None = None,
     conv_id: str = "conv_id",
     turn: str = "turn",
     role: str = "role",
@@ -48,15 +53,17 @@ def format_conversations(
     """Per conversation: its id, `part`, `n_turns`, the `formatted` text and its `loss_spans`.
 
     The spans (start, end) count code points from 0 and cover exactly the texts of `loss_roles`.
+    `loss_bytes` has the same spans in UTF-8 bytes, which can be cut out without counting.
     Turns are ordered by their number, null last, and ties by role and text. Repeated rows stay. A
     null role or text is empty, and rows without a conversation id form one conversation.
 
-    A row holds `max_turns` at most. A longer conversation continues in parts 1, 2 and so on, and is
-    spread over many tasks.
+    No value can be of unlimited size. So a row holds the turns that start within `max_bytes`, and
+    at most `max_turns` if that is given. A larger conversation continues in rows with ascending
+    parts, which are made by different tasks; joined, they are its whole text.
     """
     rows = turns.select(F.col(conv_id), F.col(turn), as_text(role), as_text(text))
     rows = rows.toDF("conversation", "turn", "role", "text")
-    parts = _with_part(rows, max_turns).repartition(*_PART)
+    parts = _with_part(rows, max_bytes, max_turns).repartition(*_PART)
     escaped = parts.sortWithinPartitions(*_PART, F.asc_nulls_last("turn"), "role", "text").select(
         *_PART,
         F.col("role").isin(*loss_roles).alias("has_loss"),
@@ -65,7 +72,7 @@ def format_conversations(
     )
     schema = (
         f"conversation {rows.dtypes[0][1]}, part long, n_turns long,"
-        " formatted string, loss_spans array<struct<start long, end long>>"
+        f" formatted string, loss_spans {_SPANS}, loss_bytes {_SPANS}"
     )
     return escaped.mapInArrow(_format_batches, schema).withColumnRenamed("conversation", conv_id)
 
@@ -83,23 +90,39 @@ def parse_turns(formatted: Column) -> Column:
     return F.transform(F.filter(pieces, lambda piece: piece != ""), parse)
 
 
+def loss_texts(formatted: Column, loss_bytes: Column) -> Column:
+    """The original texts under the loss mask, in time proportional to their length."""
+
+    def cut(data: Column) -> Column:
+        return F.transform(loss_bytes, lambda at: data.substr(at.start + 1, at.end - at.start))
+
+    # As a lambda's argument, the text is turned into bytes once and not for every span.
+    pieces = F.transform(F.array(formatted.cast("binary")), cut)[0]
+    return F.transform(pieces, lambda piece: unescape(piece.cast("string")))
+
+
 def unescape(escaped: Column) -> Column:
     """The original of a role or of a text."""
     return _replace_each(escaped, [(new, old) for old, new in reversed(_ROLE_ESCAPES)])
 
 
-def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
+def _with_part(rows: DataFrame, max_bytes: int, max_turns: int | None) -> DataFrame:
     """Add each turn's `part`. Only the turns of overlong conversations have to be numbered."""
     key = ["conversation"]
-    overlong = rows.groupBy(*key).count().where(F.col("count") > max_turns)
+    markers, least = sum(map(len, _MARKERS.values())), -(-max_bytes // (max_turns or max_bytes))
+    size = f"greatest({markers}L + octet_length(role) + octet_length(text), {least})"
+    overlong = summarize(rows, key, size=f"sum({size})").where(F.col("size") > max_bytes)
     overlong = materialize(overlong.select(*key), "overlong-conversations")
     ordinary = lookup(rows, overlong, key, "left_anti").withColumn("part", F.lit(0).cast("long"))
     if overlong.isEmpty():
         return ordinary
     # Inside a struct, a null id is a key like any other.
     keyed = lookup(rows, overlong, key, "left_semi").withColumn("key", F.struct(*key))
-    part = f"(occurrence - 1) div {max_turns} as part"
-    return ordinary.union(flag_duplicates(keyed, ["key"]).selectExpr(*rows.columns, part))
+    numbered = flag_duplicates(keyed, ["key"]).selectExpr("*", f"{size} as size")
+    numbered = materialize(numbered, "numbered-turns")
+    order = GroupOrder.balanced(numbered, ["key"], ["occurrence"])
+    placed = with_positions(numbered, order, "size")
+    return ordinary.union(placed.selectExpr(*rows.columns, f"position div {max_bytes} as part"))
 
 
 def _replace_each(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -131,14 +154,16 @@ def _assemble(turns: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
     formatted = pa.StringArray.from_buffers(len(bounds) - 1, ends, buffer)
 
     trained = np.flatnonzero(turns["has_loss"].to_numpy(zero_copy_only=False))
-    origins = np.repeat(char_offsets[bounds[:-1] * _SEGMENTS], np.diff(bounds))[trained]
-    edges = [char_offsets[trained * _SEGMENTS + edge] - origins for edge in (_TEXT, _TEXT + 1)]
-    spans = pa.StructArray.from_arrays(edges, ["start", "end"])
-    spans = pa.ListArray.from_arrays(np.searchsorted(trained, bounds).astype(np.int32), spans)
+
+    def spans(offsets: np.ndarray) -> pa.ListArray:
+        origins = np.repeat(offsets[bounds[:-1] * _SEGMENTS], np.diff(bounds))[trained]
+        edges = [offsets[trained * _SEGMENTS + edge] - origins for edge in (_TEXT, _TEXT + 1)]
+        pairs = pa.StructArray.from_arrays(edges, ["start", "end"])
+        return pa.ListArray.from_arrays(np.searchsorted(trained, bounds).astype(np.int32), pairs)
 
     keys = {name: turns[name].take(bounds[:-1]) for name in _PART}
-    results = {"n_turns": np.diff(bounds), "formatted": formatted, "loss_spans": spans}
-    return pa.record_batch(keys | results)
+    masks = {"loss_spans": spans(char_offsets), "loss_bytes": spans(byte_offsets)}
+    return pa.record_batch(keys | {"n_turns": np.diff(bounds), "formatted": formatted} | masks)
 
 
 def _segment_offsets(contents: dict[int, pa.StringArray], length_of) -> np.ndarray:
