@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, words
 from tests.support import AS_IF_HUGE, rows_of, settings
-from wattloom.llm import minhash, queries
+from wattloom.llm import minhash, near_duplicates, queries
 from wattloom.llm.components import connected_components
 from wattloom.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -107,3 +107,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_pages_of_one_template_are_ruled_out_singly_and_copies_among_them_found(spark, monkeypatch):
+    compared, link = [], near_duplicates.linked_components
+
+    def record(members, *arguments):
+        compared.append(members)
+        return link(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "linked_components", record)
+    pages = [f"{prose(0, 120)} {prose(seed, 35)}" for seed in range(1, 301)]
+    docs = documents(spark, [*pages, pages[7] + " again", "so " + pages[9]])
+    groups = near_duplicate_groups(docs, NearDuplicateSettings(block_bytes=200_000))
+    assert by_id(groups.where("not kept"), "component_id") == {300: 7, 301: 9}
+    assert sorted(rows_of(compared[-1], "id")) == [(7,), (9,), (300,), (301,)]

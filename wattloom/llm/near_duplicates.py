@@ -4,11 +4,13 @@
 2. Each chunk of a signature is indexed under all its allowed errors. Any two signatures within the
    distance limit are certain to meet in a bucket, where their whole distance is measured.
 3. Sets that are connected by close signatures form a neighbourhood. Only their texts are fetched,
-   and the links between them are confirmed on the full sets.
+   and the links between them are confirmed on the full sets. Pages of one template resemble each
+   other without being copies; they are ruled out one by one, by the shingles that only they have.
 
 Steps 2 and 3 return components, never pairs, and neither needs a bucket to fit into one task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import plain_strings, with_text_columns
+from wattloom.llm.batches import plain_strings, text_portions, with_text_columns
 from wattloom.llm.columns import as_text, unused_name
 from wattloom.llm.linking import PairTest, linked_components
 from wattloom.llm.minhash import (
@@ -30,7 +32,7 @@ from wattloom.llm.minhash import (
     shingle_sets,
     signatures,
 )
-from wattloom.llm.ragged import list_sums, select_lists
+from wattloom.llm.ragged import list_sums, owners_of, select_lists
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import materialize
@@ -90,10 +92,16 @@ def drop_near_duplicates(
     verdicts = summarize(groups, ["id", "text_hash", "kept"], copies="count(*)")
     verdicts = materialize(verdicts.where("not kept or copies > 1"), "verdicts")
     id_key, text_key = unused_name(docs, "loser"), unused_name(docs, "text_hash")
-    losers = verdicts.where("not kept").select("id", "text_hash").toDF(id_key, text_key)
-    same_text = F.xxhash64(as_text(text)) == F.col(text_key)
-    kept = docs.join(losers, (F.col(doc_id) == F.col(id_key)) & same_text, "left_anti")
-    return kept if verdicts.where("kept").isEmpty() else kept.dropDuplicates([doc_id, text])
+    same_row = F.col(doc_id).eqNullSafe(F.col(id_key))
+    same_row &= F.xxhash64(as_text(text)) == F.col(text_key)
+
+    def rows(listed: DataFrame, how: str) -> DataFrame:
+        return docs.join(listed.select("id", "text_hash").toDF(id_key, text_key), same_row, how)
+
+    single, repeated = rows(verdicts, "left_anti"), verdicts.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(rows(repeated, "left_semi").dropDuplicates([doc_id, text]))
 
 
 def _groups(docs: DataFrame, settings: NearDuplicateSettings, doc_id: str, text: str) -> DataFrame:
@@ -116,7 +124,7 @@ def _groups(docs: DataFrame, settings: NearDuplicateSettings, doc_id: str, text:
 
     close = partial(_close_signatures, settings.max_distance)
     neighbourhoods = linked_components(_buckets(sets, settings), close, settings.block_bytes)
-    suspects = _with_texts(neighbourhoods, sets, measured)
+    suspects = _with_texts(neighbourhoods, sets, measured, settings)
     roots = linked_components(suspects, partial(_similar_sets, settings), settings.block_bytes)
 
     classes = lookup(sets, roots, ["id"]).select("digest", F.coalesce("root", "id").alias("root"))
@@ -150,14 +158,52 @@ def _buckets(sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     )
 
 
-def _with_texts(neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members of the neighbourhoods, each with its signature and text."""
+def _with_texts(
+    neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The members of the neighbourhoods that may have links, each with its signature and text."""
     centres = neighbourhoods.selectExpr("root as id", "root").distinct()
     members = neighbourhoods.union(centres).withColumnRenamed("root", "group").join(sets, "id")
-    sizes = summarize(members, ["group"], group_size="count(*)", group_weight="sum(weight)")
-    members = materialize(lookup(members.drop("digest"), sizes, ["group"]), "neighbourhoods")
+    members = lookup(members.drop("digest"), _sizes(members), ["group"])
+    members = materialize(members, "neighbourhoods")
     keys = ["id", "text_hash"]
-    return lookup(texts.select(*keys, "text"), members, keys, "inner").distinct()
+    suspects = lookup(texts.select(*keys, "text"), members, keys, "inner").distinct()
+    is_large = F.col("group_weight") > settings.block_bytes
+    if members.where(is_large).isEmpty():
+        return suspects
+    suspects = materialize(suspects, "suspects")
+    loners = _loners(suspects.where(is_large), settings)
+    left = lookup(suspects.drop("group_size", "group_weight"), loners, ["id"], "left_anti")
+    return lookup(left, materialize(_sizes(left), "sizes"), ["group"])
+
+
+def _sizes(members: DataFrame) -> DataFrame:
+    return summarize(members, ["group"], group_size="count(*)", group_weight="sum(weight)")
+
+
+def _loners(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The ids that cannot be linked, as too many of their shingles are nowhere else in the group.
+
+    At best a partner has all their other shingles, and as few of its own as any member has.
+    """
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_portions(batch["text"]):
+                texts = plain_strings(batch["text"][rows])
+                shingles, offsets = shingle_sets(texts, settings.shingle_words)
+                sets = batch[rows].drop_columns("text").append_column("size", np.diff(offsets))
+                holders = sets.take(owners_of(np.diff(offsets)))
+                yield holders.append_column("shingle", shingles.view(np.int64))
+
+    schema = "group long, id long, size long, shingle long"
+    held = members.select("group", "id", "text").mapInArrow(spell_out, schema)
+    holders = summarize(held, ["group", "shingle"], n="count(*)", id="min(id)", size="min(size)")
+    counts = summarize(holders.where("n = 1"), ["group", "id", "size"], own="count(*)")
+    counts = materialize(lookup(members.select("group", "id"), counts, ["group", "id"]), "own")
+    fewest = summarize(counts, ["group"], fewest="min(nvl(own, 0))")
+    hopeless = f"100 * (size - own) < {settings.min_percent} * (size + fewest)"
+    return materialize(lookup(counts, fewest, ["group"]).where(hopeless).select("id"), "loners")
 
 
 def _close_signatures(max_distance: int, rows: pa.RecordBatch) -> PairTest:
@@ -170,9 +216,12 @@ def _similar_sets(settings: NearDuplicateSettings, rows: pa.RecordBatch) -> Pair
     shingles, offsets = shingle_sets(plain_strings(rows["text"]), settings.shingle_words)
     distinct, shingles = np.unique(shingles, return_inverse=True)
     sizes, marked = np.diff(offsets), np.zeros(len(distinct), bool)
+    shared = list_sums(np.bincount(shingles)[shingles] > 1, offsets, np.int64)
 
     def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = close(left, right)
+        most = np.minimum(shared[left], shared[right])
+        linked = 100 * most >= settings.min_percent * (sizes[left] + sizes[right] - most)
+        linked[linked] = close(left[linked], right[linked])
         candidates = np.flatnonzero(linked)
         for pairs in np.split(candidates, np.flatnonzero(np.diff(left[candidates])) + 1):
             if len(pairs):
