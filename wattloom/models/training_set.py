@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import run_concurrently
+from wattloom.functions.categories import MISSING_LEVEL
 from wattloom.functions.clock import moment
 from wattloom.functions.errors import mean_square_around
-from wattloom.models.inputs import InputSpec
+from wattloom.models.inputs import MISSING_INPUT, InputSpec
 from wattloom.operators.frames import collect_bounded, summarize
 from wattloom.plans.encoding import CATEGORY_COLUMNS, Encoding, level_counts
 from wattloom.plans.model_inputs import (
@@ -51,8 +52,11 @@ MEAN_LABEL = "sum(weight * label) / sum(weight)"
 LABEL_VARIANCE = (
     f"greatest(sum(weight * (variance + label * label)) / sum(weight) - pow({MEAN_LABEL}, 2), 0)"
 )
-# The hash function skips nulls, so it is also told where they are.
-_HASHED_INPUTS = ", ".join(f"{name}, isnull({name})" for name in _INPUTS)
+# The hash function would skip nulls, so they are hashed as the models see them.
+_HASHED_INPUTS = ", ".join(
+    [f"nvl({name}, {MISSING_INPUT}D)" for name in NUMERIC_INPUTS]
+    + [f"nvl(string({name}), '{MISSING_LEVEL}')" for name in CATEGORY_COLUMNS]
+)
 _BLOCK_FIGURES = {
     "rows": "sum(weight)",
     "examples": "count(*)",
