@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 # The edits, in the order in which ties are broken.
@@ -57,17 +58,27 @@ def align(
 
     Only at the `END` are turns inserted after the last one. Elsewhere the next stretch does that.
     """
-    unusable = conditions.count(UNUSABLE)
+    unusable, truncated = conditions.count(UNUSABLE), conditions.count(TRUNCATED)
 
-    def least_cost(target: str) -> int:
+    def shifting_cost(target: str) -> int:
         return unusable * costs.delete + _shift_cost(len(target) - len(roles) + unusable, costs)
 
-    best = None
-    for target in sorted(_targets(before, after, 2 * len(roles) + 2), key=least_cost):
+    def least_cost(target: str) -> int:
+        # A truncated turn that is not among the surplus ones is either kept or replaced.
+        staying = min(truncated, max(len(target) - len(roles) + unusable + truncated, 0))
+        return shifting_cost(target) + staying * min(costs.truncated, costs.delete + costs.insert)
+
+    def within(target: str, incumbent: float) -> Alignment | None:
+        return _align_to(target, roles, conditions, costs, incumbent, after == END)
+
+    targets = _targets(before, after, 2 * len(roles) + 2)
+    targets = sorted((t for t in targets if t[:1] != "s" or "s" in roles), key=least_cost)
+    # The narrowest band of the likeliest length gives a first incumbent.
+    best = within(targets[0], shifting_cost(targets[0])) if targets else None
+    for target in targets:
         if best and least_cost(target) > best.cost:
             break
-        incumbent = best.cost if best else math.inf
-        found = _align_to(target, roles, conditions, costs, incumbent, after == END)
+        found = within(target, best.cost if best else math.inf)
         best = min(filter(None, [best, found]), default=None)
     return best
 
@@ -86,20 +97,24 @@ def _shift_cost(diagonals: int, costs: EditCosts) -> int:
     return diagonals * costs.insert if diagonals > 0 else -diagonals * costs.delete
 
 
+@lru_cache(maxsize=256)
 def _align_to(
     target: str, roles: str, conditions: str, costs: EditCosts, incumbent: float, may_append: bool
 ) -> Alignment | None:
+    # Unusable turns go in any case, so diagonals are counted against the others only.
     turns, length = len(roles), len(target)
+    usable = list(accumulate((condition != UNUSABLE for condition in conditions), initial=0))
+    allowance, last = incumbent - (turns - usable[-1]) * costs.delete, length - usable[-1]
     band = [
         diagonal
-        for diagonal in range(-turns, length + 1)
-        if _shift_cost(diagonal, costs) + _shift_cost(length - turns - diagonal, costs) <= incumbent
+        for diagonal in range(-usable[-1], length + 1)
+        if _shift_cost(diagonal, costs) + _shift_cost(last - diagonal, costs) <= allowance
     ]
 
     # Filled from the end, a cell holds the cost of the rest and the least edit that starts it.
     table, outside = {(turns, length): (0, "")}, (math.inf, "")
     for i in reversed(range(turns + may_append)):
-        for j in reversed(range(max(i + band[0], 0), min(i + band[-1], length) + 1)):
+        for j in range(min(usable[i] + band[-1], length), max(usable[i] + band[0], 0) - 1, -1):
             options = [(table.get((i + 1, j), outside)[0] + costs.delete, DELETE)]
             can_be_made = target[j : j + 1] in ROLES
             if can_be_made:
