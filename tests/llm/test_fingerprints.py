@@ -1,7 +1,10 @@
 """Fingerprints depend on their text alone, and their likeness follows the shared content."""
 
 import math
+from base64 import b64encode
 from collections import Counter
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +13,7 @@ import pytest
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose
 from wattloom.llm import fingerprints as digests
 from wattloom.llm.fingerprints import WINDOW, fingerprints, likeness
+from wattloom.llm.hashing import mix
 from wattloom.operators.frames import small_frame
 
 
@@ -24,6 +28,42 @@ def test_rolling_entropy_equals_that_of_each_window():
     assert digests.window_entropy_sums(np.frombuffer(data, np.uint8)).tolist() == expected
 
 
+def plain_filters(text):
+    """Each filter of a text as its set bits and its number of features, window by window."""
+    data = text.encode()
+    ranks = digests._RANKS[digests.window_entropy_sums(np.frombuffer(data, np.uint8))].tolist()
+    ends = range(1, len(ranks) + WINDOW)
+    stretches = (range(max(end - WINDOW, 0), min(end, len(ranks))) for end in ends)
+    wins = Counter(min(stretch, key=ranks.__getitem__) for stretch in stretches)
+    popular = (n for n in sorted(wins) if wins[n] >= 8 and ranks[n] != digests._UNUSABLE)
+
+    def bits(window):
+        words = np.frombuffer(window, "<u8")
+        [value] = reduce(lambda so_far, word: mix(so_far ^ word), words, np.zeros(1, np.uint64))
+        return {int(value) >> 11 * n & 2047 for n in range(5)}
+
+    features = dict.fromkeys(data[n : n + WINDOW] for n in popular)
+    return [(set().union(*map(bits, some)), len(some)) for some in batched(features, 160)]
+
+
+def test_features_filters_and_likeness_equal_a_plain_computation():
+    def shared(own, count, other, other_count):
+        chance = len(own) * len(other) / 2048
+        excess = len(own & other) - chance
+        deviation = math.sqrt(chance * (1 - len(own) / 2048) * (1 - len(other) / 2048))
+        overlap = excess / (min(len(own), len(other)) - chance)
+        return overlap * min(count, other_count) if excess >= max(4 * deviation, 4) else 0
+
+    texts = [f"{prose(1, 900)} {'=' * 99} {prose(2, 500)}", f"{prose(2, 500)}é{prose(3, 700)}" * 2]
+    found = sorted(zip(fingerprints(pa.array(texts)), map(plain_filters, texts)))
+    for fingerprint, filters in found:
+        packed = b"".join(sum(1 << n for n in bits).to_bytes(256, "little") for bits, _ in filters)
+        assert fingerprint == f"{sum(n for _, n in filters)}:{b64encode(packed).decode()}"
+    (left, own), (right, others) = found
+    common = sum(min(mine[1], sum(shared(*mine, *other) for other in others)) for mine in own)
+    assert 0 < likeness(right, left) == pytest.approx(2 * common / sum(n for _, n in own + others))
+
+
 def test_neither_neighbours_nor_the_cuts_of_a_long_text_change_a_fingerprint(monkeypatch):
     texts = [prose(seed, count) for seed, count in enumerate([0, 3, 5, 6, 90, 30_000, 7, 400])]
     together = fingerprints(pa.array(texts))

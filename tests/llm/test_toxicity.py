@@ -9,7 +9,15 @@ import pytest
 
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose
 from wattloom.llm import queries
-from wattloom.llm.toxicity import ToxicitySettings, _training_sample, fit_toxicity, with_toxicity
+from wattloom.llm.hashing import character_hashes, ngram_hashes, string_hashes
+from wattloom.llm.toxicity import (
+    ToxicityModel,
+    ToxicitySettings,
+    _subwords,
+    _training_sample,
+    fit_toxicity,
+    with_toxicity,
+)
 from wattloom.operators.frames import small_frame
 
 # Made-up insults.
@@ -33,6 +41,47 @@ def model(labelled):
     return fit_toxicity(*labelled, SETTINGS)
 
 
+def plain_probability(model, words):
+    """The forward pass, word by word and passage by passage."""
+    size, buckets = model.settings.passage_words, model.settings.buckets
+
+    def vector(word):
+        characters = character_hashes(pa.array([word]))
+        subwords = [ngram_hashes(*characters, n)[0] for n in model.settings.ngram_sizes]
+        rows = np.concatenate([*subwords, string_hashes(pa.array([word]))]) % buckets
+        return model.embeddings[rows].astype(float).mean(axis=0)
+
+    def probability(passage):
+        odds = np.exp(sum(map(vector, passage)) / size @ model.layer + model.bias)
+        return odds[1] / odds.sum()
+
+    last = max(len(words) - size, 0)
+    return max(probability(words[n : n + size]) for n in [*range(0, last, size // 2), last])
+
+
+@pytest.mark.parametrize("length", [3, 21])
+def test_scores_and_gradients_equal_plain_and_numerical_ones(length):
+    chance, words = np.random.default_rng(length), prose(length, length).split()
+    weights = {"embeddings": (32, 4), "layer": (4, 2), "bias": 2}
+    weights = {name: chance.normal(size=shape) for name, shape in weights.items()}
+    small = ToxicityModel(ToxicitySettings(buckets=32, passage_words=8), np.arange(32), **weights)
+    expected = plain_probability(small, words)
+    assert small.probabilities(pa.array([" ".join(words)]))[0] == pytest.approx(expected)
+
+    def slope(name, cell):
+        nudged = weights[name].copy()
+        nudged[cell] += 1e-6
+        return np.log(plain_probability(replace(small, **{name: nudged}), words) / expected) / 1e-6
+
+    stepped = replace(small, **{name: values.copy() for name, values in weights.items()})
+    bags = _subwords(pa.array(words), small.settings)
+    stepped.descend(bags, np.array([0, length]), np.array([1]), 1.0, np.ones(32))
+    for name, before in weights.items():
+        step = (getattr(stepped, name) - before).ravel()
+        slopes = np.array([slope(name, cell) for cell in np.ndindex(before.shape)])
+        assert step / abs(step).max() == pytest.approx(slopes / abs(slopes).max(), abs=1e-4)
+
+
 def test_held_out_texts_are_classified(model):
     clean = [prose(seed, 150) for seed in range(1000, 1100)]
     toxic = [f"{text} {INSULTS[number % 3].upper()}!" for number, text in enumerate(clean)]
