@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.columns import unused_name
+from wattloom.llm.sieve import among
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import materialize
@@ -71,7 +72,7 @@ def remove_template_lines(
     # A template cannot recur unless its leaf does, which rules out most lines by their hashes.
     crowded = _recurring(lines, ["leaf"], settings).select("leaf")
     suspects = materialize(lookup(lines, crowded, ["leaf"], "left_semi").distinct(), "suspects")
-    general = _general_templates(_spelled_out(suspects, texts, settings), settings)
+    general = _general_templates(_spelled_out(suspects, numbered, settings), settings)
     templated = lookup(suspects, general, _SHAPE).select(
         "text_key", "line_no", "leaf", F.coalesce("template", "shape").alias("template")
     )
@@ -115,13 +116,12 @@ def _recurring(lines: DataFrame, keys: list[str], settings: TemplateSettings) ->
     return counts.where(F.col("texts") >= settings.min_documents)
 
 
-def _spelled_out(suspects: DataFrame, texts: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The masked form of each distinct shape, fetched from one text that has it."""
-    examples = summarize(suspects, _SHAPE, example="min(struct(text_key, line_no))")
-    wanted = summarize(examples.select("example.*"), ["text_key"], wanted="collect_list(line_no)")
-    found = lookup(texts, wanted, ["text_key"], "inner")
-    found = found.select("wanted", F.explode(F.array(_lines("text"))).alias("lines"))
-    lines = found.selectExpr("explode(transform(wanted, n -> lines[n])) as line")
+def _spelled_out(suspects: DataFrame, numbered: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The masked form of each distinct shape, fetched from one line that has it."""
+    address = F.xxhash64("text_key", "line_no")
+    examples = summarize(suspects, _SHAPE, address=F.min(address)).select("address")
+    addressed = numbered.select(address.alias("address"), "line")
+    lines = among(addressed, materialize(examples, "example-lines"), "address")
     return materialize(_parsed(lines, settings).select(*_SHAPE, "masked").distinct(), "shapes")
 
 
