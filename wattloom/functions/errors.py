@@ -1,4 +1,4 @@
-"""Errors on the scale ln(1 + value), on which small and large consumers weigh alike."""
+"""Errors of predictions. On the scale ln(1 + value), small and large consumers weigh alike."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,16 @@ def rmsle(prediction: Column | str, actual: Column | str) -> Column:
     return root_mean_square(log_residual(prediction, actual))
 
 
+def poisson_deviance(prediction: str, actual: str) -> Column:
+    """Aggregate: the mean of 2 (y ln(y / p) - y + p) over non-negative pairs; 2 p where y is 0.
+
+    Unlike the logarithmic error, it is least at the mean. It is infinite if some y > 0 has p = 0.
+    """
+    p, y = F.col(prediction), F.col(actual)
+    surprise = F.when(y == 0, 0.0).when(p == 0, float("inf")).otherwise(y * (F.ln(y) - F.ln(p)))
+    return 2 * F.avg(surprise - y + p)
+
+
 def mean_square_around(level: Column, mean: Column, variance: Column) -> Column:
     """The mean squared distance from `level` of values with this mean and population variance.
 

@@ -1,6 +1,7 @@
 """The Poisson job: validate, refit and save a model that keeps totals, then forecast with it."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
 
@@ -34,8 +35,20 @@ def train_poisson_models(
     The report 'summary' has their totals and the holdout's deviance; 'effects' explains them.
     """
     training = TrainingSet.of(stored_features.table.read(), stored_features.size_limits(), cutoff)
+    fitted = fit_through_blocks(training, (_HOLDOUT, _TRAIN), settings)
+    trained = TrainedModels(training.spark, output)
+    trained.save_report("summary", _summary(training, fitted[_TRAIN], fitted[_HOLDOUT]))
+    trained.save_report("effects", _effects(training, fitted[_HOLDOUT]))
+    trained.final.save(fitted[_HOLDOUT])
+    return trained
+
+
+def fit_through_blocks(
+    training: TrainingSet, last_blocks: Sequence[int], settings: PoissonSettings
+) -> dict[int, dict[int, PoissonModel]]:
+    """For each last block, the model of every meter that has rows up to it."""
     spark = training.spark
-    tasks = [t for t in product(training.specs, (_HOLDOUT, _TRAIN)) if training.rows_through(*t)]
+    tasks = [task for task in product(training.specs, last_blocks) if training.rows_through(*task)]
 
     def fit(task: tuple[int, int]) -> PoissonModel:
         return fit_poisson(training, *task, settings)
@@ -43,17 +56,12 @@ def train_poisson_models(
     # Small fits mostly wait, so many run at once. Large ones fill the cluster and its cache.
     widest = max((training.partition_count(*task) for task in tasks), default=0)
     at_once = 2 if widest > spark.sparkContext.defaultParallelism else MAX_CONCURRENT_JOBS
-    fitted = {_TRAIN: {}, _HOLDOUT: {}}
+    fitted = {last_block: {} for last_block in last_blocks}
     for (meter, last_block), model in zip(tasks, map_concurrently(spark, fit, tasks, at_once)):
         fitted[last_block][meter] = model
         if not model.converged:
             _log.warning("A Poisson model of meter %s did not converge", meter)
-
-    trained = TrainedModels(spark, output)
-    trained.save_report("summary", _summary(training, fitted[_TRAIN], fitted[_HOLDOUT]))
-    trained.save_report("effects", _effects(training, fitted[_HOLDOUT]))
-    trained.final.save(fitted[_HOLDOUT])
-    return trained
+    return fitted
 
 
 def forecast_with_poisson(

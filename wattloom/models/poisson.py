@@ -87,11 +87,7 @@ class PoissonModel:
 
         Floor areas are classed by the model's own limits. The model is a plain expression.
         """
-        kept = map(quoted, features.columns)
-        if "square_feet" in features.columns:
-            features = with_size_class(features, self.inputs.size_limits)
-        prediction = self.baseline * _factor(self.effect())
-        return features.select(*kept, F.array(prediction).alias("preds"))
+        return PoissonEnsemble([self]).predict(features, member)
 
     def effect(self) -> Column:
         """The sum of a row's effects."""
@@ -125,6 +121,36 @@ class PoissonModel:
         return values + [f"double({name} is null)" for name in self.missing]
 
 
+@dataclass(frozen=True)
+class PoissonEnsemble:
+    """Poisson models of one meter that share their inputs, such as those of its folds."""
+
+    members: Sequence[PoissonModel]
+
+    @property
+    def inputs(self) -> InputSpec:
+        """The inputs of all members."""
+        return self.members[0].inputs
+
+    @property
+    def fitted_rows(self) -> int:
+        """The number of rows that the first member was fitted on."""
+        return self.members[0].fitted_rows
+
+    def predict(self, features: DataFrame, member: str | None = None) -> DataFrame:
+        """Add `preds`, each member's prediction: finite and never negative.
+
+        If the column `member` tells which one member a row needs, the others are left null.
+        """
+        kept = map(quoted, features.columns)
+        if "square_feet" in features.columns:
+            features = with_size_class(features, self.inputs.size_limits)
+        preds = [model.baseline * _factor(model.effect()) for model in self.members]
+        if member:
+            preds = [F.when(F.col(quoted(member)) == n, pred) for n, pred in enumerate(preds)]
+        return features.select(*kept, F.array(*preds).alias("preds"))
+
+
 def fit_poisson(
     training: TrainingSet, meter: int, last_block: int, settings: PoissonSettings
 ) -> PoissonModel:

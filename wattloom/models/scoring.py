@@ -20,7 +20,7 @@ def meters_of(rows: DataFrame) -> list[int]:
     return sorted(row.meter for row in found)
 
 
-def score(features: DataFrame, models: Models) -> DataFrame:
+def score(features: DataFrame, models: Forecasters) -> DataFrame:
     """Add the members' `preds` and their summary. A meter without a model fails at once.
 
     `features` is read once per meter, so it should be stored, ideally in meter folders.
@@ -56,7 +56,7 @@ def forecast_requests(features: DataFrame, models: Forecasters) -> DataFrame:
 
 
 def score_holdout(
-    features: DataFrame, models: Models, cutoff: datetime = DEFAULT_CUTOFF
+    features: DataFrame, models: Forecasters, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The usable rows after the cutoff, with their indicators and the models' predictions."""
     encoding = Encoding({meter: model.inputs.levels for meter, model in models.items()})
@@ -64,7 +64,7 @@ def score_holdout(
     return scored.withColumn("indicators", encoding.indicators())
 
 
-def models_for(rows: DataFrame, models: Models) -> Models:
+def models_for(rows: DataFrame, models: Forecasters) -> Forecasters:
     """The models of the meters that occur in `rows`, failing if one has none."""
     meters = meters_of(rows)
     if unserved := [meter for meter in meters if meter not in models]:

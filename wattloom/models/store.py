@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from wattloom.concurrency import map_concurrently
 from wattloom.models.inputs import InputSpec
 from wattloom.models.model import Forecaster, Forecasters, Member, MeterModel
-from wattloom.models.poisson import PoissonModel
+from wattloom.models.poisson import PoissonEnsemble, PoissonModel
 from wattloom.plans.sizes import SizeLimits
 from wattloom.sources import filesystem
 from wattloom.sources.meter_folders import meter_folder
@@ -102,6 +102,8 @@ def write_model(
     manifest = {"input_names": model.inputs.names, **asdict(model.inputs)}
     if isinstance(model, PoissonModel):
         manifest["poisson"] = model.description()
+    elif isinstance(model, PoissonEnsemble):
+        manifest["poisson_members"] = [member.description() for member in model.members]
     else:
         places = [f"{posixpath.relpath(other, folder)}/member-0" for other in stored]
         if not stored:
@@ -117,6 +119,9 @@ def read_model(spark: SparkSession, folder: str) -> Forecaster:
     manifest = filesystem.read_json(spark, f"{folder}/manifest.json")
     if "poisson" in manifest:
         return PoissonModel.described_by(manifest["poisson"], _inputs_in(manifest))
+    if "poisson_members" in manifest:
+        described = partial(PoissonModel.described_by, inputs=_inputs_in(manifest))
+        return PoissonEnsemble(list(map(described, manifest["poisson_members"])))
     rows = manifest["fitted_rows"]
     places = manifest.get("members", [f"member-{index}" for index in range(len(rows))])
 

@@ -18,6 +18,7 @@ from wattloom.jobs.features import ScoringFeatures, build_scoring_features, buil
 from wattloom.jobs.forecast import StoredForecast, forecast_all, forecast_meter
 from wattloom.jobs.full_run import FullRun
 from wattloom.jobs.poisson import forecast_with_poisson
+from wattloom.jobs.poisson_validation import validate_poisson_models
 from wattloom.jobs.promotion import retrain_models
 from wattloom.jobs.training import TrainedModels, train_models
 from wattloom.models import evaluation
@@ -88,6 +89,13 @@ def cross_validate(
     return evaluation.fold_report(training, models)
 
 
+def poisson_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's Poisson errors on five expanding folds, and their ensemble's on the holdout."""
+    features = build_training_features(Inputs(spark, folder), scratch_path(spark, "features"))
+    trained = validate_poisson_models(features, scratch_path(spark, "models"))
+    return trained.report("folds").join(trained.report("holdout"), "meter", "left")
+
+
 def holdout_scores(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
