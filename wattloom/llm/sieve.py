@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wattloom.llm.columns import unused_name
 from wattloom.operators.joins import lookup
 
-# A block is one of Spark's bitmaps of 2^15 bits, so the whole filter never exceeds 8 MiB.
-FILTER_BLOCKS = 2048
+# A block is one of Spark's bitmaps of 2^15 bits. With their row headers, all fit into 8 MiB.
+FILTER_BLOCKS = 2000
 _POSITION_BITS = 15
 _PROBES = 2
 
