@@ -33,6 +33,7 @@ from wattloom.llm.minhash import (
     signatures,
 )
 from wattloom.llm.ragged import list_sums, owners_of, select_lists
+from wattloom.llm.sieve import perhaps_among
 from wattloom.operators.frames import summarize
 from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import materialize
@@ -145,13 +146,17 @@ def _buckets(sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     Near copies meet in dozens of buckets. A bucket is named by its members, so those count once.
     """
     masks = F.array(*(F.lit(mask).cast("long") for mask in error_masks(settings.max_distance)))
+    # The index has far more rows than its input, which Spark cannot foresee when it sizes tasks.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (
-        sets.select("id", F.posexplode("signature").alias("position", "chunk"))
+        sets.repartition(tasks, "id")
+        .select("id", F.posexplode("signature").alias("position", "chunk"))
         .withColumn("mask", F.explode(masks))
         .selectExpr("id", "xxhash64(position, mask, chunk & mask) as bucket")
     )
     shared = summarize(entries, ["bucket"], group_size="count(*)", group="bit_xor(xxhash64(id))")
-    members = lookup(entries, shared.where("group_size > 1"), ["bucket"], "inner")
+    shared = materialize(shared.where("group_size > 1"), "shared-buckets")
+    members = lookup(perhaps_among(entries, shared, "bucket"), shared, ["bucket"], "inner")
     members = members.select("group", "group_size", "id").distinct()
     return lookup(members, sets.select("id", "signature"), ["id"], "inner").selectExpr(
         "*", f"{MIN_MEMBER_BYTES}L as weight", f"{MIN_MEMBER_BYTES} * group_size as group_weight"

@@ -7,7 +7,7 @@ from wattloom.llm.columns import unused_name
 from wattloom.operators.joins import lookup
 
 # A block is one of Spark's bitmaps of 2^15 bits. With their row headers, all fit into 8 MiB.
-FILTER_BLOCKS = 2000
+FILTER_BLOCKS = 1920
 _POSITION_BITS = 15
 _PROBES = 2
 
@@ -15,7 +15,7 @@ _PROBES = 2
 def among(rows: DataFrame, wanted: DataFrame, key: str, blocks: int = FILTER_BLOCKS) -> DataFrame:
     """The rows whose `key`, a 64-bit hash, occurs in `wanted`. Null keys match nothing.
 
-    A Bloom filter turns most other rows away before the exact join. It lets one in fifteen through
+    A Bloom filter turns most other rows away before the exact join. It lets 7% of them through
     at ten million wanted keys; a fuller filter saves less, but never changes the result.
     `wanted` is read twice, so it should be a stored table.
     """
@@ -39,12 +39,21 @@ def perhaps_among(
         .repartition(block)
         .select(block, F.explode("positions").alias("position"))
         .groupBy(block)
-        .agg(F.bitmap_construct_agg("position").alias(bitmap))
+        .agg(F.bitmap_construct_agg("position").alias("bytes"))
+        .select(block, _words(F.col("bytes")).alias(bitmap))
     )
     passes = [block_of_key == F.col(block), *(_is_set(F.col(bitmap), p) for p in positions)]
     return rows.join(F.broadcast(bitmaps), passes, "left_semi")
 
 
-def _is_set(bitmap: Column, position: Column) -> Column:
-    byte = bitmap.substr(F.shiftright(position, 3).cast("int") + 1, F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
+def _words(bitmap: Column) -> Column:
+    """A bitmap as big-endian longs. A probe reads an array in place, but would copy a binary."""
+    starts = F.sequence(F.lit(1), F.octet_length(bitmap), F.lit(8))
+    return F.transform(
+        starts, lambda start: F.conv(F.hex(bitmap.substr(start, F.lit(8))), 16, -10).cast("long")
+    )
+
+
+def _is_set(words: Column, position: Column) -> Column:
+    word, byte = F.shiftright(position, 6).cast("int"), F.shiftright(position, 3) % 8
+    return F.getbit(words[word], (8 * (7 - byte) + position % 8).cast("int")) == 1
