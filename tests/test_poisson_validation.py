@@ -14,6 +14,7 @@ from wattloom.functions.errors import poisson_deviance
 from wattloom.jobs.features import build_scoring_features, build_training_features
 from wattloom.jobs.poisson_validation import fit_poisson_folds, poisson_fold_report
 from wattloom.jobs.training import TrainedModels
+from wattloom.models.ledger import FitLedger
 from wattloom.models.settings import PoissonSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
@@ -27,10 +28,16 @@ BLOCK = 501
 SETTINGS = PoissonSettings()
 
 
-def test_the_fold_report_equals_sums_over_the_rows_scored_from_storage(spark, tmp_path):
+@pytest.fixture
+def ledger(spark, tmp_path):
+    return FitLedger(spark, f"{tmp_path}/fits")
+
+
+def test_the_fold_report_equals_sums_over_the_rows_scored_from_storage(spark, ledger, tmp_path):
     rows = feature_rows(spark, f"{PLANTED} * pmod(hash(id), 10) * (1 + id div {BLOCK})")
     training = TrainingSet.of(rows, SizeLimits(), CUTOFF, folds=2)
-    ensembles, store = fit_poisson_folds(training, SETTINGS), ModelStore(spark, str(tmp_path))
+    ensembles = fit_poisson_folds(training, SETTINGS, ledger)
+    store = ModelStore(spark, str(tmp_path))
     store.save(ensembles)
     assert store.load() == ensembles
     found = store.load()[0].predict(rows).orderBy("id").toPandas()
@@ -50,10 +57,10 @@ def test_the_fold_report_equals_sums_over_the_rows_scored_from_storage(spark, tm
         assert row.total_ratio == pytest.approx(0.5, abs=0.1)
 
 
-def test_a_fold_that_saw_only_zeros_has_no_deviance(spark):
+def test_a_fold_that_saw_only_zeros_has_no_deviance(spark, ledger):
     rows = feature_rows(spark, f"if(id div {BLOCK} = 1, 3, 0)")
     training = TrainingSet.of(rows, SizeLimits(), CUTOFF, folds=2)
-    report = poisson_fold_report(training, fit_poisson_folds(training, SETTINGS))
+    report = poisson_fold_report(training, fit_poisson_folds(training, SETTINGS, ledger))
     first, second = report.orderBy("fold").collect()
     assert (first.deviance, first.constant_deviance, first.total_ratio) == (None, None, 0)
     assert first.rmsle == pytest.approx(math.log(4))
@@ -64,10 +71,10 @@ def test_a_fold_that_saw_only_zeros_has_no_deviance(spark):
     ("cutoff", "folds", "message"),
     [(at(-1), 2, "start after the cutoff"), (CUTOFF, 0, "at least one fold")],
 )
-def test_folds_that_cannot_be_filled_are_refused(spark, cutoff, folds, message):
+def test_folds_that_cannot_be_filled_are_refused(spark, ledger, cutoff, folds, message):
     training = TrainingSet.of(feature_rows(spark, "1"), SizeLimits(), cutoff, folds)
     with pytest.raises(ValueError, match=message):
-        fit_poisson_folds(training, SETTINGS)
+        fit_poisson_folds(training, SETTINGS, ledger)
 
 
 def test_the_deviance_of_zeros_and_nulls(spark):

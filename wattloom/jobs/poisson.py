@@ -1,17 +1,14 @@
 """The Poisson job: validate, refit and save a model that keeps totals, then forecast with it."""
 
-import logging
-from collections.abc import Sequence
 from datetime import datetime
-from itertools import product
 
 from pyspark.sql import DataFrame
 
-from wattloom.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from wattloom.jobs.features import ScoringFeatures, TrainingFeatures
 from wattloom.jobs.forecast import StoredForecast, forecast_all
 from wattloom.jobs.training import TrainedModels
-from wattloom.models.poisson import PoissonModel, example_deviance, fit_poisson
+from wattloom.models.ledger import finish_fits
+from wattloom.models.poisson import PoissonModel, example_deviance
 from wattloom.models.scoring import with_preds
 from wattloom.models.settings import PoissonSettings
 from wattloom.models.training_set import TrainingSet
@@ -19,8 +16,7 @@ from wattloom.operators.frames import small_frame, summarize
 from wattloom.plans.model_inputs import DEFAULT_CUTOFF
 
 _TRAIN, _HOLDOUT = 0, 1
-
-_log = logging.getLogger(__name__)
+_FITS = {"final": _HOLDOUT, "to_cutoff": _TRAIN}
 
 
 def train_poisson_models(
@@ -28,42 +24,27 @@ def train_poisson_models(
     output: str,
     settings: PoissonSettings = PoissonSettings(),
     cutoff: datetime = DEFAULT_CUTOFF,
+    max_fits: int | None = None,
 ) -> TrainedModels:
     """Per meter: judge a model of the rows up to the cutoff on the later ones, then refit on all.
 
     The refitted models become the folder's `final` ones, from which every forecast job can score.
     The report 'summary' has their totals and the holdout's deviance; 'effects' explains them.
+    The job pauses after `max_fits` and resumes after a stop as `train_models` does.
     """
     training = TrainingSet.of(stored_features.table.read(), stored_features.size_limits(), cutoff)
-    fitted = fit_through_blocks(training, (_HOLDOUT, _TRAIN), settings)
     trained = TrainedModels(training.spark, output)
-    trained.save_report("summary", _summary(training, fitted[_TRAIN], fitted[_HOLDOUT]))
-    trained.save_report("effects", _effects(training, fitted[_HOLDOUT]))
-    trained.final.save(fitted[_HOLDOUT])
+    finished = finish_fits(training, _FITS, settings, trained.fits, max_fits)
+    final, to_cutoff = (
+        {meter: fit.model for (meter, name), fit in finished.items() if name == wanted}
+        for wanted in _FITS
+    )
+    trained.save_report("summary", _summary(training, to_cutoff, final))
+    trained.save_report("effects", _effects(training, final))
+    trained.final.save(final)
     return trained
 
 
-def fit_through_blocks(
-    training: TrainingSet, last_blocks: Sequence[int], settings: PoissonSettings
-) -> dict[int, dict[int, PoissonModel]]:
-    """For each last block, the model of every meter that has rows up to it."""
-    spark = training.spark
-    tasks = [task for task in product(training.specs, last_blocks) if training.rows_through(*task)]
-
-    def fit(task: tuple[int, int]) -> PoissonModel:
-        return fit_poisson(training, *task, settings)
-
-    # Small fits mostly wait, so many run at once. Large ones fill the cluster and its cache.
-    widest = max((training.partition_count(*task) for task in tasks), default=0)
-    at_once = 2 if widest > spark.sparkContext.defaultParallelism else MAX_CONCURRENT_JOBS
-    fitted = {last_block: {} for last_block in last_blocks}
-    for (meter, last_block), model in zip(tasks, map_concurrently(spark, fit, tasks, at_once)):
-        fitted[last_block][meter] = model
-        if not model.converged:
-            _log.warning("A Poisson model of meter %s did not converge", meter)
-    return fitted
-
-
 def forecast_with_poisson(
     training_features: TrainingFeatures,
     scoring_features: ScoringFeatures,
@@ -71,9 +52,10 @@ def forecast_with_poisson(
     output: str,
     settings: PoissonSettings = PoissonSettings(),
     cutoff: datetime = DEFAULT_CUTOFF,
+    max_fits: int | None = None,
 ) -> tuple[TrainedModels, StoredForecast]:
     """Train into the folder `models`, and replace the forecast by that of the models as stored."""
-    trained = train_poisson_models(training_features, models, settings, cutoff)
+    trained = train_poisson_models(training_features, models, settings, cutoff, max_fits)
     return trained, forecast_all(scoring_features, trained.final, output)
 
 

@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wattloom.concurrency import map_concurrently
-from wattloom.functions.errors import rmsle
 from wattloom.jobs.features import TrainingFeatures
 from wattloom.models.evaluation import block_report
-from wattloom.models.fitting import fit_to_cutoff
+from wattloom.models.learners import learner_for, models_to_cutoff
 from wattloom.models.model import Forecasters
 from wattloom.models.scoring import with_preds
-from wattloom.models.settings import BoostingSettings
+from wattloom.models.settings import BoostingSettings, ModelSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import small_frame, summarize
@@ -19,15 +18,15 @@ from wattloom.plans.accuracy import with_ensemble_summary
 from wattloom.plans.model_inputs import DEFAULT_CUTOFF, holdout_rows
 
 _DECISIONS = (
-    "meter int, current_rows bigint, candidate_rows bigint, current_rmsle double,"
-    " candidate_rmsle double, promoted boolean, served_rmsle double"
+    "meter int, current_rows bigint, candidate_rows bigint, current_{loss} double,"
+    " candidate_{loss} double, promoted boolean, served_{loss} double"
 )
 
 
 def retrain_models(
     stored_features: TrainingFeatures,
     store: ModelStore,
-    settings: BoostingSettings = BoostingSettings(),
+    settings: ModelSettings = BoostingSettings(),
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Per meter, fit a candidate on the rows up to the cutoff and judge it on those after it.
@@ -35,16 +34,19 @@ def retrain_models(
     The candidate is promoted if the meter has no model, or if its error is lower than that of the
     current one, which should not have seen those rows either. The other meters are left alone.
     The report ends with the error of what the store serves afterwards.
+
+    Both are judged by the candidate's own loss, which names the columns: `rmsle` for trees, and
+    `deviance` for a Poisson model. The logarithmic error would favour forecasts that are too low.
     """
-    features = stored_features.table.read()
+    features, learner = stored_features.table.read(), learner_for(settings)
     training = TrainingSet.of(features, stored_features.size_limits(), cutoff)
 
     def errors_of(models: Forecasters) -> dict[int, float]:
         scored = with_ensemble_summary(with_preds(holdout_rows(features, cutoff), models))
-        errors = summarize(scored, ["meter"], error=rmsle("preds_median", "meter_reading"))
+        errors = summarize(scored, ["meter"], error=learner.loss("preds_median", "meter_reading"))
         return dict(errors.collect())
 
-    current, candidates = store.load(), fit_to_cutoff(training, settings)
+    current, candidates = store.load(), models_to_cutoff(training, settings)
     old, new = map_concurrently(training.spark, errors_of, [current, candidates])
     winners = [m for m in candidates if m not in current or (m in new and new[m] < old[m])]
     store.promote({meter: candidates[meter] for meter in winners})
@@ -55,16 +57,17 @@ def retrain_models(
         verdict = old.get(meter), new.get(meter), meter in winners, served.get(meter)
         return meter, current_rows, candidates[meter].fitted_rows, *verdict
 
-    decisions = small_frame(training.spark, list(map(decision, candidates)), _DECISIONS)
+    schema = _DECISIONS.format(loss=learner.loss_name)
+    decisions = small_frame(training.spark, list(map(decision, candidates)), schema)
     holdouts = block_report(training).where(f"block = {training.holdout_block}")
     return decisions.join(holdouts, "meter", "left").selectExpr(
         "meter",
         "current_rows",
         "candidate_rows",
         "nvl(rows, 0) as holdout_rows",
-        "current_rmsle",
-        "candidate_rmsle",
+        f"current_{learner.loss_name}",
+        f"candidate_{learner.loss_name}",
         "constant_rmsle",
         "promoted",
-        "served_rmsle",
+        f"served_{learner.loss_name}",
     )

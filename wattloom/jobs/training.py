@@ -11,12 +11,12 @@ from wattloom.concurrency import run_concurrently
 from wattloom.functions.ensemble import SUMMARY_COLUMNS
 from wattloom.functions.errors import rmsle
 from wattloom.jobs.features import TrainingFeatures
-from wattloom.models.evaluation import block_report, describe_folds, model_shapes
-from wattloom.models.fitting import Fit, fold_fits
-from wattloom.models.ledger import FitLedger, finish_fits
-from wattloom.models.model import MeterModel, Models
+from wattloom.models.evaluation import block_report, describe_folds
+from wattloom.models.learners import learner_for
+from wattloom.models.ledger import FitLedger, finish_fits, fold_names
+from wattloom.models.model import Forecasters
 from wattloom.models.scoring import score_holdout
-from wattloom.models.settings import BoostingSettings
+from wattloom.models.settings import BoostingSettings, ModelSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import small_frame, summarize
@@ -71,13 +71,15 @@ class TrainedModels:
 def train_models(
     stored_features: TrainingFeatures,
     output: str,
-    settings: BoostingSettings = BoostingSettings(),
+    settings: ModelSettings = BoostingSettings(),
     cutoff: datetime = DEFAULT_CUTOFF,
     folds: int = DEFAULT_FOLDS,
     max_fits: int | None = None,
 ) -> TrainedModels:
     """Per meter: fit a model on each time-ordered fold, and a final one on all rows.
 
+    The `settings` tell whether these are boosted trees or Poisson models.
+
     The fold models never see a label from after the cutoff, so their median is an honest forecast
     of the holdout. A meter with too few rows before the cutoff to fill the folds fails the job.
 
@@ -90,20 +92,20 @@ def train_models(
     if late := [meter for meter in training.specs if not training.rows_through(meter, folds)]:
         raise ValueError(f"too few rows for {folds} folds: meters {late} start after the cutoff")
     trained = TrainedModels(training.spark, output)
-    by_fold = {f"fold_{fit.last_block}": fit for fit in fold_fits(training, settings)}
-    fits = by_fold | {"final": Fit(training.holdout_block, settings)}
-    finished = finish_fits(training, fits, trained.fits, max_fits)
+    by_fold = fold_names(training)
+    fits = by_fold | {"final": training.holdout_block}
+    finished = finish_fits(training, fits, settings, trained.fits, max_fits)
 
-    def gathered(names: Iterable[str]) -> tuple[Models, dict[int, list[str]]]:
+    def gathered(names: Iterable[str]) -> tuple[Forecasters, dict[int, list[str]]]:
         own = {meter: [finished[meter, name] for name in names] for meter in training.specs}
-        models = {m: MeterModel(training.specs[m], [fit.member for fit in own[m]]) for m in own}
+        models = {m: learner_for(settings).combine([fit.model for fit in own[m]]) for m in own}
         return models, {meter: [fit.folder for fit in own[meter]] for meter in own}
 
     (ensemble, fold_folders), (final, final_folders) = gathered(by_fold), gathered(["final"])
     errors = [
-        (meter, fit.last_block + 1, finished[meter, name].record.rmsle)
+        (meter, fold + 1, finished[meter, name].record.rmsle)
         for meter in training.specs
-        for name, fit in by_fold.items()
+        for name, fold in by_fold.items()
     ]
     errors = small_frame(training.spark, errors, "meter int, block int, rmsle double")
     run_concurrently(
@@ -118,7 +120,7 @@ def train_models(
     return trained
 
 
-def _summary(training: TrainingSet, final: Models, trained: TrainedModels) -> DataFrame:
+def _summary(training: TrainingSet, final: Forecasters, trained: TrainedModels) -> DataFrame:
     is_holdout = f"block = {training.holdout_block}"
     sides = summarize(
         block_report(training),
@@ -132,8 +134,9 @@ def _summary(training: TrainingSet, final: Models, trained: TrainedModels) -> Da
     holdout = summarize(
         trained.holdout.read(), ["meter"], holdout_rmsle=rmsle("preds_median", "meter_reading")
     )
+    widths = [(meter, len(model.inputs.names)) for meter, model in final.items()]
     return (
-        sides.join(model_shapes(training.spark, final), "meter")
+        sides.join(small_frame(training.spark, widths, "meter int, input_count int"), "meter")
         .join(folds, "meter")
         .join(holdout, "meter", "left")
         .select(

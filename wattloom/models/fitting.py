@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wattloom.concurrency import map_concurrently
 from wattloom.models.model import Member, MeterModel, Models
-from wattloom.models.settings import BoostingSettings
+from wattloom.models.settings import BoostingSettings, ModelSettings
 from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import cached
 from wattloom.sources.workspace import ensure_checkpoint_folder
@@ -21,7 +21,7 @@ class Fit(NamedTuple):
     """One model to fit for every meter: on blocks 0 to `last_block`, with these settings."""
 
     last_block: int
-    settings: BoostingSettings
+    settings: ModelSettings
 
 
 # One meter's fit.
@@ -89,7 +89,7 @@ def fit_to_cutoff(training: TrainingSet, settings: BoostingSettings) -> Models:
     return fit_models(training, [Fit(training.folds, settings)])
 
 
-def fold_fits(training: TrainingSet, settings: BoostingSettings) -> list[Fit]:
+def fold_fits(training: TrainingSet, settings: ModelSettings) -> list[Fit]:
     """The fits of a cross-validation, in fold order."""
     return [Fit(fold, settings) for fold in range(training.folds)]
 

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import map_concurrently
-from wattloom.models.fitting import Fit, Task, run_fits
-from wattloom.models.model import Member, MeterModel
+from wattloom.models.fitting import Fit, Task
+from wattloom.models.learners import learner_for
+from wattloom.models.model import Forecaster
+from wattloom.models.settings import ModelSettings
 from wattloom.models.store import read_model, write_model
 from wattloom.models.training_set import TrainingSet, example_rmsle
 from wattloom.operators.frames import small_frame
@@ -55,10 +57,10 @@ class FitRecord(NamedTuple):
 
 
 class FinishedFit(NamedTuple):
-    """A fit's record, its trees, and the folder that holds them."""
+    """A fit's record, its model, and the folder that holds it."""
 
     record: FitRecord
-    member: Member
+    model: Forecaster
     folder: str
 
 
@@ -81,7 +83,7 @@ class FitLedger:
             return FitRecord(**filesystem.read_json(self.spark, self._record_location(fit)))
         return None
 
-    def add(self, fit: PlannedFit, model: MeterModel, record: FitRecord) -> None:
+    def add(self, fit: PlannedFit, model: Forecaster, record: FitRecord) -> None:
         """Store a finished fit."""
         write_model(self.spark, model, self.model_folder(fit, record))
         filesystem.write_json(self.spark, self._record_location(fit), record._asdict())
@@ -115,52 +117,67 @@ class FitLedger:
         return f"{meter_folder(self.path, fit.meter)}/{fit.name}/{fit.digest}.json"
 
 
+def fold_names(training: TrainingSet) -> dict[str, int]:
+    """The names of the folds' fits in order, each with the last block that it trains on."""
+    return {f"fold_{fold}": fold for fold in range(training.folds)}
+
+
 def finish_fits(
-    training: TrainingSet, fits: Mapping[str, Fit], ledger: FitLedger, max_fits: int | None = None
+    training: TrainingSet,
+    last_blocks: Mapping[str, int],
+    settings: ModelSettings,
+    ledger: FitLedger,
+    max_fits: int | None = None,
 ) -> dict[tuple[int, str], FinishedFit]:
     """Every meter's named fits: read from the ledger if they are there, else run and added to it.
 
-    A fold is judged on its validation block, and a fit on all rows on those. If more than
-    `max_fits` are unfinished, that many are run and `TrainingPaused` is raised.
+    A fit trains on the blocks up to its last one, and is left out for a meter without rows there.
+    It is judged on the next block, or on its own rows if there is none. If more than `max_fits`
+    are unfinished, that many are run and `TrainingPaused` is raised.
     """
+    if max_fits is not None and max_fits < 0:
+        raise ValueError("max_fits must not be negative")
+    fits = {name: Fit(last_block, settings) for name, last_block in last_blocks.items()}
     plan = {
         (meter, fit): PlannedFit(meter, name, _digest(training, meter, fit))
         for meter in training.specs
         for name, fit in fits.items()
+        if training.rows_through(meter, fit.last_block)
     }
     run = ledger.start_run(list(plan.values()))
     records = dict(zip(plan, map_concurrently(training.spark, ledger.find, plan.values())))
     unfinished = [task for task in plan if records[task] is None]
 
-    def record(task: Task, member: Member, vectors: DataFrame) -> None:
+    def record(task: Task, model: Forecaster, scored: DataFrame) -> None:
         meter, fit = task
-        judged = _judged_blocks(training, fit)
-        scored = member.trees.transform(vectors.where(F.col("block").isin(*judged)))
-        [[error]] = scored.agg(example_rmsle(F.expr("greatest(prediction, 0D)"))).collect()
+        judged = _judged_blocks(training, meter, fit)
+        scored = scored.where(F.col("block").isin(*judged))
+        [[error]] = scored.agg(example_rmsle(F.col("log_prediction"))).collect()
         constant = training.constant_rmsle(meter, fit.last_block, judged)
-        records[task] = FitRecord(run, member.rows, error, constant, uuid4().hex)
-        ledger.add(plan[task], MeterModel(training.specs[meter], [member]), records[task])
+        records[task] = FitRecord(run, model.fitted_rows, error, constant, uuid4().hex)
+        ledger.add(plan[task], model, records[task])
 
-    members = run_fits(training, unfinished[:max_fits], training.holdout_block, record)
-    if left := len(unfinished) - len(members):
+    new = learner_for(settings).run(training, unfinished[:max_fits], training.holdout_block, record)
+    if left := len(unfinished) - len(new):
         raise TrainingPaused(f"{left} of {len(plan)} fits are unfinished; run the job again")
 
     def finished(task: Task) -> FinishedFit:
         folder = ledger.model_folder(plan[task], records[task])
-        member = members.get(task) or read_model(training.spark, folder).members[0]
-        return FinishedFit(records[task], member, folder)
+        model = new.get(task) or read_model(training.spark, folder)
+        return FinishedFit(records[task], model, folder)
 
     names = ((planned.meter, planned.name) for planned in plan.values())
     return dict(zip(names, map_concurrently(training.spark, finished, plan)))
 
 
-def _judged_blocks(training: TrainingSet, fit: Fit) -> range:
+def _judged_blocks(training: TrainingSet, meter: int, fit: Fit) -> range:
     following = fit.last_block + 1
-    return range(following, following + 1) if following <= training.folds else range(following)
+    has_following = training.blocks_through(meter, following)[-1].number == following
+    return range(following, following + 1) if has_following else range(following)
 
 
 def _digest(training: TrainingSet, meter: int, fit: Fit) -> str:
-    blocks = training.blocks_through(meter, _judged_blocks(training, fit)[-1])
+    blocks = training.blocks_through(meter, _judged_blocks(training, meter, fit)[-1])
     basis = {
         "blocks": [(block.number, block.rows, block.digest) for block in blocks],
         "last_block": fit.last_block,

@@ -41,3 +41,8 @@ class PoissonSettings:
     def __post_init__(self) -> None:
         if min(self.ridge, self.tolerance, self.max_steps) <= 0:
             raise ValueError(f"all settings must be positive: {self}")
+
+
+ModelSettings = BoostingSettings | PoissonSettings
+
+MODEL_KINDS = {"trees": BoostingSettings, "poisson": PoissonSettings}

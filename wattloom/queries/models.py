@@ -18,15 +18,16 @@ from wattloom.jobs.features import ScoringFeatures, build_scoring_features, buil
 from wattloom.jobs.forecast import StoredForecast, forecast_all, forecast_meter
 from wattloom.jobs.full_run import FullRun
 from wattloom.jobs.poisson import forecast_with_poisson
-from wattloom.jobs.poisson_validation import validate_poisson_models
+from wattloom.jobs.poisson_validation import holdout_report, validate_poisson_models
 from wattloom.jobs.promotion import retrain_models
 from wattloom.jobs.training import TrainedModels, train_models
 from wattloom.models import evaluation
-from wattloom.models.fitting import fit_final_models, fit_models, fit_to_cutoff, fold_fits
+from wattloom.models.fitting import fit_final_models, fit_models, fold_fits
+from wattloom.models.learners import models_to_cutoff
 from wattloom.models.ledger import TrainingPaused
 from wattloom.models.model import Models
 from wattloom.models.scoring import compare_models, score, score_holdout
-from wattloom.models.settings import BoostingSettings
+from wattloom.models.settings import BoostingSettings, ModelSettings, PoissonSettings
 from wattloom.models.store import ModelStore
 from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import union_labelled
@@ -52,8 +53,16 @@ def training_job(
     return train_models(features, scratch_path(spark, "models"), settings).report()
 
 
+def poisson_training_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The training job under the Poisson objective, with the holdout's deviance and total."""
+    features = build_training_features(Inputs(spark, folder), scratch_path(spark, "features"))
+    trained = train_models(features, scratch_path(spark, "models"), PoissonSettings())
+    holdout = holdout_report(trained.holdout.read()).drop("holdout_rows", "holdout_rmsle")
+    return trained.report().join(holdout, "meter", "left")
+
+
 def resume_training(
-    spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW, stop_after: int = 4
+    spark: SparkSession, folder: str, settings: ModelSettings = PREVIEW, stop_after: int = 4
 ) -> DataFrame:
     """Every fit of a training job that stops after a few of them and is then started again."""
     features = build_training_features(Inputs(spark, folder), scratch_path(spark, "features"))
@@ -200,16 +209,21 @@ def ensemble_forecast(
 
 
 def retrain_and_promote(
-    spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
+    spark: SparkSession, folder: str, settings: ModelSettings = PREVIEW
 ) -> DataFrame:
     """Which meters get a new model when a store from two weeks before the cutoff is retrained."""
     features = build_training_features(Inputs(spark, folder), scratch_path(spark, "features"))
     earlier = TrainingSet.of(features.table.read(), features.size_limits(), EARLIER_CUTOFF)
     store = _model_folder(spark).final
-    store.save(fit_to_cutoff(earlier, settings))
+    store.save(models_to_cutoff(earlier, settings))
     return retrain_models(features, store, settings)
 
 
+def poisson_retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """Which meters of a two-week-old store of Poisson models get one of lower deviance."""
+    return retrain_and_promote(spark, folder, PoissonSettings())
+
+
 def prediction_csv_files(
     spark: SparkSession, folder: str, settings: BoostingSettings = PREVIEW
 ) -> DataFrame:
