@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, rows_of
 from wattloom.models.evaluation import error_curve, fit_report
 from wattloom.models.fitting import fit_final_models, fit_models, fold_fits
+from wattloom.models.inputs import InputSpec
 from wattloom.models.poisson_factors import FACTORS, fit_cells
 from wattloom.models.scoring import score
 from wattloom.models.settings import BoostingSettings
@@ -200,3 +201,21 @@ def test_factor_model_meets_the_margins_of_thousands_of_levels(spark):
     for factor in FACTORS:
         margins = totals.groupby([fitted.meter, fitted[factor]]).sum()
         assert list(margins.fitted_mean) == pytest.approx(list(margins.observed_mean), rel=1e-7)
+
+
+def test_small_models_predict_as_mllib_does_without_its_vectors(features, learner, monkeypatch):
+    training = TrainingSet.of(features, SizeLimits(), CUTOFF, folds=2)
+    model = fit_models(training, fold_fits(training, learner))[0]
+    # The halves fall exactly on the thresholds between the trained temperatures.
+    odd = {"site_id": "id % 7", "air_temperature": "nullif(id % 23, 9) / 2", "fold": "id % 3"}
+    rows = features.withColumns({name: F.expr(sql) for name, sql in odd.items()})
+
+    def scored():
+        return rows_of(model.predict(rows).union(model.predict(rows, "fold")), "id", "preds")
+
+    with monkeypatch.context() as patch:
+        patch.delattr(InputSpec, "with_vector")
+        by_columns = scored()
+        assert model.losses(training.examples).count() == learner.rounds
+    monkeypatch.setattr("wattloom.models.model.MAX_COLUMNAR_NODES", 0)
+    assert_same_rows(by_columns, scored())
