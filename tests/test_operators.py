@@ -185,3 +185,18 @@ def test_levels_that_differ_only_in_case_get_columns_that_can_be_stored(spark, t
     stored = spark.read.parquet(f"{tmp_path}/wide")
     assert stored.columns == ["v", "v_A", "v_a_3", "v_a_2"]
     assert sorted(rows_of(stored)) == [("A", 1, 0, 0), ("a", 0, 1, 0), ("a_2", 0, 0, 1)]
+
+
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_groups_share_their_batches_but_keep_their_own_types(spark, capsys, batch_rows):
+    def describe_group(group):
+        return group[["k"]].head(1).assign(seen=f"{group.dtypes.to_dict()} {list(group.index)}")
+
+    columns = "id div 4 as k", "nullif(id % 9, 0) as n", "if(id % 7 = 0, null, true) as flag"
+    frame, schema = spark.range(80).selectExpr(*columns), "k bigint, seen string"
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        together = apply_to_groups(frame, ["k"], describe_group, schema)
+        alone = frame.groupBy("k").applyInPandas(describe_group, schema)
+        assert_same_rows(rows_of(together), rows_of(alone))
+    together.explain()
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out

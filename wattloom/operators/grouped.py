@@ -1,15 +1,22 @@
 """Running a user's own pandas function on every group."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BooleanType, IntegralType, StructType
 
+from wattloom.functions.sql import quoted
 from wattloom.operators.ordering import task_count
 
+RESULT_BATCH_ROWS = 10_000
+
+_STARTS_GROUP, _COPY = "_starts_group", "_without_nulls_"
+
 
 def apply_to_groups(
     frame: DataFrame,
@@ -24,12 +31,34 @@ def apply_to_groups(
     This is the extension point for logic that Spark cannot express, and no job here relies on it.
     A group is held in memory whole, so choose keys that bound it, such as a series and a date.
     For larger groups, there is `apply_to_group_batches`.
+
+    Sending a small group to Python and back costs more than most functions do, so many travel in
+    one batch. The function still gets each one alone, with the types that it would have by itself.
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def on_group(group: pd.DataFrame) -> pd.DataFrame:
         return function(group, **arguments)
 
-    return _spread(frame, keys).groupBy(*keys).applyInPandas(on_group, schema)
+    # In pandas, one null changes the type of all whole numbers or truth values of a batch. Such a
+    # column travels with a copy that has no nulls. Nested values have none, so they go by group.
+    rows = _spread(frame, keys)
+    if not all(isinstance(field.dataType, AtomicType) for field in frame.schema):
+        return rows.groupBy(*keys).applyInPandas(on_group, schema)
+    copies = {
+        field.name: F.coalesce(quoted(field.name), F.lit(0).cast(field.dataType))
+        for field in frame.schema
+        if field.name not in keys and isinstance(field.dataType, IntegralType | BooleanType)
+    }
+    copied = list(copies)
+
+    def on_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        groups = (_whole_group(pieces, copied) for pieces in _group_pieces(batches))
+        return _batched(map(on_group, groups), len(schema))
+
+    starts_group = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))) == 1
+    marks = {_COPY + name: copy for name, copy in copies.items()} | {_STARTS_GROUP: starts_group}
+    return rows.withColumns(marks).mapInPandas(on_batches, schema)
 
 
 def apply_to_group_batches(
@@ -56,6 +85,51 @@ def apply_to_group_batches(
     return ordered.groupBy(*keys).applyInPandas(on_group, schema)
 
 
+def _group_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]]:
+    """For each group, its rows in each of the batches that it reaches into."""
+    pieces = []
+    for batch in batches:
+        starts_group = batch.pop(_STARTS_GROUP).to_numpy()
+        # A copy keeps the columns of one type in one array, which is quicker to slice.
+        rows = batch.copy()
+        for start, end in pairwise(sorted({0, *np.flatnonzero(starts_group).tolist(), len(rows)})):
+            if pieces and starts_group[start]:
+                yield pieces
+                pieces = []
+            pieces.append(rows.iloc[start:end])
+    if pieces:
+        yield pieces
+
+
+def _whole_group(pieces: list[pd.DataFrame], copied: Sequence[str]) -> pd.DataFrame:
+    group = (pd.concat(pieces) if len(pieces) > 1 else pieces[0]).reset_index(drop=True)
+    for name in copied:
+        exact = group.pop(_COPY + name)
+        if group[name].dtype != exact.dtype and not group[name].hasnans:
+            group[name] = exact
+    return group
+
+
+def _batched(results: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """Join consecutive results as long as their columns and types agree, so no value is cast."""
+    waiting, rows, layout = [], 0, None
+    for result in results:
+        if not isinstance(result, pd.DataFrame):
+            raise TypeError(f"the function must return a pandas DataFrame, not {type(result)}")
+        if result.shape[1] != width and result.shape != (0, 0):
+            raise ValueError(f"the schema has {width} columns, the result {list(result.columns)}")
+        if result.empty:
+            continue
+        previous, layout = layout, (result.columns.tolist(), result.dtypes.tolist())
+        if waiting and (rows >= RESULT_BATCH_ROWS or layout != previous):
+            yield pd.concat(waiting, ignore_index=True)
+            waiting, rows = [], 0
+        waiting.append(result)
+        rows += len(result)
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
 def _spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The cost lies in the number of groups, so Spark must not merge partitions for their few bytes.
     return frame.dropna(subset=list(keys)).repartition(task_count(frame.sparkSession), *keys)

@@ -67,8 +67,9 @@ def grouped_apply(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     sites = inputs["buildings"].select("building_id", "site_id")
     rows = inputs["readings"].distinct().join(sites, "building_id", "left")
+    # pandas overwrites a column of a small frame several times faster than it adds one.
     return apply_to_groups(
-        rows.withColumn("reading_date", date_of("ts")),
+        rows.selectExpr("*", "false as filled").withColumn("reading_date", date_of("ts")),
         ["site_id", *SERIES, "reading_date"],
         fill_short_runs,
         schema_of("site_id", *READING).add("filled", "boolean").add("reading_date", "date"),
