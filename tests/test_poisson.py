@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from tests.support import at, rows_of, run_sql
@@ -13,6 +14,7 @@ from tests.test_full_run import exported
 from wattloom.cli import main
 from wattloom.jobs.features import build_scoring_features, build_training_features
 from wattloom.jobs.training import TrainedModels
+from wattloom.models.inputs import input_vector
 from wattloom.models.poisson import example_deviance, fit_poisson
 from wattloom.models.settings import PoissonSettings
 from wattloom.models.store import ModelStore
@@ -149,3 +151,18 @@ def test_every_forecast_command_can_use_the_models_of_awkward_tables(spark, odd_
     assert set(rows_of(trained.report("effects"), "kind")) >= {("per_unit",), ("level",)}
     main(["forecast", *locations, "--meter", "1"], spark)
     assert exported(f"{tmp_path}/out/forecast.csv") == forecast
+
+
+def test_a_fit_needs_no_shuffled_copy_of_its_examples_and_equals_that_of_mllib(spark, monkeypatch):
+    rows = feature_rows(spark, f"if(id % 13 < 5, 0, {PLANTED} * pmod(hash(id), 100) / 50)")
+    monkeypatch.delattr(TrainingSet, "dealt")
+    model = fitted(rows, PoissonSettings(ridge=0.01, tolerance=1e-9))
+
+    numbers = [model.ranges[name].scaled(name) for name in model.slopes]
+    numbers += [f"double({name} is null)" for name in model.missing]
+    label = F.expr(f"meter_reading / {model.baseline}D as label")
+    regression = GeneralizedLinearRegression(family="poisson", regParam=0.01, tol=1e-9)
+    vector = input_vector(numbers, model.levels).alias("features")
+    other = regression.fit(rows.select(label, vector))
+    assert model.converged
+    assert model.coefficients == pytest.approx(list(other.coefficients), abs=1e-8)
