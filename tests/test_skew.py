@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import settings
 from wattloom.jobs.features import build_training_features
 from wattloom.operators.joins import fan_out, lookup
-from wattloom.operators.ordering import MIN_SLICE_ROWS_SETTING, GroupOrder
+from wattloom.operators.ordering import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, GroupOrder
 from wattloom.queries.catalog import QUERIES
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.stored import KeyedTable
@@ -97,3 +97,19 @@ def test_the_training_table_never_shuffles_readings_with_their_context(
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans[0])
     readings = [columns for columns in shuffled if " ts#" in columns and "meter_reading" in columns]
     assert readings and not any(re.search("temperature|primary_use", row) for row in readings)
+
+
+@pytest.mark.parametrize("step", ["distinct", "arrange"])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, step):
+    frame = spark.range(ROWS).selectExpr(HOT_KEY, "id as t")
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: 100, TASK_ROWS_SETTING: 1000}):
+        rows = getattr(GroupOrder.balanced(frame, ["k"], ["t"]), step)(frame)
+    assert largest(rows.withColumn("task", F.spark_partition_id()), "task") < 3000
+
+
+def test_copies_are_dropped_without_a_table_of_all_rows(spark, capsys):
+    values = "array(0D, double('-0.0'), double('nan'), null, 1D)[id % 5] as v"
+    frame = spark.range(400).selectExpr("id % 2 as k", "nullif(id % 3, 0) as t", values)
+    distinct = GroupOrder(["k"], ["t"]).distinct(frame)
+    assert sorted(map(repr, distinct.collect())) == sorted(map(repr, frame.distinct().collect()))
+    assert "HashAggregate" not in plan_of(distinct, capsys)
