@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import moment
 from wattloom.jobs.features import TrainingFeatures
+from wattloom.operators.bloom import sift
 from wattloom.operators.joins import lookup
+from wattloom.operators.ordering import spread_by
 from wattloom.plans.corrections import RECENCY, corrected_readings, superseding_updates
 from wattloom.plans.features import training_features
 from wattloom.plans.meter_faults import largest_per_key
 from wattloom.plans.repair import Timeline
 from wattloom.schema import READING, READING_KEY, schema_of
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.stored import KeyedTable
+from wattloom.sources.stored import SiftedTable
 from wattloom.sources.workspace import materialize
 
+_KEYS = schema_of(*READING_KEY)
+
 
 class CurrentReadings:
     """A stored table of one current value per series and time.
@@ -26,12 +30,13 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = schema_of(*READING, *RECENCY).add("status", "string")
-        self.table = KeyedTable(spark, path, schema, READING_KEY)
+        self.table = SiftedTable(spark, path, schema, READING_KEY)
 
     def start_from(self, readings: DataFrame) -> None:
         """Replace the table by the largest value of each key of `readings`."""
+        # Nearly all keys occur once, so merging rows before the shuffle would only fill memory.
         self.table.replace(
-            largest_per_key(readings).selectExpr(
+            largest_per_key(spread_by(readings, READING_KEY, readings.count())).selectExpr(
                 "*",
                 "cast(null as timestamp_ntz) as received_at",
                 "cast(null as bigint) as update_id",
@@ -41,7 +46,8 @@ class CurrentReadings:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates. Batches may overlap, repeat and come in any order."""
-        changes = superseding_updates(updates, self.table.read())
+        nearby, _ = sift(self.table.read(), updates.select(*READING_KEY).to(_KEYS), READING_KEY)
+        changes = superseding_updates(updates, nearby)
         status = F.expr("if(previous.status in ('kept', 'updated'), 'updated', 'inserted')")
         self.table.upsert(changes.withColumn("status", status))
 

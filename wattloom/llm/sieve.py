@@ -1,16 +1,10 @@
 """Fetching a few wide rows out of many without shuffling the others, by DataFrame functions."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wattloom.llm.columns import unused_name
+from wattloom.operators.bloom import FILTER_BLOCKS, perhaps_among
 from wattloom.operators.joins import lookup
 
-# A block is one of Spark's bitmaps of 2^15 bits. With their row headers, all fit into 8 MiB.
-FILTER_BLOCKS = 1920
-_POSITION_BITS = 15
-_PROBES = 2
-
 
 def among(rows: DataFrame, wanted: DataFrame, key: str, blocks: int = FILTER_BLOCKS) -> DataFrame:
     """The rows whose `key`, a 64-bit hash, occurs in `wanted`. Null keys match nothing.
@@ -20,40 +14,3 @@ def among(rows: DataFrame, wanted: DataFrame, key: str, blocks: int = FILTER_BLO
     `wanted` is read twice, so it should be a stored table.
     """
     return lookup(perhaps_among(rows, wanted, key, blocks), wanted.select(key), [key], "left_semi")
-
-
-def perhaps_among(
-    rows: DataFrame, wanted: DataFrame, key: str, blocks: int = FILTER_BLOCKS
-) -> DataFrame:
-    """All rows whose `key` occurs in `wanted`, and a few others. The rows are not shuffled."""
-    block, bitmap = unused_name(rows, "block"), unused_name(rows, "bitmap")
-    block_of_key = F.shiftrightunsigned(key, _PROBES * _POSITION_BITS) % blocks
-    positions = [
-        F.shiftrightunsigned(key, probe * _POSITION_BITS).bitwiseAND(2**_POSITION_BITS - 1)
-        for probe in range(_PROBES)
-    ]
-    # The keys travel to their block, since partial bitmaps would cost a whole filter per task.
-    bitmaps = (
-        wanted.where(F.col(key).isNotNull())
-        .select(block_of_key.alias(block), F.array(*positions).alias("positions"))
-        .repartition(block)
-        .select(block, F.explode("positions").alias("position"))
-        .groupBy(block)
-        .agg(F.bitmap_construct_agg("position").alias("bytes"))
-        .select(block, _words(F.col("bytes")).alias(bitmap))
-    )
-    passes = [block_of_key == F.col(block), *(_is_set(F.col(bitmap), p) for p in positions)]
-    return rows.join(F.broadcast(bitmaps), passes, "left_semi")
-
-
-def _words(bitmap: Column) -> Column:
-    """A bitmap as big-endian longs. A probe reads an array in place, but would copy a binary."""
-    starts = F.sequence(F.lit(1), F.octet_length(bitmap), F.lit(8))
-    return F.transform(
-        starts, lambda start: F.conv(F.hex(bitmap.substr(start, F.lit(8))), 16, -10).cast("long")
-    )
-
-
-def _is_set(words: Column, position: Column) -> Column:
-    word, byte = F.shiftright(position, 6).cast("int"), F.shiftright(position, 3) % 8
-    return F.getbit(words[word], (8 * (7 - byte) + position % 8).cast("int")) == 1
