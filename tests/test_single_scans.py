@@ -151,3 +151,14 @@ def test_a_fill_reaches_across_batches_that_are_shorter_than_its_limit(spark, od
     with settings(spark, {BATCH_ROWS: 2}):
         rows = rows_of(grouped_apply_in_batches(spark, odd_folder))
     assert_same_rows(rows, run_sql(odd_folder, statement("grouped_apply_in_batches"))[1])
+
+
+def test_nulls_are_observed_without_a_column_for_each_counter(spark, capsys):
+    def write(rows):
+        rows.explain()
+        rows.collect()
+
+    frame = spark.range(9).selectExpr("int(id % 3) as meter", "nullif(id, 4) as v")
+    counts = null_counts_during(write, frame, ["v"], "meter", [0, 1, 2])
+    assert rows_of(counts, "meter", "null_count") == [(0, 0), (1, 1), (2, 0)]
+    assert "_common_expr" not in capsys.readouterr().out
