@@ -1,10 +1,9 @@
 """Stored readings that no update touches are scanned, but never shuffled."""
 
-from pyspark.sql import functions as F
-
 from tests.support import assert_same_rows, rows_of, settings
 from wattloom.jobs.corrections import CurrentReadings
 from wattloom.operators.bloom import sift
+from wattloom.sources import stored
 
 
 def test_sifting_loses_no_row_and_lets_null_keys_match(spark):
@@ -15,7 +14,7 @@ def test_sifting_loses_no_row_and_lets_null_keys_match(spark):
     assert_same_rows(doubtful + others, rows_of(rows))
 
 
-def test_untouched_readings_come_straight_from_their_files(spark, tmp_path):
+def test_untouched_readings_come_straight_from_their_files(spark, tmp_path, monkeypatch):
     readings = spark.range(300).selectExpr(
         "id as building_id", "0 as meter", "timestamp_ntz '2016-01-01' as ts", "1D as meter_reading"
     )
@@ -24,6 +23,8 @@ def test_untouched_readings_come_straight_from_their_files(spark, tmp_path):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         current.start_from(readings)
         current.merge(updates)
-        # After a shuffle, a row no longer tells its file.
-        rows = rows_of(current.table.read(), "status", F.input_file_name() != "")
-    assert len(rows) == 300 and rows.count(("kept", True)) == 295
+        joined, lookup = [], stored.lookup
+        monkeypatch.setattr(stored, "lookup", lambda *call: joined.append(call[0]) or lookup(*call))
+        rows = rows_of(current.table.read(), "status")
+    assert len(rows) == 300 and rows.count(("kept",)) == 295
+    assert [side.count() for side in joined] == [5]
