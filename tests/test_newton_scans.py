@@ -6,6 +6,7 @@ import pytest
 from tests.support import settings
 from tests.test_poisson import CUTOFF, EXACT, PLANTED, feature_rows
 from tests.test_single_scans import BATCH_ROWS, metered
+from wattloom.models import poisson
 from wattloom.models.newton import poisson_effects
 from wattloom.models.poisson import fit_poisson
 from wattloom.models.training_set import TrainingSet
@@ -25,3 +26,18 @@ def test_all_steps_together_read_the_examples_once(spark, training):
     assert converged and rows_read.value == training.examples.count()
     sites = model.with_coefficients(effects).levels["site_id"]
     assert np.exp(sites["1"] - sites["0"]) == pytest.approx(4)
+
+
+def test_the_ranges_of_the_inputs_come_from_a_compiled_aggregate(training, monkeypatch):
+    aggregates, summarize = [], poisson.summarize
+
+    def noting(frame, keys, **figures):
+        aggregates.append(" ".join(map(str, figures.values())))
+        return summarize(frame, keys, **figures)
+
+    monkeypatch.setattr(poisson, "summarize", noting)
+    model = fit_poisson(training, 0, 1, EXACT)
+    [ranges] = [figures for figures in aggregates if "min(air_temperature)" in figures]
+    assert "collect_set" not in ranges
+    assert model.ranges["air_temperature"][::2] == (0, 10)
+    assert list(model.levels["primary_use"]) == ["Office", "nan"]
