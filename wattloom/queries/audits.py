@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import run_concurrently
+from wattloom.operators.frames import cached
 from wattloom.operators.profile import null_counts
 from wattloom.plans import drift, meter_faults, repair_audits
 from wattloom.plans.encoding import level_counts
@@ -11,6 +12,7 @@ from wattloom.plans.model_inputs import FittedCategories
 from wattloom.plans.repair import Timeline, repair_requests
 from wattloom.plans.sizes import with_size_class
 from wattloom.sources.inputs import Inputs
+from wattloom.sources.workspace import materialize
 
 
 def merge_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,9 +23,10 @@ def merge_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def null_counts_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per column before and after each repair of the training table."""
     timeline = Timeline.of(*Inputs(spark, folder).training)
-    kinds = repair_audits.timeline_kinds(timeline)
-    final = null_counts(timeline.repaired(), repair_audits.TRAINING_COLUMNS)
-    return repair_audits.training_null_report(kinds, final)
+    with cached(timeline.rows):
+        kinds = repair_audits.timeline_kinds(timeline)
+        final = null_counts(timeline.repaired(), repair_audits.TRAINING_COLUMNS)
+        return repair_audits.training_null_report(kinds, materialize(final, "null-counts"))
 
 
 def filled_label_audit(spark: SparkSession, folder: str) -> DataFrame:
