@@ -1,8 +1,9 @@
 """Stored readings that no update touches are scanned, but never shuffled."""
 
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, at, rows_of, settings, table
 from wattloom.jobs.corrections import CurrentReadings
 from wattloom.operators.bloom import sift
+from wattloom.plans import corrections
 from wattloom.sources import stored
 
 
@@ -28,3 +29,15 @@ def test_untouched_readings_come_straight_from_their_files(spark, tmp_path, monk
         rows = rows_of(current.table.read(), "status")
     assert len(rows) == 300 and rows.count(("kept",)) == 295
     assert [side.count() for side in joined] == [5]
+
+
+def test_only_readings_that_may_have_an_update_are_joined_with_them(spark, monkeypatch):
+    readings = table(spark, "readings", [(n, n % 3 or None, at(0), 1.0) for n in range(300)])
+    updates = readings.where("building_id < 5").selectExpr(
+        "* except (meter_reading)", "2D meter_reading", "ts received_at", "1L update_id"
+    )
+    joined, join = [], corrections.lookup
+    monkeypatch.setattr(corrections, "lookup", lambda *call: joined.append(call[0]) or join(*call))
+    rows = rows_of(corrections.corrected_readings(readings, updates.union(updates)))
+    assert_same_rows(rows, [(n, n % 3 or None, at(0), 1.0 + (n < 5)) for n in range(300)])
+    assert [side.count() for side in joined] == [5]

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from wattloom.operators.bloom import sift
 from wattloom.operators.duplicates import latest_per_key
 from wattloom.operators.joins import lookup
-from wattloom.schema import READING, READING_KEY
+from wattloom.schema import READING, READING_KEY, READINGS, schema_of
 
 RECENCY = ("received_at", "update_id")
 
@@ -15,10 +16,14 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def corrected_readings(readings: DataFrame, updates: DataFrame) -> DataFrame:
-    """The readings with all rows of every updated key replaced by its winning update."""
-    winners = winning_updates(updates).select(*READING)
-    untouched = lookup(readings, winners.select(*READING_KEY), READING_KEY, "left_anti")
-    return untouched.unionByName(winners)
+    """The readings with all rows of every updated key replaced by its winning update.
+
+    Only the readings that may have an update are joined, so the others are never sorted.
+    """
+    keys = updates.select(*READING_KEY).to(schema_of(*READING_KEY))
+    doubtful, untouched = sift(readings.to(READINGS), keys, READING_KEY)
+    spared = lookup(doubtful, keys.distinct(), READING_KEY, "left_anti")
+    return untouched.unionByName(spared).unionByName(winning_updates(updates).select(*READING))
 
 
 def superseding_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
