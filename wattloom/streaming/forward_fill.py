@@ -8,6 +8,7 @@ from wattloom.concurrency import run_concurrently
 from wattloom.functions.clock import date_of
 from wattloom.operators.frames import cached, collect_bounded, summarize, union_all
 from wattloom.operators.joins import lookup, sharing
+from wattloom.operators.ordering import tasks_for
 from wattloom.plans.repair import forward_fill_readings
 from wattloom.schema import READING, READING_KEY, READINGS, SERIES, schema_of
 from wattloom.sources.stored import MAX_PARTITIONS, AppendTable, KeyedTable
@@ -45,13 +46,23 @@ def forward_fill(readings: DataFrame, output: str) -> StreamJob:
             run_concurrently(
                 spark,
                 lambda: revise_fills(batch, days, number),
-                lambda: known.append(batch.where("meter_reading is not null"), number),
+                lambda: known.append(_values_by_time(batch), number),
                 lambda: calendars.upsert(_extended_calendars(days), number),
             )
 
     return StreamJob(readings, store_batch, fills.read, output)
 
 
+def _values_by_time(batch: DataFrame) -> DataFrame:
+    """A batch's values in tasks of bounded size, as a task sorts all its rows to store them by day.
+
+    Each task gets one stretch of time, and so writes few files.
+    """
+    values = batch.where("meter_reading is not null")
+    tasks = tasks_for(batch.sparkSession, values.count())
+    return values.repartitionByRange(tasks, "ts", *SERIES, "meter_reading") if tasks > 1 else values
+
+
 def _days_of(batch: DataFrame, calendars: DataFrame) -> DataFrame:
     """Each series and day of a batch, with the nearest days on which it has stored values."""
     days = summarize(
