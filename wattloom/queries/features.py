@@ -21,7 +21,7 @@ from wattloom.plans.model_inputs import (
 from wattloom.plans.repair import Timeline, repair_requests
 from wattloom.schema import READING
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.workspace import materialize, scratch_path, write_table
+from wattloom.sources.workspace import COMPACT, materialize, scratch_path, write_table
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def named_indicator_tables(spark: SparkSession, folder: str) -> DataFrame:
     (training, limits), requests = run_concurrently(
         spark,
         lambda: features.training_table(*inputs.training),
-        lambda: materialize(repair_requests(*inputs.scoring), "requests"),
+        lambda: materialize(repair_requests(*inputs.scoring), "requests", **COMPACT),
     )
     tables = IndicatorTables(spark, scratch_path(spark, "indicator-tables"))
     tables.write(training, features.with_calendar(requests), limits)
