@@ -1,5 +1,6 @@
 """Tables with a row per reading take little room."""
 
+from tests.support import assert_same_rows, rows_of
 from tests.test_example_files import column_chunks
 from wattloom.jobs.exports import IndicatorTables
 from wattloom.plans.features import training_table
@@ -12,3 +13,11 @@ def test_repaired_rows_and_indicator_tables_are_stored_compactly(spark, odd_fold
     tables.write(rows, rows.withColumnRenamed("building_id", "row_id"), limits)
     for stored in training, tables.read("training", 0), tables.read("scoring", 0):
         assert {chunk["compression"] for chunk in column_chunks(stored.inputFiles())} == {"ZSTD"}
+
+
+def test_only_the_named_columns_of_the_training_table_are_stored(spark, odd_folder):
+    tables, columns = Inputs(spark, odd_folder).training, ["square_feet_profile", "meter_reading"]
+    (whole, limits), (narrow, own_limits) = (training_table(*tables, c) for c in ((), columns))
+    stored = {chunk["path_in_schema"] for chunk in column_chunks(narrow.inputFiles())}
+    assert stored == {"square_feet", "meter_reading"} and own_limits == limits
+    assert_same_rows(rows_of(narrow), rows_of(whole, *columns))

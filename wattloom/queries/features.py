@@ -51,7 +51,8 @@ def building_size_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Every request with a named 0/1 column for each trained site, use and size class."""
     inputs = Inputs(spark, folder)
-    training, limits = features.training_table(*inputs.training)
+    columns = "meter_reading", *CATEGORY_COLUMNS
+    training, limits = features.training_table(*inputs.training, columns)
     requests = features.scoring_features(*inputs.scoring, limits)
     levels = fit_levels(usable(training), CATEGORY_COLUMNS)
     return with_indicator_columns(requests.select("row_id", "meter", *CATEGORY_COLUMNS), levels)
