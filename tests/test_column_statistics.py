@@ -1,9 +1,14 @@
 """Wide tables keep statistics only for the columns by which a reader can skip rows."""
 
+import pytest
+
 from tests.support import at
 from tests.test_example_files import column_chunks
+from tests.test_poisson import CUTOFF, feature_rows
 from wattloom.jobs.features import ScoringFeatures, TrainingFeatures
+from wattloom.models.training_set import TrainingSet
 from wattloom.operators.frames import small_frame
+from wattloom.plans.sizes import SizeLimits
 
 
 def with_statistics(files):
@@ -25,3 +30,10 @@ def test_feature_tables_keep_statistics_of_keys_and_can_be_filtered_by_any_colum
         assert with_statistics(rows.inputFiles()) == {"building_id", "ts", own}
         found = rows.where("primary_use = 'Office' and age > 0 and square_feet_profile is null")
         assert found.count() == 1
+
+
+@pytest.mark.parametrize("folds", [0, 2])
+def test_examples_are_stored_without_statistics(spark, folds):
+    training = TrainingSet.of(feature_rows(spark, "7"), SizeLimits(), CUTOFF, folds)
+    files = [file for file in training.examples.inputFiles() if "meter=" in file]
+    assert files and not with_statistics(files)
